@@ -1,0 +1,74 @@
+"""The work that one task does on one block of links, in Arrow and NumPy.
+
+This module is sent to the executors along with the job, so it imports nothing of the package.
+"""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+_UNREACHED = np.iinfo(np.int64).max
+
+
+def lowest_connected(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a block, the lowest node that the block's links connect it with."""
+    batches = list(batches)
+    if not batches:
+        return
+    nodes, a, b = _numbered(pa.Table.from_batches(batches))
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
+
+
+def nearest_seed(key: tuple[pa.Scalar], links: pa.Table, seeds: pa.Table) -> pa.Table:
+    """For each node of a block, the lowest (steps, source) that it can get from the seeds."""
+    nodes, a, b = _numbered(links)
+    tails, heads = np.concatenate([a, b]), np.concatenate([b, a])
+    neighbours = heads[np.argsort(tails)]
+    degree = np.bincount(tails)
+    end = np.cumsum(degree)
+
+    # Both parts of a label go into one integer that sorts the same way.
+    sources = _sorted_distinct(seeds["source"])
+    step = max(len(sources), 1)
+    label = np.full(len(nodes), _UNREACHED)
+    given = seeds["steps"].to_numpy() * step + _places(seeds["source"], sources)
+    np.minimum.at(label, _places(seeds["node"], nodes), given)
+
+    frontier = np.flatnonzero(label != _UNREACHED)
+    while frontier.size:
+        fan = degree[frontier]
+        reached = neighbours[np.repeat(end[frontier] - np.cumsum(fan), fan) + np.arange(fan.sum())]
+        offer = np.repeat(label[frontier] + step, fan)
+        frontier = np.unique(reached[offer < label[reached]])
+        np.minimum.at(label, reached, offer)
+
+    unreached = label == _UNREACHED
+    return pa.table(
+        {
+            "block": pa.repeat(key[0], len(nodes)),
+            "node": nodes,
+            "steps": pa.array(label // step, mask=unreached),
+            "source": sources.take(pa.array(label % step, mask=unreached)),
+        }
+    )
+
+
+def _numbered(links: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The block's nodes in order, and both ends of each link as places in that order."""
+    nodes = _sorted_distinct(pa.chunked_array(links["a"].chunks + links["b"].chunks))
+    return nodes, _places(links["a"], nodes), _places(links["b"], nodes)
+
+
+def _sorted_distinct(values: pa.ChunkedArray) -> pa.Array:
+    return pc.unique(values).sort()
+
+
+def _places(values: pa.ChunkedArray, among: pa.Array) -> np.ndarray:
+    return pc.index_in(values, among).to_numpy()
