@@ -1,7 +1,7 @@
 """Connectivity and distance over distinct, undirected links between text nodes ``a`` and ``b``.
 
-Links are cut into key ranges of bounded size, each range is solved in memory, and only what crosses
-ranges is exchanged. Documents that share an order mostly have neighbouring keys, so a long chain
+Links are cut into ranges of ``b`` of bounded size, each range is solved in memory, and only what crosses
+ranges is exchanged. Where linked nodes ``b`` have neighbouring keys, as orders do, a long chain
 costs a pass per range that it crosses, not a pass per link. The links of a hot node simply fall into
 many ranges.
 """
@@ -34,19 +34,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     blocks = _block_count(links.sparkSession, count, use_all_cores=True)
     levels = []
     while True:
-        ranges = links.repartitionByRange(blocks, "a", "b")
+        ranges = links.repartitionByRange(blocks, "b", "a")
         local = materialize(ranges.mapInArrow(graph_blocks.lowest_connected, "node STRING, root STRING"))
         if blocks == 1:
             break
-        lowest = local.groupBy("node").agg(F.min("root").alias("a"), F.max("root").alias("highest"))
+        lowest = local.groupBy("node").agg(F.min("root").alias("b"), F.max("root").alias("highest"))
         levels.append(lowest)
-        bridges = lookup(local, lowest.where("a <> highest"), ["node"], "inner").where("root <> a")
-        links, count = materialize_counted(bridges.selectExpr("a", "root AS b").distinct())
+        bridges = lookup(local, lowest.where("b <> highest"), ["node"], "inner").where("root <> b")
+        links, count = materialize_counted(bridges.selectExpr("root AS a", "b").distinct())
         blocks = _block_count(links.sparkSession, count)
     roots = local
     for lowest in reversed(levels):
-        merged = lookup(lowest, roots.withColumnRenamed("node", "a"), ["a"])
-        roots = merged.selectExpr("node", "coalesce(root, a) AS root")
+        merged = lookup(lowest, roots.withColumnRenamed("node", "b"), ["b"])
+        roots = merged.selectExpr("node", "coalesce(root, b) AS root")
     return roots
 
 
@@ -58,7 +58,7 @@ def nearest_sources(links: DataFrame) -> DataFrame:
     """
     links, count = materialize_counted(links)
     blocks = _block_count(links.sparkSession, count, use_all_cores=True)
-    links = in_blocks(links, ["a", "b"], blocks).withColumnRenamed(BLOCK, "block")
+    links = in_blocks(links, ["b", "a"], blocks).withColumnRenamed(BLOCK, "block")
     seeds = links.where("from_source").selectExpr("block", "a AS node", "0L AS steps", "a AS source")
     labels = materialize(_spread(links, seeds))
     while True:

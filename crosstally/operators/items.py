@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from crosstally.functions.dates import month_of
 from crosstally.functions.logic import first_match, recode
 from crosstally.functions.text import fold, folded
-from crosstally.operators.joins import having_key, join_groups
+from crosstally.operators.joins import having_key, join_groups, lookup
 from crosstally.operators.ledger import item_postings, item_totals
 from crosstally.operators.products import with_erp_code
-from crosstally.operators.skew import HotKeys, Layout
+from crosstally.operators.skew import HotKeys, Layout, Spread
 
 # Profiles of the movement types whose documents are posted item by item.
 PRODUCTION_PROFILES = ("ABT0104", "ABT0105", "ABT0106", "PCP0301", "PCP0302")
@@ -85,14 +85,15 @@ class ItemReconciliation:
         postable = self.items.where((F.col("sub_item") == 0) & (F.col("qty_pri") != 0)).select(
             "direction", "item_no", "qty_pri", "qty_aux", *folded("doc_key", "product")
         )
-        lines = postable.join(documents, ["direction", "doc_key"])
+        lines = postable.join(documents, ["doc_key", "direction"])
         return with_erp_code(lines, self.product_map, "product").select(*_LINE_COLUMNS)
 
     @cached_property
     def postings(self) -> DataFrame:
         postings = item_postings(self.ledger)
         if self.selective:
-            return having_key(postings, self.headers.select(*folded("doc_key")), ["doc_key"])
+            documents = materialize(self.headers.select(*folded("doc_key")))
+            return having_key(postings, documents, ["doc_key"])
         return postings
 
     def rows(self) -> DataFrame:
@@ -105,7 +106,7 @@ class ItemReconciliation:
 
     def failing(self) -> DataFrame:
         """The distinct items that are not fine in some direction, with their lowest verdict."""
-        failing = self.verdicts().where(F.col("verdict") != FINE)
+        failing = self._run(_judge_in_brief).where(F.col("verdict") != FINE)
         return failing.groupBy(*ITEM_KEY).agg(F.min("verdict").alias("verdict"))
 
     def _run(self, job: Callable[[Layout, DataFrame, DataFrame], DataFrame]) -> DataFrame:
@@ -133,41 +134,9 @@ def judge_rows(layout: Layout, lines: DataFrame, postings: DataFrame) -> DataFra
 
 
 def judge_items(layout: Layout, lines: DataFrame, postings: DataFrame) -> DataFrame:
-    """Each item's lowest verdict in ``judge_rows``, without pairing lines with totals.
-
-    Some total differs from a line exactly if the lowest or the highest posted value does. So the
-    totals of an item reduce to one row, however many there are.
-    """
-    compared = _compared_values()
-    extremes = (
-        _posted(layout, postings)
-        .groupBy(*ITEM_KEY)
-        .agg(
-            F.count("*").alias("totals"),
-            F.count("ledger_qty").alias("quantified"),
-            *(F.min(value).alias(f"lowest_{name}") for name, value in compared.items()),
-            *(F.max(value).alias(f"highest_{name}") for name, value in compared.items()),
-        )
-    )
-    verdict = _verdict(
-        differs=lambda name, expected: (
-            (F.col(f"lowest_{name}") != expected) | (F.col(f"highest_{name}") != expected)
-        ),
-        unposted=F.col("totals").isNull() | (F.col("quantified") < F.col("totals")),
-    )
-    return (
-        layout.lookup(lines, extremes)
-        .groupBy(*_LINE_KEY)
-        .agg(
-            F.min(verdict).alias("verdict"),
-            F.sum(F.coalesce("totals", F.lit(1))).alias("row_count"),
-        )
-        .groupBy(*DIRECTED_ITEM_KEY)
-        .agg(
-            F.min(_or_duplicate(F.col("verdict"), F.col("row_count"))).alias("verdict"),
-            F.sum("row_count").alias("row_count"),
-        )
-    )
+    """Each item's lowest verdict in ``judge_rows``, and its number of rows there."""
+    items = _judge_in_brief(layout, lines, postings).groupBy(*DIRECTED_ITEM_KEY)
+    return items.agg(F.min("verdict").alias("verdict"), F.sum("row_count").alias("row_count"))
 
 
 def summarize_items(reconciled: DataFrame) -> DataFrame:
@@ -199,6 +168,38 @@ def verdict_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _judge_in_brief(layout: Layout, lines: DataFrame, postings: DataFrame) -> DataFrame:
+    """Rows that each stand for ``row_count`` rows of ``judge_rows``, with their lowest verdict."""
+    if isinstance(layout, Spread):
+        return _judge_without_pairing(lines, _posted(layout, postings))
+    return judge_rows(layout, lines, postings).selectExpr(*_LINE_KEY, "verdict", "1L AS row_count")
+
+
+def _judge_without_pairing(lines: DataFrame, posted: DataFrame) -> DataFrame:
+    """The lowest verdict per item and product, for keys with too many lines and totals to pair.
+
+    Some total differs from a line exactly if the lowest or the highest posted value does. So the
+    totals of an item reduce to one row, however many there are.
+    """
+    compared = _compared_values()
+    extremes = posted.groupBy(*ITEM_KEY).agg(
+        F.count("*").alias("totals"),
+        F.count("ledger_qty").alias("quantified"),
+        *(F.min(value).alias(f"lowest_{name}") for name, value in compared.items()),
+        *(F.max(value).alias(f"highest_{name}") for name, value in compared.items()),
+    )
+    verdict = _verdict(
+        differs=lambda name, expected: (
+            (F.col(f"lowest_{name}") != expected) | (F.col(f"highest_{name}") != expected)
+        ),
+        unposted=F.expr("totals IS NULL OR quantified < totals"),
+    )
+    row_count = F.expr("sum(ifnull(totals, 1))")
+    lowest = _or_duplicate(F.min(verdict), row_count)
+    products = lookup(lines, extremes, ITEM_KEY).groupBy(*_LINE_KEY)
+    return products.agg(lowest.alias("verdict"), row_count.alias("row_count"))
+
+
 def _posted(layout: Layout, postings: DataFrame) -> DataFrame:
     renamed = {name: f"ledger_{name}" for name in ("product", "qty", "qty_aux")}
     totals = item_totals(layout.place(postings))

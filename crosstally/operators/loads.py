@@ -68,7 +68,7 @@ def typed_document_lines(
     documents = lookup(documents, known(movement_types, "mv_type"), ["mv_type"])
     lines = items.withColumns({"doc_key": fold("doc_key"), "product": fold("product")})
     joined = lookup(lines, known(products, "product"), ["product"]).join(
-        documents, ["direction", "doc_key"], "left"
+        documents, ["doc_key", "direction"], "left"
     )
     outcome = first_match(
         {

@@ -10,15 +10,10 @@ from pyspark.sql import functions as F
 from crosstally.codes import FINISHED, RAW, SLAUGHTER
 from crosstally.functions.branches import branch_label, erp_branch
 from crosstally.functions.dates import day_or_blank_day, month_of
-from crosstally.functions.logic import first_match, recode
+from crosstally.functions.logic import first_match, holds, recode
 from crosstally.functions.text import equals, folded
 from crosstally.operators.joins import having_key, with_group_size
-from crosstally.operators.ledger import (
-    class_family,
-    has_unreadable_date,
-    pair_postings,
-    pair_totals,
-)
+from crosstally.operators.ledger import class_family, pair_postings, pair_totals
 from crosstally.operators.ordering import with_position
 from crosstally.operators.products import with_erp_code
 from crosstally.operators.skew import HotKeys, Layout
@@ -38,7 +33,7 @@ ANIMAL_DESCRIPTIONS = {"M": "BOVINO MACHO - ABATE", "F": "BOVINO FEMEA - ABATE"}
 DEFAULT_UNITS = {RAW: "CB", FINISHED: "KG"}
 MOVEMENT_LABELS = {RAW: "REQUISIÇÃO", FINISHED: "APONTAMENTO"}
 
-EXPECTED_COLUMNS = (
+RECONCILED_COLUMNS = (
     "branch",
     "pair_key",
     "doc_key",
@@ -48,8 +43,14 @@ EXPECTED_COLUMNS = (
     "legacy",
     "description",
     "qty",
+    "erp_code",
+    "order_id",
+    "unit",
+    "issued_day",
+    "ledger_qty",
 )
 
+_REPORT_DETAILS = ("legacy", "description", "order_id", "qty", "ledger_qty")
 _MOVEMENT_KEY = ("pair_key", "branch", "family")
 
 
@@ -100,47 +101,75 @@ class PairReconciliation:
             "qty",
         )
 
-    def rows(self, count_within: Sequence[str] = ()) -> DataFrame:
-        """One row with a verdict per expected movement, ERP code and matching ledger total.
+    def matches(self, columns: Sequence[str]) -> DataFrame:
+        """The given columns of ``rows``, with a verdict that doesn't consider orders yet.
 
-        An order is paired if exactly two rows carry it. With ``count_within`` they are counted
-        apart for each value of those columns, as if each had been reconciled in a run of its own.
+        They are written down, because orders are counted in one pass and judged in another.
         """
-        counted = with_group_size(self._matches, [*count_within, "order_id"], "order_rows", usual=2)
-        ledger_qty = F.zeroifnull("ledger_qty")
-        verdict = first_match(
-            {
-                PENDING: F.col("posted").isNull(),
-                QUANTITY_DIFFERS: F.round(ledger_qty, 4) != F.col("qty"),
-                ORDER_UNPAIRED: F.col("order_rows") != 2,
-                OK: F.col("qty") != 0,
-            }
-        )
-        return counted.select(
-            *EXPECTED_COLUMNS,
-            F.coalesce("erp_code", F.lit("")).alias("erp_code"),
-            "order_id",
-            F.coalesce(F.nullif("unit", F.lit("")), recode("mv_class", DEFAULT_UNITS)).alias("unit"),
-            day_or_blank_day("issued_on").alias("issued_day"),
-            ledger_qty.alias("ledger_qty"),
-            verdict.alias("verdict"),
-        )
-
-    def unreadable_dates(self) -> DataFrame:
-        """The matched ledger totals whose date text can't be read."""
-        unreadable = self._matches.where(has_unreadable_date())
-        return unreadable.select("branch", "pair_key", "mv_class", "order_id", "issued_on").distinct()
-
-    @cached_property
-    def _matches(self) -> DataFrame:
-        """Written down, because orders are counted in one pass over it and judged in another."""
         postings = pair_postings(self.ledger)
         expected = with_erp_code(self.expected(), self.product_map, "legacy")
         hot_lots = HotKeys.probe("pair_key", self.items.select(pair_key()), postings)
         if self.selective:
             expected = materialize(expected)
             postings = having_key(postings, expected, ["pair_key"])
-        return materialize(hot_lots.run(_match, _MOVEMENT_KEY, expected, postings))
+        matched = hot_lots.run(_match, _MOVEMENT_KEY, expected, postings)
+        return materialize(matched.selectExpr(*dict.fromkeys([*columns, "order_id", "verdict"])))
+
+    def rows(
+        self, columns: Sequence[str] = RECONCILED_COLUMNS, count_within: Sequence[str] = ()
+    ) -> DataFrame:
+        """One row with a verdict per expected movement, ERP code and matching ledger total.
+
+        Ask only for the ``columns`` that are needed: the others are then never computed.
+        """
+        return judge_orders(self.matches(columns), count_within).selectExpr(*columns, "verdict")
+
+    def divergent_documents(self) -> DataFrame:
+        return documents_to_resend(self.rows(["doc_key"]))
+
+    def summary(self) -> DataFrame:
+        """Counts and quantities per branch, month, movement class and verdict."""
+        rows = self.rows(["branch", "moved_day", "mv_class", "doc_key", "qty", "ledger_qty"])
+        month = month_of("moved_day").alias("month")
+        return rows.groupBy("branch", month, "mv_class", "verdict").agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("doc_key").alias("documents"),
+            F.sum("qty").alias("qty"),
+            F.sum("ledger_qty").alias("ledger_qty"),
+        )
+
+    def first_rows(self, limit: int) -> DataFrame:
+        """The first rows by branch, day and lot, raw before finished, numbered in ``position``."""
+        lot = ["branch", "moved_day", "pair_key"]
+        rows = self.rows([*lot, "doc_key", "mv_class", *_REPORT_DETAILS])
+        order = [*lot, F.desc("mv_class"), "verdict", *_REPORT_DETAILS]
+        return with_position(rows, "position", order, limit=limit)
+
+    def report(self, limit: int) -> DataFrame:
+        """``first_rows`` in order, with branch and movement spelled out."""
+        readable = self.first_rows(limit).select(
+            "position",
+            branch_label("branch").alias("branch_label"),
+            "moved_day",
+            "pair_key",
+            recode("mv_class", MOVEMENT_LABELS).alias("movement"),
+            "verdict",
+            *_REPORT_DETAILS,
+        )
+        return readable.orderBy("position")
+
+
+def judge_orders(matches: DataFrame, count_within: Sequence[str] = ()) -> DataFrame:
+    """Complete the verdicts of ``matches``: an order is paired if exactly two rows carry it.
+
+    With ``count_within`` the rows are counted apart for each value of those columns, as if each had
+    been reconciled in a run of its own.
+    """
+    counted = with_group_size(matches, [*count_within, "order_id"], "order_rows", usual=2)
+    verdict = F.col("verdict")
+    unpaired = ~holds(verdict != OK) & (F.col("order_rows") != 2)
+    judged = counted.withColumn("verdict", F.when(unpaired, ORDER_UNPAIRED).otherwise(verdict))
+    return judged.drop("order_rows")
 
 
 def slaughter_headers(headers: DataFrame) -> DataFrame:
@@ -159,44 +188,24 @@ def documents_to_resend(reconciled: DataFrame, divergent_only: bool = True) -> D
     return reconciled.select("doc_key").distinct()
 
 
-def summarize_pairs(reconciled: DataFrame) -> DataFrame:
-    """Counts and quantities per branch, month, movement class and verdict."""
-    month = month_of("moved_day").alias("month")
-    return reconciled.groupBy("branch", month, "mv_class", "verdict").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("doc_key").alias("documents"),
-        F.sum("qty").alias("qty"),
-        F.sum("ledger_qty").alias("ledger_qty"),
-    )
-
-
-def first_in_reading_order(reconciled: DataFrame, limit: int) -> DataFrame:
-    """The first rows by branch, day and lot, raw before finished, numbered in ``position``."""
-    order = ["branch", "moved_day", "pair_key", F.desc("mv_class"), "verdict", "legacy"]
-    order += ["description", "order_id", "qty", "ledger_qty"]
-    return with_position(reconciled, "position", order, limit=limit)
-
-
-def discrepancy_report(reconciled: DataFrame, limit: int) -> DataFrame:
-    """The first rows in reading order, with branch and movement spelled out."""
-    details = ("verdict", "legacy", "description", "order_id", "qty", "ledger_qty")
-    shown = reconciled.select("branch", "moved_day", "pair_key", "mv_class", *details)
-    return (
-        first_in_reading_order(shown, limit)
-        .select(
-            "position",
-            branch_label("branch").alias("branch_label"),
-            "moved_day",
-            "pair_key",
-            recode("mv_class", MOVEMENT_LABELS).alias("movement"),
-            *details,
-        )
-        .orderBy("position")
-    )
-
-
 def _match(layout: Layout, expected: DataFrame, postings: DataFrame) -> DataFrame:
     totals = pair_totals(layout.place(postings)).selectExpr(
         *_MOVEMENT_KEY, "order_id", "unit", "issued_on", "qty AS ledger_qty", "true AS posted"
     )
-    return layout.left_join(expected.withColumn("family", class_family()), totals).drop("family")
+    ledger_qty = F.zeroifnull("ledger_qty")
+    verdict = first_match(
+        {
+            PENDING: F.isnull("posted"),
+            QUANTITY_DIFFERS: F.round(ledger_qty, 4) != F.col("qty"),
+            OK: F.col("qty") != 0,
+        }
+    )
+    return layout.left_join(expected.withColumn("family", class_family()), totals).withColumns(
+        {
+            "erp_code": F.expr("ifnull(erp_code, '')"),
+            "unit": F.coalesce(F.expr("nullif(unit, '')"), recode("mv_class", DEFAULT_UNITS)),
+            "issued_day": day_or_blank_day("issued_on"),
+            "ledger_qty": ledger_qty,
+            "verdict": verdict,
+        }
+    )

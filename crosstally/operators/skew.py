@@ -36,8 +36,6 @@ class Together:
     def left_join(self, rows: DataFrame, partners: DataFrame) -> DataFrame:
         return rows.join(partners.hint("merge"), list(self.keys), "left")
 
-    lookup = left_join
-
     def with_group_size(self, rows: DataFrame, group: Sequence[str], name: str) -> DataFrame:
         return rows.withColumn(name, F.count("*").over(Window.partitionBy(*group)))
 
@@ -54,9 +52,6 @@ class Spread:
     def left_join(self, rows: DataFrame, partners: DataFrame) -> DataFrame:
         return joins.left_join_many(rows, partners, self.keys)
 
-    def lookup(self, rows: DataFrame, table: DataFrame) -> DataFrame:
-        return joins.lookup(rows, table, self.keys)
-
     def with_group_size(self, rows: DataFrame, group: Sequence[str], name: str) -> DataFrame:
         return joins.with_group_size(rows, group, name, usual=1)
 

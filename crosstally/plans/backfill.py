@@ -94,8 +94,9 @@ def _daily_headers(headers: DataFrame, scope: Backfill) -> DataFrame:
 
 def _daily_events(extract: Extract, headers: DataFrame) -> DataFrame:
     reconciliation = replace(pair_reconciliation(extract), headers=headers)
+    run = ["branch", "moved_day"]
     divergent = (
-        reconciliation.rows(count_within=["branch", "moved_day"])
+        reconciliation.rows([*run, "doc_key"], count_within=run)
         .where(F.col("verdict") != OK)
         .withColumns({"run_branch": plant_branch("branch"), "run_day": F.col("moved_day")})
     )

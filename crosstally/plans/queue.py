@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from crosstally.codes import EXTRACT_TIME, PLANT, WAITING
 from crosstally.operators import queue
 from crosstally.operators.messages import plant_messages, with_document
-from crosstally.operators.pairs import documents_to_resend
 from crosstally.operators.queue import QueueWatch
 from crosstally.plans.inputs import item_reconciliation, pair_reconciliation
 from crosstally.sources.extract import Extract
@@ -50,7 +49,7 @@ def queue_error_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 def failing_documents_last_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace failing documents to their messages, so that those still waiting aren't sent twice."""
     extract = Extract(spark, data_dir)
-    by_pair = documents_to_resend(pair_reconciliation(extract).rows())
+    by_pair = pair_reconciliation(extract).divergent_documents()
     by_item = item_reconciliation(extract).failing().select("doc_key")
     history = queue.message_history(with_document(plant_messages(_queue(spark, data_dir))))
     return queue.next_queue_action(by_pair.union(by_item).distinct(), history)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.operators import repairs
 from crosstally.operators.repairs import RepairRequest
-from crosstally.plans.findings import report
 from crosstally.plans.inputs import ITEM_TABLES, item_reconciliation
 from crosstally.sources.extract import Extract
 from crosstally.sources.publish import Publication
@@ -70,14 +69,14 @@ def item_repair_report(
 def repair_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Collect all replies of the repair routine in the declared columns, in sequence order.
 
-    Replies whose sequence text is unreadable are also reported under ``output``.
+    Replies whose sequence text is unreadable are also listed in the table ``unreadable``.
     """
     extract = Extract(spark, data_dir)
     replies = extract.table("repair_replies")
     recipe = extract.verify("repair_replies")
     result = Publication(output_folder(spark, output), "repair_results", recipe)
-    result.ensure(results=repairs.as_results(replies))
-    report(repairs.unreadable_sequences(replies), "unreadable_sequences", output)
+    unreadable = repairs.unreadable_sequences(replies)
+    result.ensure(results=repairs.as_results(replies), unreadable=unreadable)
     return repairs.in_sequence(result.read("results"))
 
 

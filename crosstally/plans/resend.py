@@ -20,7 +20,7 @@ from crosstally.operators.events import (
     outbox_rows,
     slaughter_events,
 )
-from crosstally.operators.pairs import documents_to_resend, first_in_reading_order
+from crosstally.operators.pairs import documents_to_resend
 from crosstally.parameters import require_choice
 from crosstally.plans.inputs import RESEND_TABLES, pair_reconciliation
 from crosstally.sources.extract import Extract
@@ -47,7 +47,7 @@ def integration_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def resend_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the events of the divergent slaughter documents of all branches and dates."""
     extract = Extract(spark, data_dir)
-    return events_of(extract, documents_to_resend(pair_reconciliation(extract).rows()))
+    return events_of(extract, pair_reconciliation(extract).divergent_documents())
 
 
 def pair_resend(
@@ -71,9 +71,9 @@ def pair_resend(
         extract.verify(*RESEND_TABLES)
     everything = pair_reconciliation(extract)
     selected = everything.headers.where(selection.condition())
-    rows = replace(everything, headers=selected, selective=True).rows()
-    if selection.row_cap is not None:
-        rows = first_in_reading_order(rows, selection.row_cap)
+    period = replace(everything, headers=selected, selective=True)
+    cap = selection.row_cap
+    rows = period.rows(["doc_key"]) if cap is None else period.first_rows(cap)
     events = events_of(extract, documents_to_resend(rows, selection.divergent_only))
     if mode == VIEW:
         return events

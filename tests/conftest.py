@@ -1,11 +1,13 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from crosstally.session import build_session
+from crosstally.sources.files import Location, OwnFolder
 from tests.messy import messy_tables
 from tests.support import write_extract
 
@@ -70,3 +72,25 @@ def extract(tmp_path_factory) -> Callable[..., str]:
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path)
+
+
+@pytest.fixture
+def stopped(monkeypatch) -> Callable[..., AbstractContextManager]:
+    """Expect the block to be stopped just before, or just after, it publishes a certain folder."""
+
+    @contextmanager
+    def at(folder: str, after: bool = False) -> Iterator[None]:
+        move_to = OwnFolder.move_to
+
+        def interrupted(draft: OwnFolder, target: Location) -> None:
+            due = target.path.endswith(folder)
+            if after or not due:
+                move_to(draft, target)
+            if due:
+                raise RuntimeError("stopped for the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(OwnFolder, "move_to", interrupted)
+            yield
+
+    return at

@@ -136,3 +136,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     found, wanted = bag(actual), bag(expected)
     surplus, missing = list((found - wanted).items()), list((wanted - found).items())
     assert not surplus and not missing, f"surplus: {surplus[:5]}\nmissing: {missing[:5]}"
+
+
+def files_under(folder: Path | str) -> dict[Path, int]:
+    """Every file in a folder with its modification time, to tell whether anything was touched."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
