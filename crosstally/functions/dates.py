@@ -51,6 +51,16 @@ def parse_minute(day: str, clock: str) -> Column:
     )
 
 
+def between_midnights(name: str, first: date | None, last: date | None) -> Column:
+    """A timestamp lies between two days' midnights, so a later time on the last day is out.
+
+    A missing bound doesn't restrict, and without any even a null timestamp passes.
+    """
+    limits = [f"{name} >= TIMESTAMP_NTZ '{first.isoformat()}'"] if first else []
+    limits += [f"{name} <= TIMESTAMP_NTZ '{last.isoformat()}'"] if last else []
+    return F.expr(" AND ".join(limits) or "true")
+
+
 def day_text_between(name: str, first: date, last: date) -> Column:
     """Date text lies between two days in text order, readable or not.
 

@@ -21,7 +21,7 @@ def blank(text: str) -> str:
 
 
 def integer(text: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+ *') THEN try_cast({text} AS INT) END"
+    return f"if(regexp_full_match({text}, ' *[+-]?[0-9]+ *'), try_cast({text} AS INT), NULL)"
 
 
 def integer_or_zero(text: str) -> str:
@@ -44,7 +44,8 @@ def month(time: str) -> str:
 
 
 def latin1(data: str) -> str:
-    characters = f"list_transform(regexp_extract_all(hex({data}), '..'), lambda h: chr(('0x' || h)::INT))"
+    codes = f"regexp_extract_all(hex({data}), '..')"
+    characters = f"list_transform({codes}, lambda h: chr(('0x' || h)::INT))"
     return f"CASE WHEN {data} IS NOT NULL THEN coalesce(array_to_string({characters}, ''), '') END"
 
 
@@ -75,7 +76,8 @@ VALID_PAYLOAD = r"""json_valid(payload) AND NOT regexp_matches(
 
 def json_string(field: str) -> str:
     return f"""CASE WHEN {VALID_PAYLOAD} THEN
-        CASE WHEN json_type(payload, '$.{field}') = 'VARCHAR' THEN payload ->> '$.{field}' END END"""
+        CASE WHEN json_type(payload, '$.{field}') = 'VARCHAR' THEN payload ->> '$.{field}' END
+        END"""
 
 
 IMPORT_TIME = f"""CASE WHEN regexp_full_match(imported_at, '([01][0-9]|2[0-3]):[0-5][0-9] *')

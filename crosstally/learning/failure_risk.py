@@ -74,5 +74,5 @@ def _train(items: DataFrame, draft: Draft) -> None:
 
 
 def _hashed(items: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=[*FEATURES], outputCol="features")
-    return hasher.transform(items)
+    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features")
+    return hasher.setNumFeatures(_HASHED_FEATURES).transform(items)

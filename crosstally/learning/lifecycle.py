@@ -31,7 +31,7 @@ def publish_scores(
     prediction: str,
     error: Callable[[Column], Column],
 ) -> DataFrame:
-    """Publish the scores with an ``evaluation``: the mean error of the model and of its baseline."""
+    """Publish the scores with an ``evaluation``: the mean errors of model and baseline."""
     constant = F.lit(model.read("baseline").first()[0]).cast("double")
     result = Series(folder, "scoring").next_part()
     with result.draft() as draft:

@@ -35,7 +35,8 @@ def learn_pair_yield(
     """Learn the finished weight that a slaughter lot should give, and flag likely typing errors.
 
     The model is the median weight per head of the lot's main product, else of its sex, else of all
-    lots; medians ignore the errors in the history. The reported error is the mean absolute log ratio.
+    lots; medians ignore the errors in the history. The reported error is the mean absolute log
+    ratio.
     """
     folder = output_folder(spark, output) / "pair_yield"
     lots = materialize(_lots(Extract(spark, data_dir)))
@@ -46,7 +47,9 @@ def learn_pair_yield(
     scored = _predict(lots.where(~is_past), saved).select(
         *ITEM_KEY, "raw_qty", "finished_qty", predicted, suspect.alias("suspect")
     )
-    return publish_scores(folder, saved, scored, "predicted_qty", lambda qty: F.abs(F.ln(qty / actual)))
+    return publish_scores(
+        folder, saved, scored, "predicted_qty", lambda qty: F.abs(F.ln(qty / actual))
+    )
 
 
 def _lots(extract: Extract) -> DataFrame:

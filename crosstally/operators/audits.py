@@ -91,7 +91,8 @@ def assert_unique(repeated: DataFrame) -> None:
 def dangling_keys(read: Callable[[str], DataFrame]) -> DataFrame:
     """The keys that occur on only one side of a link.
 
-    Both sides of all links are tallied in one aggregation, so there is no join for a hot key to skew.
+    Both sides of all links are tallied in one aggregation, so there is no join for a hot key to
+    skew.
     """
 
     def mentions(link: Link, table: str, is_target: bool) -> DataFrame:

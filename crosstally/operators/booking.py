@@ -29,7 +29,9 @@ def append(table: DataFrame, rows: DataFrame) -> DataFrame:
     return table.union(rows.select(*columns))
 
 
-def rebook(ledger: DataFrame, reversals: DataFrame, movements: DataFrame, at: datetime) -> DataFrame:
+def rebook(
+    ledger: DataFrame, reversals: DataFrame, movements: DataFrame, at: datetime
+) -> DataFrame:
     """The ledger with the distinct records in ``reversals`` reversed and ``movements`` posted."""
     posted = movements.withColumns({"deleted_id": F.lit(0), "inserted_at": moment(at)})
     return append(update_records(ledger, reversals, {"reversed": F.lit(REVERSED)}), posted)

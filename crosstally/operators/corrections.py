@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from crosstally.codes import DELETED
 
-JOURNAL_KEY = ("table_name", "record_id", "column_name")
-
 
 @dataclass(frozen=True)
 class Correction:

@@ -10,7 +10,7 @@ from crosstally.codes import FAILED, INTEGRATED, PLANT, PRODUCTION, RAW, REQUISI
 from crosstally.functions.branches import known_erp_branch
 from crosstally.functions.dates import day_text, format_day, moment
 from crosstally.functions.logic import first_match, recode
-from crosstally.functions.text import fold, folded
+from crosstally.functions.text import fold
 from crosstally.operators.booking import with_new_record_ids
 from crosstally.operators.events import INTEGRATE, REVERSE
 from crosstally.operators.joins import having_key, lookup
@@ -40,16 +40,18 @@ class Delivery:
     movements: DataFrame
 
 
-def plan_delivery(events: DataFrame, plant: PairReconciliation, queue: DataFrame, at: datetime) -> Delivery:
+def plan_delivery(
+    events: DataFrame, plant: PairReconciliation, queue: DataFrame, at: datetime
+) -> Delivery:
     """Work out what the events of one outbox run lead to. A repeated event is delivered once.
 
     Either operation reverses what the ledger holds for the document's lots. Integrating then posts
-    each lot anew under an order of its own. A document that can't be posted in full is refused, which
-    leaves a failed message and an untouched ledger.
+    each lot anew under an order of its own. A document that can't be posted in full is refused,
+    which leaves a failed message and an untouched ledger.
     """
     requests = events.select("doc_key", "run_id", "operation").distinct()
-    headers = having_key(plant.headers.withColumn("doc_key", fold("doc_key")), requests, ["doc_key"])
-    expected = replace(plant, headers=headers).expected()
+    headers = plant.headers.withColumn("doc_key", fold("doc_key"))
+    expected = replace(plant, headers=having_key(headers, requests, ["doc_key"])).expected()
     lots = materialize(with_sole_erp_code(expected, plant.product_map, "legacy"))
     documents = materialize(_with_reply(lots, requests))
     accepted = documents.where(F.col("status") == INTEGRATED).select(*requests.columns)
@@ -64,7 +66,8 @@ def plan_delivery(events: DataFrame, plant: PairReconciliation, queue: DataFrame
     receipts = documents.select(*requests.columns, "status", "reply")
     tallies = {"messages": messages, "reversed_movements": reversals, "posted_movements": movements}
     for name, rows in tallies.items():
-        receipts = receipts.join(rows.groupBy("doc_key").agg(F.count("*").alias(name)), "doc_key", "left")
+        counts = rows.groupBy("doc_key").agg(F.count("*").alias(name))
+        receipts = receipts.join(counts, "doc_key", "left")
     return Delivery(
         receipts.fillna(0, list(tallies)),
         with_new_record_ids(messages, queue, ["doc_key", "part"]),
@@ -97,13 +100,14 @@ def _with_reply(lots: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _as_messages(documents: DataFrame, items: DataFrame, at: datetime) -> DataFrame:
-    lines = items.select(
-        *folded("doc_key"),
-        F.expr("struct(item_no AS item, sub_item AS sub, product, qty_pri AS qty) AS line"),
+    sent = having_key(items.withColumn("doc_key", fold("doc_key")), documents, ["doc_key"])
+    lines = sent.groupBy("doc_key", "item_no", "sub_item", "product").agg(
+        F.expr("struct(item_no AS item, sub_item AS sub, product, sum(qty_pri) AS qty) AS line")
     )
-    numbered = with_position(having_key(lines, documents, ["doc_key"]), "place", ["line"], ["doc_key"])
-    parts = numbered.groupBy("doc_key", F.expr(f"(place - 1) DIV {LINES_PER_MESSAGE} AS part")).agg(
-        F.sort_array(F.collect_list("line")).alias("lines")
+    parts = (
+        with_position(lines, "place", ["line"], within=["doc_key"])
+        .groupBy("doc_key", F.expr(f"(place - 1) DIV {LINES_PER_MESSAGE} AS part"))
+        .agg(F.sort_array(F.collect_list("line")).alias("lines"))
     )
     payload = F.struct(
         F.col("doc_key").alias("doc"),

@@ -24,7 +24,8 @@ from crosstally.sources.scratch import materialize
 def postings_without_source(ledger: DataFrame, items: DataFrame) -> DataFrame:
     """Ledger totals that name a document item, or a slaughter lot, which no document line has."""
     lines = items.select(*folded("doc_key"), "item_no")
-    by_item = item_totals(lacking_key(item_postings(ledger).where("doc_key <> ''"), lines, ITEM_KEY))
+    with_document = item_postings(ledger).where("doc_key <> ''")
+    by_item = item_totals(lacking_key(with_document, lines, ITEM_KEY))
     lots = items.where(F.col("direction") == INBOUND).select(pair_key())
     by_pair = pair_totals(lacking_key(pair_postings(ledger), lots, ["pair_key"]))
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.branches import is_plant_branch
-from crosstally.functions.dates import moment
+from crosstally.functions.dates import between_midnights, moment
 from crosstally.functions.logic import recode
 from crosstally.functions.text import equals, fold, folded
 from crosstally.operators.joins import lookup
@@ -76,7 +76,7 @@ class ResendSelection:
     row_cap: int | None = None
 
     def condition(self) -> Column:
-        in_period = F.col("moved_on").between(moment(self.date_from), moment(self.date_to))
+        in_period = between_midnights("moved_on", self.date_from, self.date_to)
         return is_plant_branch("branch", self.branch) & in_period
 
 

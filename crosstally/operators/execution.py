@@ -33,8 +33,8 @@ class Repair:
 def plan_repair(everything: ItemReconciliation, request: RepairRequest) -> Repair:
     """Decide what to do about each failing item that the request selects.
 
-    To integrate an item, its postings are reversed and it is posted anew from its document line, but
-    only if that is sure to make it fine. To reverse an item, its postings are just reversed.
+    To integrate an item, its postings are reversed and it is posted anew from its document line,
+    but only if that is sure to make it fine. To reverse an item, its postings are just reversed.
     """
     failing = materialize(request.narrow(everything).failing())
     # Lines outside the request count too: they would share the item's new posting.

@@ -1,9 +1,9 @@
 """Connectivity and distance over distinct, undirected links between text nodes ``a`` and ``b``.
 
-Links are cut into ranges of ``b`` of bounded size, each range is solved in memory, and only what crosses
-ranges is exchanged. Where linked nodes ``b`` have neighbouring keys, as orders do, a long chain
-costs a pass per range that it crosses, not a pass per link. The links of a hot node simply fall into
-many ranges.
+Links are cut into ranges of ``b`` of bounded size, each range is solved in memory, and only what
+crosses ranges is exchanged. Where linked nodes ``b`` have neighbouring keys, as orders do, a long
+chain costs a pass per range that it crosses, not a pass per link. The links of a hot node simply
+fall into many ranges.
 """
 
 import math
@@ -27,15 +27,17 @@ _DEFAULT_BLOCK_LINKS = 1_000_000
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` with the lowest node of its component as ``root``.
 
-    Where blocks give a node different roots, those roots are linked in a smaller graph that is solved
-    the same way.
+    Where blocks give a node different roots, those roots are linked in a smaller graph that is
+    solved the same way.
     """
     links, count = materialize_counted(links)
     blocks = _block_count(links.sparkSession, count, use_all_cores=True)
     levels = []
     while True:
         ranges = links.repartitionByRange(blocks, "b", "a")
-        local = materialize(ranges.mapInArrow(graph_blocks.lowest_connected, "node STRING, root STRING"))
+        local = materialize(
+            ranges.mapInArrow(graph_blocks.lowest_connected, "node STRING, root STRING")
+        )
         if blocks == 1:
             break
         lowest = local.groupBy("node").agg(F.min("root").alias("b"), F.max("root").alias("highest"))
@@ -53,13 +55,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 def nearest_sources(links: DataFrame) -> DataFrame:
     """Each ``node`` that can reach a source: the fewest ``steps`` and the lowest ``source`` there.
 
-    The column ``from_source`` marks links whose node ``a`` is a source. Blocks offer each other their
-    best label for the nodes they share, until none learns anything new.
+    The column ``from_source`` marks links whose node ``a`` is a source. Blocks offer each other
+    their best label for the nodes they share, until none learns anything new.
     """
     links, count = materialize_counted(links)
     blocks = _block_count(links.sparkSession, count, use_all_cores=True)
     links = in_blocks(links, ["b", "a"], blocks).withColumnRenamed(BLOCK, "block")
-    seeds = links.where("from_source").selectExpr("block", "a AS node", "0L AS steps", "a AS source")
+    seeds = links.where("from_source").selectExpr(
+        "block", "a AS node", "0L AS steps", "a AS source"
+    )
     labels = materialize(_spread(links, seeds))
     while True:
         shared = _best_labels(labels).where("blocks > 1")

@@ -81,7 +81,8 @@ def typed_document_lines(
         },
         default=LOADED,
     )
-    return joined.select(*lines.columns, "branch", "mv_type", "stock_date", outcome.alias("outcome"))
+    from_header = ("branch", "mv_type", "stock_date")
+    return joined.select(*lines.columns, *from_header, outcome.alias("outcome"))
 
 
 def typed_payload_lines(queue: DataFrame) -> DataFrame:

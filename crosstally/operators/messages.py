@@ -47,7 +47,7 @@ def with_body(messages: DataFrame, fields: str) -> DataFrame:
 
 def string_field(name: str) -> Column:
     """A field of ``body`` if it is a JSON string, else null."""
-    return F.expr(f"CASE WHEN schema_of_variant(body.{name}) = 'STRING' THEN string(body.{name}) END")
+    return F.expr(f"if(schema_of_variant(body.{name}) = 'STRING', string(body.{name}), NULL)")
 
 
 def with_document(messages: DataFrame) -> DataFrame:

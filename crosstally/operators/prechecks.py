@@ -76,7 +76,8 @@ class OrderCheck(Scope):
 
     def correction(self) -> Correction:
         """Reopen the orders by clearing both end dates."""
-        return Correction("production_orders", self.condition(), dict.fromkeys(END_DATES, F.lit("")))
+        cleared = dict.fromkeys(END_DATES, F.lit(""))
+        return Correction("production_orders", self.condition(), cleared)
 
 
 def noted_movements(ledger: DataFrame) -> DataFrame:

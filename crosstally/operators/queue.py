@@ -54,7 +54,8 @@ class QueueWatch:
 class QueueCancel:
     """Cancel a day's waiting messages from a time of day on.
 
-    Messages whose payload contains ``protected`` stay, by default those that mention the day itself.
+    Messages whose payload contains ``protected`` stay, by default those that mention the day
+    itself.
     """
 
     day: date = field(default_factory=date.today)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crosstally.codes import INBOUND, OUTBOUND
 from crosstally.functions.branches import is_plant_branch
-from crosstally.functions.dates import moment
+from crosstally.functions.dates import between_midnights
 from crosstally.functions.logic import first_match
 from crosstally.functions.text import equals, fold, folded, int_or_zero
 from crosstally.operators.items import FINE, ITEM_KEY, ItemReconciliation
@@ -44,7 +44,7 @@ RESULT_COLUMNS = (
 
 @dataclass(frozen=True)
 class RepairRequest:
-    """What to repair, in the repair routine's terms. 'TODOS', or no item number, means all.
+    """What to repair, in the repair routine's terms. 'TODOS' and None mean all.
 
     ``branch`` is a plant or ERP code. Both dates are midnights, so a later time on the last day is
     out. Callers are used to 'ENTRADA' selecting both directions and 'SAIDA' neither;
@@ -52,8 +52,8 @@ class RepairRequest:
     """
 
     branch: str
-    date_from: date
-    date_to: date
+    date_from: date | None = None
+    date_to: date | None = None
     integration_kind: str = INTEGRATE
     direction: str = ALL
     product: str = ALL
@@ -72,7 +72,7 @@ class RepairRequest:
         """Keep the documents and lines that the request is about. The ledger stays whole."""
         headers = reconciliation.headers.where(
             F.col("direction").isin(self._directions())
-            & F.col("stock_date").between(moment(self.date_from), moment(self.date_to))
+            & between_midnights("stock_date", self.date_from, self.date_to)
         )
         items = reconciliation.items
         if self.branch != ALL:
@@ -95,11 +95,13 @@ class RepairRequest:
 def item_commands(items: DataFrame, request: RepairRequest) -> DataFrame:
     """One command per item: the routine's nine arguments in calling order."""
 
-    def as_given(*names: str) -> list[Column]:
-        return [F.lit(getattr(request, name)).alias(name) for name in names]
+    def as_given(*names: str, kind: str = "string") -> list[Column]:
+        return [F.lit(getattr(request, name)).cast(kind).alias(name) for name in names]
 
     return items.select(
-        *as_given("branch", "date_from", "date_to", "integration_kind", "direction", "product"),
+        *as_given("branch"),
+        *as_given("date_from", "date_to", kind="date"),
+        *as_given("integration_kind", "direction", "product"),
         *ITEM_KEY,
         *as_given("command"),
     )

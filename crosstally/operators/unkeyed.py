@@ -32,7 +32,7 @@ def unkeyed_postings(postings: DataFrame) -> DataFrame:
 
 
 def wanted_stacks(reconciled: DataFrame, max_days: int) -> DataFrame:
-    """For each item that isn't integrated, the stacks that could cover it and how far off they are."""
+    """For each missing item, the stacks that could cover it and how many days off they are."""
     offset = F.explode(F.sequence(F.lit(-max_days), F.lit(max_days)))
     return (
         reconciled.where(F.col("verdict") == NOT_INTEGRATED)
@@ -75,11 +75,11 @@ def assignment(wanted: DataFrame, unkeyed: DataFrame) -> DataFrame:
     )
     accepted = [candidates(claims, free).limit(0)]
     while open_claims:
-        free = materialize(having_key(lacking_key(free, accepted[-1], ["record_id"]), claims, _STACK))
+        free = materialize(having_key(free, claims, _STACK))
         accepted.append(materialize(_certain_matches(claims, free)))
-        left = lacking_key(free, accepted[-1], ["record_id"])
+        free = lacking_key(free, accepted[-1], ["record_id"])
         waiting = lacking_key(claims, accepted[-1], DIRECTED_ITEM_KEY)
-        claims, open_claims = materialize_counted(having_key(waiting, left, _STACK))
+        claims, open_claims = materialize_counted(having_key(waiting, free, _STACK))
     return reduce(DataFrame.unionByName, accepted)
 
 
@@ -87,7 +87,8 @@ def _certain_matches(claims: DataFrame, free: DataFrame) -> DataFrame:
     """Deal each stack's postings to its items in turn, up to the first item that may go elsewhere.
 
     An item's turn in a stack is certain if it comes before the very first turn that any other stack
-    could give it. That is always so for the earliest candidate of all, so every pass makes progress.
+    could give it. That is always so for the earliest candidate of all, so every pass makes
+    progress.
     """
     queued = claims.unionByName(free, allowMissingColumns=True)
     queued = queued.withColumn("is_posting", F.isnotnull("record_id"))

@@ -37,7 +37,8 @@ KEY_AUDIT = f"""
 SELECT * FROM ({" UNION ALL ".join(_REPEATS)})
     AS repeats(table_name, key_text, item_no, sub_item, row_count, distinct_rows)"""
 
-_HEADER_TYPES = "(SELECT mv_type FROM inbound_headers UNION ALL SELECT mv_type FROM outbound_headers)"
+_HEADER_TYPES = """(
+SELECT mv_type FROM inbound_headers UNION ALL SELECT mv_type FROM outbound_headers)"""
 
 REFERENCE_AUDIT = " UNION ALL ".join(
     [

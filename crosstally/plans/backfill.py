@@ -1,7 +1,7 @@
 """The daily slaughter resend, caught up for many branches and days at once.
 
-All outstanding days share one pass over the ledger. Each invocation publishes one batch, which holds
-both its events and the days it finished, so the two can't disagree after a stop.
+All outstanding days share one pass over the ledger. Each invocation publishes one batch, which
+holds both its events and the days it finished, so the two can't disagree after a stop.
 """
 
 from dataclasses import dataclass, field, replace
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crosstally.codes import EXTRACT_TIME
 from crosstally.functions.branches import BRANCHES, is_plant_branch, plant_branch
-from crosstally.functions.dates import moment
+from crosstally.functions.dates import between_midnights
 from crosstally.operators.events import EVENT_COLUMNS, INTEGRATE, EventRun, outbox_rows
 from crosstally.operators.joins import lookup
 from crosstally.operators.pairs import OK, slaughter_headers
@@ -24,7 +24,7 @@ from crosstally.sources.scratch import materialize_counted, output_folder
 
 _RUN = ("run_branch", "run_day")
 _FINISHED_SCHEMA = "run_branch STRING, run_day DATE, batch INT"
-_EVENT_SCHEMA = ", ".join([_FINISHED_SCHEMA, *(f"{c} STRING" for c in ("operation", *EVENT_COLUMNS))])
+_EVENT_SCHEMA = _FINISHED_SCHEMA + "".join(f", {c} STRING" for c in ("operation", *EVENT_COLUMNS))
 
 
 @dataclass(frozen=True)
@@ -82,14 +82,9 @@ def _daily_headers(headers: DataFrame, scope: Backfill) -> DataFrame:
         .withColumns({"run_branch": F.rtrim("branch"), "run_day": moved_on.cast("date")})
         .where(F.col("run_branch").isin([branch.plant for branch in BRANCHES]))
         .where(moved_on == F.col("run_day").cast("timestamp_ntz"))
+        .where(between_midnights("moved_on", scope.date_from, scope.date_to))
     )
-    if scope.branch is not None:
-        tagged = tagged.where(is_plant_branch("branch", scope.branch))
-    if scope.date_from is not None:
-        tagged = tagged.where(moved_on >= moment(scope.date_from))
-    if scope.date_to is not None:
-        tagged = tagged.where(moved_on <= moment(scope.date_to))
-    return tagged
+    return tagged if scope.branch is None else tagged.where(is_plant_branch("branch", scope.branch))
 
 
 def _daily_events(extract: Extract, headers: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ WRONG_PRODUCT_PAIRS = f"""
 SELECT erp_code,
        (row_number() OVER (
            PARTITION BY erp_code ORDER BY item_count DESC, ledger_product))::INT AS place,
-       ledger_product, item_count, item_count / sum(item_count) OVER (PARTITION BY erp_code) AS share
+       ledger_product, item_count,
+       item_count / sum(item_count) OVER (PARTITION BY erp_code) AS share
 FROM (SELECT erp_code, ledger_product, count(DISTINCT (direction, doc_key, item_no)) AS item_count
       FROM ({ITEM_ROWS}) WHERE verdict = 2 GROUP BY ALL)
 QUALIFY place <= 3"""

@@ -1,6 +1,6 @@
 """Jobs that carry repairs through to the ledger, publishing changed copies of the tables."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +21,7 @@ from crosstally.sources.extract import Extract
 from crosstally.sources.publish import Publication
 from crosstally.sources.scratch import output_folder
 
-INTEGRATE_EVERYTHING = RepairRequest(ALL, date.min, date.max, command=EXECUTE)
+INTEGRATE_EVERYTHING = RepairRequest(ALL, command=EXECUTE)
 
 
 def item_repair_execute(

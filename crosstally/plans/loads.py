@@ -1,7 +1,7 @@
 """Jobs that load raw extracts into typed tables and quarantine what can't be used.
 
-One pass writes both tables, as the folders ``part=loaded`` and ``part=quarantine``. Each can be read
-by itself, and their parent reads as both together.
+One pass writes both tables, as the folders ``part=loaded`` and ``part=quarantine``. Each can be
+read by itself, and their parent reads as both together.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -9,13 +9,15 @@ _CHECKED_ORDER = f"{blank('deleted')} AND {fold('product')} <> 'MANUTENCAO'"
 
 BLOCKING_MOVEMENT = f"{_CHECKED_MOVEMENT} AND {_KNOWN_BLOCKER}"
 CLOSED_ORDER = f"{_CHECKED_ORDER} AND NOT {blank('actual_end')}"
-CLOSING_MONTH = f"{fold('branch')} = '0102' AND {fold('issued_on')} BETWEEN '20230801' AND '20230831'"
+CLOSING_MONTH = f"""{fold("branch")} = '0102'
+    AND {fold("issued_on")} BETWEEN '20230801' AND '20230831'"""
 
 CHECK_MOVEMENTS = f"SELECT * FROM stock_ledger WHERE {CLOSING_MONTH} AND {BLOCKING_MOVEMENT}"
 CHECK_ORDERS = f"SELECT * FROM production_orders WHERE {CLOSING_MONTH} AND {CLOSED_ORDER}"
 
 CHECK_MOVEMENTS_ANY_NOTE = f"""
-SELECT DISTINCT record_id, branch, issued_on, doc_key, observation, {_KNOWN_BLOCKER} AS known_blocker
+SELECT DISTINCT record_id, branch, issued_on, doc_key, observation,
+       {_KNOWN_BLOCKER} AS known_blocker
 FROM stock_ledger WHERE {_CHECKED_MOVEMENT} AND NOT {blank("observation")}"""
 
 CHECK_ORDERS_ANY_DATE = f"""

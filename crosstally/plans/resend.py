@@ -66,23 +66,16 @@ def pair_resend(
     """
     require_choice("mode", mode, VIEW, SEND)
     extract = Extract(spark, data_dir)
-    registers = mode == SEND and not dry_run
-    if registers:
-        extract.verify(*RESEND_TABLES)
-    everything = pair_reconciliation(extract)
-    selected = everything.headers.where(selection.condition())
-    period = replace(everything, headers=selected, selective=True)
-    cap = selection.row_cap
-    rows = period.rows(["doc_key"]) if cap is None else period.first_rows(cap)
-    events = events_of(extract, documents_to_resend(rows, selection.divergent_only))
     if mode == VIEW:
-        return events
-    calls = outbox_rows(events, run, dry_run)
-    if registers:
-        outbox = open_outbox(spark, output)
-        outbox.part(run.run_id, (selection, run)).ensure(events=calls)
-        calls = outbox.read("events", calls.schema)
-    return calls.drop(*NULL_ARGUMENTS)
+        return _selected_events(extract, selection)
+    if dry_run:
+        return outbox_rows(_selected_events(extract, selection), run, dry_run).drop(*NULL_ARGUMENTS)
+    outbox = open_outbox(spark, output)
+    registration = outbox.part(run.run_id, (selection, run))
+    if not registration.is_published():
+        extract.verify(*RESEND_TABLES)
+        registration.ensure(events=outbox_rows(_selected_events(extract, selection), run))
+    return outbox.read("events", registration.read("events").schema).drop(*NULL_ARGUMENTS)
 
 
 def pair_resend_view(
@@ -135,3 +128,12 @@ def events_of(extract: Extract, documents: DataFrame) -> DataFrame:
 
 def open_outbox(spark: SparkSession, output: str | None) -> Series:
     return Series(output_folder(spark, output) / "outbox", "run")
+
+
+def _selected_events(extract: Extract, selection: ResendSelection) -> DataFrame:
+    everything = pair_reconciliation(extract)
+    headers = everything.headers.where(selection.condition())
+    selected = replace(everything, headers=headers, selective=True)
+    cap = selection.row_cap
+    rows = selected.rows(["doc_key"]) if cap is None else selected.first_rows(cap)
+    return events_of(extract, documents_to_resend(rows, selection.divergent_only))

@@ -8,15 +8,21 @@ from crosstally.functions.dates import HOUR, parse_day, seconds_between
 from crosstally.functions.logic import first_match
 from crosstally.functions.text import fold, folded, is_filled
 from crosstally.operators.items import DIRECTED_ITEM_KEY, ITEM_KEY, judge_items
-from crosstally.operators.joins import having_key, keyed, lookup
+from crosstally.operators.joins import having_key, join_groups, keyed, lookup
 from crosstally.operators.ledger import is_standing, item_postings, pair_postings
 from crosstally.operators.prechecks import MovementCheck, OrderCheck
-from crosstally.operators.skew import HotKeys, Spread
+from crosstally.operators.skew import Spread
 from crosstally.plans.inputs import ITEM_TABLES, item_reconciliation
 from crosstally.sources.extract import Extract
 from crosstally.sources.publish import Publication
 from crosstally.sources.scratch import output_folder
-from crosstally.streaming.live import LiveTable, keep_current, run_stream, take_batch
+from crosstally.streaming.live import (
+    LiveTable,
+    first_arrivals,
+    keep_current,
+    run_stream,
+    take_batch,
+)
 
 
 def stream_blocking_alerts(
@@ -25,11 +31,10 @@ def stream_blocking_alerts(
     """Raise one alert per blocking movement as it arrives, saying if its order is closed too."""
     extract = Extract(spark, data_dir)
     folder = output_folder(spark, output) / "blocking_alerts"
-    blockers = (
+    blockers = first_arrivals(
         extract.stream("stock_ledger")
         .where(MovementCheck().condition())
         .select("record_id", "branch", "issued_on", "doc_key", "order_id", "inserted_at")
-        .dropDuplicates(["record_id"])
     )
 
     def as_alerts(movements: DataFrame) -> DataFrame:
@@ -58,20 +63,28 @@ def stream_ledger_totals(
     codes = ("branch", "product", "mv_code")
     keys = (*codes, "issued_day")
     issued_day = parse_day("issued_on").alias("issued_day")
-    totals = (
-        Extract(spark, data_dir)
-        .stream("stock_ledger")
-        .where(is_standing())
-        .select("record_id", *folded(*codes), issued_day, "qty", "inserted_at")
-        .dropDuplicates(["record_id"])
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("movements"),
-            F.sum("qty").alias("qty"),
-            F.max("inserted_at").alias("last_inserted"),
+    ledger = Extract(spark, data_dir).stream("stock_ledger").where(is_standing())
+    movements = first_arrivals(
+        ledger.select("record_id", *folded(*codes), issued_day, "qty", "inserted_at")
+    ).selectExpr(*keys, "1L AS movements", "qty", "inserted_at AS last_inserted")
+
+    def added_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(
+            F.sum("movements").alias("movements"),
+            F.sum("qty").cast("decimal(28,6)").alias("qty"),
+            F.max("last_inserted").alias("last_inserted"),
         )
-    )
-    return keep_current(totals, output_folder(spark, output) / "ledger_totals", keys, every)
+
+    folder = output_folder(spark, output) / "ledger_totals"
+    totals = LiveTable(folder / "table", added_up(movements).schema, keys)
+
+    def upsert(rows: DataFrame, batch: int) -> None:
+        gains = take_batch(spark, added_up(rows))
+        before = join_groups(totals.read(), gains.select(*keys), keys, "left_semi")
+        totals.write(batch, added_up(before.unionByName(gains)))
+
+    run_stream(movements, folder, upsert, every)
+    return totals.read()
 
 
 def stream_order_pairing(
@@ -114,7 +127,8 @@ def stream_item_verdicts(
     folder = output_folder(spark, output) / "item_verdicts"
     reconciliation = item_reconciliation(extract)
     stamps = extract.verify(*(table for table in ITEM_TABLES if table != "stock_ledger"))
-    lines = Publication(folder, "documents", stamps).ensure(lines=reconciliation.lines).read("lines")
+    documents = Publication(folder, "documents", stamps).ensure(lines=reconciliation.lines)
+    lines = documents.read("lines")
 
     unposted = judge_items(Spread(ITEM_KEY), lines, reconciliation.postings.limit(0))
     verdicts = LiveTable(folder / "table", unposted.schema, DIRECTED_ITEM_KEY)
@@ -126,9 +140,8 @@ def stream_item_verdicts(
     def revise(postings: DataFrame, batch: int) -> None:
         log.write(batch, postings)
         touched = log.changes(batch)
-        their_lines, their_postings = (having_key(t, touched, ITEM_KEY) for t in (lines, log.read()))
-        hot = HotKeys.probe("doc_key", lines, log.read())
-        verdicts.write(batch, hot.run(judge_items, ITEM_KEY, their_lines, their_postings))
+        affected = (having_key(table, touched, ITEM_KEY) for table in (lines, log.read()))
+        verdicts.write(batch, judge_items(Spread(ITEM_KEY), *affected))
 
     run_stream(arriving, folder, revise, every)
     return verdicts.read()

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -44,13 +44,19 @@ class LiveTable:
         """The rows that one batch wrote."""
         return self._batches.read("rows", self._stored, [batch]).drop(_BATCH)
 
-    def read(self) -> DataFrame:
-        """The table as of the batches published so far."""
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The table as of the batches published so far.
+
+        ``where`` is applied to the stored files, so that those of long ago are skipped. If it holds
+        for a row, it must therefore also hold for any row that replaces it.
+        """
         snapshot = self._snapshots.numbers()[-1:]
         batches = [n for n in self._batches.numbers() if not snapshot or n > snapshot[0]]
         rows = self._batches.read("rows", self._stored, batches)
         if snapshot:
             rows = rows.union(self._snapshots.read("rows", self._stored, snapshot))
+        if where is not None:
+            rows = rows.where(where)
         if self._keys and len(snapshot + batches) > 1:
             values = F.struct(*(name for name in self._columns if name not in self._keys))
             latest = rows.groupBy(*self._keys).agg(F.max_by(values, _BATCH).alias("latest"))
@@ -82,6 +88,23 @@ def run_stream(
         query.stop()
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch in which it first arrives.
+
+    Unlike ``dropDuplicates`` this collapses copies before the shuffle. In a stream the current time
+    is that of the micro-batch, also when it is replayed, so a row seen at one time only is new.
+    """
+    is_new = F.expr("min(batch_time) = max(batch_time) AS is_new")
+    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    return seen.agg(is_new).where("is_new").drop("is_new")
+
+
+def horizon(rows: DataFrame, time: str, seconds: int) -> Column:
+    """The time so many seconds before the earliest of the rows, as a literal that scans can use."""
+    earliest = rows.selectExpr(f"string(min({time}) - INTERVAL {seconds} SECONDS)").first()[0]
+    return F.lit(earliest).cast("timestamp_ntz")
+
+
 def take_batch(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """Compute a micro-batch once and hand it over to the job's own session.
 

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crosstally.codes import FAILED, WAITING
+from crosstally.functions.dates import MINUTE
 from crosstally.functions.text import equals, folded, is_filled
 from crosstally.operators.joins import having_key
 from crosstally.operators.messages import import_time, plant_messages, with_document
 from crosstally.operators.queue import message_history
 from crosstally.sources.extract import Extract
 from crosstally.sources.scratch import output_folder
-from crosstally.streaming.live import LiveTable, keep_current, run_stream, take_batch
+from crosstally.streaming.live import LiveTable, horizon, keep_current, run_stream, take_batch
 
 _BURST_SCHEMA = "doc_key STRING, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, messages BIGINT"
 _BURST_KEY = ("doc_key", "first_at")
@@ -23,7 +24,8 @@ def stream_document_status(
     """Keep a table of each document's latest message, instead of polling the queue by hand."""
     messages = with_document(message_stream(Extract(spark, data_dir)).where(is_filled("status")))
     status = message_history(messages.where("doc_key <> ''")).drop("waiting")
-    return keep_current(status, output_folder(spark, output) / "document_status", ["doc_key"], every)
+    folder = output_folder(spark, output) / "document_status"
+    return keep_current(status, folder, ["doc_key"], every)
 
 
 def stream_queue_load(
@@ -55,8 +57,8 @@ def stream_resend_bursts(
 ) -> DataFrame:
     """Detect documents that are sent again and again, at most ``gap_minutes`` apart.
 
-    The stored bursts are the job's whole state. They include lone messages, which a late one may yet
-    extend, and bursts that were absorbed by another, which are kept with no messages.
+    The stored bursts are the job's whole state. They include lone messages, which a late one may
+    yet extend, and bursts that were absorbed by another, which are kept with no messages.
     """
     folder = output_folder(spark, output) / "resend_bursts"
     bursts = LiveTable(folder / "table", StructType.fromDDL(_BURST_SCHEMA), _BURST_KEY)
@@ -66,7 +68,8 @@ def stream_resend_bursts(
             F.max("imported_ts").alias("last_at"), F.count("*").alias("messages")
         )
         new = take_batch(spark, minutes)
-        old = having_key(bursts.read().where("messages > 0"), new, ["doc_key"])
+        in_reach = F.col("last_at") >= horizon(new, "first_at", gap_minutes * MINUTE)
+        old = having_key(bursts.read(in_reach), new, ["doc_key"]).where("messages > 0")
         bursts.write(batch, _revised_bursts(old, new, gap_minutes))
 
     arrivals = timed_documents(message_stream(Extract(spark, data_dir))).drop("record_id")
@@ -86,7 +89,7 @@ def timed_documents(messages: DataFrame) -> DataFrame:
 
 
 def _revised_bursts(old: DataFrame, new: DataFrame, gap_minutes: int) -> DataFrame:
-    """Merge bursts that touch. However often a document is resent, it has one row a minute at most."""
+    """Merge bursts that touch. Even a hot document has at most one new row per minute here."""
     reach = F.expr(f"make_interval(0, 0, 0, 0, 0, {gap_minutes}, bigint(last_at - first_at))")
     totals = (F.max("last_at").alias("last_at"), F.sum("messages").alias("messages"))
     merged = (
@@ -95,4 +98,5 @@ def _revised_bursts(old: DataFrame, new: DataFrame, gap_minutes: int) -> DataFra
         .agg(F.min("first_at").alias("first_at"), *totals)
         .drop("session_window")
     )
-    return old.withColumn("messages", F.lit(0)).unionByName(merged).groupBy(*_BURST_KEY).agg(*totals)
+    absorbed = old.withColumn("messages", F.lit(0))
+    return absorbed.unionByName(merged).groupBy(*_BURST_KEY).agg(*totals)

@@ -1,6 +1,6 @@
 """Messages that the queue calls integrated although no posting followed them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -8,10 +8,10 @@ from crosstally.codes import INTEGRATED
 from crosstally.functions.dates import HOUR, period_number, seconds_between
 from crosstally.functions.logic import holds
 from crosstally.functions.text import equals, folded, is_filled
-from crosstally.operators.joins import having_key, lookup
+from crosstally.operators.joins import lookup
 from crosstally.sources.extract import Extract
 from crosstally.sources.scratch import output_folder
-from crosstally.streaming.live import LiveTable, run_stream, take_batch
+from crosstally.streaming.live import LiveTable, horizon, run_stream, take_batch
 from crosstally.streaming.queue import message_stream, timed_documents
 
 POSTING_DEADLINE = 2 * HOUR
@@ -33,19 +33,22 @@ def stream_posting_timeouts(
     alerts = LiveTable(folder / "table", StructType.fromDDL(_ALERT_SCHEMA), ["record_id"])
     spans = LiveTable(folder / "postings", StructType.fromDDL(_SPAN_SCHEMA))
 
-    def standing_alerts() -> DataFrame:
-        return alerts.read().where("NOT withdrawn").select(*_MESSAGE)
+    def standing_alerts(where: Column | None = None) -> DataFrame:
+        return alerts.read(where).where("NOT withdrawn").select(*_MESSAGE)
 
     def revise(rows: DataFrame, batch: int) -> None:
         arrivals = take_batch(spark, rows)
         spans.write(batch, _posting_spans(arrivals.where("inserted_at IS NOT NULL")))
-        new = arrivals.where("record_id IS NOT NULL").selectExpr(*_MESSAGE, "false AS flagged")
-        old = having_key(standing_alerts(), spans.changes(batch), ["doc_key"])
-        judged = _with_posted(new.union(old.selectExpr("*", "true AS flagged")), spans.read())
-        alerts.write(batch, judged.where("posted = flagged").withColumnRenamed("posted", "withdrawn"))
+        since = horizon(arrivals, "coalesce(imported_ts, inserted_at)", POSTING_DEADLINE)
+        new = arrivals.where("record_id IS NOT NULL").select(*_MESSAGE)
+        old = standing_alerts(F.col("imported_ts") >= since)
+        raised = _with_posted(new, spans.read(F.col("last_at") >= since)).where("NOT posted")
+        withdrawn = _with_posted(old, spans.changes(batch)).where("posted")
+        alerts.write(batch, raised.union(withdrawn).withColumnRenamed("posted", "withdrawn"))
 
-    messages = timed_documents(message_stream(Extract(spark, data_dir)).where(equals("status", INTEGRATED)))
-    ledger = Extract(spark, data_dir).stream("stock_ledger")
+    extract = Extract(spark, data_dir)
+    messages = timed_documents(message_stream(extract).where(equals("status", INTEGRATED)))
+    ledger = extract.stream("stock_ledger")
     postings = ledger.where(is_filled("doc_key")).select(*folded("doc_key"), "inserted_at")
     run_stream(messages.unionByName(postings, allowMissingColumns=True), folder, revise, every)
     return standing_alerts()
@@ -72,7 +75,7 @@ def _with_posted(messages: DataFrame, spans: DataFrame) -> DataFrame:
         .groupBy(*keys)
         .agg(F.max("last_at").alias("last_at"), F.min("next_at").alias("next_at"))
     )
-    sent = F.col("imported_ts")
-    in_time = (F.col("last_at") >= sent) | (seconds_between(sent, F.col("next_at")) <= POSTING_DEADLINE)
+    sent, last_at, next_at = F.col("imported_ts"), F.col("last_at"), F.col("next_at")
+    in_time = (last_at >= sent) | (seconds_between(sent, next_at) <= POSTING_DEADLINE)
     placed = messages.withColumn("period", period_number(sent, POSTING_DEADLINE))
     return lookup(placed, deciding, keys).withColumn("posted", holds(in_time))

@@ -14,7 +14,15 @@ from tests.support import movement
 # The second day is when New York's clocks jump from 02:00 to 03:00.
 DAYS = [datetime(2023, *day) for day in [(2, 10), (3, 12), (3, 31), (8, 1), (8, 31), (10, 3)]]
 BRANCHES = {"220": "0103", "210": "0102", "730": "0109"}
-ERP_CODES = {"C1060": "E1", "AÇÉM": "E2", "P3": "E3", "BOI": "E4", "VACA": "E5", "80": "E8", "90": "E9"}
+ERP_CODES = {
+    "C1060": "E1",
+    "AÇÉM": "E2",
+    "P3": "E3",
+    "BOI": "E4",
+    "VACA": "E5",
+    "80": "E8",
+    "90": "E9",
+}
 BAD_DAYS = ["", "        ", "20230231", "14/06/23", "2023081", "2023080X", "20230801\n", "00000101"]
 BAD_NUMBERS = ["", "  ", "1A", "+1", "-1", " 2 ", "1.0", "99999999999", "1\n", "\t1", "١"]
 BLOCKER = "ORIGEM.PLEA001"
@@ -38,7 +46,7 @@ ODD_PAYLOADS = [
     '{"doc":null,"lines":null}',
     '{"DOC":"D1","note":{"doc":"D2"}}',
     ' {"doc":"d\\u00e7 ","lines":[7,null,{"item":"2","sub":1.5,"product":80,"qty":1.0005}]}\n',
-    '{"doc":"D2","lines":[{"item":99999999999,"qty":1e2},{"qty":"x"},{"qty":-2.4445},{"qty":1e30}]}',
+    '{"lines":[{"item":99999999999,"qty":1e2},{"qty":"x"},{"qty":-2.4445},{"qty":1e30}]}',
 ]
 
 
@@ -111,7 +119,9 @@ def _documents(mess: _Mess, side: str, numbers: range, postings: list[dict]) ->
         day = mess.mostly(mess.choice(DAYS), DAYS[-1], share=0.3)
         time = day + timedelta(hours=mess.mostly(0, 2, 10))
         branch = mess.mostly(mess.choice(["220", "220", "210"]), "0220", "0103", "730", "n/d", "")
-        mv_type = "T817" if slaughter else mess.mostly("T410", "T530", "T230", "T121", "T0", share=0.2)
+        mv_type = "T817" if slaughter else mess.mostly(
+            "T410", "T530", "T230", "T121", "T0", share=0.2
+        )
         head = {"doc_key": key, "mv_type": mv_type, "branch": branch, "doc_no": mess.choice("ab")}
         if mess.random() < 0.97:
             headers.append(mess.smudged({**head, "stock_date": time, "moved_on": time}, "doc_key"))
@@ -121,7 +131,10 @@ def _documents(mess: _Mess, side: str, numbers: range, postings: list[dict]) ->
                 product = mess.mostly(mess.choice(["C1060", "AÇÉM"]), "P3", "GONE", "NAMELESS", "")
                 if slaughter and sub_item == 0:
                     product = mess.mostly("BOI", "VACA", "P3")
-                quantities = {"qty_pri": mess.mostly(10, 0, -3, "2.5"), "qty_aux": mess.mostly(2, 0)}
+                quantities = {
+                    "qty_pri": mess.mostly(10, 0, -3, "2.5"),
+                    "qty_aux": mess.mostly(2, 0),
+                }
                 item = {"item_no": item_no, "sub_item": sub_item, "product": product, **quantities}
                 spelling = mess.mostly(key, key.lower(), key + " ")
                 items.append(mess.smudged({"doc_key": spelling, **item}, "doc_key"))
@@ -178,7 +191,13 @@ def _message(mess: _Mess, number: int) -> dict:
     lines = [{"item": 1, "sub": 0, "product": "c1060 ", "qty": 2.5}] * mess.mostly(1, 0, 3)
     day = mess.choice(["20231027", "20231003", "20230801"])
     body = json.dumps({"doc": f"D{mess.randrange(50)}", "date": day, "lines": lines})
-    replies = ["Gravação concluída", f" ÁREA {number} não há 7\nlinha 2", "área 1 não há 2", "", "\n"]
+    replies = [
+        "Gravação concluída",
+        f" ÁREA {number} não há 7\nlinha 2",
+        "área 1 não há 2",
+        "",
+        "\n",
+    ]
     wait = timedelta(seconds=mess.choice([-60, 0, 59.5, 3600, 90000]))
     row = {
         "record_id": number,
@@ -186,7 +205,9 @@ def _message(mess: _Mess, number: int) -> dict:
         "return_text": mess.choice(replies).encode("latin-1"),
         "payload": mess.mostly(body, *ODD_PAYLOADS, share=0.15),
         "imported_on": mess.day_text(arrival),
-        "imported_at": mess.mostly(f"{arrival:%H:%M}", "9:05", "24:00", "12:60", "", "17:01", "23:59"),
+        "imported_at": mess.mostly(
+            f"{arrival:%H:%M}", "9:05", "24:00", "12:60", "", "17:01", "23:59"
+        ),
         "origin": mess.mostly("PLANT", "FLEET"),
         "interface": mess.mostly("RAA01", "RAA02"),
         "branch": mess.mostly("0102", "0103"),

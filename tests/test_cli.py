@@ -28,7 +28,8 @@ def test_day_defaults_to_today(extract, output):
 
 def test_options_reach_the_job(extract, output, capsys):
     folder = extract(**MASTER_DATA, inbound_headers=[header("D1")], inbound_items=[line("D1")])
-    options = "--branch 0103 --date-from 2023-03-01 --date-to 2023-03-31 --item-no 4 --no-errors-only"
+    options = "--branch 0103 --date-from 2023-03-01 --date-to 2023-03-31"
+    options += " --item-no 4 --no-errors-only"
     cli.main(["item_repair_commands", folder, "--output", output, *options.split()])
     commands = stored(f"{output}/repair_commands", "commands")
     assert list(bag(commands, "branch", "date_to", "item_no")) == [("0103", date(2023, 3, 31), 4)]

@@ -67,7 +67,9 @@ def test_long_chain_with_a_tie_in_the_middle(spark, extract):
 def test_scattered_chain_and_standing_order_in_tiny_blocks(spark, extract, configure):
     configure({BLOCK_LINKS: "12"})
     names = random.Random(3).sample(range(1000), 41)
-    links = [(f"D{names[n]}", f"O{names[n + side] * 37 % 1000}") for n in range(40) for side in (0, 1)]
+    links = [
+        (f"D{names[n]}", f"O{names[n + side] * 37 % 1000}") for n in range(40) for side in (0, 1)
+    ]
     links += [(f"S{n}", "STANDING") for n in range(40)] + [(f"D{names[0]}", "STANDING")]
     blocked = {f"D{name}" for name in names[1:40:6]}
     assert_matches_brute_force(spark, extract(stock_ledger=ledger_of(links, blocked)))

@@ -41,7 +41,9 @@ def test_distinct_counts_are_close(spark, folder):
 
 
 def test_an_empty_ledger_has_an_overall_row(spark, extract):
-    assert bag(estimates.approx_ledger_distincts(spark, extract())) == {("all", None, None, 0, 0, 0): 1}
+    assert bag(estimates.approx_ledger_distincts(spark, extract())) == {
+        ("all", None, None, 0, 0, 0): 1,
+    }
 
 
 def test_lag_quantiles_have_nearly_the_right_rank(spark, folder):
@@ -54,7 +56,8 @@ def test_lag_quantiles_have_nearly_the_right_rank(spark, folder):
         assert quantiles == sorted(quantiles)
         for share, lag in zip((0.5, 0.9, 0.99), quantiles):
             assert lag in lags
-            assert bisect_left(lags, lag) + 1 - slack <= share * count <= bisect_right(lags, lag) + slack
+            first_place, last_place = bisect_left(lags, lag) + 1, bisect_right(lags, lag)
+            assert first_place - slack <= share * count <= last_place + slack
 
 
 def test_screening_finds_the_unposted_documents(spark, folder):

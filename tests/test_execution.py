@@ -57,7 +57,9 @@ def test_reversal_after_a_preview(spark, extract, output):
         stock_ledger=[movement(1, "FINE"), movement(2, "WRONG", qty=3)],
     )
     reversal = replace(INTEGRATE_EVERYTHING, integration_kind="ESTORNAR")
-    preview = bag(item_repair_execute(spark, folder, replace(reversal, command="PREVIEW"), output=output))
+    preview = bag(
+        item_repair_execute(spark, folder, replace(reversal, command="PREVIEW"), output=output)
+    )
     assert not files_under(output)
     assert set(preview) == {
         ("WRONG", 1, 3, "reversed", 1, None),
@@ -78,7 +80,9 @@ def test_delivered_documents_are_posted_in_full(spark, small_data, output):
     assert {(row["doc_key"],) for row in receipts} == before
     assert not accepted & {key for key, in bag(query(pending, small_data, delivered))}
     assert len(bag(query(DIVERGENT_DOCUMENTS, small_data, delivered))) < len(before)
-    totals = (sum(row[name] for row in receipts) for name in ("reversed_movements", "posted_movements"))
+    totals = (
+        sum(row[name] for row in receipts) for name in ("reversed_movements", "posted_movements")
+    )
     assert_only_reversed_and_added(small_data, delivered, *totals)
 
 
@@ -106,7 +110,12 @@ def test_registered_run_is_delivered_once(spark, extract, output, monkeypatch, o
     for _ in range(2):
         assert set(bag(event_delivery(spark, folder, run, output), *columns)) == receipts
     delivered = f"{output}/delivery-monday"
-    assert set(bag(stored(delivered, "integration_queue"), "record_id")) == {(40,), (41,), (42,), (43,)}
+    assert set(bag(stored(delivered, "integration_queue"), "record_id")) == {
+        (40,),
+        (41,),
+        (42,),
+        (43,),
+    }
     unpacked = query(f"FROM ({QUEUE_PAYLOAD_LOAD}) WHERE record_id > 40", delivered)
     keys = ("doc_key", "item_no", "sub_item", "product")
     assert bag(unpacked, *keys, "qty") == bag(stored(folder, "inbound_items"), *keys, "qty_pri")

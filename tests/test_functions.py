@@ -21,7 +21,14 @@ def check(spark):
 
 
 def test_equality_ignores_case_and_trailing_spaces_only(check):
-    cases = {"AÇÃO  ": True, "ação": True, "acao": False, " ação": False, "ação\t": False, None: None}
+    cases = {
+        "AÇÃO  ": True,
+        "ação": True,
+        "acao": False,
+        " ação": False,
+        "ação\t": False,
+        None: None,
+    }
     check(text.equals("value", "Ação "), cases)
     check(text.equals("value", "0102"), {"0102  ": True, "01020": False, "102": False, None: None})
 
@@ -63,7 +70,9 @@ def test_times_exist_even_when_the_session_zone_skips_them(check):
 
 
 def test_branches_are_recognised_by_value(check):
-    check(branches.plant_branch("value"), {" 0220 ": "220", "103": "220", "730": None, "+220": None})
+    check(
+        branches.plant_branch("value"), {" 0220 ": "220", "103": "220", "730": None, "+220": None}
+    )
     check(branches.erp_branch("value"), {"0220": "0103", "103": "103", "n/d ": "n/d ", None: None})
     check(branches.branch_label("value"), {"210": "0102 - NORTE", "0105": "0105 - OESTE", "": ""})
 

@@ -70,7 +70,12 @@ def unposted(extract):
             header("LATE", stock_date=datetime(2023, 3, 31, 10)),
             header("NORTH", branch="210"),
         ],
-        inbound_items=[line("IN"), line("IN", item_no=2, product="p2"), line("LATE"), line("NORTH")],
+        inbound_items=[
+            line("IN"),
+            line("IN", item_no=2, product="p2"),
+            line("LATE"),
+            line("NORTH"),
+        ],
         outbound_headers=[header("OUT", stock_date=datetime(2023, 3, 31))],
         outbound_items=[line("OUT")],
     )
@@ -112,11 +117,19 @@ def test_commands_survive_a_stop_and_a_retry(spark, unposted, output, stopped):
 
 
 def test_unreadable_postings_are_reported(spark, extract, output, caplog):
-    texts = [{}, {"item_txt": "1A"}, {"issued_on": "20230231"}, {"issued_on": " ", "item_txt": None}]
+    texts = [
+        {},
+        {"item_txt": "1A"},
+        {"issued_on": "20230231"},
+        {"issued_on": " ", "item_txt": None},
+    ]
     folder = extract(stock_ledger=[movement(n, "D1", **text) for n, text in enumerate(texts)])
     ledger_by_item(spark, folder, reports=output)
     report = stored(f"{output}/unreadable_item_postings-1", "rows")
-    assert set(bag(report, "record_id", "bad_item", "bad_date")) == {(1, True, False), (2, False, True)}
+    assert set(bag(report, "record_id", "bad_item", "bad_date")) == {
+        (1, True, False),
+        (2, False, True),
+    }
     assert "2 rows" in caplog.text
 
 

@@ -10,7 +10,17 @@ from crosstally.learning.pair_yield import learn_pair_yield
 from crosstally.learning.queue_wait import learn_queue_wait
 from crosstally.plans.items_sql import ITEM_ROWS
 from tests.messy import messy_tables
-from tests.support import MASTER_DATA, bag, files_under, header, line, message, query, records, stored
+from tests.support import (
+    MASTER_DATA,
+    bag,
+    files_under,
+    header,
+    line,
+    message,
+    query,
+    records,
+    stored,
+)
 
 ITEMS = f"""
 SELECT direction, doc_key, item_no, bool_or(verdict <> 8) AS failed,
@@ -18,7 +28,8 @@ SELECT direction, doc_key, item_no, bool_or(verdict <> 8) AS failed,
 FROM ({ITEM_ROWS}) WHERE item_no IS NOT NULL GROUP BY ALL"""
 
 WAITS = f"""
-SELECT record_id, date_sub('second', came, processed_at) AS wait_seconds, came < '2023-08-01' AS past
+SELECT record_id, date_sub('second', came, processed_at) AS wait_seconds,
+       came < '2023-08-01' AS past
 FROM (SELECT *, {IMPORT_TIME} AS came FROM integration_queue) WHERE processed_at >= came"""
 
 LOTS = f"""
@@ -38,7 +49,8 @@ def examples(sql: str, folder: str, past: bool):
 
 def scored(spark, job, sql: str, folder: str, output: str | None = None) -> list[dict]:
     """The job's rows, having checked that they are exactly the held-out examples."""
-    result, held_out = job(spark, folder, output=output).toArrow(), examples(sql, folder, past=False)
+    result = job(spark, folder, output=output).toArrow()
+    held_out = examples(sql, folder, past=False)
     assert bag(result, *held_out.column_names) == bag(held_out)
     return records(result)
 
@@ -59,7 +71,9 @@ def test_queue_wait_beats_the_median(spark, sample_data):
     usual = median(examples(WAITS, sample_data, past=True)["wait_seconds"].to_pylist())
 
     def error(predict) -> float:
-        return fmean(abs(math.log1p(predict(row)) - math.log1p(row["wait_seconds"])) for row in rows)
+        return fmean(
+            abs(math.log1p(predict(row)) - math.log1p(row["wait_seconds"])) for row in rows
+        )
 
     assert error(lambda row: row["predicted_seconds"]) < 0.8 * error(lambda row: usual)
 

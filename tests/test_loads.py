@@ -29,7 +29,13 @@ def test_rejected_movements_keep_their_raw_values(spark, extract, output, stoppe
 
 def test_rejected_messages_keep_their_payload(spark, extract, output):
     # Deliberately corrupted payloads, made up for this test.
-    broken = ['{"doc":"D1","lines":[{"item":1,', '{"doc":"D1"} x', '{"doc":"D1",}', '{"n":NaN}', "[]"]
+    broken = [
+        '{"doc":"D1","lines":[{"item":1,',
+        '{"doc":"D1"} x',
+        '{"doc":"D1",}',
+        '{"n":NaN}',
+        "[]",
+    ]
     payloads = [*broken, '{"lines":[]}', '{"lines":[{"item":1},{"item":2}]}']
     folder = extract(integration_queue=[message(n, payload=p) for n, p in enumerate(payloads)])
     queue_payload_load(spark, folder, output)
@@ -57,7 +63,10 @@ def test_a_missing_column_stops_the_job(spark, extract, output, job, table, colu
 
 
 def test_strict_key_audit(spark, extract):
-    unique = {"inbound_headers": [header("D1")], "inbound_items": [line("D1"), line("D1", sub_item=1)]}
+    unique = {
+        "inbound_headers": [header("D1")],
+        "inbound_items": [line("D1"), line("D1", sub_item=1)],
+    }
     assert key_audit(spark, extract(**unique), strict=True).isEmpty()
     repeated = extract(**unique, outbound_headers=[header("D1"), header("d1 ")])
     with pytest.raises(RepeatedKeyError, match="outbound_headers 'D1' x2"):

@@ -4,7 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from crosstally.operators.events import NULL_ARGUMENTS, REGISTRAR_ARGUMENTS, EventRun, ResendSelection
+from crosstally.operators.events import (
+    NULL_ARGUMENTS,
+    REGISTRAR_ARGUMENTS,
+    EventRun,
+    ResendSelection,
+)
 from crosstally.plans.backfill import Backfill, pair_resend_backfill
 from crosstally.plans.resend import SEND, VIEW, event_outbox, pair_resend
 from crosstally.sources.publish import OutputConflict
@@ -14,8 +19,8 @@ FIRST_OF_MARCH = ResendSelection("220", date(2023, 3, 1), date(2023, 3, 1))
 RUN = EventRun("monday", at=datetime(2023, 3, 6, 8))
 
 
-def postings(first_id: int, key: str) -> list[dict]:
-    lot = {"pair_key": f"{key}-1", "order_id": key}
+def postings(first_id: int, key: str, branch: str = "0103") -> list[dict]:
+    lot = {"pair_key": f"{key}-1", "order_id": key, "branch": branch}
     return [movement(first_id, key, mv_class="RE0", **lot), movement(first_id + 1, key, **lot)]
 
 
@@ -71,7 +76,8 @@ def test_a_retry_adds_nothing_but_a_new_run_does(spark, lots, output, stopped):
     with pytest.raises(OutputConflict):
         send(replace(RUN, operation="16"))
 
-    (call,) = stored(f"{output}/outbox/run-monday", "events").select(REGISTRAR_ARGUMENTS).to_pylist()
+    registered = stored(f"{output}/outbox/run-monday", "events")
+    (call,) = registered.select(REGISTRAR_ARGUMENTS).to_pylist()
     assert len(call) == 15
     assert tuple(name for name, value in call.items() if value is None) == NULL_ARGUMENTS
     assert len(NULL_ARGUMENTS) == 7
@@ -81,7 +87,7 @@ def test_reversed_documents_are_integrated_again_after_a_stop(spark, lots, outpu
     with stopped("run-r2"):
         event_outbox(spark, lots, output=output)
     reversals = files_under(output)
-    deliver(lots, "stock_ledger", postings(3, "NORTH"))
+    deliver(lots, "stock_ledger", postings(3, "NORTH", "0102"))
 
     outbox = event_outbox(spark, lots, output=output)
     assert bag(outbox, "run_id", "operation") == {("r1", "16"): 4, ("r2", "15"): 4}
@@ -100,6 +106,6 @@ def test_backfill_resumes_and_redoes_single_days(spark, lots, output, stopped):
     assert len(list(Path(output, "backfill").iterdir())) == 2
 
     before = files_under(output)
-    deliver(lots, "stock_ledger", postings(3, "NORTH") + postings(5, "NEXT DAY"))
+    deliver(lots, "stock_ledger", postings(3, "NORTH", "0102") + postings(5, "NEXT DAY"))
     assert backfill(branch="0102", redo=True) == ["NEXT DAY", "UNPOSTED-LOT"]
     assert before.items() <= files_under(output).items()

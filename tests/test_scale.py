@@ -64,7 +64,9 @@ def test_lookup_of_an_aggregate_can_be_split(spark, configure, capsys):
         }
     )
     rows = spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
-    totals = joins.lookup(rows, rows.groupBy("key").count(), ["key"]).agg(F.max("count"), F.sum("id"))
+    totals = joins.lookup(rows, rows.groupBy("key").count(), ["key"]).agg(
+        F.max("count"), F.sum("id")
+    )
     assert totals.collect()[0][0] == 30_000
     assert "skew=true" in plan_of(totals, capsys)
 
@@ -86,9 +88,15 @@ def test_item_reconciliation_shuffles_the_ledger_once(spark, small_data, configu
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [
-        ("check_movements", ["StringStartsWith(branch,0102)", "GreaterThanOrEqual(issued_on,20230801)"]),
+        (
+            "check_movements",
+            ["StringStartsWith(branch,0102)", "GreaterThanOrEqual(issued_on,20230801)"],
+        ),
         ("check_orders", ["StringStartsWith(branch,0102)", "LessThan(issued_on,20230831!)"]),
-        ("queue_monitor", ["StringStartsWith(imported_on,20231027)", "StringContains(payload,202310)"]),
+        (
+            "queue_monitor",
+            ["StringStartsWith(imported_on,20231027)", "StringContains(payload,202310)"],
+        ),
     ],
 )
 def test_selective_filters_reach_the_scan(spark, small_data, capsys, name, pushed):

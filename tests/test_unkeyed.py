@@ -33,7 +33,8 @@ def both_sides(spark, items: list[tuple], postings: list[tuple]):
     ]
     claim = f"direction STRING, doc_key STRING, item_no INT, {STACK}, days_apart INT"
     free = [(*stack(*posting), number) for number, posting in enumerate(postings)]
-    return spark.createDataFrame(wanted, claim), spark.createDataFrame(free, f"{STACK}, record_id LONG")
+    record = f"{STACK}, record_id LONG"
+    return spark.createDataFrame(wanted, claim), spark.createDataFrame(free, record)
 
 
 @pytest.mark.parametrize("data", ["messy_data", "sample_data"])
@@ -54,7 +55,9 @@ def test_contested_stacks(spark, seed):
 
 def test_a_tall_stack_is_dealt_in_order(spark):
     height = 3000
-    wanted, free = both_sides(spark, [(f"D{n:04}", "A", 1) for n in range(height)], [("A", 0)] * height)
+    wanted, free = both_sides(
+        spark, [(f"D{n:04}", "A", 1) for n in range(height)], [("A", 0)] * height
+    )
     expected = {("IN", f"D{n:04}", 1, n, 1): 1 for n in range(height)}
     assert bag(unkeyed.assignment(wanted, free)) == expected
 
