@@ -36,3 +36,6 @@ OUTBOUND = "OUT"
 # The movement code and class under which the items of each direction are posted.
 POSTING_CODES = {INBOUND: PRODUCTION, OUTBOUND: REQUISITION}
 POSTING_CLASSES = {INBOUND: FINISHED, OUTBOUND: RAW}
+
+# The queue interface that carries the production documents of each direction.
+INTERFACES = {INBOUND: "RAA01", OUTBOUND: "RAA02"}

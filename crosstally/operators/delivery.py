@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.codes import FAILED, INTEGRATED, PLANT, PRODUCTION, RAW, REQUISITION, SLAUGHTER
+from crosstally.codes import FAILED, INBOUND, INTEGRATED, INTERFACES, PLANT, PRODUCTION, RAW, REQUISITION, SLAUGHTER
 from crosstally.functions.branches import known_erp_branch
 from crosstally.functions.dates import day_text, format_day, moment
 from crosstally.functions.logic import first_match, recode
@@ -21,9 +21,6 @@ from crosstally.operators.pairs import DEFAULT_UNITS, PairReconciliation
 from crosstally.operators.products import with_sole_erp_code
 from crosstally.sources.scratch import materialize
 
-# The queue interface for inbound production documents.
-INTERFACE = "RAA01"
-
 # A longer document is sent as several messages.
 LINES_PER_MESSAGE = 500
 
@@ -124,7 +121,7 @@ def _as_messages(documents: DataFrame, items: DataFrame, at: datetime) -> DataFr
         F.lit(day_text(at)).alias("imported_on"),
         F.lit(f"{at:%H:%M}").alias("imported_at"),
         F.lit(PLANT).alias("origin"),
-        F.lit(INTERFACE).alias("interface"),
+        F.lit(INTERFACES[INBOUND]).alias("interface"),
         "branch",
         moment(at).alias("processed_at"),
     )

@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosstally.codes import FINISHED_FAMILY, INBOUND, OUTBOUND, RAW_FAMILY
+from crosstally.codes import FINISHED_FAMILY, INBOUND, INTERFACES, OUTBOUND, RAW_FAMILY
 from crosstally.functions.dates import BLANK_DAY, month_of, parse_day
-from crosstally.functions.logic import first_match
-from crosstally.functions.text import folded
+from crosstally.functions.logic import first_match, recode
+from crosstally.functions.text import fold, folded, is_filled
 from crosstally.operators.items import DIRECTED_ITEM_KEY, ITEM_KEY, UNMAPPED, WRONG_PRODUCT
-from crosstally.operators.joins import join_groups, lacking_key, lookup
+from crosstally.operators.joins import join_groups, keyed, lacking_key, lookup
 from crosstally.operators.ledger import (
+    is_live,
+    is_standing,
     item_postings,
     item_totals,
     pair_postings,
     pair_totals,
     plant_quantity,
 )
+from crosstally.operators.loads import typed_payload_lines
 from crosstally.operators.ordering import with_running_total
 from crosstally.operators.pairs import pair_key
 from crosstally.sources.scratch import materialize
@@ -163,3 +166,55 @@ def booked_in_other_month(headers: DataFrame, postings: DataFrame) -> DataFrame:
             F.sum(plant_quantity("qty")).cast("decimal(35,3)").alias("qty"),
         )
     )
+
+
+def changed_since_sent(queue: DataFrame, items: DataFrame) -> DataFrame:
+    """The lines whose quantity in the plant is no longer that of the last message carrying them."""
+    keys = (*ITEM_KEY, "sub_item", "direction")
+    directions = {interface: direction for direction, interface in INTERFACES.items()}
+    production = (
+        queue.withColumn("interface", fold("interface"))
+        .withColumn("direction", recode("interface", directions))
+        .where("direction IS NOT NULL")
+    )
+    sent = (
+        keyed(typed_payload_lines(production, "direction"), keys)
+        .groupBy(*keys, "record_id")
+        .agg(F.sum("qty").alias("qty"))
+        .groupBy(*keys)
+        .agg(F.max("record_id").alias("last_id"), F.max_by("qty", "record_id").alias("sent_qty"))
+    )
+    current = (
+        items.withColumn("doc_key", fold("doc_key"))
+        .groupBy(*keys)
+        .agg(F.sum("qty_pri").alias("current_qty"))
+    )
+    changed = sent.join(current, list(keys), "left").where("sent_qty IS DISTINCT FROM current_qty")
+    return changed.select(*DIRECTED_ITEM_KEY, "sub_item", "last_id", "sent_qty", "current_qty")
+
+
+def issued_after_closing(ledger: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per closed order, its standing movements of later days.
+
+    An order with several live records is closed only once all of them are.
+    """
+    closed = (
+        orders.where(is_live() & is_filled("order_id"))
+        .select(*folded("order_id"), parse_day("actual_end").alias("ended"))
+        .groupBy("order_id")
+        .agg(F.expr("if(count(ended) = count(*), max(ended), NULL) AS closed_day"))
+    )
+    movements = ledger.where(is_standing() & is_filled("order_id")).select(
+        "record_id", *folded("order_id"), parse_day("issued_on").alias("issued_day"), "qty"
+    )
+    return (
+        lookup(movements, closed, ["order_id"], "inner")
+        .where("issued_day > closed_day")
+        .distinct()
+        .groupBy("order_id", "closed_day")
+        .agg(
+            F.count("*").alias("movements"),
+            F.max("issued_day").alias("last_issued_day"),
+            F.sum("qty").alias("qty"),
+        )
+    )

@@ -85,7 +85,7 @@ def typed_document_lines(
     return joined.select(*lines.columns, *from_header, outcome.alias("outcome"))
 
 
-def typed_payload_lines(queue: DataFrame) -> DataFrame:
+def typed_payload_lines(queue: DataFrame, *passed_on: str) -> DataFrame:
     """One row per line in a plant message; one with the ``raw`` payload if it has no lines."""
     messages = with_body(plant_messages(queue), PAYLOAD_FIELDS).withColumns(
         {
@@ -104,6 +104,7 @@ def typed_payload_lines(queue: DataFrame) -> DataFrame:
         parse_day("doc_day").alias("doc_day"),
         F.when(no_lines, F.col("payload")).alias("raw"),
         "lines",
+        *passed_on,
     )
     return settled.select("*", F.posexplode_outer("lines").alias("place", "line")).select(
         "record_id",
@@ -116,4 +117,5 @@ def typed_payload_lines(queue: DataFrame) -> DataFrame:
         "line.product",
         F.col("line.qty").try_cast("decimal(15,3)").alias("qty"),
         "raw",
+        *passed_on,
     )

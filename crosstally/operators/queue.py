@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.codes import CANCELLED, FAILED, PLANT, WAITING
+from crosstally.codes import CANCELLED, FAILED, INBOUND, INTERFACES, PLANT, WAITING
 from crosstally.functions.dates import (
     HOUR,
     MINUTE,
@@ -35,7 +35,7 @@ class QueueWatch:
     since: str = "00:00"
     search: str | None = None
     origin: str = PLANT
-    interface: str = "RAA01"
+    interface: str = INTERFACES[INBOUND]
     branch: str = "0102"
 
     def condition(self) -> Column:

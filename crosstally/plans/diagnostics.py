@@ -41,3 +41,16 @@ def month_cutoff_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     postings = item_postings(extract.table("stock_ledger"))
     return diagnostics.booked_in_other_month(extract.headers(), postings)
+
+
+def lines_changed_since_sent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find lines whose quantity is not the one last sent: those need a resend, not an ERP fix."""
+    extract = Extract(spark, data_dir)
+    return diagnostics.changed_since_sent(extract.table("integration_queue"), extract.items())
+
+
+def postings_on_closed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find production orders that were closed too early, since movements are dated after that."""
+    extract = Extract(spark, data_dir)
+    ledger, orders = extract.table("stock_ledger"), extract.table("production_orders")
+    return diagnostics.issued_after_closing(ledger, orders)

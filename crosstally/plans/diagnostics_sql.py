@@ -1,8 +1,8 @@
 """The diagnostics in DuckDB SQL."""
 
-from crosstally.functions.text_sql import fold, folded, month
+from crosstally.functions.text_sql import STANDING, blank, day, fold, folded, month
 from crosstally.plans.items_sql import ITEM_ROWS, LEDGER_BY_ITEM
-from crosstally.plans.loads_sql import ITEMS
+from crosstally.plans.loads_sql import ITEMS, QUEUE_PAYLOAD_LOAD
 from crosstally.plans.pairs_sql import HEADERS, LEDGER_BY_PAIR
 
 LEDGER_WITHOUT_SOURCE = f"""
@@ -68,3 +68,32 @@ FROM ({LEDGER_BY_ITEM})
 JOIN (SELECT DISTINCT direction, {folded("doc_key")}, stock_date FROM ({HEADERS})) USING (doc_key)
 WHERE issued_day <> DATE '1900-01-01' AND plant_month <> ledger_month
 GROUP BY ALL"""
+
+LINES_CHANGED_SINCE_SENT = f"""
+WITH sent AS (
+    SELECT CASE {fold("interface")} WHEN 'RAA01' THEN 'IN' WHEN 'RAA02' THEN 'OUT' END AS direction,
+           doc_key, item_no, sub_item, record_id AS last_id, sum(qty)::DECIMAL(25, 3) AS sent_qty
+    FROM ({QUEUE_PAYLOAD_LOAD}) JOIN integration_queue USING (record_id) GROUP BY ALL),
+latest AS (
+    FROM sent
+    WHERE direction IS NOT NULL AND doc_key IS NOT NULL
+      AND item_no IS NOT NULL AND sub_item IS NOT NULL
+    QUALIFY last_id = max(last_id) OVER (PARTITION BY direction, doc_key, item_no, sub_item)),
+plant AS (
+    SELECT direction, {folded("doc_key")}, item_no, sub_item,
+           sum(qty_pri)::DECIMAL(25, 3) AS current_qty
+    FROM ({ITEMS}) GROUP BY ALL)
+SELECT * FROM latest LEFT JOIN plant USING (direction, doc_key, item_no, sub_item)
+WHERE sent_qty IS DISTINCT FROM current_qty"""
+
+POSTINGS_ON_CLOSED_ORDERS = f"""
+WITH closed AS (
+    SELECT {folded("order_id")}, max({day("actual_end")}) AS closed_day
+    FROM production_orders WHERE {blank("deleted")} AND NOT {blank("order_id")}
+    GROUP BY ALL HAVING bool_and({day("actual_end")} IS NOT NULL)),
+movement AS (
+    SELECT DISTINCT record_id, {folded("order_id")}, {day("issued_on")} AS issued_day, qty
+    FROM stock_ledger WHERE {STANDING})
+SELECT order_id, closed_day, count(*) AS movements, max(issued_day) AS last_issued_day,
+       sum(qty)::DECIMAL(28, 6) AS qty
+FROM movement JOIN closed USING (order_id) WHERE issued_day > closed_day GROUP BY ALL"""

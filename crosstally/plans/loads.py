@@ -19,9 +19,8 @@ def ledger_load(spark: SparkSession, data_dir: str, output: str | None = None) -
     extract = Extract(spark, data_dir)
     stamps = extract.verify("stock_ledger")
     rows = loads.typed_movements(extract.table("stock_ledger"))
-    return _load(rows, output, "ledger_load", stamps).select(
-        "record_id", "outcome", "branch", "product", "doc_key", "item_no", "issued_day", "qty", "live"
-    )
+    shown = ("branch", "product", "doc_key", "item_no", "issued_day", "qty", "live")
+    return _load(rows, output, "ledger_load", stamps).select("record_id", "outcome", *shown)
 
 
 def documents_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
