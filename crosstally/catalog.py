@@ -27,7 +27,7 @@ from crosstally.plans import (
 )
 from crosstally.streaming import ledger as live_ledger
 from crosstally.streaming import queue as live_queue
-from crosstally.streaming import timeouts
+from crosstally.streaming import timeouts, verdicts
 
 _MODULES = (
     queue,
@@ -49,6 +49,7 @@ _MODULES = (
     estimates,
     live_queue,
     live_ledger,
+    verdicts,
     timeouts,
     failure_risk,
     queue_wait,

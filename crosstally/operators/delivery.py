@@ -6,7 +6,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.codes import FAILED, INBOUND, INTEGRATED, INTERFACES, PLANT, PRODUCTION, RAW, REQUISITION, SLAUGHTER
+from crosstally.codes import (
+    FAILED,
+    INBOUND,
+    INTEGRATED,
+    INTERFACES,
+    PLANT,
+    PRODUCTION,
+    RAW,
+    REQUISITION,
+    SLAUGHTER,
+)
 from crosstally.functions.branches import known_erp_branch
 from crosstally.functions.dates import day_text, format_day, moment
 from crosstally.functions.logic import first_match, recode

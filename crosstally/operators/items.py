@@ -79,22 +79,14 @@ class ItemReconciliation:
     @cached_property
     def lines(self) -> DataFrame:
         """The document lines that the ledger should hold, with their ERP product code."""
-        types = self.movement_types.where(fold("profile").isin(*PRODUCTION_PROFILES))
-        documents = self.headers.select(
-            "direction", "stock_date", *folded("doc_key", "mv_type", "branch")
-        ).join(types.select(*folded("mv_type")), "mv_type")
-        postable = self.items.where((F.col("sub_item") == 0) & (F.col("qty_pri") != 0)).select(
-            "direction", "item_no", "qty_pri", "qty_aux", *folded("doc_key", "product")
-        )
-        lines = postable.join(documents, ["doc_key", "direction"])
-        return with_erp_code(lines, self.product_map, "product").select(*_LINE_COLUMNS)
+        return self._lines_of(self._documents, self._postable)
 
     @cached_property
     def postings(self) -> DataFrame:
         postings = item_postings(self.ledger)
         if self.selective:
-            documents = materialize(self.headers.select(*folded("doc_key")))
-            return having_key(postings, documents, ["doc_key"])
+            selected = materialize(self._documents.select("doc_key"))
+            return having_key(postings, selected, ["doc_key"])
         return postings
 
     def rows(self) -> DataFrame:
@@ -111,7 +103,28 @@ class ItemReconciliation:
         return failing.groupBy(*ITEM_KEY).agg(F.min("verdict").alias("verdict"))
 
     def _run(self, job: Callable[[Layout, DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        return self._hot_documents.run(job, ITEM_KEY, self.lines, self.postings)
+        def on_part(layout: Layout, documents: DataFrame, items: DataFrame, postings: DataFrame):
+            return job(layout, self._lines_of(documents, items), postings)
+
+        tables = (self._documents, self._postable, self.postings)
+        return self._hot_documents.run(on_part, ITEM_KEY, *tables)
+
+    def _lines_of(self, documents: DataFrame, items: DataFrame) -> DataFrame:
+        lines = items.join(documents, ["doc_key", "direction"])
+        return with_erp_code(lines, self.product_map, "product").selectExpr(*_LINE_COLUMNS)
+
+    @cached_property
+    def _documents(self) -> DataFrame:
+        types = self.movement_types.where(fold("profile").isin(*PRODUCTION_PROFILES))
+        codes = folded("doc_key", "mv_type", "branch")
+        headers = self.headers.select("direction", "stock_date", *codes)
+        return headers.join(types.select(*folded("mv_type")), "mv_type")
+
+    @cached_property
+    def _postable(self) -> DataFrame:
+        return self.items.where("sub_item = 0 AND qty_pri <> 0").select(
+            "direction", "item_no", "qty_pri", "qty_aux", *folded("doc_key", "product")
+        )
 
     @cached_property
     def _hot_documents(self) -> HotKeys:
@@ -121,16 +134,16 @@ class ItemReconciliation:
 
 def judge_rows(layout: Layout, lines: DataFrame, postings: DataFrame) -> DataFrame:
     """Pair each line with each ledger total of its item, and give the pair a verdict."""
-    pairs = layout.left_join(lines, _posted(layout, postings))
     compared = _compared_values()
     verdict = _verdict(
         differs=lambda name, expected: compared[name] != expected,
         unposted=F.col("ledger_qty").isNull(),
     )
-    return layout.with_group_size(pairs, _LINE_KEY, "row_count").select(
-        *_LINE_COLUMNS,
-        *_POSTED_COLUMNS,
-        _or_duplicate(verdict, F.col("row_count")).alias("verdict"),
+    pairs = layout.left_join(lines, _posted(layout, postings)).withColumn("verdict", verdict)
+    return (
+        layout.with_group_size(pairs, _LINE_KEY, "row_count")
+        .withColumn("verdict", _or_duplicate(F.col("verdict"), F.col("row_count")))
+        .selectExpr(*_LINE_COLUMNS, *_POSTED_COLUMNS, "verdict")
     )
 
 
@@ -158,13 +171,13 @@ def summarize_items(reconciled: DataFrame) -> DataFrame:
     )
 
 
-def verdict_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Count items by their verdicts in two reconciliations of the same documents."""
-    before = before.withColumnRenamed("verdict", "verdict_before")
-    after = after.withColumnRenamed("verdict", "verdict_after")
+def verdict_changes(before: DataFrame, revised: DataFrame) -> DataFrame:
+    """Count items by their verdict before and after some of them were judged again."""
+    revised = revised.selectExpr(*DIRECTED_ITEM_KEY, "verdict AS revised")
+    verdicts = ("verdict AS verdict_before", "ifnull(revised, verdict) AS verdict_after")
     return (
-        join_groups(before, after, DIRECTED_ITEM_KEY)
-        .groupBy("direction", "verdict_before", "verdict_after")
+        join_groups(before, revised, (*ITEM_KEY, "direction"))
+        .groupBy("direction", *map(F.expr, verdicts))
         .agg(F.count("*").alias("item_count"))
     )
 
@@ -195,9 +208,10 @@ def _judge_without_pairing(lines: DataFrame, posted: DataFrame) -> DataFrame:
         ),
         unposted=F.expr("totals IS NULL OR quantified < totals"),
     )
-    row_count = F.expr("sum(ifnull(totals, 1))")
+    distinct_lines = lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
+    row_count = F.expr("sum(copies * ifnull(totals, 1))")
     lowest = _or_duplicate(F.min(verdict), row_count)
-    products = lookup(lines, extremes, ITEM_KEY).groupBy(*_LINE_KEY)
+    products = lookup(distinct_lines, extremes, ITEM_KEY).groupBy(*_LINE_KEY)
     return products.agg(lowest.alias("verdict"), row_count.alias("row_count"))
 
 

@@ -63,6 +63,7 @@ class OwnFolder(Location):
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
 
     def remove_at_exit(self) -> None:
         """Create the folder and have it removed when the Spark application ends."""

@@ -2,6 +2,8 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from crosstally.sources.files import Location, OwnFolder
 
 
-def scratch_folder(spark: SparkSession) -> Location:
+def scratch_folder(spark: SparkSession) -> OwnFolder:
     """A new folder that every executor can reach and that lasts as long as the application."""
     folder = OwnFolder(Location(spark, _shared_root(spark)), "crosstally")
     folder.remove_at_exit()
@@ -21,16 +23,27 @@ def output_folder(spark: SparkSession, output: str | None) -> Location:
     return Location(spark, output) if output else scratch_folder(spark)
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute rows once and read them back from a written table, by default in their own session.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and read them back from a written table.
 
     The result has no lineage, survives the loss of executors, and has a measured size from which
     Spark can safely decide whether to broadcast it.
     """
-    spark = reader or rows.sparkSession
-    path = f"{scratch_folder(spark).path}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, such as one micro-batch of an endless stream.
+
+    The rows come back in the given session. A stateful stream's own has adaptive execution turned
+    off, which joins on hot keys need.
+    """
+    folder = scratch_folder(spark)
+    try:
+        yield _written(rows, folder)
+    finally:
+        folder.remove()
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -40,6 +53,12 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, written.get["rows"]
 
 
+def _written(rows: DataFrame, folder: Location) -> DataFrame:
+    path = f"{folder.path}/rows"
+    rows.write.parquet(path)
+    return folder.spark.read.schema(rows.schema).parquet(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -7,22 +7,12 @@ from crosstally.codes import FINISHED_FAMILY, RAW_FAMILY
 from crosstally.functions.dates import HOUR, parse_day, seconds_between
 from crosstally.functions.logic import first_match
 from crosstally.functions.text import fold, folded, is_filled
-from crosstally.operators.items import DIRECTED_ITEM_KEY, ITEM_KEY, judge_items
-from crosstally.operators.joins import having_key, join_groups, keyed, lookup
-from crosstally.operators.ledger import is_standing, item_postings, pair_postings
+from crosstally.operators.joins import join_groups, lookup
+from crosstally.operators.ledger import is_standing, pair_postings
 from crosstally.operators.prechecks import MovementCheck, OrderCheck
-from crosstally.operators.skew import Spread
-from crosstally.plans.inputs import ITEM_TABLES, item_reconciliation
 from crosstally.sources.extract import Extract
-from crosstally.sources.publish import Publication
-from crosstally.sources.scratch import output_folder
-from crosstally.streaming.live import (
-    LiveTable,
-    first_arrivals,
-    keep_current,
-    run_stream,
-    take_batch,
-)
+from crosstally.sources.scratch import output_folder, staged
+from crosstally.streaming.live import LiveTable, first_arrivals, horizon, keep_current, run_stream
 
 
 def stream_blocking_alerts(
@@ -50,7 +40,8 @@ def stream_blocking_alerts(
     alerts = LiveTable(folder / "table", as_alerts(blockers).schema)
 
     def append(movements: DataFrame, batch: int) -> None:
-        alerts.write(batch, as_alerts(take_batch(spark, movements)))
+        with staged(spark, movements) as new:
+            alerts.write(batch, as_alerts(new))
 
     run_stream(blockers, folder, append, every)
     return alerts.read()
@@ -79,9 +70,11 @@ def stream_ledger_totals(
     totals = LiveTable(folder / "table", added_up(movements).schema, keys)
 
     def upsert(rows: DataFrame, batch: int) -> None:
-        gains = take_batch(spark, added_up(rows))
-        before = join_groups(totals.read(), gains.select(*keys), keys, "left_semi")
-        totals.write(batch, added_up(before.unionByName(gains)))
+        with staged(spark, added_up(rows)) as gains:
+            day = F.col("issued_day")
+            recent = totals.read(day.isNull() | (day >= horizon(gains, "issued_day").cast("date")))
+            before = join_groups(recent, gains.select(*keys), keys, "left_semi")
+            totals.write(batch, added_up(before.unionByName(gains)))
 
     run_stream(movements, folder, upsert, every)
     return totals.read()
@@ -113,35 +106,3 @@ def stream_order_pairing(
         .withColumn("state", state)
     )
     return keep_current(pairs, output_folder(spark, output) / "order_pairing", keys, every)
-
-
-def stream_item_verdicts(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
-) -> DataFrame:
-    """Reconcile continuously: revise each item's verdict as its ledger postings arrive.
-
-    Postings are logged as they come, and a batch judges only the items that it touches. The
-    documents are fixed when the job first runs; if they change, it needs a new ``output``.
-    """
-    extract = Extract(spark, data_dir)
-    folder = output_folder(spark, output) / "item_verdicts"
-    reconciliation = item_reconciliation(extract)
-    stamps = extract.verify(*(table for table in ITEM_TABLES if table != "stock_ledger"))
-    documents = Publication(folder, "documents", stamps).ensure(lines=reconciliation.lines)
-    lines = documents.read("lines")
-
-    unposted = judge_items(Spread(ITEM_KEY), lines, reconciliation.postings.limit(0))
-    verdicts = LiveTable(folder / "table", unposted.schema, DIRECTED_ITEM_KEY)
-    verdicts.write(0, unposted)
-
-    arriving = keyed(item_postings(extract.stream("stock_ledger")), ITEM_KEY).drop("record_id")
-    log = LiveTable(folder / "postings", arriving.schema)
-
-    def revise(postings: DataFrame, batch: int) -> None:
-        log.write(batch, postings)
-        touched = log.changes(batch)
-        affected = (having_key(table, touched, ITEM_KEY) for table in (lines, log.read()))
-        verdicts.write(batch, judge_items(Spread(ITEM_KEY), *affected))
-
-    run_stream(arriving, folder, revise, every)
-    return verdicts.read()

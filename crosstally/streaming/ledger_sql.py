@@ -1,7 +1,6 @@
 """What the ledger's live views hold once everything has arrived, in DuckDB SQL."""
 
 from crosstally.functions.text_sql import STANDING, blank, day, fold, folded
-from crosstally.plans.items_sql import ITEM_ROWS
 from crosstally.plans.pairs_sql import PAIR_POSTING
 from crosstally.plans.prechecks_sql import BLOCKING_MOVEMENT, CLOSED_ORDER
 
@@ -28,7 +27,3 @@ FROM (SELECT {folded("pair_key", "order_id")},
              min(inserted_at) FILTER (mv_class ILIKE 'PR%') AS finished_at
       FROM stock_ledger WHERE {PAIR_POSTING} GROUP BY ALL)
 WHERE coalesce(raw_at, finished_at) IS NOT NULL"""
-
-STREAM_ITEM_VERDICTS = f"""
-SELECT direction, doc_key, item_no, min(verdict) AS verdict, count(*) AS row_count
-FROM ({ITEM_ROWS}) GROUP BY ALL"""

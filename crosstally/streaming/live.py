@@ -2,13 +2,12 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from crosstally.sources.files import Location
 from crosstally.sources.publish import Series
-from crosstally.sources.scratch import materialize
 
 # After this many batches a table is written out whole, so that readers need fewer folders.
 SNAPSHOT_EVERY = 50
@@ -99,18 +98,10 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return seen.agg(is_new).where("is_new").drop("is_new")
 
 
-def horizon(rows: DataFrame, time: str, seconds: int) -> Column:
+def horizon(rows: DataFrame, time: str, seconds: int = 0) -> Column:
     """The time so many seconds before the earliest of the rows, as a literal that scans can use."""
-    earliest = rows.selectExpr(f"string(min({time}) - INTERVAL {seconds} SECONDS)").first()[0]
-    return F.lit(earliest).cast("timestamp_ntz")
-
-
-def take_batch(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """Compute a micro-batch once and hand it over to the job's own session.
-
-    Spark turns adaptive execution off inside a stateful stream, and joins on hot keys need it.
-    """
-    return materialize(rows, reader=spark)
+    earliest = f"CAST(min({time}) AS TIMESTAMP_NTZ) - INTERVAL {seconds} SECONDS"
+    return F.lit(rows.selectExpr(f"string({earliest})").first()[0]).cast("timestamp_ntz")
 
 
 def keep_current(

@@ -10,8 +10,8 @@ from crosstally.functions.logic import holds
 from crosstally.functions.text import equals, folded, is_filled
 from crosstally.operators.joins import lookup
 from crosstally.sources.extract import Extract
-from crosstally.sources.scratch import output_folder
-from crosstally.streaming.live import LiveTable, horizon, run_stream, take_batch
+from crosstally.sources.scratch import output_folder, staged
+from crosstally.streaming.live import LiveTable, horizon, run_stream
 from crosstally.streaming.queue import message_stream, timed_documents
 
 POSTING_DEADLINE = 2 * HOUR
@@ -37,14 +37,14 @@ def stream_posting_timeouts(
         return alerts.read(where).where("NOT withdrawn").select(*_MESSAGE)
 
     def revise(rows: DataFrame, batch: int) -> None:
-        arrivals = take_batch(spark, rows)
-        spans.write(batch, _posting_spans(arrivals.where("inserted_at IS NOT NULL")))
-        since = horizon(arrivals, "coalesce(imported_ts, inserted_at)", POSTING_DEADLINE)
-        new = arrivals.where("record_id IS NOT NULL").select(*_MESSAGE)
-        old = standing_alerts(F.col("imported_ts") >= since)
-        raised = _with_posted(new, spans.read(F.col("last_at") >= since)).where("NOT posted")
-        withdrawn = _with_posted(old, spans.changes(batch)).where("posted")
-        alerts.write(batch, raised.union(withdrawn).withColumnRenamed("posted", "withdrawn"))
+        with staged(spark, rows) as arrivals:
+            spans.write(batch, _posting_spans(arrivals.where("inserted_at IS NOT NULL")))
+            since = horizon(arrivals, "coalesce(imported_ts, inserted_at)", POSTING_DEADLINE)
+            new = arrivals.where("record_id IS NOT NULL").select(*_MESSAGE)
+            old = standing_alerts(F.col("imported_ts") >= since)
+            raised = _with_posted(new, spans.read(F.col("last_at") >= since)).where("NOT posted")
+            withdrawn = _with_posted(old, spans.changes(batch)).where("posted")
+            alerts.write(batch, raised.union(withdrawn).withColumnRenamed("posted", "withdrawn"))
 
     extract = Extract(spark, data_dir)
     messages = timed_documents(message_stream(extract).where(equals("status", INTEGRATED)))
