@@ -26,8 +26,8 @@ from crosstally.plans import (
     unkeyed,
 )
 from crosstally.streaming import ledger as live_ledger
+from crosstally.streaming import live, timeouts, verdicts
 from crosstally.streaming import queue as live_queue
-from crosstally.streaming import timeouts, verdicts
 
 _MODULES = (
     queue,
@@ -51,6 +51,7 @@ _MODULES = (
     live_ledger,
     verdicts,
     timeouts,
+    live,
     failure_risk,
     queue_wait,
     pair_yield,

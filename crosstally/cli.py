@@ -21,15 +21,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.catalog import JOBS
 from crosstally.plans.corrections import BulkCorrections
-from crosstally.plans.write_back import write_back
+from crosstally.plans.database import take_extract, write_back
 from crosstally.session import build_session
 from crosstally.sources.database import Database
+from crosstally.sources.schemas import INPUT_TABLES
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, str: str}
 
 Route = tuple[str, ...]
 
 
+def database_extract(
+    spark: SparkSession, connection_file: str, output: str, tables: tuple[str, ...] = INPUT_TABLES
+) -> DataFrame:
+    """Copy the input tables from a live database into the extract ``<output>/extract``."""
+    return take_extract(_connect(spark, connection_file), output, tables)
+
+
 def database_write_back(
     spark: SparkSession,
     connection_file: str,
@@ -37,17 +45,11 @@ def database_write_back(
     output: str,
     commit: bool = False,
 ) -> DataFrame:
-    """Preview the bulk corrections on the live ERP database, or commit them to it.
-
-    The connection file is a JSON object with the JDBC ``url`` and any connection properties, which
-    keeps passwords off the command line.
-    """
-    properties = json.loads(Path(connection_file).read_text())
-    database = Database(spark, properties.pop("url"), properties)
-    return write_back(database, corrections, output, commit)
+    """Preview the bulk corrections on the live ERP database, or commit them to it."""
+    return write_back(_connect(spark, connection_file), corrections, output, commit)
 
 
-COMMANDS = {**JOBS, "database_write_back": database_write_back}
+COMMANDS = JOBS | {job.__name__: job for job in (database_extract, database_write_back)}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -74,6 +76,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _connect(spark: SparkSession, connection_file: str) -> Database:
+    """The file is a JSON object with the JDBC ``url`` and any connection properties."""
+    properties = json.loads(Path(connection_file).read_text())
+    return Database(spark, properties.pop("url"), properties)
+
+
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     leaves = dict(_leaves(job))
     uses = Counter(route[-1] for route in leaves)

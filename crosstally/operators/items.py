@@ -110,15 +110,15 @@ class ItemReconciliation:
         return self._hot_documents.run(on_part, ITEM_KEY, *tables)
 
     def _lines_of(self, documents: DataFrame, items: DataFrame) -> DataFrame:
+        types = self.movement_types.where(fold("profile").isin(*PRODUCTION_PROFILES))
         lines = items.join(documents, ["doc_key", "direction"])
+        lines = lines.join(types.select(*folded("mv_type")), "mv_type")
         return with_erp_code(lines, self.product_map, "product").selectExpr(*_LINE_COLUMNS)
 
     @cached_property
     def _documents(self) -> DataFrame:
-        types = self.movement_types.where(fold("profile").isin(*PRODUCTION_PROFILES))
         codes = folded("doc_key", "mv_type", "branch")
-        headers = self.headers.select("direction", "stock_date", *codes)
-        return headers.join(types.select(*folded("mv_type")), "mv_type")
+        return self.headers.select("direction", "stock_date", *codes)
 
     @cached_property
     def _postable(self) -> DataFrame:
@@ -128,8 +128,8 @@ class ItemReconciliation:
 
     @cached_property
     def _hot_documents(self) -> HotKeys:
-        tables = (self.headers, self.items, self.ledger)
-        return HotKeys.probe("doc_key", *(table.select(*folded("doc_key")) for table in tables))
+        posted = self.ledger.select(*folded("doc_key"))
+        return HotKeys.probe("doc_key", self._documents, self._postable, posted)
 
 
 def judge_rows(layout: Layout, lines: DataFrame, postings: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crosstally.codes import PRODUCTION, REQUISITION, REVERSED
 from crosstally.functions.dates import day_or_blank_day
 from crosstally.functions.logic import holds, recode
-from crosstally.functions.text import equals, folded, int_or_zero, is_blank
+from crosstally.functions.text import equals, fold, folded, int_or_zero, is_blank
 
 # Movement codes that the ERP posts by itself, not on behalf of a document item.
 ERP_OWN_CODES = ("999", "498")
@@ -55,7 +55,7 @@ def is_pair_posting() -> Column:
 
 def class_family() -> Column:
     """The first two letters of ``mv_class``, which tell raw from finished."""
-    return F.upper(F.substring("mv_class", 1, 2))
+    return fold("substr(mv_class, 1, 2)")
 
 
 def plant_quantity(name: str) -> Column:

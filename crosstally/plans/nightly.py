@@ -22,7 +22,7 @@ from crosstally.sources.parallel import in_parallel
 from crosstally.sources.publish import Publication, folder_name
 from crosstally.sources.scratch import materialize, output_folder
 
-INPUT_TABLES = sorted({*ITEM_TABLES, *PAIR_TABLES, "integration_queue", "production_orders"})
+_TABLES_READ = sorted({*ITEM_TABLES, *PAIR_TABLES, "integration_queue", "production_orders"})
 
 
 def nightly_reconciliation(
@@ -44,7 +44,7 @@ def nightly_reconciliation(
 class _Run:
     def __init__(self, extract: Extract, output: str | None, run_id: str):
         self.extract = extract
-        self._stamps = extract.verify(*INPUT_TABLES)
+        self._stamps = extract.verify(*_TABLES_READ)
         self._folder = output_folder(extract.spark, output) / folder_name(run_id)
         self._results: dict[str, DataFrame] = {}
 

@@ -56,7 +56,7 @@ class Publication:
     def is_published(self) -> bool:
         if not (self.folder / _CONTENTS).exists():
             return False
-        earlier = self._contents()["recipe"]
+        earlier = self.stored_recipe()
         if earlier != self._recipe:
             raise OutputConflict(f"{self.folder.path} holds {earlier}, not {self._recipe}")
         return True
@@ -86,6 +86,9 @@ class Publication:
         schema = StructType.fromJson(self._contents()["tables"][table])
         return self.folder.spark.read.schema(schema).parquet(f"{self.folder.path}/{table}.parquet")
 
+    def stored_recipe(self) -> str:
+        return self._contents()["recipe"]
+
     def _contents(self) -> dict:
         return json.loads((self.folder / _CONTENTS).read_text())
 

@@ -65,8 +65,11 @@ SCHEMAS = {
     "products": _table("product description"),
     "product_refs": _table("product sex"),
     "movement_types": _table("mv_type integrates profile"),
-    "journal": _table("table_name record_id column_name old_value new_value", record_id=_ID),
 }
+INPUT_TABLES = tuple(SCHEMAS)
+
+# A folder of corrected tables also holds the journal of their corrections.
+SCHEMAS["journal"] = _table("table_name record_id column_name old_value new_value", record_id=_ID)
 
 
 class SchemaError(ValueError):

@@ -12,7 +12,13 @@ from crosstally.operators.ledger import is_standing, pair_postings
 from crosstally.operators.prechecks import MovementCheck, OrderCheck
 from crosstally.sources.extract import Extract
 from crosstally.sources.scratch import output_folder, staged
-from crosstally.streaming.live import LiveTable, first_arrivals, horizon, keep_current, run_stream
+from crosstally.streaming.live import (
+    first_arrivals,
+    horizon,
+    keep_current,
+    result_table,
+    run_stream,
+)
 
 
 def stream_blocking_alerts(
@@ -37,7 +43,7 @@ def stream_blocking_alerts(
         alerts = lookup(movements.withColumn("order_key", fold("order_id")), closed, ["order_key"])
         return alerts.drop("order_key").fillna({"order_closed": False})
 
-    alerts = LiveTable(folder / "table", as_alerts(blockers).schema)
+    alerts = result_table(folder, as_alerts(blockers).schema)
 
     def append(movements: DataFrame, batch: int) -> None:
         with staged(spark, movements) as new:
@@ -67,7 +73,7 @@ def stream_ledger_totals(
         )
 
     folder = output_folder(spark, output) / "ledger_totals"
-    totals = LiveTable(folder / "table", added_up(movements).schema, keys)
+    totals = result_table(folder, added_up(movements).schema, keys)
 
     def upsert(rows: DataFrame, batch: int) -> None:
         with staged(spark, added_up(rows)) as gains:

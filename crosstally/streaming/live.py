@@ -1,13 +1,14 @@
 """Exactly-once output for micro-batches, on plain Parquet."""
 
+from ast import literal_eval
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from crosstally.sources.files import Location
-from crosstally.sources.publish import Series
+from crosstally.sources.publish import Publication, Series
 
 # After this many batches a table is written out whole, so that readers need fewer folders.
 SNAPSHOT_EVERY = 50
@@ -43,6 +44,10 @@ class LiveTable:
         """The rows that one batch wrote."""
         return self._batches.read("rows", self._stored, [batch]).drop(_BATCH)
 
+    def none(self) -> DataFrame:
+        """The table before its first batch."""
+        return self._batches.read("rows", self._stored, []).drop(_BATCH)
+
     def read(self, where: Column | None = None) -> DataFrame:
         """The table as of the batches published so far.
 
@@ -66,6 +71,28 @@ class LiveTable:
         return rows.selectExpr(*self._columns, f"{batch}L AS {_BATCH}")
 
 
+def result_table(
+    folder: Location, schema: StructType, keys: Sequence[str] = (), shown: str = "true", **settings
+) -> LiveTable:
+    """A stream's result, described in its folder so that ``live_table`` can read it.
+
+    Readers see the rows for which the SQL condition ``shown`` holds, without the columns whose name
+    begins with an underscore. A stream can't be resumed with other ``settings``.
+    """
+    layout = {"schema": schema.toDDL(), "keys": list(keys), "shown": shown, **settings}
+    Publication(folder, "layout", layout).ensure()
+    return LiveTable(folder / "table", schema, keys)
+
+
+def live_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the current result in a stream's own folder, whether or not the stream is running."""
+    folder = Location(spark, data_dir)
+    layout = literal_eval(Publication(folder, "layout").stored_recipe())
+    table = LiveTable(folder / "table", StructType.fromDDL(layout["schema"]), layout["keys"])
+    rows = table.read().where(layout["shown"])
+    return rows.drop(*(name for name in rows.columns if name.startswith("_")))
+
+
 def run_stream(
     stream: DataFrame, folder: Location, handle: Callable[[DataFrame, int], None], every: str | None
 ) -> None:
@@ -108,7 +135,7 @@ def keep_current(
     stream: DataFrame, folder: Location, keys: Sequence[str], every: str | None
 ) -> DataFrame:
     """Run a stateful stream into a ``LiveTable``, and return that table."""
-    table = LiveTable(folder / "table", stream.schema, keys)
+    table = result_table(folder, stream.schema, keys)
 
     def store(rows: DataFrame, batch: int) -> None:
         if not table.write(batch, rows):

@@ -12,7 +12,7 @@ from crosstally.operators.messages import import_time, plant_messages, with_docu
 from crosstally.operators.queue import message_history
 from crosstally.sources.extract import Extract
 from crosstally.sources.scratch import output_folder, staged
-from crosstally.streaming.live import LiveTable, horizon, keep_current, run_stream
+from crosstally.streaming.live import horizon, keep_current, live_table, result_table, run_stream
 
 _BURST_SCHEMA = "doc_key STRING, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, messages BIGINT"
 _BURST_KEY = ("doc_key", "first_at")
@@ -61,7 +61,8 @@ def stream_resend_bursts(
     yet extend, and bursts that were absorbed by another, which are kept with no messages.
     """
     folder = output_folder(spark, output) / "resend_bursts"
-    bursts = LiveTable(folder / "table", StructType.fromDDL(_BURST_SCHEMA), _BURST_KEY)
+    schema = StructType.fromDDL(_BURST_SCHEMA)
+    bursts = result_table(folder, schema, _BURST_KEY, "messages >= 2", gap_minutes=gap_minutes)
 
     def merge(arrivals: DataFrame, batch: int) -> None:
         minutes = arrivals.groupBy("doc_key", F.col("imported_ts").alias("first_at")).agg(
@@ -74,7 +75,7 @@ def stream_resend_bursts(
 
     arrivals = timed_documents(message_stream(Extract(spark, data_dir))).drop("record_id")
     run_stream(arrivals, folder, merge, every)
-    return bursts.read().where("messages >= 2")
+    return live_table(spark, folder.path)
 
 
 def message_stream(extract: Extract) -> DataFrame:

@@ -1,6 +1,6 @@
 """Messages that the queue calls integrated although no posting followed them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,14 +11,15 @@ from crosstally.functions.text import equals, folded, is_filled
 from crosstally.operators.joins import lookup
 from crosstally.sources.extract import Extract
 from crosstally.sources.scratch import output_folder, staged
-from crosstally.streaming.live import LiveTable, horizon, run_stream
+from crosstally.streaming.live import LiveTable, horizon, live_table, result_table, run_stream
 from crosstally.streaming.queue import message_stream, timed_documents
 
 POSTING_DEADLINE = 2 * HOUR
 
-_ALERT_SCHEMA = "record_id BIGINT, doc_key STRING, imported_ts TIMESTAMP_NTZ, withdrawn BOOLEAN"
+_ALERT_SCHEMA = "record_id BIGINT, doc_key STRING, imported_ts TIMESTAMP_NTZ, _posted BOOLEAN"
 _SPAN_SCHEMA = "doc_key STRING, period BIGINT, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ"
 _MESSAGE = ("record_id", "doc_key", "imported_ts")
+_UNPOSTED = "NOT _posted"
 
 
 def stream_posting_timeouts(
@@ -30,28 +31,25 @@ def stream_posting_timeouts(
     one turns up later.
     """
     folder = output_folder(spark, output) / "posting_timeouts"
-    alerts = LiveTable(folder / "table", StructType.fromDDL(_ALERT_SCHEMA), ["record_id"])
+    alerts = result_table(folder, StructType.fromDDL(_ALERT_SCHEMA), ["record_id"], _UNPOSTED)
     spans = LiveTable(folder / "postings", StructType.fromDDL(_SPAN_SCHEMA))
 
-    def standing_alerts(where: Column | None = None) -> DataFrame:
-        return alerts.read(where).where("NOT withdrawn").select(*_MESSAGE)
-
     def revise(rows: DataFrame, batch: int) -> None:
         with staged(spark, rows) as arrivals:
             spans.write(batch, _posting_spans(arrivals.where("inserted_at IS NOT NULL")))
             since = horizon(arrivals, "coalesce(imported_ts, inserted_at)", POSTING_DEADLINE)
             new = arrivals.where("record_id IS NOT NULL").select(*_MESSAGE)
-            old = standing_alerts(F.col("imported_ts") >= since)
-            raised = _with_posted(new, spans.read(F.col("last_at") >= since)).where("NOT posted")
-            withdrawn = _with_posted(old, spans.changes(batch)).where("posted")
-            alerts.write(batch, raised.union(withdrawn).withColumnRenamed("posted", "withdrawn"))
+            old = alerts.read(F.col("imported_ts") >= since).where(_UNPOSTED).select(*_MESSAGE)
+            raised = _with_posted(new, spans.read(F.col("last_at") >= since)).where(_UNPOSTED)
+            withdrawn = _with_posted(old, spans.changes(batch)).where("_posted")
+            alerts.write(batch, raised.union(withdrawn))
 
     extract = Extract(spark, data_dir)
     messages = timed_documents(message_stream(extract).where(equals("status", INTEGRATED)))
     ledger = extract.stream("stock_ledger")
     postings = ledger.where(is_filled("doc_key")).select(*folded("doc_key"), "inserted_at")
     run_stream(messages.unionByName(postings, allowMissingColumns=True), folder, revise, every)
-    return standing_alerts()
+    return live_table(spark, folder.path)
 
 
 def _posting_spans(postings: DataFrame) -> DataFrame:
@@ -78,4 +76,4 @@ def _with_posted(messages: DataFrame, spans: DataFrame) -> DataFrame:
     sent, last_at, next_at = F.col("imported_ts"), F.col("last_at"), F.col("next_at")
     in_time = (last_at >= sent) | (seconds_between(sent, next_at) <= POSTING_DEADLINE)
     placed = messages.withColumn("period", period_number(sent, POSTING_DEADLINE))
-    return lookup(placed, deciding, keys).withColumn("posted", holds(in_time))
+    return lookup(placed, deciding, keys).withColumn("_posted", holds(in_time))

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from crosstally.operators.items import DIRECTED_ITEM_KEY, ITEM_KEY, judge_items
 from crosstally.operators.joins import having_key, keyed, lookup
 from crosstally.operators.ledger import item_postings
-from crosstally.operators.skew import Spread
+from crosstally.operators.skew import HotKeys
 from crosstally.plans.inputs import ITEM_TABLES, item_reconciliation
 from crosstally.sources.extract import Extract
 from crosstally.sources.files import Location
 from crosstally.sources.publish import Publication
 from crosstally.sources.scratch import output_folder, staged
-from crosstally.streaming.live import LiveTable, run_stream
+from crosstally.streaming.live import LiveTable, live_table, result_table, run_stream
 
 
 def stream_item_verdicts(
@@ -31,8 +31,8 @@ def stream_item_verdicts(
     arriving = keyed(item_postings(extract.stream("stock_ledger")), ITEM_KEY).drop("record_id")
     log = LiveTable(folder / "postings", _with_month(arriving, months).schema)
 
-    unposted = judge_items(Spread(ITEM_KEY), lines, log.read().limit(0))
-    verdicts = LiveTable(folder / "table", unposted.schema, DIRECTED_ITEM_KEY)
+    unposted = HotKeys.probe("doc_key", lines).run(judge_items, ITEM_KEY, lines, log.none())
+    verdicts = result_table(folder, unposted.schema, DIRECTED_ITEM_KEY)
     verdicts.write(0, unposted)
 
     def revise(rows: DataFrame, batch: int) -> None:
@@ -42,10 +42,11 @@ def stream_item_verdicts(
         in_reach = F.col("month").isin(touched.agg(F.collect_set("month")).first()[0])
         candidates = (lines.where(in_reach), log.read(in_reach))
         affected = (having_key(table, touched, ITEM_KEY) for table in candidates)
-        verdicts.write(batch, judge_items(Spread(ITEM_KEY), *affected))
+        hot_documents = HotKeys.probe("doc_key", *candidates)
+        verdicts.write(batch, hot_documents.run(judge_items, ITEM_KEY, *affected))
 
     run_stream(arriving, folder, revise, every)
-    return verdicts.read()
+    return live_table(spark, folder.path)
 
 
 def _fixed_documents(extract: Extract, folder: Location) -> Publication:

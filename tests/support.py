@@ -13,9 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from crosstally.sources.schemas import SCHEMAS
-
-INPUT_TABLES = [table for table in SCHEMAS if table != "journal"]
+from crosstally.sources.schemas import INPUT_TABLES, SCHEMAS
 
 DAY = datetime(2023, 3, 1)
 
@@ -92,10 +90,12 @@ def write_extract(folder: Path, **tables: list[dict]) -> str:
 
 
 def deliver(folder: Path | str, table: str, rows: list[dict]) -> None:
-    """Add a file of rows to a table."""
+    """Add a file of rows to a table, hidden from a running stream until it is complete."""
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_arrow(table, rows), target / f"part-{len(list(target.iterdir()))}.parquet")
+    name = f"part-{len(list(target.iterdir()))}.parquet"
+    pq.write_table(as_arrow(table, rows), target / f"_{name}")
+    (target / f"_{name}").rename(target / name)
 
 
 def stored(folder: Path | str, table: str) -> pa.Table:

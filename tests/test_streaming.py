@@ -1,3 +1,5 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -6,10 +8,11 @@ from pyspark.sql.types import StructType
 
 from crosstally.catalog import JOBS
 from crosstally.sources.files import Location
+from crosstally.sources.publish import OutputConflict
 from crosstally.streaming import live
-from crosstally.streaming.ledger import stream_item_verdicts
-from crosstally.streaming.queue import stream_resend_bursts
+from crosstally.streaming.queue import stream_document_status, stream_resend_bursts
 from crosstally.streaming.timeouts import stream_posting_timeouts
+from crosstally.streaming.verdicts import stream_item_verdicts
 from tests.messy import messy_tables
 from tests.support import (
     MASTER_DATA,
@@ -50,6 +53,8 @@ def test_late_message_joins_two_bursts(spark, extract, output):
     deliver(folder, "integration_queue", [message(9, imported_at="10:30")])
     burst = ("D1", datetime(2023, 10, 27, 10), datetime(2023, 10, 27, 11, 30), 5)
     assert bag(stream_resend_bursts(spark, folder, output)) == {burst: 1}
+    with pytest.raises(OutputConflict):
+        stream_resend_bursts(spark, folder, output, gap_minutes=5)
 
 
 def test_late_posting_withdraws_a_timeout(spark, extract, output):
@@ -57,8 +62,8 @@ def test_late_posting_withdraws_a_timeout(spark, extract, output):
     sent = [message(n, key, status="2", imported_at="12:30") for n, key in enumerate(posted)]
     folder = extract(integration_queue=sent)
     assert stream_posting_timeouts(spark, folder, output).count() == 4
-    for number, (key, time) in enumerate(posted.items()):
-        posting = movement(number, key, inserted_at=datetime(2023, 10, 27, *time))
+    for number, (key, clock) in enumerate(posted.items()):
+        posting = movement(number, key, inserted_at=datetime(2023, 10, 27, *clock))
         deliver(folder, "stock_ledger", [posting])
     alerts = stream_posting_timeouts(spark, folder, output)
     assert bag(alerts, "doc_key") == {("EARLY",): 1, ("LATE",): 1}
@@ -81,3 +86,26 @@ def test_snapshots_do_not_change_a_table(spark, output, monkeypatch, keys, expec
         assert table.write(batch, spark.sql(f"SELECT {batch % 2} AS key, {batch} AS batch"))
     assert sorted(row.batch for row in table.read().collect()) == expected
     assert {Path(file).parts[-3] for file in table.read().inputFiles()} == {"snapshot-4", "batch-5"}
+
+
+def test_running_stream_can_be_read_from_outside(spark, extract, output):
+    folder = extract(integration_queue=[message(1)])
+
+    def status_after(batch: int) -> list:
+        deadline = time.monotonic() + 120
+        while not Path(output, "document_status", "table", f"batch-{batch}").exists():
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+        return list(bag(live.live_table(spark, f"{output}/document_status"), "last_status"))
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_document_status, spark, folder, output, every="1 second")
+        try:
+            assert status_after(1) == [("1",)]
+            deliver(folder, "integration_queue", [message(2, status="2")])
+            assert status_after(2) == [("2",)]
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+    assert list(bag(running.result(), "messages")) == [(2,)]
