@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.codes import DELETED
+from crosstally.operators.joins import lookup
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ def update_records(
         name: F.when(F.col("_chosen"), value).otherwise(F.col(name))
         for name, value in assignments.items()
     }
-    return rows.join(marks, "record_id", "left").withColumns(changed).select(*rows.columns)
+    return lookup(rows, marks, ["record_id"]).withColumns(changed).select(*rows.columns)
 
 
 def undo(rows: DataFrame, journal: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
@@ -89,5 +90,5 @@ def undo(rows: DataFrame, journal: DataFrame, table: str, columns: Sequence[str]
             .otherwise(F.raise_error(conflict))
         )
 
-    joined = rows.join(entries, "record_id", "left")
+    joined = lookup(rows, entries, ["record_id"])
     return joined.withColumns({name: restored(name) for name in columns}).select(*rows.columns)

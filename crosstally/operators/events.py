@@ -82,7 +82,10 @@ class ResendSelection:
 
 @dataclass(frozen=True)
 class EventRun:
-    """One registration of events. A retry keeps its ``run_id``; sending again takes a new one."""
+    """One registration of events. A retry keeps its ``run_id``; sending again takes a new one.
+
+    The time is no part of the run's printed form, by which a retry at a later time is recognised.
+    """
 
     run_id: str
     operation: str = INTEGRATE

@@ -1,9 +1,10 @@
 """The daily slaughter resend, caught up for many branches and days at once.
 
-All outstanding days share one pass over the ledger. Each invocation publishes one batch, which
-holds both its events and the days it finished, so the two can't disagree after a stop.
+The days of a batch share one pass over the ledger. A batch's publication holds both its events and
+the days it finished, so the two can't disagree after a stop.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 
@@ -20,7 +21,7 @@ from crosstally.plans.inputs import RESEND_TABLES, pair_reconciliation
 from crosstally.plans.resend import events_of
 from crosstally.sources.extract import Extract
 from crosstally.sources.publish import Series
-from crosstally.sources.scratch import materialize_counted, output_folder
+from crosstally.sources.scratch import materialize, output_folder
 
 _RUN = ("run_branch", "run_day")
 _FINISHED_SCHEMA = "run_branch STRING, run_day DATE, batch INT"
@@ -29,12 +30,17 @@ _EVENT_SCHEMA = _FINISHED_SCHEMA + "".join(f", {c} STRING" for c in ("operation"
 
 @dataclass(frozen=True)
 class Backfill:
-    """The branches and days to cover, by default all. ``redo`` includes finished ones again."""
+    """The branches and days to cover, by default all. ``redo`` includes finished ones again.
+
+    One batch covers all of them, unless ``days_per_batch`` trades more passes over the ledger for
+    less work lost at a stop.
+    """
 
     branch: str | None = None
     date_from: date | None = None
     date_to: date | None = None
     redo: bool = False
+    days_per_batch: int | None = None
     at: datetime = field(default_factory=datetime.now)
 
 
@@ -55,10 +61,9 @@ def pair_resend_backfill(
     wanted = headers.select(*_RUN).distinct()
     if not scope.redo:
         wanted = wanted.join(finished_days(outbox), list(_RUN), "left_anti")
-    days, outstanding = materialize_counted(wanted)
-    if outstanding:
+    for days in _batches(materialize(wanted), scope.days_per_batch):
         batch = outbox.next_number()
-        events = _daily_events(extract, headers.join(days, list(_RUN), "left_semi"))
+        events = _daily_events(extract, headers.join(days, list(_RUN), "left_semi"), scope)
         calls = outbox_rows(events, EventRun(f"backfill-{batch}", INTEGRATE, scope.at))
         outbox.part(batch, scope).ensure(
             events=calls.withColumn("batch", F.lit(batch)),
@@ -87,8 +92,16 @@ def _daily_headers(headers: DataFrame, scope: Backfill) -> DataFrame:
     return tagged if scope.branch is None else tagged.where(is_plant_branch("branch", scope.branch))
 
 
-def _daily_events(extract: Extract, headers: DataFrame) -> DataFrame:
-    reconciliation = replace(pair_reconciliation(extract), headers=headers)
+def _batches(days: DataFrame, length: int | None) -> Iterator[DataFrame]:
+    """The outstanding days, cut into stretches of the calendar that have any."""
+    stretch = F.floor(F.unix_date("run_day") / length) if length else F.lit(0)
+    for number in sorted(days.agg(F.collect_set(stretch)).first()[0]):
+        yield days.where(stretch == number)
+
+
+def _daily_events(extract: Extract, headers: DataFrame, scope: Backfill) -> DataFrame:
+    partial = any([scope.branch, scope.date_from, scope.date_to, scope.days_per_batch])
+    reconciliation = replace(pair_reconciliation(extract), headers=headers, selective=partial)
     run = ["branch", "moved_day"]
     divergent = (
         reconciliation.rows([*run, "doc_key"], count_within=run)

@@ -74,6 +74,8 @@ class Publication:
         except Exception:
             folder.remove()
             raise
+        # If a different job won a race for the folder, this raises.
+        self.is_published()
 
     def ensure(self, **tables: DataFrame) -> "Publication":
         """Publish the tables unless an earlier run already has."""

@@ -35,9 +35,10 @@ class LiveTable:
         part = self._batches.part(batch)
         if part.is_published():
             return False
-        part.ensure(rows=self._numbered(rows, batch))
+        part.ensure(rows=rows.selectExpr(*self._columns, f"{batch}L AS {_BATCH}"))
         if batch and batch % SNAPSHOT_EVERY == 0:
-            self._snapshots.part(batch).ensure(rows=self._numbered(self.read(), batch))
+            # In order of arrival, so that scans can go on skipping the old rows.
+            self._snapshots.part(batch).ensure(rows=self._merged().sortWithinPartitions(_BATCH))
         return True
 
     def changes(self, batch: int) -> DataFrame:
@@ -54,6 +55,9 @@ class LiveTable:
         ``where`` is applied to the stored files, so that those of long ago are skipped. If it holds
         for a row, it must therefore also hold for any row that replaces it.
         """
+        return self._merged(where).select(*self._columns)
+
+    def _merged(self, where: Column | None = None) -> DataFrame:
         snapshot = self._snapshots.numbers()[-1:]
         batches = [n for n in self._batches.numbers() if not snapshot or n > snapshot[0]]
         rows = self._batches.read("rows", self._stored, batches)
@@ -62,13 +66,10 @@ class LiveTable:
         if where is not None:
             rows = rows.where(where)
         if self._keys and len(snapshot + batches) > 1:
-            values = F.struct(*(name for name in self._columns if name not in self._keys))
+            values = F.struct(*(name for name in self._stored.names if name not in self._keys))
             latest = rows.groupBy(*self._keys).agg(F.max_by(values, _BATCH).alias("latest"))
             rows = latest.select(*self._keys, "latest.*")
-        return rows.select(*self._columns)
-
-    def _numbered(self, rows: DataFrame, batch: int) -> DataFrame:
-        return rows.selectExpr(*self._columns, f"{batch}L AS {_BATCH}")
+        return rows
 
 
 def result_table(

@@ -99,9 +99,11 @@ def test_backfill_resumes_and_redoes_single_days(spark, lots, output, stopped):
         outbox = pair_resend_backfill(spark, lots, Backfill(**scope), output)
         return sorted(key for key, in bag(outbox, "doc_key").elements())
 
-    assert backfill(date_to=date(2023, 3, 1)) == ["NORTH", "UNPOSTED-LOT"]
     with stopped("batch-2"):
-        backfill()
+        backfill(days_per_batch=1)
+    first_day = files_under(output)
+    assert backfill(date_to=date(2023, 3, 1)) == ["NORTH", "UNPOSTED-LOT"]
+    assert files_under(output) == first_day
     assert backfill() == backfill() == ["NEXT DAY", "NORTH", "UNPOSTED-LOT"]
     assert len(list(Path(output, "backfill").iterdir())) == 2
 
