@@ -1,17 +1,31 @@
-"""The work that one task does on one block of links, in Arrow and NumPy.
+"""The work that one task does in memory, on a block of rows whose size the caller has bounded.
 
 This module is sent to the executors along with the job, so it imports nothing of the package.
 """
 
+import sys
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Session setting: about how many rows a block may have.
+BLOCK_ROWS = "spark.crosstally.blockRows"
+_DEFAULT_BLOCK_ROWS = 500_000
 
 _UNREACHED = np.iinfo(np.int64).max
 
 
+def block_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(BLOCK_ROWS, str(_DEFAULT_BLOCK_ROWS)))
+
+
 def lowest_connected(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node of a block, the lowest node that the block's links connect it with."""
     batches = list(batches)
@@ -60,6 +74,29 @@ def nearest_seed(key: tuple[pa.Scalar], links: pa.Table, seeds: pa.Table) -> pa.
     )
 
 
+def deal_in_turn(claims: pa.Table, postings: pa.Table) -> pa.Table:
+    """Closest claims first, let each posting by record id take the first free item of its stack."""
+    waiting = defaultdict(list)
+    for claim in claims.to_pylist():
+        waiting[claim["days_apart"], claim["stack"]].append(tuple(claim["item"].values()))
+    for items in waiting.values():
+        items.sort(reverse=True)
+
+    free = {row["record_id"]: row["stack"] for row in postings.sort_by("record_id").to_pylist()}
+    matches = {}
+    for days_apart in sorted({days for days, _ in waiting}):
+        for record_id, stack in list(free.items()):
+            items = waiting.get((days_apart, stack), [])
+            while items and items[-1] in matches:
+                items.pop()
+            if items:
+                item = items.pop()
+                matches[item] = {"item": item, "record_id": record_id, "days_apart": days_apart}
+                del free[record_id]
+    fields = [claims.field("item"), postings.field("record_id"), claims.field("days_apart")]
+    return pa.Table.from_pylist(list(matches.values()), pa.schema(fields))
+
+
 def _numbered(links: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The block's nodes in order, and both ends of each link as places in that order."""
     nodes = _sorted_distinct(pa.chunked_array(links["a"].chunks + links["b"].chunks))

@@ -9,7 +9,6 @@ from crosstally.operators.graph import connected_components, nearest_sources
 from crosstally.operators.joins import lookup
 from crosstally.operators.ledger import is_standing
 from crosstally.operators.prechecks import MovementCheck
-from crosstally.sources.scratch import materialize
 
 # Orders are nodes of their own, so that an order's documents are never paired with each other.
 # These tags keep the two kinds apart, and make documents sort first.
@@ -19,7 +18,7 @@ _ORDER = "O"
 
 def cluster_documents(ledger: DataFrame) -> DataFrame:
     """Each document with the lowest key of its cluster, and the cluster's size."""
-    nodes = materialize(connected_components(_links(ledger).select("a", "b")))
+    nodes = connected_components(_links(ledger))
     sizes = nodes.groupBy("root").agg(
         F.count_if(_is_document()).alias("cluster_documents"),
         F.count_if(~_is_document()).alias("cluster_orders"),

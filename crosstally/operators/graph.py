@@ -8,20 +8,16 @@ fall into many ranges.
 
 import math
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosstally.operators import graph_blocks
-from crosstally.operators.joins import having_key, lacking_key, lookup
+from crosstally.operators.blocks import block_rows, lowest_connected, nearest_seed
+from crosstally.operators.joins import having_key, lacking_key, lookup, with_group_size
 from crosstally.operators.ordering import BLOCK, in_blocks
 from crosstally.sources.scratch import materialize, materialize_counted
 
-cloudpickle.register_pickle_by_value(graph_blocks)
-
-# Session setting: about how many links one task holds in memory.
-BLOCK_LINKS = "spark.crosstally.blockLinks"
-_DEFAULT_BLOCK_LINKS = 1_000_000
+# After this many exchanges, ranges of keys evidently don't keep paths together.
+EXCHANGES_BY_KEY = 3
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -30,25 +26,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     Where blocks give a node different roots, those roots are linked in a smaller graph that is
     solved the same way.
     """
-    links, count = materialize_counted(links)
+    links, count = materialize_counted(links.select("a", "b"))
     blocks = _block_count(links.sparkSession, count, use_all_cores=True)
     levels = []
     while True:
         ranges = links.repartitionByRange(blocks, "b", "a")
-        local = materialize(
-            ranges.mapInArrow(graph_blocks.lowest_connected, "node STRING, root STRING")
-        )
+        roots = materialize(ranges.mapInArrow(lowest_connected, "node STRING, root STRING"))
         if blocks == 1:
             break
-        lowest = local.groupBy("node").agg(F.min("root").alias("b"), F.max("root").alias("highest"))
+        lowest = roots.groupBy("node").agg(F.min("root").alias("b"), F.max("root").alias("highest"))
         levels.append(lowest)
-        bridges = lookup(local, lowest.where("b <> highest"), ["node"], "inner").where("root <> b")
+        bridges = lookup(roots, lowest.where("b <> highest"), ["node"], "inner").where("root <> b")
         links, count = materialize_counted(bridges.selectExpr("root AS a", "b").distinct())
         blocks = _block_count(links.sparkSession, count)
-    roots = local
     for lowest in reversed(levels):
         merged = lookup(lowest, roots.withColumnRenamed("node", "b"), ["b"])
-        roots = merged.selectExpr("node", "coalesce(root, b) AS root")
+        roots = materialize(merged.selectExpr("node", "coalesce(root, b) AS root"))
     return roots
 
 
@@ -56,24 +49,42 @@ def nearest_sources(links: DataFrame) -> DataFrame:
     """Each ``node`` that can reach a source: the fewest ``steps`` and the lowest ``source`` there.
 
     The column ``from_source`` marks links whose node ``a`` is a source. Blocks offer each other
-    their best label for the nodes they share, until none learns anything new.
+    their best label for the nodes they share, until none learns anything new. If that drags on, the
+    blocks are cut anew along components.
     """
     links, count = materialize_counted(links)
     blocks = _block_count(links.sparkSession, count, use_all_cores=True)
-    links = in_blocks(links, ["b", "a"], blocks).withColumnRenamed(BLOCK, "block")
-    seeds = links.where("from_source").selectExpr(
-        "block", "a AS node", "0L AS steps", "a AS source"
-    )
+    labels = _settled_labels(in_blocks(links, ["b", "a"], blocks), EXCHANGES_BY_KEY)
+    if labels is None:
+        labels = _settled_labels(_blocks_by_component(links, blocks), math.inf)
+    return _best_labels(labels).select("node", "best.*")
+
+
+def _blocks_by_component(links: DataFrame, blocks: int) -> DataFrame:
+    """Blocks that cut a component only if it is too large for one of them."""
+    rooted = lookup(links, connected_components(links).withColumnRenamed("node", "a"), ["a"])
+    sized = with_group_size(materialize(rooted), ["root"], "size", usual=1)
+    too_large = F.col("size") > block_rows(links.sparkSession)
+    return in_blocks(sized, ["root", F.when(too_large, F.struct("b", "a"))], blocks)
+
+
+def _settled_labels(blocked: DataFrame, exchanges: float) -> DataFrame | None:
+    """Every block's final labels, or None if they take more exchanges than allowed."""
+    links = blocked.withColumnRenamed(BLOCK, "block")
+    sources = links.where("from_source")
+    seeds = sources.selectExpr("block", "a AS node", "0L AS steps", "a AS source")
     labels = materialize(_spread(links, seeds))
     while True:
-        shared = _best_labels(labels).where("blocks > 1")
         offers, count = materialize_counted(
-            lookup(labels, shared, ["node"], "inner")
+            lookup(labels, _best_labels(labels).where("blocks > 1"), ["node"], "inner")
             .where("steps IS NULL OR best < struct(steps, source)")
             .select("block", "node", "best.*")
         )
         if not count:
-            return _best_labels(labels).select("node", "best.*")
+            return labels
+        if not exchanges:
+            return None
+        exchanges -= 1
         seeds = having_key(labels, offers, ["block"]).where("steps IS NOT NULL").union(offers)
         revised = _spread(having_key(links, offers, ["block"]), seeds)
         labels = materialize(lacking_key(labels, offers, ["block"]).union(revised))
@@ -83,7 +94,7 @@ def _spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     # Both sides may stem from one table; naming the columns anew keeps them apart.
     by_block = links.select("block", "a", "b").toDF("block", "a", "b").groupBy("block")
     return by_block.cogroup(seeds.groupBy("block")).applyInArrow(
-        graph_blocks.nearest_seed, "block INT, node STRING, steps BIGINT, source STRING"
+        nearest_seed, "block INT, node STRING, steps BIGINT, source STRING"
     )
 
 
@@ -93,5 +104,5 @@ def _best_labels(labels: DataFrame) -> DataFrame:
 
 
 def _block_count(spark: SparkSession, links: int, use_all_cores: bool = False) -> int:
-    needed = math.ceil(links / int(spark.conf.get(BLOCK_LINKS, str(_DEFAULT_BLOCK_LINKS))))
+    needed = math.ceil(links / block_rows(spark))
     return max(needed, spark.sparkContext.defaultParallelism if use_all_cores else 1)

@@ -13,6 +13,7 @@ from crosstally.codes import POSTING_CODES
 from crosstally.functions.branches import erp_branch
 from crosstally.functions.dates import parse_day
 from crosstally.functions.logic import holds, recode
+from crosstally.operators.blocks import block_rows, deal_in_turn
 from crosstally.operators.items import DIRECTED_ITEM_KEY, NOT_INTEGRATED
 from crosstally.operators.joins import having_key, keyed, lacking_key, lookup
 from crosstally.operators.ledger import plant_quantity
@@ -65,22 +66,34 @@ def assignment(wanted: DataFrame, unkeyed: DataFrame) -> DataFrame:
 
     The turn is by days apart, record id and item, and a candidate is accepted if both its ends are
     still free. The candidates are never listed, since a stack of n postings that n items want would
-    give n squared of them. Instead each pass accepts everything that is already certain.
+    give n squared of them. Instead each pass accepts everything that is already certain, until the
+    contested rest fits in one block.
     """
     free = materialize(unkeyed)
-    claims, open_claims = materialize_counted(
+    claims = materialize(
         having_key(wanted, free, _STACK)
         .groupBy(*_STACK, *DIRECTED_ITEM_KEY)
         .agg(F.min("days_apart").alias("days_apart"))
     )
-    accepted = [candidates(claims, free).limit(0)]
-    while open_claims:
-        free = materialize(having_key(free, claims, _STACK))
+    free = materialize(having_key(free, claims, _STACK))
+    accepted = []
+    while True:
         accepted.append(materialize(_certain_matches(claims, free)))
-        free = lacking_key(free, accepted[-1], ["record_id"])
+        unused = lacking_key(free, accepted[-1], ["record_id"])
         waiting = lacking_key(claims, accepted[-1], DIRECTED_ITEM_KEY)
-        claims, open_claims = materialize_counted(having_key(waiting, free, _STACK))
-    return reduce(DataFrame.unionByName, accepted)
+        claims, claim_count = materialize_counted(having_key(waiting, unused, _STACK))
+        free, free_count = materialize_counted(having_key(unused, claims, _STACK))
+        if claim_count + free_count <= block_rows(free.sparkSession):
+            return reduce(DataFrame.union, [*accepted, _remaining_matches(claims, free)])
+
+
+def _remaining_matches(claims: DataFrame, free: DataFrame) -> DataFrame:
+    stack = F.to_json(F.struct(*_STACK)).alias("stack")
+    claims = claims.select(stack, F.struct(*DIRECTED_ITEM_KEY).alias("item"), "days_apart")
+    together = claims.groupBy().cogroup(free.select(stack, "record_id").groupBy())
+    item_type = claims.schema["item"].dataType.simpleString()
+    dealt = together.applyInArrow(deal_in_turn, f"item {item_type}, record_id LONG, days_apart INT")
+    return dealt.select("item.*", "record_id", "days_apart")
 
 
 def _certain_matches(claims: DataFrame, free: DataFrame) -> DataFrame:

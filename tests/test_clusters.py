@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 
 from crosstally.functions.text_sql import STANDING, folded
-from crosstally.operators.graph import BLOCK_LINKS
+from crosstally.operators.blocks import BLOCK_ROWS
 from crosstally.plans.clusters import blocked_document_reach, document_clusters
 from crosstally.plans.prechecks_sql import BLOCKING_MOVEMENT
 from tests.support import bag, movement, query
@@ -57,15 +57,18 @@ def test_no_links(spark, extract):
     assert_matches_brute_force(spark, extract(stock_ledger=[movement(1, "D1")]))
 
 
-def test_long_chain_with_a_tie_in_the_middle(spark, extract):
+@pytest.mark.parametrize("stride", [1, 389], ids=["orders in sequence", "orders scattered"])
+def test_long_chain_with_a_tie_in_the_middle(spark, extract, stride):
     # By code point the first key is the lower; in UTF-16 it would be the higher.
     keys = ["～", *(f"D{n}" for n in range(399)), "\U0001f404"]
-    links = [(key, f"O{n + side:04}") for n, key in enumerate(keys) for side in (0, 1)]
+    links = [
+        (key, f"O{(n + side) * stride % 1000:04}") for n, key in enumerate(keys) for side in (0, 1)
+    ]
     assert_matches_brute_force(spark, extract(stock_ledger=ledger_of(links, {keys[0], keys[-1]})))
 
 
 def test_scattered_chain_and_standing_order_in_tiny_blocks(spark, extract, configure):
-    configure({BLOCK_LINKS: "12"})
+    configure({BLOCK_ROWS: "12"})
     names = random.Random(3).sample(range(1000), 41)
     links = [
         (f"D{names[n]}", f"O{names[n + side] * 37 % 1000}") for n in range(40) for side in (0, 1)

@@ -4,6 +4,7 @@ from datetime import date, timedelta
 import pytest
 
 from crosstally.operators import unkeyed
+from crosstally.operators.blocks import BLOCK_ROWS
 from crosstally.plans.unkeyed import unkeyed_posting_assignment
 from crosstally.plans.unkeyed_sql import UNKEYED_POSTING_CANDIDATES
 from tests.support import bag, query
@@ -44,8 +45,10 @@ def test_tables(spark, request, data):
     assert bag(unkeyed_posting_assignment(spark, folder)) == expected
 
 
+@pytest.mark.parametrize("block_rows", ["0", "1000"], ids=["passes only", "rest in memory"])
 @pytest.mark.parametrize("seed", [1, 2])
-def test_contested_stacks(spark, seed):
+def test_contested_stacks(spark, configure, seed, block_rows):
+    configure({BLOCK_ROWS: block_rows})
     pick = random.Random(seed)
     items = [(f"D{pick.randrange(50)}", pick.choice("ABC"), pick.randrange(8)) for _ in range(60)]
     postings = [(pick.choice("ABC"), pick.randrange(8)) for _ in range(40)]
@@ -53,7 +56,8 @@ def test_contested_stacks(spark, seed):
     assert bag(unkeyed.assignment(wanted, free)) == in_turn(unkeyed.candidates(wanted, free))
 
 
-def test_a_tall_stack_is_dealt_in_order(spark):
+def test_a_tall_stack_is_dealt_in_order(spark, configure):
+    configure({BLOCK_ROWS: "0"})
     height = 3000
     wanted, free = both_sides(
         spark, [(f"D{n:04}", "A", 1) for n in range(height)], [("A", 0)] * height
@@ -62,5 +66,11 @@ def test_a_tall_stack_is_dealt_in_order(spark):
     assert bag(unkeyed.assignment(wanted, free)) == expected
 
 
+def test_long_chain_in_which_each_match_waits_for_the_last(spark):
+    items = [(f"D{n:03}", "A", 2 * n) for n in range(300)]
+    wanted, free = both_sides(spark, items, [("A", 2 * n + 1) for n in range(300)])
+    assert bag(unkeyed.assignment(wanted, free)) == in_turn(unkeyed.candidates(wanted, free))
+
+
 def test_nothing_to_assign(spark):
     assert unkeyed.assignment(*both_sides(spark, [("D1", "A", 0)], [("A", 3)])).isEmpty()
