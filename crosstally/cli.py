@@ -19,11 +19,13 @@ from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
+import crosstally
 from crosstally.catalog import JOBS
 from crosstally.plans.corrections import BulkCorrections
 from crosstally.plans.database import take_extract, write_back
 from crosstally.session import build_session
-from crosstally.sources.database import Database
+from crosstally.sources.database import ConcurrentChange, Database
+from crosstally.sources.publish import OutputConflict
 from crosstally.sources.schemas import INPUT_TABLES
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, str: str}
@@ -57,7 +59,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("crosstally").setLevel(logging.INFO)
     job = COMMANDS[given["job"]]
-    result = job(build_session(), **_arguments(job, given))
+    try:
+        arguments = _arguments(job, given)
+        result = job(build_session(), **arguments)
+    except (ValueError, OutputConflict, ConcurrentChange) as refusal:
+        raise SystemExit(f"{given['job']}: {refusal}") from refusal
     if given["save"]:
         result.write.parquet(given["save"])
     else:
@@ -65,11 +71,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="crosstally", description=__doc__.splitlines()[0])
+    parser = argparse.ArgumentParser(prog="crosstally", description=crosstally.__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in COMMANDS.items():
-        text = inspect.getdoc(job)
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        text = "\n\n".join(_explanations(job))
+        command = commands.add_parser(
+            name,
+            help=text.splitlines()[0],
+            description=text,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         _add_options(command, job)
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
@@ -96,6 +107,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             "default": datetime.now() if kind is datetime else argparse.SUPPRESS,
             "required": parameter.default is parameter.empty or name.endswith(("output", "run_id")),
         }
+        if isinstance(parameter.default, str | int) and not options["required"]:
+            options["help"] = f"default: {parameter.default}"
         if kind is bool:
             options["action"] = argparse.BooleanOptionalAction
         elif get_origin(kind) is tuple:
@@ -105,6 +118,13 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument(flag, **options)
 
 
+def _explanations(target: Callable) -> Iterator[str]:
+    yield inspect.getdoc(target)
+    for parameter in _parameters(target):
+        if is_dataclass(parameter.annotation):
+            yield from _explanations(parameter.annotation)
+
+
 def _leaves(target: Callable, route: Route = ()) -> Iterator[tuple[Route, inspect.Parameter]]:
     for parameter in _parameters(target):
         if is_dataclass(parameter.annotation):

@@ -1,10 +1,11 @@
-"""A Spark session with the settings that the jobs are designed for."""
+"""The session settings that the jobs are designed for."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# What the jobs need at scale, in whichever session they run.
+JOB_DEFAULTS = {
     # Split the partition of a hot join key even if the next step then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams accept rows however late they are, so their state has to live off the heap.
@@ -12,6 +13,9 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_STARTUP_SETTINGS = {
     # Jobs repeat the same stages across passes and micro-batches. Let them share compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -28,6 +32,13 @@ def build_session(
 ) -> SparkSession:
     """Start a session. Without ``master`` it runs wherever ``spark-submit`` says."""
     builder = SparkSession.builder.appName("crosstally").config(
-        map={**SETTINGS, **(overrides or {})}
+        map={**_STARTUP_SETTINGS, **(overrides or {})}
     )
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def apply_job_defaults(spark: SparkSession) -> None:
+    """Fill in those ``JOB_DEFAULTS`` that the session's owner has not set either way."""
+    for name, value in JOB_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

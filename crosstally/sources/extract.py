@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.codes import INBOUND, OUTBOUND
+from crosstally.session import apply_job_defaults
 from crosstally.sources.files import Location
 from crosstally.sources.parallel import in_parallel
 from crosstally.sources.schemas import SCHEMAS, check_schemas
@@ -22,9 +23,14 @@ _TABLE_PREFIX = {INBOUND: "inbound", OUTBOUND: "outbound"}
 
 @dataclass(frozen=True)
 class Extract:
+    """Where every job starts, which is why opening one also prepares the session."""
+
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        apply_job_defaults(self.spark)
+
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 

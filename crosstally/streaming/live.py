@@ -19,8 +19,8 @@ _BATCH = "_batch"
 class LiveTable:
     """A table to which each numbered batch adds one publication, holding only its changes.
 
-    With ``keys`` a row replaces the earlier row of its key; without, rows accumulate. Folders older
-    than the latest snapshot are no longer read and can be expired.
+    With ``keys`` a row replaces the earlier row of its key; without, rows accumulate. Folders with
+    a lower number than the latest snapshot are no longer read and can be expired.
     """
 
     def __init__(self, folder: Location, schema: StructType, keys: Sequence[str] = ()):
@@ -45,9 +45,9 @@ class LiveTable:
         """The rows that one batch wrote."""
         return self._batches.read("rows", self._stored, [batch]).drop(_BATCH)
 
-    def none(self) -> DataFrame:
-        """The table before its first batch."""
-        return self._batches.read("rows", self._stored, []).drop(_BATCH)
+    def is_new(self) -> bool:
+        """Nothing has been written yet."""
+        return not (self._snapshots.labels() or self._batches.labels())
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The table as of the batches published so far.

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crosstally.operators.items import DIRECTED_ITEM_KEY, ITEM_KEY, judge_items
 from crosstally.operators.joins import having_key, keyed, lookup
@@ -14,6 +15,8 @@ from crosstally.sources.publish import Publication
 from crosstally.sources.scratch import output_folder, staged
 from crosstally.streaming.live import LiveTable, live_table, result_table, run_stream
 
+_VERDICT_SCHEMA = "direction STRING, doc_key STRING, item_no INT, verdict INT, row_count BIGINT"
+
 
 def stream_item_verdicts(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
@@ -31,9 +34,10 @@ def stream_item_verdicts(
     arriving = keyed(item_postings(extract.stream("stock_ledger")), ITEM_KEY).drop("record_id")
     log = LiveTable(folder / "postings", _with_month(arriving, months).schema)
 
-    unposted = HotKeys.probe("doc_key", lines).run(judge_items, ITEM_KEY, lines, log.none())
-    verdicts = result_table(folder, unposted.schema, DIRECTED_ITEM_KEY)
-    verdicts.write(0, unposted)
+    verdicts = result_table(folder, StructType.fromDDL(_VERDICT_SCHEMA), DIRECTED_ITEM_KEY)
+    if verdicts.is_new():
+        large_documents = HotKeys.probe("doc_key", lines)
+        verdicts.write(0, large_documents.run(judge_items, ITEM_KEY, lines, log.read()))
 
     def revise(rows: DataFrame, batch: int) -> None:
         with staged(spark, rows) as postings:

@@ -40,3 +40,9 @@ def test_a_job_that_writes_needs_an_output_folder(capsys):
     with pytest.raises(SystemExit):
         cli.main(["ledger_load", "anywhere"])
     assert "--output" in capsys.readouterr().err
+
+
+def test_a_refusal_is_one_line(output):
+    options = ["--output", output, "--branch", "220", "--command", "RUN"]
+    with pytest.raises(SystemExit, match="command must be one of PREVIEW, EXECUTE"):
+        cli.main(["item_repair_commands", "anywhere", *options])

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from crosstally.sources.extract import Extract
 from crosstally.sources.files import Location
 from crosstally.sources.publish import Publication
 from crosstally.sources.scratch import materialize_counted, scratch_folder
@@ -36,3 +37,13 @@ def test_a_foreign_folder_is_left_alone(spark, output):
     with pytest.raises(FileExistsError):
         Publication(Location(spark, output), "taken").ensure(rows=spark.range(3))
     assert files_under(output) == before
+
+
+def test_jobs_fill_in_settings_but_respect_explicit_ones(spark, configure):
+    setting = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    configure({setting: "false"})
+    Extract(spark, "anywhere")
+    assert spark.conf.get(setting) == "false"
+    spark.conf.unset(setting)
+    Extract(spark, "anywhere")
+    assert spark.conf.get(setting) == "true"
