@@ -10,12 +10,12 @@ from crosstally.functions.branches import known_erp_branch
 from crosstally.functions.dates import format_day
 from crosstally.functions.logic import first_match, holds, recode
 from crosstally.operators.booking import with_new_record_ids
-from crosstally.operators.items import ITEM_KEY, ItemReconciliation
+from crosstally.operators.items import FINE, ITEM_KEY, ItemReconciliation, lowest_verdicts
 from crosstally.operators.joins import having_key, join_groups, lookup
 from crosstally.operators.repairs import REVERSE, RepairRequest
 from crosstally.sources.scratch import materialize
 
-# Outcomes that change the ledger. Any other names what a person has to settle first.
+# Outcomes that change the ledger. Any other says why the item was left alone.
 POSTED = "posted"
 REPOSTED = "reposted"
 WITHDRAWN = "reversed"
@@ -23,7 +23,7 @@ WITHDRAWN = "reversed"
 
 @dataclass(frozen=True)
 class Repair:
-    """Each failing item's outcome, the records to reverse, and the movements to post."""
+    """Each item's outcome, the records to reverse, and the movements to post."""
 
     outcomes: DataFrame
     reversals: DataFrame
@@ -31,20 +31,23 @@ class Repair:
 
 
 def plan_repair(everything: ItemReconciliation, request: RepairRequest) -> Repair:
-    """Decide what to do about each failing item that the request selects.
+    """Decide what to do about each item that the request selects.
 
     To integrate an item, its postings are reversed and it is posted anew from its document line,
     but only if that is sure to make it fine. To reverse an item, its postings are just reversed.
     """
-    failing = materialize(request.narrow(everything).failing())
+    scope = request.narrow(everything)
+    chosen = materialize(
+        scope.failing() if request.errors_only else lowest_verdicts(scope.verdicts())
+    )
     # Lines outside the request count too: they would share the item's new posting.
     lines = (
-        having_key(everything.lines, failing, ITEM_KEY)
+        having_key(everything.lines, chosen, ITEM_KEY)
         .groupBy(*ITEM_KEY)
         .agg(F.count("*").alias("lines"), F.min(F.struct("*")).alias("line"))
     )
     postings = materialize(
-        having_key(everything.postings, failing, ITEM_KEY)
+        having_key(everything.postings, chosen, ITEM_KEY)
         .select(*ITEM_KEY, "record_id", "order_id")
         .distinct()
     )
@@ -53,7 +56,7 @@ def plan_repair(everything: ItemReconciliation, request: RepairRequest) -> Repai
     )
     outcome = _reversal_outcome() if request.integration_kind == REVERSE else _integration_outcome()
     items = materialize(
-        lookup(lookup(failing, lines, ITEM_KEY), posted, ITEM_KEY).withColumn("outcome", outcome)
+        lookup(lookup(chosen, lines, ITEM_KEY), posted, ITEM_KEY).withColumn("outcome", outcome)
     )
 
     reverses = F.col("outcome").isin(REPOSTED, WITHDRAWN)
@@ -78,6 +81,7 @@ def _integration_outcome() -> Column:
     stock_date = F.col("line.stock_date")
     return first_match(
         {
+            "already_fine": F.col("verdict") == FINE,
             "no_item_key": F.isnull("item_no") | (F.col("doc_key") == ""),
             "ambiguous_lines": F.col("lines") > 1,
             "unmapped_product": F.isnull("line.erp_code"),

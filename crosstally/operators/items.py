@@ -99,8 +99,7 @@ class ItemReconciliation:
 
     def failing(self) -> DataFrame:
         """The distinct items that are not fine in some direction, with their lowest verdict."""
-        failing = self._run(_judge_in_brief).where(F.col("verdict") != FINE)
-        return failing.groupBy(*ITEM_KEY).agg(F.min("verdict").alias("verdict"))
+        return lowest_verdicts(self._run(_judge_in_brief).where(F.col("verdict") != FINE))
 
     def _run(self, job: Callable[[Layout, DataFrame, DataFrame], DataFrame]) -> DataFrame:
         def on_part(layout: Layout, documents: DataFrame, items: DataFrame, postings: DataFrame):
@@ -153,6 +152,11 @@ def judge_items(layout: Layout, lines: DataFrame, postings: DataFrame) -> DataFr
     return items.agg(F.min("verdict").alias("verdict"), F.sum("row_count").alias("row_count"))
 
 
+def lowest_verdicts(judged: DataFrame) -> DataFrame:
+    """One row per item, whatever its direction."""
+    return judged.groupBy(*ITEM_KEY).agg(F.min("verdict").alias("verdict"))
+
+
 def summarize_items(reconciled: DataFrame) -> DataFrame:
     """Counts and shares of each verdict per direction, branch and month."""
     period = ("direction", "branch", "month")

@@ -21,7 +21,8 @@ def in_blocks(
 ) -> DataFrame:
     """Add ``BLOCK``, which numbers evenly sized, consecutive ranges of the order.
 
-    Range bounds come from a sample, so the result is written down for all readers to agree on it.
+    Rows that tie in the whole order share a block. Range bounds come from a sample, so the result
+    is written down for all readers to agree on it.
     """
     ranged = rows.repartitionByRange(blocks, *order) if blocks else rows.repartitionByRange(*order)
     return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
@@ -44,16 +45,17 @@ def with_running_total_by_step(rows: DataFrame, name: str, value: Column, step:
 
 
 def with_position(
-    rows: DataFrame,
-    name: str,
-    order: Sequence[Column | str],
-    within: Sequence[str] = (),
-    limit: int | None = None,
+    rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = ()
 ) -> DataFrame:
-    """Number the rows of each ``within`` group from 1, and keep the first ``limit`` if given."""
-    blocked = in_blocks(rows, [*within, *order])
-    numbered = _accumulate(blocked, name, F.lit(1), order, within, start_below=limit)
-    return numbered if limit is None else numbered.where(F.col(name) <= limit)
+    """Number the rows of each ``within`` group from 1."""
+    return with_running_total(rows, name, F.lit(1), order, within)
+
+
+def leading_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The distinct keys of the first ``limit`` rows in key order, without sorting the rows."""
+    sizes = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_size")))
+    counted = with_running_total(sizes, "_through", F.col("_size"), keys)
+    return materialize(counted.where(F.expr("_through - _size") < limit).select(*keys))
 
 
 def with_rank(rows: DataFrame, name: str, step: str) -> DataFrame:
@@ -71,7 +73,6 @@ def _accumulate(
     value: Column,
     order: Sequence[Column | str],
     within: Sequence[str] = (),
-    start_below: int | None = None,
 ) -> DataFrame:
     keys = [*within, BLOCK]
     earlier = Window.partitionBy(*within).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
@@ -80,8 +81,6 @@ def _accumulate(
         .agg(F.sum(value).alias("_subtotal"))
         .select(*keys, F.coalesce(F.sum("_subtotal").over(earlier), F.lit(0)).alias("_carried"))
     )
-    if start_below is not None:
-        carried = carried.where(F.col("_carried") < start_below)
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         join_groups(rows, carried, keys, "inner")

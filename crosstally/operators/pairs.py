@@ -11,9 +11,9 @@ from crosstally.functions.branches import branch_label, erp_branch
 from crosstally.functions.dates import day_or_blank_day, month_of
 from crosstally.functions.logic import first_match, holds, recode
 from crosstally.functions.text import equals, folded
-from crosstally.operators.joins import having_key, with_group_size
+from crosstally.operators.joins import having_key, join_groups, with_group_size
 from crosstally.operators.ledger import class_family, pair_postings, pair_totals
-from crosstally.operators.ordering import with_position
+from crosstally.operators.ordering import leading_groups, with_position
 from crosstally.operators.products import with_erp_code
 from crosstally.operators.skew import HotKeys, Layout
 from crosstally.sources.scratch import materialize
@@ -138,11 +138,17 @@ class PairReconciliation:
         )
 
     def first_rows(self, limit: int) -> DataFrame:
-        """The first rows by branch, day and lot, raw before finished, numbered in ``position``."""
-        lot = ["branch", "moved_day", "pair_key"]
-        rows = self.rows([*lot, "doc_key", "mv_class", *_REPORT_DETAILS])
-        order = [*lot, F.desc("mv_class"), "verdict", *_REPORT_DETAILS]
-        return with_position(rows, "position", order, limit=limit)
+        """The first rows by branch, day and lot, raw before finished, numbered in ``position``.
+
+        Only the days that begin within the limit are sorted.
+        """
+        day = ["branch", "moved_day"]
+        matches = self.matches([*day, "pair_key", "doc_key", "mv_class", *_REPORT_DETAILS])
+        rows = judge_orders(matches)
+        if matches.count() > limit:
+            rows = join_groups(rows, leading_groups(matches, day, limit), day, "left_semi")
+        order = [*day, "pair_key", F.desc("mv_class"), "verdict", *_REPORT_DETAILS]
+        return with_position(rows, "position", order).where(F.col("position") <= limit)
 
     def report(self, limit: int) -> DataFrame:
         """``first_rows`` in order, with branch and movement spelled out."""

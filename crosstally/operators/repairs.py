@@ -11,7 +11,7 @@ from crosstally.functions.branches import is_plant_branch
 from crosstally.functions.dates import between_midnights
 from crosstally.functions.logic import first_match
 from crosstally.functions.text import equals, fold, folded, int_or_zero
-from crosstally.operators.items import FINE, ITEM_KEY, ItemReconciliation
+from crosstally.operators.items import FINE, ITEM_KEY, ItemReconciliation, lowest_verdicts
 from crosstally.operators.joins import lookup
 from crosstally.operators.ordering import with_rank
 from crosstally.parameters import require_choice
@@ -155,7 +155,7 @@ def repair_outcomes(replies: DataFrame, verdicts: DataFrame) -> DataFrame:
             F.max("called_at").alias("last_call"),
         )
     )
-    lowest = verdicts.groupBy(*ITEM_KEY).agg(F.min("verdict").alias("verdict"))
+    lowest = lowest_verdicts(verdicts)
     verdict = F.col("verdict")
     state = first_match({"unknown": verdict.isNull(), "fixed": verdict == FINE}, default="failing")
     return attempts.join(lowest, list(ITEM_KEY), "left").withColumn("state", state)

@@ -1,5 +1,8 @@
 """Every job whose result SQL can state returns exactly the rows and types of that SQL."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from crosstally.catalog import JOBS
@@ -8,10 +11,27 @@ from tests.support import assert_same_rows, query, sql_of
 DEFINED = [name for name, job in JOBS.items() if sql_of(job)]
 
 
-@pytest.mark.parametrize("data", ["messy_data", "sample_data"])
+@pytest.fixture(scope="module", params=["messy_data", "sample_data"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, folder) -> Iterator[dict[str, Future]]:
+    """The selected jobs, started a few at a time, because one small job leaves most cores idle."""
+    cases = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(case.callspec.params["name"] for case in cases)
+
+    def run(name: str):
+        return JOBS[name](spark, folder).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_sql(spark, request, name, data):
-    folder = request.getfixturevalue(data)
+def test_job_matches_its_sql(results, folder, name):
     expected = query(sql_of(JOBS[name]), folder)
     assert expected.num_rows, "the data should exercise the job"
-    assert_same_rows(JOBS[name](spark, folder), expected)
+    assert_same_rows(results[name].result(), expected)

@@ -5,6 +5,7 @@ import pytest
 
 from crosstally.operators import delivery
 from crosstally.operators.events import EventRun, ResendSelection
+from crosstally.operators.repairs import RepairRequest
 from crosstally.plans.execution import INTEGRATE_EVERYTHING, event_delivery, item_repair_execute
 from crosstally.plans.items_sql import FAILING_ITEMS
 from crosstally.plans.loads_sql import QUEUE_PAYLOAD_LOAD
@@ -70,6 +71,16 @@ def test_reversal_after_a_preview(spark, extract, output):
     assert set(bag(ledger, "record_id", "reversed")) == {(1, " "), (2, "S")}
 
 
+@pytest.mark.parametrize(
+    ("kind", "outcome"), [("INTEGRAR", "already_fine"), ("ESTORNAR", "reversed")]
+)
+def test_fine_items_are_included_on_request(spark, extract, kind, outcome):
+    documents = {"inbound_headers": [header("D1")], "inbound_items": [line("D1")]}
+    folder = extract(**MASTER_DATA, **documents, stock_ledger=[movement(1, "D1")])
+    request = RepairRequest("220", integration_kind=kind, errors_only=False)
+    assert list(bag(item_repair_execute(spark, folder, request), "outcome")) == [(outcome,)]
+
+
 def test_delivered_documents_are_posted_in_full(spark, small_data, output):
     receipts = records(event_delivery(spark, small_data, output=output))
     delivered = f"{output}/delivery-r1"
