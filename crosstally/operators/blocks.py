@@ -32,12 +32,17 @@ def lowest_connected(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     if not batches:
         return
     nodes, a, b = _numbered(pa.Table.from_batches(batches))
-    root = np.arange(len(nodes))
+    yield pa.record_batch({"node": nodes, "root": nodes.take(lowest_linked(len(nodes), a, b))})
+
+
+def lowest_linked(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, the lowest node that the links from ``a`` to ``b`` lead to."""
+    root = np.arange(nodes)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
+    return root
 
 
 def nearest_seed(key: tuple[pa.Scalar], links: pa.Table, seeds: pa.Table) -> pa.Table:

@@ -1,4 +1,4 @@
-"""Connectivity and distance over distinct, undirected links between text nodes ``a`` and ``b``.
+"""Connectivity and distance over distinct, undirected links between nodes ``a`` and ``b``.
 
 Links are cut into ranges of ``b`` of bounded size, each range is solved in memory, and only what
 crosses ranges is exchanged. Where linked nodes ``b`` have neighbouring keys, as orders do, a long
@@ -28,10 +28,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links, count = materialize_counted(links.select("a", "b"))
     blocks = _block_count(links.sparkSession, count, use_all_cores=True)
+    kind = links.schema["a"].dataType.simpleString()
     levels = []
     while True:
         ranges = links.repartitionByRange(blocks, "b", "a")
-        roots = materialize(ranges.mapInArrow(lowest_connected, "node STRING, root STRING"))
+        roots = materialize(ranges.mapInArrow(lowest_connected, f"node {kind}, root {kind}"))
         if blocks == 1:
             break
         lowest = roots.groupBy("node").agg(F.min("root").alias("b"), F.max("root").alias("highest"))
