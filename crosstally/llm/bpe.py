@@ -1,29 +1,27 @@
 """Encode texts to byte-level BPE ids and decode them again, where they are read.
 
-The merges are compiled once and broadcast. Each Python worker keeps its transducer with that
-broadcast, so the states it has worked out serve its later tasks too.
+Spark splits the texts into pieces. The merges are compiled once and broadcast. Each Python worker
+keeps its transducer with that broadcast, so the states it has worked out serve its later tasks too.
 """
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from crosstally.llm.chars import lists, per_text, ranges
+from crosstally.llm.rows import or_empty
 from crosstally.llm.transducer import Merges, Transducer, Utf8Stream
 from crosstally.sources.files import Location
 
 # The pieces within which GPT-2 style vocabularies merge: contractions, words, numbers, marks, space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Equal pieces within this much text go through the transducer once.
-_CHUNK_BYTES = 4 << 20
+# Equal pieces among about so many go through the transducer once.
+_CHUNK_PIECES = 1 << 20
 # Tokens that the decoder takes at a time.
 _DECODE_STEP = 2048
 
@@ -42,15 +40,18 @@ class BytePairCodec:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of each match of the split pattern, in a row. Null and empty texts have none."""
-        shared, pattern = self._shared, self._pattern
+        shared = self._shared
 
-        def encode(texts: list[str]) -> pa.ListArray:
+        def encode(texts: pa.Array) -> pa.Array:
             kept = shared.value
             if "transducer" not in kept:
                 kept["transducer"] = Transducer(Merges(kept["ranks"], kept["parts"]))
-            return _encode_texts(kept["transducer"], pattern, texts)
+            cuts = np.flatnonzero(np.diff(texts.offsets.to_numpy() // _CHUNK_PIECES))
+            chunks = (texts[first:last] for first, last in pairwise([0, *cuts, len(texts)]))
+            return pa.concat_arrays([_encode_chunk(kept["transducer"], chunk) for chunk in chunks])
 
-        return per_text(encode, text, "ARRAY<INT>", _CHUNK_BYTES)
+        pieces = F.regexp_extract_all(or_empty(text), F.lit(f"(?U){self._pattern}"), 0)
+        return F.arrow_udf(encode, "ARRAY<INT>")(pieces)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids; empty for null.
@@ -93,18 +94,8 @@ class Spellings:
         return "".join(self.stream(ids[at : at + _DECODE_STEP] for at in steps))
 
 
-def _encode_texts(transducer: Transducer, pattern: str, texts: list[str]) -> pa.ListArray:
-    splitter = regex.compile(pattern)
-    numbers = defaultdict(count().__next__)
-    pieces, text_ends = [], [0]
-    for text in texts:
-        pieces += map(numbers.__getitem__, splitter.findall(text, concurrent=False))
-        text_ends.append(len(pieces))
-    pieces = np.array(pieces, np.intp)
-
-    encoded = [transducer.encode(piece.encode()) for piece in numbers]
-    sizes = np.fromiter(map(len, encoded), np.intp)
-    ids = np.fromiter(chain.from_iterable(encoded), np.int32)
-    places = ranges((np.cumsum(sizes) - sizes)[pieces], sizes[pieces])
-    tokens_before = np.concatenate([[0], np.cumsum(sizes[pieces])])
-    return lists(np.diff(tokens_before[text_ends]), ids[places])
+def _encode_chunk(transducer: Transducer, texts: pa.ListArray) -> pa.ListArray:
+    pieces = texts.flatten().dictionary_encode()
+    encoded = transducer.encode_all(pieces.dictionary.cast(pa.binary())).take(pieces.indices)
+    first_pieces = pc.subtract(texts.offsets, texts.offsets[0])
+    return pa.ListArray.from_arrays(encoded.offsets.take(first_pieces), encoded.values)

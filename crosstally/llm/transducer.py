@@ -6,12 +6,27 @@ can guess where tokens end and check each guess against the token before. It is
 by the subset construction, only for the states that the input reaches.
 """
 
+from array import array
 from base64 import b64decode
-from collections.abc import Iterable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from crosstally.llm.chars import lists, ranges
+
 Tokens = tuple[int, ...]
 
+# The input symbols are the bytes and the end of a piece.
+_END = 256
+_SYMBOLS = 257
+
+_SHORT_PIECE = 48
+# The most bytes that are read between two checks of how many transitions are known.
+_STRIDE = 1 << 19
+_CACHE_SLOTS = 1_500_007
+
 
 @dataclass(frozen=True)
 class Merges:
@@ -70,48 +85,98 @@ class Transducer:
     transitions are known they are forgotten, which costs time but changes no result.
     """
 
-    def __init__(self, merges: Merges, most_arcs: int = 500_000):
+    def __init__(self, merges: Merges, most_arcs: int = 600_000):
         self._ranks, self._parts = merges.ranks, merges.parts
         self._made = {pair: token for token, pair in merges.parts.items()}
         self._sizes = {rank: len(token) for token, rank in merges.ranks.items()}
         self._openings = {token[:n] for token in merges.ranks for n in range(1, len(token) + 1)}
-        self._letters = [bytes([byte]) for byte in range(256)]
         self._most_arcs = most_arcs
-        self._arcs: dict[bytes, tuple[Tokens, bytes]] = {}
-        self._endings: dict[bytes, Tokens] = {}
-
-    def encode(self, piece: bytes) -> list[int]:
-        tokens, state = self.feed(b"", piece)
-        tokens += self.finish(state)
-        return tokens
+        self._forget()
 
-    def feed(self, state: bytes, content: Iterable[int]) -> tuple[list[int], bytes]:
+    def feed(self, pending: bytes, content: bytes) -> tuple[list[int], bytes]:
         """The tokens that become certain, and the next state. The first state is empty."""
-        tokens, arcs, letters = [], self._arcs, self._letters
-        for byte in content:
-            pending = state + letters[byte]
-            emitted, state = arcs.get(pending) or self._determinise(pending)
-            tokens += emitted
-        return tokens, state
-
-    def finish(self, state: bytes) -> Tokens:
+        tokens = []
+        for at in range(0, len(content), _STRIDE):
+            self._make_room()
+            state = self._number(pending)
+            for byte in content[at : at + _STRIDE]:
+                arc = self._arc(state * _SYMBOLS + byte)
+                tokens += self._outputs[self._output_ends[arc] : self._output_ends[arc + 1]]
+                state = self._targets[arc]
+            pending = self._pending[state]
+        return tokens, pending
+
+    def finish(self, pending: bytes) -> Tokens:
         """What a state emits when the input ends."""
-        known = self._endings.get(state)
-        if known is not None or not state:
-            return known or ()
-        for cut in range(len(state)):
-            last = self._ranks.get(state[cut:])
+        known = self._endings.get(pending)
+        if known is not None:
+            return known
+        for cut in range(len(pending)):
+            last = self._ranks.get(pending[cut:])
             if last is not None:
-                before = self.finish(state[:cut])
+                before = self.finish(pending[:cut])
                 if not before or _stay_apart(before[-1], last, self._parts, self._made):
                     break
-        return self._endings.setdefault(state, (*before, last))
+        return self._endings.setdefault(pending, (*before, last))
 
-    def _determinise(self, pending: bytes) -> tuple[Tokens, bytes]:
-        if len(self._arcs) >= self._most_arcs:
-            self._arcs.clear()
-            self._endings.clear()
-        # Each guess says where the unfinished token began, which settles the tokens before it.
+    def encode(self, piece: bytes) -> list[int]:
+        tokens, pending = self.feed(b"", piece)
+        return [*tokens, *self.finish(pending)]
+
+    def encode_all(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        """``encode`` for many pieces. The short ones advance together, a byte per array step."""
+        is_short = pc.binary_length(pieces).to_numpy() <= _SHORT_PIECE
+        short, long = np.flatnonzero(is_short), np.flatnonzero(~is_short)
+        groups = np.array_split(short, 1 + len(short) * _SHORT_PIECE // _STRIDE)
+        encoded = [self._in_step(pieces.take(group)) for group in groups]
+        singly = map(self.encode, pieces.take(long).to_pylist())
+        encoded.append(pa.array(singly, pa.list_(pa.int32())))
+        return pa.concat_arrays(encoded).take(np.argsort(np.concatenate([short, long])))
+
+    def _in_step(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        self._make_room()
+        ends = np.cumsum(pc.binary_length(pieces).to_numpy())
+        content = np.frombuffer(pieces.buffers()[2], np.uint8, pieces.total_values_length)
+        symbols = np.insert(content.astype(np.intp), ends, _END)
+        starts = np.concatenate([[0], ends])[:-1] + np.arange(len(ends))
+        taken = np.empty(len(symbols), np.intp)
+        place, state = starts, np.zeros(len(starts), np.intp)
+        while len(place):
+            symbol = symbols[place]
+            taken[place] = arcs = self._arcs_of(state * _SYMBOLS + symbol)
+            going_on = symbol != _END
+            place, state = place[going_on] + 1, np.asarray(self._targets)[arcs[going_on]]
+        first = np.asarray(self._output_ends)[taken]
+        counts = np.asarray(self._output_ends)[taken + 1] - first
+        tokens = np.asarray(self._outputs)[ranges(first, counts)]
+        return lists(np.add.reduceat(counts, starts), tokens)
+
+    def _arcs_of(self, keys: np.ndarray) -> np.ndarray:
+        """``_arc`` for many keys, through a direct-mapped cache."""
+        slots = keys % _CACHE_SLOTS
+        cached = self._cache.take(slots, axis=0)
+        missed = np.flatnonzero(cached[:, 0] != keys)
+        distinct, places = np.unique(keys[missed], return_inverse=True)
+        cached[missed, 0] = keys[missed]
+        cached[missed, 1] = np.fromiter(map(self._arc, distinct.tolist()), np.int64)[places]
+        self._cache[slots[missed]] = cached[missed]
+        return cached[:, 1]
+
+    def _arc(self, key: int) -> int:
+        """The number of the transition from a state on a symbol, worked out on first use."""
+        arc = self._arcs.get(key)
+        if arc is None:
+            state, symbol = divmod(key, _SYMBOLS)
+            pending = self._pending[state] + (b"" if symbol == _END else bytes([symbol]))
+            emitted = self.finish(pending) if symbol == _END else self._certain(pending)
+            self._targets.append(self._number(pending[sum(map(self._sizes.get, emitted)) :]))
+            self._outputs.extend(emitted)
+            self._output_ends.append(len(self._outputs))
+            arc = self._arcs[key] = len(self._arcs)
+        return arc
+
+    def _certain(self, pending: bytes) -> Tokens:
+        """Each guess of where the unfinished token began settles the tokens before it."""
         agreed = None
         for cut in range(len(pending)):
             if pending[cut:] in self._openings:
@@ -121,8 +186,23 @@ class Transducer:
                     agreed = agreed[:-1]
                 if not agreed:
                     break
-        arc = self._arcs[pending] = agreed, pending[sum(map(self._sizes.get, agreed)) :]
-        return arc
+        return agreed
+
+    def _number(self, pending: bytes) -> int:
+        state = self._states.setdefault(pending, len(self._states))
+        if state == len(self._pending):
+            self._pending.append(pending)
+        return state
+
+    def _make_room(self) -> None:
+        if len(self._arcs) > self._most_arcs:
+            self._forget()
+
+    def _forget(self) -> None:
+        self._states, self._pending, self._endings = {b"": 0}, [b""], {b"": ()}
+        self._arcs, self._targets = {}, array("q")
+        self._outputs, self._output_ends = array("i"), array("q", [0])
+        self._cache = np.full((_CACHE_SLOTS, 2), -1, np.int64)
 
 
 # The well-formed UTF-8 sequences of the Unicode standard: the range of each of their bytes.
