@@ -37,7 +37,7 @@ class Crf:
     def fit(
         cls,
         batches: Sequence[tuple[Chain, np.ndarray]],
-        steps: int = 150,
+        steps: int = 80,
         rate: float = 0.7,
         decay: float = 0.3,
     ) -> "Crf":

@@ -60,13 +60,14 @@ def fit_quality(
 
 
 def with_quality(documents: DataFrame, forest: Forest, name: str = "quality") -> DataFrame:
-    """Add or replace the probability that the text is good. A null text counts as empty.
+    """Add or replace the probability that the text is good.
 
-    Each row is judged alone and by nothing but its text.
+    A text that is null or has no words scores 0. Each row is judged alone and by nothing but its text.
     """
 
     def score(texts: list[str]) -> pa.Array:
-        return pa.array(forest.predict(text_statistics(texts)))
+        inputs = text_statistics(texts)
+        return pa.array(forest.predict(inputs) * (inputs[:, STATISTICS.index("words")] > 0))
 
     return documents.withColumn(name, per_text(score, "text", "DOUBLE"))
 
