@@ -30,9 +30,8 @@ EVENT_USER = "DBPLANT"
 INTEGRATE = "15"
 REVERSE = "16"
 
-# Field widths: users are padded to theirs; old registrars cut document keys to theirs.
+# The registrar's user field is padded to this width.
 USER_WIDTH = 20
-LEGACY_KEY_WIDTH = 9
 
 # How audit lines begin for events that are sent, and for those of a dry run.
 SENT_AUDIT = "REENVIANDO REGISTRO: "
@@ -66,14 +65,13 @@ class ResendSelection:
     """The slaughter documents to reconcile, and which of them to resend.
 
     ``branch`` is a plant or ERP code. Both dates are midnights, so a later time on the last day is
-    out. ``row_cap`` considers only that many rows of the discrepancy report.
+    out.
     """
 
     branch: str
     date_from: date
     date_to: date
     divergent_only: bool = True
-    row_cap: int | None = None
 
     def condition(self) -> Column:
         in_period = between_midnights("moved_on", self.date_from, self.date_to)
@@ -90,7 +88,6 @@ class EventRun:
     run_id: str
     operation: str = INTEGRATE
     at: datetime = field(default_factory=datetime.now, repr=False)
-    legacy_widths: bool = False
 
     def __post_init__(self) -> None:
         require_choice("operation", self.operation, INTEGRATE, REVERSE)
@@ -134,8 +131,6 @@ def outbox_rows(events: DataFrame, run: EventRun, dry_run: bool = False) -> Data
             **dict.fromkeys(NULL_ARGUMENTS, F.lit(None).cast("string")),
         }
     )
-    if run.legacy_widths:
-        filled = filled.withColumn("doc_key", F.substring("doc_key", 1, LEGACY_KEY_WIDTH))
     opening = F.lit(DRY_RUN_AUDIT if dry_run else SENT_AUDIT)
     return filled.select(
         "run_id",

@@ -134,6 +134,5 @@ def _selected_events(extract: Extract, selection: ResendSelection) -> DataFrame:
     everything = pair_reconciliation(extract)
     headers = everything.headers.where(selection.condition())
     selected = replace(everything, headers=headers, selective=True)
-    cap = selection.row_cap
-    rows = selected.rows(["doc_key"]) if cap is None else selected.first_rows(cap)
+    rows = selected.rows(["doc_key"])
     return events_of(extract, documents_to_resend(rows, selection.divergent_only))

@@ -47,7 +47,6 @@ def lots(extract):
         ({"branch": "103"}, {"UNPOSTED-LOT"}),
         ({"branch": "999"}, set()),
         ({"divergent_only": False}, {"FINE", "UNPOSTED-LOT"}),
-        ({"divergent_only": False, "row_cap": 2}, {"FINE"}),
     ],
     ids=str,
 )
@@ -58,9 +57,8 @@ def test_view_selects_and_writes_nothing(spark, lots, output, changes, documents
 
 
 def test_dry_run_only_audits(spark, lots, output):
-    run = replace(RUN, legacy_widths=True)
-    calls = pair_resend(spark, lots, FIRST_OF_MARCH, run, SEND, dry_run=True, output=output)
-    audit = f"TESTANDO REGISTRO: UNPOSTED--{'DBPLANT':20}-ABT0103-1-Romaneio de Gado"
+    calls = pair_resend(spark, lots, FIRST_OF_MARCH, RUN, SEND, dry_run=True, output=output)
+    audit = f"TESTANDO REGISTRO: UNPOSTED-LOT-{'DBPLANT':20}-ABT0103-1-Romaneio de Gado"
     assert list(bag(calls, "audit")) == [(audit,)]
     assert not files_under(output)
 
@@ -79,6 +77,7 @@ def test_a_retry_adds_nothing_but_a_new_run_does(spark, lots, output, stopped):
     registered = stored(f"{output}/outbox/run-monday", "events")
     (call,) = registered.select(REGISTRAR_ARGUMENTS).to_pylist()
     assert len(call) == 15
+    assert call["doc_key"] == "UNPOSTED-LOT"
     assert tuple(name for name, value in call.items() if value is None) == NULL_ARGUMENTS
     assert len(NULL_ARGUMENTS) == 7
 
