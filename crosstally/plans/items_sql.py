@@ -52,15 +52,14 @@ def judged_lines(side: str, line_filter: str = "true", ledger_filter: str = "tru
         LEFT JOIN code ON code.legacy = l.product
         LEFT JOIN ({item_totals(ledger_filter)}) p
                ON p.doc_key = l.doc_key AND p.item_no = l.item_no)
-    SELECT *, list_position([
-               erp_code IS NULL,
-               ledger_product <> erp_code,
-               ledger_qty <> qty_pri,
-               ledger_qty IS NULL,
-               coalesce(ledger_qty_aux, 0) <> qty_aux,
-               issued_day::TIMESTAMP <> stock_date,
-               count(*) OVER (PARTITION BY doc_key, product, item_no) > 1,
-               true], true)::INT AS verdict
+    SELECT *, CASE WHEN erp_code IS NULL THEN 1
+                   WHEN ledger_product <> erp_code THEN 2
+                   WHEN ledger_qty <> qty_pri THEN 3
+                   WHEN ledger_qty IS NULL THEN 4
+                   WHEN coalesce(ledger_qty_aux, 0) <> qty_aux THEN 5
+                   WHEN issued_day::TIMESTAMP <> stock_date THEN 6
+                   WHEN count(*) OVER (PARTITION BY doc_key, product, item_no) > 1 THEN 7
+                   ELSE 8 END AS verdict
     FROM matched"""
 
 

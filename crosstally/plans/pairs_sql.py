@@ -65,12 +65,10 @@ def judged_pairs(lot_filter: str = "true", counted_by: str = "order_id") -> str:
                ON p.pair_key = e.pair_key AND p.branch = e.branch
               AND p.mv_class[:2] = e.mv_class[:2])
     SELECT * EXCLUDE (pending),
-           ['PENDENTE INTEGRACAO', 'QUANT. COM DIVERGECIA', 'OP M.P <> OP P.A', 'OK'][
-               list_position([
-                   pending,
-                   round(ledger_qty, 4) <> qty,
-                   count(*) OVER (PARTITION BY {counted_by}) <> 2,
-                   qty <> 0], true)] AS verdict
+           CASE WHEN pending THEN 'PENDENTE INTEGRACAO'
+                WHEN round(ledger_qty, 4) <> qty THEN 'QUANT. COM DIVERGECIA'
+                WHEN count(*) OVER (PARTITION BY {counted_by}) <> 2 THEN 'OP M.P <> OP P.A'
+                WHEN qty <> 0 THEN 'OK' END AS verdict
     FROM matched"""
 
 
