@@ -82,18 +82,20 @@ class Canonicaliser:
         chars = Chars(texts)
         tokens, value, hashes = _tokens(chars)
         start, end = tokens.start, tokens.end
-        # The character between a token and the one before it, if they are at most one apart.
-        distance = start - np.roll(end, 1)
-        between = np.where(distance == 1, chars.codes[start - 1], np.where(distance == 0, 32, 0))
-        spaced = between == ord(" ")
+        follows = np.ones(len(start), bool)
+        follows[tokens.offsets[:-1][tokens.counts() > 0]] = False
+        gap_start, gap_end = np.roll(end, 1), start - 1
+        space = chars.map(str.isspace)
+        spaced = follows & space[gap_start] & space[gap_end]
+        joined = (gap_start == gap_end) & chars.map(".,/:-".__contains__)[gap_end]
 
         digits = chars.map(str.isnumeric)[start]
         spelled = _among(value, self.number_words)
         number = digits | spelled
-        by_number = (np.roll(number, 1) & spaced) | np.roll(number & spaced, -1)
-        kind = (number * NUMBER + (by_number & _among(value, self.units)) * UNIT).astype(np.uint8)
-        continues = digits & np.roll(digits, 1) & np.isin(between, list(b".,/:"))
-        continues |= spelled & np.roll(number, 1) & (spaced | (between == ord("-")))
+        after_number = np.roll(number, 1) & follows
+        unit = (after_number | np.roll(number & follows, -1)) & _among(value, self.units)
+        kind = number * np.uint8(NUMBER) + unit * np.uint8(UNIT)
+        continues = after_number & ((number & joined) | (spelled & spaced))
 
         upper = chars.map(str.isupper)
         name = (kind == WORD) & upper[start] & ~upper[end - 1]
