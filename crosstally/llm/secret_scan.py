@@ -34,7 +34,7 @@ class Detector:
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = "[A-Za-z0-9+/_.=-]"
-_PASSWORD_IS = f"(?i)(password|passwd|secret|token|api_?key){_IS}"
+_PASSWORD_IS = f"(?i:password|passwd|secret|token|api_?key){_IS}"
 
 STRONG_DETECTORS = (
     Detector("assign", SECRET, f"{_PASSWORD_IS}{_VALUE}+", f"^{_PASSWORD_IS}{_VALUE}{{12}}"),
