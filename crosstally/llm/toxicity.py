@@ -99,7 +99,7 @@ def fit_toxicity(
         marked = spans.select("doc_id", "start", "end").dropna().groupBy("doc_id")
         stretches = marked.agg(F.collect_set(F.array("start", "end")).alias("spans"))
         rows = rows.join(stretches, "doc_id", "left")
-    table = rows.toArrow().sort_by([("turn", "ascending"), ("text", "ascending")])
+    table = rows.toArrow().sort_by([("turn", "ascending"), ("label", "ascending")])
     toxic = table["label"].to_numpy()
 
     batches, done = [], 0
@@ -119,14 +119,15 @@ def fit_toxicity(
 
 
 def _within_budget(rows: DataFrame, max_chars: int) -> DataFrame:
-    """Deal the documents into lots with equal shares of the budget, and fill each in hash order."""
+    """Deal the distinct texts into lots with equal shares of the budget, and fill each in hash order."""
     share = max_chars // (2 * _SAMPLE_LOTS)
     size = F.length(or_empty("text")) + 1
     lot = Window.partitionBy("label", F.pmod("turn", F.lit(_SAMPLE_LOTS))).orderBy("turn")
     return (
         rows.where(size <= share)
-        .distinct()
-        .withColumn("turn", F.xxhash64(F.lit("turn"), "doc_id"))
+        .groupBy("text", "label")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .withColumn("turn", F.xxhash64("text"))
         .withColumn("filled", F.sum(size).over(lot))
         .where(F.col("filled") <= share)
     )
