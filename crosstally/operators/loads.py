@@ -12,8 +12,8 @@ from crosstally.operators.ledger import is_standing
 from crosstally.operators.messages import (
     LINE_FIELDS,
     PAYLOAD_FIELDS,
+    json_string,
     plant_messages,
-    string_field,
     with_body,
 )
 
@@ -89,8 +89,8 @@ def typed_payload_lines(queue: DataFrame, *passed_on: str) -> DataFrame:
     """One row per line in a plant message; one with the ``raw`` payload if it has no lines."""
     messages = with_body(plant_messages(queue), PAYLOAD_FIELDS).withColumns(
         {
-            "doc_key": string_field("doc"),
-            "doc_day": string_field("date"),
+            "doc_key": json_string("body.doc"),
+            "doc_day": json_string("body.date"),
             "lines": F.try_variant_get("body.lines", "$", f"ARRAY<STRUCT<{LINE_FIELDS}>>"),
         }
     )
@@ -114,7 +114,7 @@ def typed_payload_lines(queue: DataFrame, *passed_on: str) -> DataFrame:
         "doc_day",
         parse_int("line.item").alias("item_no"),
         parse_int("line.sub").alias("sub_item"),
-        "line.product",
+        json_string("line.product").alias("product"),
         F.col("line.qty").try_cast("decimal(15,3)").alias("qty"),
         "raw",
         *passed_on,

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from crosstally.codes import PLANT
 from crosstally.functions.dates import parse_minute
 from crosstally.functions.text import equals, fold
+from crosstally.session import apply_job_defaults
 
 REPLY_CHARSET = "ISO-8859-1"
 
 # Payload fields are declared as variants, so that one of an unexpected type costs only that field.
 DOCUMENT_FIELDS = "doc VARIANT"
 PAYLOAD_FIELDS = "doc VARIANT, date VARIANT, lines VARIANT"
-LINE_FIELDS = "item STRING, sub STRING, product STRING, qty STRING"
+LINE_FIELDS = "item STRING, sub STRING, product VARIANT, qty STRING"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end_of_payload"
@@ -36,21 +37,24 @@ def with_body(messages: DataFrame, fields: str) -> DataFrame:
     """Add ``body``: the payload's given fields, or null unless it is one complete JSON object.
 
     Spark's parser stops after the first value and overlooks whatever follows. So the payload is
-    parsed as the first of two list elements, and counts only if the second is reached intact.
+    parsed as the first of two list elements, and counts only if the second is reached intact. The
+    second holds the payload's digest, which the payload cannot supply itself.
     """
-    as_list = F.expr(f"""concat('[', payload, ',{{"{_END_MARK}":true}}]')""")
-    parsed = F.from_json(as_list, f"ARRAY<STRUCT<{fields}, {_END_MARK} BOOLEAN>>", _STRICT_JSON)
-    body = F.expr(f"CASE WHEN size(body) = 2 AND get(body, 1).{_END_MARK} THEN get(body, 0) END")
+    apply_job_defaults(messages.sparkSession)
+    as_list = F.expr(f"""concat('[', payload, ',{{"{_END_MARK}":"', md5(payload), '"}}]')""")
+    parsed = F.from_json(as_list, f"ARRAY<STRUCT<{fields}, {_END_MARK} STRING>>", _STRICT_JSON)
+    complete = f"size(body) = 2 AND get(body, 1).{_END_MARK} = md5(payload)"
+    body = F.expr(f"CASE WHEN {complete} THEN get(body, 0) END")
     # Filters can't be pushed below a generator, where each would parse the payload once more.
     return messages.withColumn("body", F.explode(F.array(parsed))).withColumn("body", body)
 
 
-def string_field(name: str) -> Column:
-    """A field of ``body`` if it is a JSON string, else null."""
-    return F.expr(f"if(schema_of_variant(body.{name}) = 'STRING', string(body.{name}), NULL)")
+def json_string(variant: str) -> Column:
+    """The named value if it is a JSON string, else null."""
+    return F.expr(f"if(schema_of_variant({variant}) = 'STRING', string({variant}), NULL)")
 
 
 def with_document(messages: DataFrame) -> DataFrame:
     """The messages whose payload names a document, with its folded key as ``doc_key``."""
-    named = with_body(messages, DOCUMENT_FIELDS).withColumn("doc_key", string_field("doc"))
+    named = with_body(messages, DOCUMENT_FIELDS).withColumn("doc_key", json_string("body.doc"))
     return named.where("doc_key IS NOT NULL").withColumn("doc_key", fold("doc_key")).drop("body")

@@ -60,6 +60,7 @@ SELECT record_id, line_no,
        CASE WHEN json_type(body) IS DISTINCT FROM 'OBJECT' THEN 'bad_json'
             WHEN line_no IS NULL THEN 'no_lines' ELSE 'loaded' END AS outcome,
        doc_key, doc_day, {integer("(fields ->> '$.item')")} AS item_no,
-       {integer("(fields ->> '$.sub')")} AS sub_item, fields ->> '$.product' AS product,
+       {integer("(fields ->> '$.sub')")} AS sub_item,
+       if(json_type(fields, '$.product') = 'VARCHAR', fields ->> '$.product', NULL) AS product,
        try_cast(fields ->> '$.qty' AS DECIMAL(15, 3)) AS qty
 FROM message LEFT JOIN line USING (record_id)"""

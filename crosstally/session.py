@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# What the jobs need at scale, in whichever session they run.
+# What the jobs need, in whichever session they run.
 JOB_DEFAULTS = {
     # Split the partition of a hot join key even if the next step then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -13,6 +13,8 @@ JOB_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # JSON allows an object to repeat a key. The last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 _STARTUP_SETTINGS = {
