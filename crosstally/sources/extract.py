@@ -1,7 +1,7 @@
 """The input tables, as a folder holding one ``<table>.parquet`` file or folder each."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,9 @@ MICRO_BATCH_BYTES = 8 * 1024**3
 
 _TABLE_PREFIX = {INBOUND: "inbound", OUTBOUND: "outbound"}
 
+# The files whose columns this process has checked: their table, path and stamp.
+_verified: set[tuple[str, str, str]] = set()
+
 
 @dataclass(frozen=True)
 class Extract:
@@ -27,15 +30,28 @@ class Extract:
 
     spark: SparkSession
     folder: str
+    newer: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         apply_job_defaults(self.spark)
 
+    def after(self, changes: str | None) -> "Extract":
+        """The extract with the tables of a published folder in the place of its own."""
+        names = Location(self.spark, changes).names("*.parquet") if changes else []
+        if changes and not names:
+            raise ValueError(f"{changes} holds no tables")
+        tables = {name.removesuffix(".parquet"): changes for name in names}
+        return replace(self, newer={**self.newer, **tables})
+
     def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        return f"{self.newer.get(table, self.folder)}/{table}.parquet"
+
+    def has(self, table: str) -> bool:
+        return Location(self.spark, self.path(table)).exists()
 
     def table(self, table: str) -> DataFrame:
-        """Read a table with its declared schema."""
+        """Read a table with its declared schema, which it is checked to have."""
+        self.verify(table)
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
     def headers(self, directions: Sequence[str] = BOTH_DIRECTIONS) -> DataFrame:
@@ -49,9 +65,12 @@ class Extract:
     def stream(self, table: str) -> DataFrame:
         """Read a table as a stream of the files that arrive in it."""
         path = self.path(table)
-        if Location(self.spark, path).is_file():
+        files = Location(self.spark, path)
+        if files.is_file() or files.names("[^_.]*"):
+            self.verify(table)
+        if files.is_file():
             # A file stream watches a folder or a pattern, so name the file by a pattern.
-            path = f"{self.folder}/{{{table}}}.parquet"
+            path = f"{path.rpartition('/')[0]}/{{{table}}}.parquet"
         reader = self.spark.readStream.schema(SCHEMAS[table])
         return reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES).parquet(path)
 
@@ -59,13 +78,16 @@ class Extract:
         """Stop if a table lacks a declared column, which Spark would silently read as null.
 
         Returns a stamp of each table's files, by which a restarted job can tell that its input is
-        still the same.
+        still the same. Files are checked again only when their stamp has changed.
         """
-        schemas = in_parallel(
-            self.spark, lambda table: self.spark.read.parquet(self.path(table)).schema, tables
-        )
-        check_schemas(zip(tables, schemas))
-        return {table: Location(self.spark, self.path(table)).stamp() for table in tables}
+        stamps = {table: Location(self.spark, self.path(table)).stamp() for table in tables}
+        versions = {(table, self.path(table), stamp) for table, stamp in stamps.items()}
+        if unchecked := sorted(versions - _verified):
+            names, paths, _ = zip(*unchecked)
+            schemas = in_parallel(self.spark, lambda at: self.spark.read.parquet(at).schema, paths)
+            check_schemas(zip(names, schemas))
+            _verified.update(unchecked)
+        return stamps
 
     def _directed(self, kind: str, directions: Sequence[str]) -> DataFrame:
         parts = (

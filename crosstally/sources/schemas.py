@@ -61,6 +61,14 @@ SCHEMAS = {
         item_no=_NUMBER,
         qty_pri=T.DoubleType(),
     ),
+    "registered_events": _table(
+        "event_id run_id event_ts doc_key event_type profile operation",
+        event_id=_ID,
+        event_ts=_TIME,
+    ),
+    "correction_log": _table(
+        "entry_id table_name record_id column_name old_value new_value", entry_id=_ID, record_id=_ID
+    ),
     "product_map": _table("record_id legacy erp_code deleted", record_id=_ID),
     "products": _table("product description"),
     "product_refs": _table("product sex"),
@@ -71,6 +79,14 @@ INPUT_TABLES = tuple(SCHEMAS)
 # A folder of corrected tables also holds the journal of their corrections.
 SCHEMAS["journal"] = _table("table_name record_id column_name old_value new_value", record_id=_ID)
 
+# What the item repair publishes for the repair routine to carry out.
+SCHEMAS["commands"] = _table(
+    "branch date_from date_to integration_kind direction product doc_key item_no command",
+    date_from=T.DateType(),
+    date_to=T.DateType(),
+    item_no=_NUMBER,
+)
+
 
 class SchemaError(ValueError):
     """A table lacks a declared column or stores it with another type."""
