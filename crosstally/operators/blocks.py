@@ -102,6 +102,12 @@ def deal_in_turn(claims: pa.Table, postings: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(list(matches.values()), pa.schema(fields))
 
 
+def distinct_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch with one row per ``record_id``."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["record_id"], return_index=True)[1])
+
+
 def _numbered(links: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The block's nodes in order, and both ends of each link as places in that order."""
     nodes = _sorted_distinct(pa.chunked_array(links["a"].chunks + links["b"].chunks))

@@ -64,6 +64,11 @@ class OwnFolder(Location):
         """Rename the folder in one step."""
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"cannot publish {target.path}: something else is there")
+        self._moved_to = target
+
+    def withdraw(self) -> None:
+        """Remove the folder from where ``move_to`` has put it."""
+        self._fs.delete(self._moved_to._path, True)
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)

@@ -51,6 +51,7 @@ class Publication:
     def __init__(self, parent: Location, name: str, recipe: object = None):
         self._parent = parent
         self._recipe = repr(recipe)
+        self._own: OwnFolder | None = None
         self.folder = parent / folder_name(name)
 
     def is_published(self) -> bool:
@@ -76,6 +77,13 @@ class Publication:
             raise
         # If a different job won a race for the folder, this raises.
         self.is_published()
+        self._own = folder
+
+    def withdraw(self) -> None:
+        """Remove the publication if this very object wrote it. Any other is left alone."""
+        if self._own:
+            self._own.withdraw()
+            self._own = None
 
     def ensure(self, **tables: DataFrame) -> "Publication":
         """Publish the tables unless an earlier run already has."""

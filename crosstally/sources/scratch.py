@@ -2,48 +2,70 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.sources.files import Location, OwnFolder
 
+_temporary: ContextVar[list[OwnFolder]] = ContextVar("temporary")
+_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession) -> OwnFolder:
-    """A new folder that every executor can reach and that lasts as long as the application."""
+    """A new folder that every executor can reach.
+
+    It lasts until the enclosing ``temporary_scratch`` ends, or else as long as the application.
+    """
     folder = OwnFolder(Location(spark, _shared_root(spark)), "crosstally")
     folder.remove_at_exit()
+    _temporary.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Free the scratch space that a block takes, such as one micro-batch of an endless stream."""
+    folders = []
+    token = _temporary.set(folders)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def output_folder(spark: SparkSession, output: str | None) -> Location:
     """The folder that a job was told to write to, or else scratch space."""
     return Location(spark, output) if output else scratch_folder(spark)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once and read them back from a written table.
 
     The result has no lineage, survives the loss of executors, and has a measured size from which
-    Spark can safely decide whether to broadcast it.
+    Spark can safely decide whether to broadcast it. It belongs to ``spark`` if that is given: a
+    stateful stream's own session has adaptive execution turned off, which joins on hot keys need.
     """
-    return _written(rows, scratch_folder(rows.sparkSession))
+    return _written(rows, scratch_folder(spark or rows.sparkSession))
 
 
-@contextmanager
-def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block, such as one micro-batch of an endless stream.
-
-    The rows come back in the given session. A stateful stream's own has adaptive execution turned
-    off, which joins on hot keys need.
-    """
+def condensed(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` a result, and free the tables that were written on the way to it."""
     folder = scratch_folder(spark)
-    try:
-        yield _written(rows, folder)
-    finally:
-        folder.remove()
+    with temporary_scratch():
+        return _written(compute(), folder)
+
+
+def release(*tables: DataFrame) -> None:
+    """Free results of ``materialize`` that nothing will read again."""
+    for table in tables:
+        _folders.pop(table).remove()
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -56,7 +78,9 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 def _written(rows: DataFrame, folder: Location) -> DataFrame:
     path = f"{folder.path}/rows"
     rows.write.parquet(path)
-    return folder.spark.read.schema(rows.schema).parquet(path)
+    table = folder.spark.read.schema(rows.schema).parquet(path)
+    _folders[table] = folder
+    return table
 
 
 def _shared_root(spark: SparkSession) -> str:

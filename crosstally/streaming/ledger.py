@@ -11,14 +11,8 @@ from crosstally.operators.joins import join_groups, lookup
 from crosstally.operators.ledger import is_standing, pair_postings
 from crosstally.operators.prechecks import MovementCheck, OrderCheck
 from crosstally.sources.extract import Extract
-from crosstally.sources.scratch import output_folder, staged
-from crosstally.streaming.live import (
-    first_arrivals,
-    horizon,
-    keep_current,
-    result_table,
-    run_stream,
-)
+from crosstally.sources.scratch import materialize, output_folder, release
+from crosstally.streaming.live import first_arrivals, keep_current, result_table, run_stream
 
 
 def stream_blocking_alerts(
@@ -32,24 +26,24 @@ def stream_blocking_alerts(
         .where(MovementCheck().condition())
         .select("record_id", "branch", "issued_on", "doc_key", "order_id", "inserted_at")
     )
+    closed = materialize(
+        extract.table("production_orders")
+        .where(OrderCheck().condition() & is_filled("order_id"))
+        .select(fold("order_id").alias("order_key"), F.lit(True).alias("order_closed"))
+        .distinct()
+    )
 
     def as_alerts(movements: DataFrame) -> DataFrame:
-        closed = (
-            extract.table("production_orders")
-            .where(OrderCheck().condition() & is_filled("order_id"))
-            .select(fold("order_id").alias("order_key"), F.lit(True).alias("order_closed"))
-            .distinct()
-        )
         alerts = lookup(movements.withColumn("order_key", fold("order_id")), closed, ["order_key"])
         return alerts.drop("order_key").fillna({"order_closed": False})
 
     alerts = result_table(folder, as_alerts(blockers).schema)
 
     def append(movements: DataFrame, batch: int) -> None:
-        with staged(spark, movements) as new:
-            alerts.write(batch, as_alerts(new))
+        alerts.write(batch, as_alerts(materialize(movements, spark)))
 
     run_stream(blockers, folder, append, every)
+    release(closed)
     return alerts.read()
 
 
@@ -76,11 +70,11 @@ def stream_ledger_totals(
     totals = result_table(folder, added_up(movements).schema, keys)
 
     def upsert(rows: DataFrame, batch: int) -> None:
-        with staged(spark, added_up(rows)) as gains:
-            day = F.col("issued_day")
-            recent = totals.read(day.isNull() | (day >= horizon(gains, "issued_day").cast("date")))
-            before = join_groups(recent, gains.select(*keys), keys, "left_semi")
-            totals.write(batch, added_up(before.unionByName(gains)))
+        gains = materialize(added_up(rows), spark)
+        day = F.col("issued_day")
+        touched = totals.read(day.isNull() | day.isin(gains.agg(F.collect_set(day)).first()[0]))
+        before = join_groups(touched, gains.select(*keys), keys, "left_semi")
+        totals.write(batch, added_up(before.unionByName(gains)))
 
     run_stream(movements, folder, upsert, every)
     return totals.read()

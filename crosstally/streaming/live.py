@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from crosstally.operators.blocks import distinct_records
 from crosstally.sources.files import Location
 from crosstally.sources.publish import Publication, Series
+from crosstally.sources.scratch import temporary_scratch
 
-# After this many batches a table is written out whole, so that readers need fewer folders.
-SNAPSHOT_EVERY = 50
+# So many batches are merged into one folder, and so many of those once more, but never again.
+MERGE_EVERY = 16
+_TIERS = 2
 
 _BATCH = "_batch"
 
@@ -19,35 +22,37 @@ _BATCH = "_batch"
 class LiveTable:
     """A table to which each numbered batch adds one publication, holding only its changes.
 
-    With ``keys`` a row replaces the earlier row of its key; without, rows accumulate. Folders with
-    a lower number than the latest snapshot are no longer read and can be expired.
+    With ``keys`` a row replaces the earlier row of its key; without, rows accumulate. Batches are
+    merged in tiers, so a row is written at most three times however long the stream runs.
+
+    Merged folders are removed one merge later, which gives their readers time to finish. Only those
+    that this run wrote are removed; ``superseded`` lists what else can be expired.
     """
 
     def __init__(self, folder: Location, schema: StructType, keys: Sequence[str] = ()):
-        self._batches = Series(folder, "batch")
-        self._snapshots = Series(folder, "snapshot")
+        self._parts = Series(folder, "batch")
         self._columns = schema.names
         self._stored = StructType([*schema, StructField(_BATCH, LongType())])
         self._keys = keys
+        self._written: dict[str, Publication] = {}
 
     def write(self, batch: int, rows: DataFrame) -> bool:
         """Publish a batch's rows. Returns False if an earlier attempt at that batch already has."""
-        part = self._batches.part(batch)
-        if part.is_published():
-            return False
-        part.ensure(rows=rows.selectExpr(*self._columns, f"{batch}L AS {_BATCH}"))
-        if batch and batch % SNAPSHOT_EVERY == 0:
-            # In order of arrival, so that scans can go on skipping the old rows.
-            self._snapshots.part(batch).ensure(rows=self._merged().sortWithinPartitions(_BATCH))
-        return True
+        is_new = not any(batch in _batches(label) for label in self._parts.labels())
+        if is_new:
+            self._publish(str(batch), rows.selectExpr(*self._columns, f"{batch}L AS {_BATCH}"))
+        due = [MERGE_EVERY**tier for tier in range(1, _TIERS + 1) if batch % MERGE_EVERY**tier == 0]
+        if batch and due:
+            self._merge(range(batch - max(due), batch))
+        return is_new
 
     def changes(self, batch: int) -> DataFrame:
-        """The rows that one batch wrote."""
-        return self._batches.read("rows", self._stored, [batch]).drop(_BATCH)
+        """The rows that the latest batch wrote."""
+        return self._parts.read("rows", self._stored, [batch]).drop(_BATCH)
 
     def is_new(self) -> bool:
         """Nothing has been written yet."""
-        return not (self._snapshots.labels() or self._batches.labels())
+        return not self._parts.labels()
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The table as of the batches published so far.
@@ -55,23 +60,51 @@ class LiveTable:
         ``where`` is applied to the stored files, so that those of long ago are skipped. If it holds
         for a row, it must therefore also hold for any row that replaces it.
         """
-        return self._merged(where).select(*self._columns)
-
-    def _merged(self, where: Column | None = None) -> DataFrame:
-        snapshot = self._snapshots.numbers()[-1:]
-        batches = [n for n in self._batches.numbers() if not snapshot or n > snapshot[0]]
-        rows = self._batches.read("rows", self._stored, batches)
-        if snapshot:
-            rows = rows.union(self._snapshots.read("rows", self._stored, snapshot))
+        return self._merged(self._current(), where).select(*self._columns)
+
+    def superseded(self) -> list[str]:
+        """The labels of the folders whose rows are also in a merged one."""
+        return sorted(set(self._parts.labels()) - set(self._current()))
+
+    def _current(self) -> list[str]:
+        spans = {label: _batches(label) for label in self._parts.labels()}
+        current, covered = [], 0
+        for label in sorted(spans, key=lambda label: (spans[label].start, -spans[label].stop)):
+            if spans[label].start >= covered:
+                current.append(label)
+                covered = spans[label].stop
+        return current
+
+    def _merge(self, batches: range) -> None:
+        parts = [label for label in self._current() if _batches(label).start in batches]
+        if len(parts) < 2:
+            return
+        for label in self._written.keys() & self.superseded():
+            self._written.pop(label).withdraw()
+        # In order of arrival, so that scans can go on skipping the old rows.
+        merged = self._merged(parts).sortWithinPartitions(_BATCH)
+        self._publish(f"{batches[0]}-{batches[-1]}", merged)
+
+    def _publish(self, label: str, rows: DataFrame) -> None:
+        self._written[label] = self._parts.part(label).ensure(rows=rows)
+
+    def _merged(self, labels: Sequence[str], where: Column | None = None) -> DataFrame:
+        rows = self._parts.read("rows", self._stored, labels)
         if where is not None:
             rows = rows.where(where)
-        if self._keys and len(snapshot + batches) > 1:
+        if self._keys and len(labels) > 1:
             values = F.struct(*(name for name in self._stored.names if name not in self._keys))
             latest = rows.groupBy(*self._keys).agg(F.max_by(values, _BATCH).alias("latest"))
             rows = latest.select(*self._keys, "latest.*")
         return rows
 
 
+def _batches(label: str) -> range:
+    """The batches in a folder labelled like '7' or '0-15'."""
+    first, _, last = label.partition("-")
+    return range(int(first), int(last or first) + 1)
+
+
 def result_table(
     folder: Location, schema: StructType, keys: Sequence[str] = (), shown: str = "true", **settings
 ) -> LiveTable:
@@ -99,13 +132,19 @@ def run_stream(
 ) -> None:
     """Pass each micro-batch's new or changed rows to ``handle``, numbering batches from 1.
 
-    After a stop the last batch may come again, with the same number and rows.
+    After a stop the last batch may come again, with the same number and rows. The scratch space
+    that a batch takes is freed when it ends.
     """
+
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        with temporary_scratch():
+            handle(rows, batch_id + 1)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder.path}/checkpoint")
-        .foreachBatch(lambda rows, batch_id: handle(rows, batch_id + 1))
+        .foreachBatch(on_batch)
         .trigger(**trigger)
         .start()
     )
@@ -116,14 +155,12 @@ def run_stream(
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch in which it first arrives.
+    """Each record once, in the micro-batch in which it first arrives.
 
-    Unlike ``dropDuplicates`` this collapses copies before the shuffle. In a stream the current time
-    is that of the micro-batch, also when it is replayed, so a row seen at one time only is new.
+    The state holds only record ids. Tasks thin out their own copies first, so that a record that is
+    delivered very often doesn't flood one partition.
     """
-    is_new = F.expr("min(batch_time) = max(batch_time) AS is_new")
-    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    return seen.agg(is_new).where("is_new").drop("is_new")
+    return stream.mapInArrow(distinct_records, stream.schema).dropDuplicates(["record_id"])
 
 
 def horizon(rows: DataFrame, time: str, seconds: int = 0) -> Column:

@@ -11,7 +11,7 @@ from crosstally.operators.joins import having_key
 from crosstally.operators.messages import import_time, plant_messages, with_document
 from crosstally.operators.queue import message_history
 from crosstally.sources.extract import Extract
-from crosstally.sources.scratch import output_folder, staged
+from crosstally.sources.scratch import materialize, output_folder
 from crosstally.streaming.live import horizon, keep_current, live_table, result_table, run_stream
 
 _BURST_SCHEMA = "doc_key STRING, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, messages BIGINT"
@@ -68,10 +68,10 @@ def stream_resend_bursts(
         minutes = arrivals.groupBy("doc_key", F.col("imported_ts").alias("first_at")).agg(
             F.max("imported_ts").alias("last_at"), F.count("*").alias("messages")
         )
-        with staged(spark, minutes) as new:
-            in_reach = F.col("last_at") >= horizon(new, "first_at", gap_minutes * MINUTE)
-            old = having_key(bursts.read(in_reach), new, ["doc_key"]).where("messages > 0")
-            bursts.write(batch, _revised_bursts(old, new, gap_minutes))
+        new = materialize(minutes, spark)
+        in_reach = F.col("last_at") >= horizon(new, "first_at", gap_minutes * MINUTE)
+        old = having_key(bursts.read(in_reach), new, ["doc_key"]).where("messages > 0")
+        bursts.write(batch, _revised_bursts(old, new, gap_minutes))
 
     arrivals = timed_documents(message_stream(Extract(spark, data_dir))).drop("record_id")
     run_stream(arrivals, folder, merge, every)
