@@ -59,24 +59,20 @@ def postings_under_second_order(postings: DataFrame) -> DataFrame:
     )
 
 
-def suggest_mappings(reconciled: DataFrame) -> DataFrame:
+def suggest_mappings(pairings: DataFrame) -> DataFrame:
     """Per unmapped product: its impact, and the ERP code it was most often posted under."""
-    unmapped = materialize(
-        reconciled.where(F.col("verdict") == UNMAPPED).select(
-            "product", "doc_key", "stock_date", "ledger_product"
-        )
-    )
+    unmapped = materialize(pairings.where(F.col("verdict") == UNMAPPED))
     impact = unmapped.groupBy("product").agg(
-        F.count("*").alias("row_count"),
+        F.sum("row_count").alias("row_count"),
         F.count_distinct("doc_key").alias("documents"),
-        F.min("stock_date").alias("first_date"),
-        F.max("stock_date").alias("last_date"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
     )
     most_votes = F.struct(-F.col("votes"), "ledger_product")
     suggestions = (
         unmapped.where("ledger_product <> ''")
         .groupBy("product", "ledger_product")
-        .agg(F.count("*").alias("votes"))
+        .agg(F.sum("row_count").alias("votes"))
         .groupBy("product")
         .agg(
             F.min_by("ledger_product", most_votes).alias("suggested_code"),
@@ -86,10 +82,10 @@ def suggest_mappings(reconciled: DataFrame) -> DataFrame:
     return join_groups(impact, suggestions, ["product"]).fillna({"support": 0})
 
 
-def top_substitutes(reconciled: DataFrame, places: int) -> DataFrame:
+def top_substitutes(pairings: DataFrame, places: int) -> DataFrame:
     """Per ERP product: those most often posted in its place, with their share of such items."""
     counts = materialize(
-        reconciled.where(F.col("verdict") == WRONG_PRODUCT)
+        pairings.where(F.col("verdict") == WRONG_PRODUCT)
         .select("erp_code", "ledger_product", *DIRECTED_ITEM_KEY)
         .distinct()
         .groupBy("erp_code", "ledger_product")

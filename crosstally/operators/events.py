@@ -1,17 +1,17 @@
 """Integration events: the plant's requests to have a document integrated or reversed."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.functions.branches import is_plant_branch
+from crosstally.functions.branches import find_branch, is_plant_branch
 from crosstally.functions.dates import between_midnights, moment
 from crosstally.functions.logic import recode
 from crosstally.functions.text import equals, fold, folded
 from crosstally.operators.joins import lookup
-from crosstally.operators.pairs import slaughter_headers
+from crosstally.operators.pairs import PairReconciliation, slaughter_headers
 from crosstally.parameters import require_choice
 
 # Per movement type profile that raises events: the event's type and its text.
@@ -73,9 +73,17 @@ class ResendSelection:
     date_to: date
     divergent_only: bool = True
 
-    def condition(self) -> Column:
+    def narrow(self, everything: PairReconciliation) -> PairReconciliation:
+        """Keep the selected documents.
+
+        Lots only match postings of their own branch, so the ledger is read for that branch alone.
+        It is read for all dates, because a posting counts whatever its date.
+        """
         in_period = between_midnights("moved_on", self.date_from, self.date_to)
-        return is_plant_branch("branch", self.branch) & in_period
+        headers = everything.headers.where(is_plant_branch("branch", self.branch) & in_period)
+        branch = find_branch(self.branch)
+        ledger = everything.ledger.where(equals("branch", branch.erp) if branch else F.lit(False))
+        return replace(everything, headers=headers, ledger=ledger, selective=True)
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crosstally.functions.dates import month_of
 from crosstally.functions.logic import first_match, recode
 from crosstally.functions.text import fold, folded
-from crosstally.operators.joins import having_key, join_groups, lookup
+from crosstally.operators.joins import join_groups, lookup, with_group_size
 from crosstally.operators.ledger import item_postings, item_totals
 from crosstally.operators.products import with_erp_code
 from crosstally.operators.skew import HotKeys, Layout, Spread
@@ -60,6 +60,10 @@ _LINE_COLUMNS = (
 )
 _POSTED_COLUMNS = ("ledger_product", "ledger_qty", "ledger_qty_aux", "order_id", "issued_day")
 
+# A ledger total's second quantity and date, as they are compared with a line's.
+_POSTED_AUX = "ifnull(ledger_qty_aux, 0)"
+_POSTED_AT = "issued_day::TIMESTAMP_NTZ"
+
 
 @dataclass(frozen=True)
 class ItemReconciliation:
@@ -83,23 +87,30 @@ class ItemReconciliation:
 
     @cached_property
     def postings(self) -> DataFrame:
-        postings = item_postings(self.ledger)
-        if self.selective:
-            selected = materialize(self._documents.select("doc_key"))
-            return having_key(postings, selected, ["doc_key"])
-        return postings
+        return self._of_selection(item_postings(self.ledger))
 
     def rows(self) -> DataFrame:
         """One row with a verdict per line and ledger total; a line without any gives one row."""
         return self._run(judge_rows)
 
+    def tallies(self) -> DataFrame:
+        """``rows`` without their ledger columns, where one may stand for ``row_count`` of them."""
+        return self._run(_tally)
+
+    def product_pairings(self) -> DataFrame:
+        """The ``rows`` with verdict 1 or 2, per item, product and ``ledger_product``.
+
+        There are ``row_count`` of them, with stock dates from ``first_date`` to ``last_date``.
+        """
+        return self._run(_pair_products)
+
     def verdicts(self) -> DataFrame:
         """Per direction and item: the lowest verdict among its ``rows``, and their number."""
         return self._run(judge_items)
 
     def failing(self) -> DataFrame:
         """The distinct items that are not fine in some direction, with their lowest verdict."""
-        return lowest_verdicts(self._run(_judge_in_brief).where(F.col("verdict") != FINE))
+        return lowest_verdicts(self.tallies().where(F.col("verdict") != FINE))
 
     def _run(self, job: Callable[[Layout, DataFrame, DataFrame], DataFrame]) -> DataFrame:
         def on_part(layout: Layout, documents: DataFrame, items: DataFrame, postings: DataFrame):
@@ -127,28 +138,41 @@ class ItemReconciliation:
 
     @cached_property
     def _hot_documents(self) -> HotKeys:
-        posted = self.ledger.select(*folded("doc_key"))
-        return HotKeys.probe("doc_key", self._documents, self._postable, posted)
+        sides = (self._postable, self.ledger.select(*folded("doc_key")))
+        return HotKeys.probe("doc_key", self._documents, *map(self._of_selection, sides))
+
+    def _of_selection(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._selection, "doc_key", "left_semi") if self.selective else rows
+
+    @cached_property
+    def _selection(self) -> DataFrame:
+        return materialize(self._documents.select("doc_key").distinct())
 
 
 def judge_rows(layout: Layout, lines: DataFrame, postings: DataFrame) -> DataFrame:
-    """Pair each line with each ledger total of its item, and give the pair a verdict."""
-    compared = _compared_values()
-    verdict = _verdict(
-        differs=lambda name, expected: compared[name] != expected,
-        unposted=F.col("ledger_qty").isNull(),
-    )
-    pairs = layout.left_join(lines, _posted(layout, postings)).withColumn("verdict", verdict)
+    """Pair each line with each ledger total of its item, and give the pair a verdict.
+
+    A null on either side never differs.
+    """
+    tests = {
+        **_product_tests(),
+        WRONG_QUANTITY: F.expr("ledger_qty <> qty_pri"),
+        NOT_INTEGRATED: F.isnull("ledger_qty"),
+        WRONG_SECOND_QUANTITY: F.expr(f"{_POSTED_AUX} <> qty_aux"),
+        WRONG_DATE: F.expr(f"{_POSTED_AT} <> stock_date"),
+    }
+    pairs = layout.left_join(lines, _posted(layout, postings))
+    judged = pairs.withColumn("verdict", first_match(tests, default=FINE))
     return (
-        layout.with_group_size(pairs, _LINE_KEY, "row_count")
-        .withColumn("verdict", _or_duplicate(F.col("verdict"), F.col("row_count")))
+        layout.with_group_size(judged, _LINE_KEY, "row_count")
+        .withColumn("verdict", F.least("verdict", F.when(F.col("row_count") > 1, DUPLICATE)))
         .selectExpr(*_LINE_COLUMNS, *_POSTED_COLUMNS, "verdict")
     )
 
 
 def judge_items(layout: Layout, lines: DataFrame, postings: DataFrame) -> DataFrame:
     """Each item's lowest verdict in ``judge_rows``, and its number of rows there."""
-    items = _judge_in_brief(layout, lines, postings).groupBy(*DIRECTED_ITEM_KEY)
+    items = _tally(layout, lines, postings).groupBy(*DIRECTED_ITEM_KEY)
     return items.agg(F.min("verdict").alias("verdict"), F.sum("row_count").alias("row_count"))
 
 
@@ -157,13 +181,13 @@ def lowest_verdicts(judged: DataFrame) -> DataFrame:
     return judged.groupBy(*ITEM_KEY).agg(F.min("verdict").alias("verdict"))
 
 
-def summarize_items(reconciled: DataFrame) -> DataFrame:
+def summarize_items(tallies: DataFrame) -> DataFrame:
     """Counts and shares of each verdict per direction, branch and month."""
     period = ("direction", "branch", "month")
     counts = (
-        reconciled.withColumn("month", month_of("stock_date"))
+        tallies.withColumn("month", month_of("stock_date"))
         .groupBy(*period, "verdict")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("doc_key").alias("documents"))
+        .agg(F.sum("row_count").alias("row_count"), F.count_distinct("doc_key").alias("documents"))
     )
     return counts.select(
         *period,
@@ -186,37 +210,90 @@ def verdict_changes(before: DataFrame, revised: DataFrame) -> DataFrame:
     )
 
 
-def _judge_in_brief(layout: Layout, lines: DataFrame, postings: DataFrame) -> DataFrame:
-    """Rows that each stand for ``row_count`` rows of ``judge_rows``, with their lowest verdict."""
+def _pair_products(layout: Layout, lines: DataFrame, postings: DataFrame) -> DataFrame:
+    """Both sides shrink to their products before they meet, however many rows an item has."""
+    listed = (
+        layout.place(lines)
+        .groupBy(*_LINE_KEY, "erp_code")
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("stock_date").alias("first_date"),
+            F.max("stock_date").alias("last_date"),
+        )
+    )
+    posted = _posted(layout, postings).groupBy(*ITEM_KEY, "ledger_product").count()
+    row_count = F.expr("lines * ifnull(count, 1)")
+    return (
+        layout.left_join(listed, posted)
+        .withColumns({"verdict": first_match(_product_tests()), "row_count": row_count})
+        .where("verdict IS NOT NULL")
+        .drop("lines", "count")
+    )
+
+
+def _tally(layout: Layout, lines: DataFrame, postings: DataFrame) -> DataFrame:
     if isinstance(layout, Spread):
-        return _judge_without_pairing(lines, _posted(layout, postings))
-    return judge_rows(layout, lines, postings).selectExpr(*_LINE_KEY, "verdict", "1L AS row_count")
+        return _tally_without_pairing(lines, _posted(layout, postings))
+    rows = judge_rows(layout, lines, postings)
+    return rows.selectExpr(*_LINE_COLUMNS, "verdict", "1L AS row_count")
 
 
-def _judge_without_pairing(lines: DataFrame, posted: DataFrame) -> DataFrame:
-    """The lowest verdict per item and product, for keys with too many lines and totals to pair.
+def _tally_without_pairing(lines: DataFrame, posted: DataFrame) -> DataFrame:
+    """Count verdicts for keys with too many lines and totals to pair.
 
-    Some total differs from a line exactly if the lowest or the highest posted value does. So the
-    totals of an item reduce to one row, however many there are.
+    Totals are counted under patterns of product, quantity, second quantity and date, in which a
+    place may be left open. A line looks up the patterns of the totals that pass each of its tests.
     """
-    compared = _compared_values()
-    extremes = posted.groupBy(*ITEM_KEY).agg(
-        F.count("*").alias("totals"),
-        F.count("ledger_qty").alias("quantified"),
-        *(F.min(value).alias(f"lowest_{name}") for name, value in compared.items()),
-        *(F.max(value).alias(f"highest_{name}") for name, value in compared.items()),
+
+    def pattern(*places: str) -> str:
+        return f"array({', '.join([*places, *['NULL'] * (4 - len(places))])})::ARRAY<ARRAY<STRING>>"
+
+    def exactly(value: str) -> str:
+        return f"array(string({value}))"
+
+    def unless_null(value: str) -> str:
+        return f"nvl2({value}, {exactly(value)}, NULL)"
+
+    held = [exactly(value) for value in ("ledger_product", "ledger_qty", _POSTED_AUX, _POSTED_AT)]
+    offered = [pattern(*held[:n]) for n in range(5)] + [pattern(*held[:2], "NULL", held[3])]
+    patterns = posted.selectExpr(*ITEM_KEY, f"explode(array({', '.join(offered)})) AS pattern")
+
+    qty, aux, unknown = exactly("qty_pri"), unless_null("qty_aux"), exactly("NULL")
+    questions = [("totals", pattern())]
+    for product in (exactly("erp_code"), unknown):
+        questions += [
+            ("same_product", pattern(product)),
+            ("no_qty", pattern(product, unknown)),
+            ("same_qty", pattern(product, qty)),
+            ("same_aux", pattern(product, qty, aux)),
+            ("same_date", pattern(product, qty, aux, unless_null("stock_date"))),
+            ("same_date", f"nvl2(stock_date, {pattern(product, qty, aux, unknown)}, NULL)"),
+        ]
+    asked = ", ".join(f"struct('{name}' AS test, {form} AS pattern)" for name, form in questions)
+    answers = [f"sum(if(test = '{name}', ifnull(count, 0), 0)) {name}" for name in dict(questions)]
+    distinct = lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
+    distinct = with_group_size(distinct, _LINE_KEY, "lines", usual=1, weight="copies")
+    passing = (
+        lookup(
+            distinct.selectExpr("*", f"inline(array({asked}))"),
+            patterns.groupBy(*ITEM_KEY, "pattern").count(),
+            [*ITEM_KEY, "pattern"],
+        )
+        .groupBy(*distinct.columns)
+        .agg(*map(F.expr, answers))
     )
-    verdict = _verdict(
-        differs=lambda name, expected: (
-            (F.col(f"lowest_{name}") != expected) | (F.col(f"highest_{name}") != expected)
-        ),
-        unposted=F.expr("totals IS NULL OR quantified < totals"),
+    counts = f"""if(erp_code IS NULL, map({UNMAPPED}, greatest(totals, 1)), map(
+        {WRONG_PRODUCT}, totals - same_product,
+        {WRONG_QUANTITY}, same_product - no_qty - same_qty,
+        {NOT_INTEGRATED}, if(totals = 0, 1, no_qty),
+        {WRONG_SECOND_QUANTITY}, same_qty - same_aux,
+        {WRONG_DATE}, same_aux - same_date,
+        if(lines * totals > 1, {DUPLICATE}, {FINE}), same_date))"""
+    return (
+        passing.selectExpr("*", f"explode({counts}) AS (verdict, count)")
+        .where("count > 0")
+        .selectExpr(*_LINE_COLUMNS, "verdict", "count * copies AS row_count")
     )
-    distinct_lines = lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
-    row_count = F.expr("sum(copies * ifnull(totals, 1))")
-    lowest = _or_duplicate(F.min(verdict), row_count)
-    products = lookup(distinct_lines, extremes, ITEM_KEY).groupBy(*_LINE_KEY)
-    return products.agg(lowest.alias("verdict"), row_count.alias("row_count"))
 
 
 def _posted(layout: Layout, postings: DataFrame) -> DataFrame:
@@ -225,29 +302,5 @@ def _posted(layout: Layout, postings: DataFrame) -> DataFrame:
     return totals.withColumnsRenamed(renamed).select(*ITEM_KEY, *_POSTED_COLUMNS)
 
 
-def _compared_values() -> dict[str, Column]:
-    return {
-        "product": F.col("ledger_product"),
-        "qty": F.col("ledger_qty"),
-        "qty_aux": F.coalesce("ledger_qty_aux", F.lit(0)),
-        "date": F.col("issued_day").cast("timestamp_ntz"),
-    }
-
-
-def _verdict(differs: Callable[[str, Column], Column], unposted: Column) -> Column:
-    """The first test that a line fails by itself. A null on either side never differs."""
-    return first_match(
-        {
-            UNMAPPED: F.col("erp_code").isNull(),
-            WRONG_PRODUCT: differs("product", F.col("erp_code")),
-            WRONG_QUANTITY: differs("qty", F.col("qty_pri")),
-            NOT_INTEGRATED: unposted,
-            WRONG_SECOND_QUANTITY: differs("qty_aux", F.col("qty_aux")),
-            WRONG_DATE: differs("date", F.col("stock_date")),
-        },
-        default=FINE,
-    )
-
-
-def _or_duplicate(verdict: Column, row_count: Column) -> Column:
-    return F.least(verdict, F.when(row_count > 1, DUPLICATE))
+def _product_tests() -> dict[int, Column]:
+    return {UNMAPPED: F.isnull("erp_code"), WRONG_PRODUCT: F.expr("ledger_product <> erp_code")}

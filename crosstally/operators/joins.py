@@ -7,11 +7,18 @@ and it does nothing for windows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.functions.logic import all_of
 
+# Session setting: about how many rows a key must have to count as hot.
+HOT_KEY_ROWS = "spark.crosstally.hotKeyRows"
+_DEFAULT_HOT_KEY_ROWS = 10_000
+
+# A group that is only just hot has about so many rows under each salt.
+_ROWS_PER_SALT = 16
+
 # The most slices over which the partners of one key are spread.
 SLICES = 4096
 
@@ -52,13 +59,33 @@ def lacking_key(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
-def with_group_size(rows: DataFrame, keys: Sequence[str], name: str, usual: int) -> DataFrame:
+def hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
+def with_group_size(
+    rows: DataFrame, keys: Sequence[str], name: str, usual: int, weight: str | None = None
+) -> DataFrame:
     """Add the number of rows that share each row's key, without gathering a group in one task.
 
-    Only groups whose size differs from ``usual`` are joined back, which keeps that side small.
+    Only groups whose size differs from ``usual`` are joined back, which keeps that side small. Hot
+    groups are joined apart: their rows are salted, and their size is offered under every salt. With
+    ``weight``, that column says how many rows each stands for.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias(name)).where(F.col(name) != usual)
-    return join_groups(rows, sizes, keys).fillna({name: usual})
+    hot_rows = hot_key_rows(rows.sparkSession)
+    salts = 2 + hot_rows // _ROWS_PER_SALT
+    size, is_hot = F.sum(weight) if weight else F.count("*"), F.count("*") >= hot_rows
+    sizes = rows.groupBy(*keys).agg(size.alias(name), is_hot.alias("_is_hot"))
+    every_salt = F.explode(F.sequence(F.lit(1), F.lit(salts))).alias("_salt")
+    hot = sizes.where("_is_hot").select(*keys, F.col(name).alias("_hot"), every_salt)
+    unusual = sizes.where(~F.col("_is_hot") & (F.col(name) != usual))
+    ordinary = unusual.select(*keys, name, F.lit(0).alias("_salt"))
+
+    on = [*keys, "_salt"]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)) + 1)
+    rest = join_groups(salted, hot, on).withColumn("_salt", F.expr("nvl2(_hot, _salt, 0)"))
+    sized = join_groups(rest, ordinary, on)
+    return sized.withColumn(name, F.coalesce("_hot", name, F.lit(usual))).drop("_salt", "_hot")
 
 
 def left_join_many(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:

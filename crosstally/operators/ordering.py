@@ -47,8 +47,23 @@ def with_running_total_by_step(rows: DataFrame, name: str, value: Column, step:
 def with_position(
     rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = ()
 ) -> DataFrame:
-    """Number the rows of each ``within`` group from 1."""
-    return with_running_total(rows, name, F.lit(1), order, within)
+    """Number the rows of each ``within`` group from 1.
+
+    Rows are counted off inside their block as it is written. Those that tie in the whole order are
+    told apart by the partition they come from, so they too can fill many blocks.
+    """
+    ranking = [*within, *order, "_origin"]
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*ranking)
+    places = {BLOCK: F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(ranged.sortWithinPartitions(*ranking).withColumns(places).drop("_origin"))
+    keys = [*within, BLOCK]
+    shifts = (
+        placed.groupBy(*keys)
+        .agg(F.count("*").alias("_subtotal"), F.min("_place").alias("_first"))
+        .select(*keys, (_carried(within) + 1 - F.col("_first")).alias("_shift"))
+    )
+    numbered = join_groups(placed, shifts, keys, "inner")
+    return numbered.withColumn(name, F.expr("_place + _shift")).drop(*places, "_shift")
 
 
 def leading_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
@@ -75,11 +90,10 @@ def _accumulate(
     within: Sequence[str] = (),
 ) -> DataFrame:
     keys = [*within, BLOCK]
-    earlier = Window.partitionBy(*within).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         rows.groupBy(*keys)
         .agg(F.sum(value).alias("_subtotal"))
-        .select(*keys, F.coalesce(F.sum("_subtotal").over(earlier), F.lit(0)).alias("_carried"))
+        .select(*keys, _carried(within).alias("_carried"))
     )
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
@@ -87,3 +101,9 @@ def _accumulate(
         .withColumn(name, F.col("_carried") + F.sum(value).over(so_far))
         .drop(BLOCK, "_carried")
     )
+
+
+def _carried(within: Sequence[str]) -> Column:
+    """The sum of ``_subtotal`` over a group's earlier blocks."""
+    earlier = Window.partitionBy(*within).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("_subtotal").over(earlier), F.lit(0))

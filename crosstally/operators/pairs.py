@@ -1,6 +1,6 @@
 """Pair reconciliation: each slaughter lot needs a raw and a finished movement under one order."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +11,12 @@ from crosstally.functions.branches import branch_label, erp_branch
 from crosstally.functions.dates import day_or_blank_day, month_of
 from crosstally.functions.logic import first_match, holds, recode
 from crosstally.functions.text import equals, folded
-from crosstally.operators.joins import having_key, join_groups, with_group_size
-from crosstally.operators.ledger import class_family, pair_postings, pair_totals
+from crosstally.operators.joins import having_key, hot_key_rows, join_groups, with_group_size
+from crosstally.operators.ledger import PAIR_GROUP, class_family, pair_postings, pair_totals
 from crosstally.operators.ordering import leading_groups, with_position
 from crosstally.operators.products import with_erp_code
-from crosstally.operators.skew import HotKeys, Layout
-from crosstally.sources.scratch import materialize
+from crosstally.operators.skew import HotKeys, Layout, Together
+from crosstally.sources.scratch import materialize, materialize_counted
 
 # Verdicts, in the order in which they are tested, spelled as the plant's reports spell them.
 PENDING = "PENDENTE INTEGRACAO"
@@ -101,37 +101,34 @@ class PairReconciliation:
         )
 
     def matches(self, columns: Sequence[str]) -> DataFrame:
-        """The given columns of ``rows``, with a verdict that doesn't consider orders yet.
+        """One row per expected movement, ERP code and matching ledger total, for ``judge_orders``.
 
         They are written down, because orders are counted in one pass and judged in another.
         """
-        postings = pair_postings(self.ledger)
-        expected = with_erp_code(self.expected(), self.product_map, "legacy")
-        hot_lots = HotKeys.probe("pair_key", self.items.select(pair_key()), postings)
-        if self.selective:
-            expected = materialize(expected)
-            postings = having_key(postings, expected, ["pair_key"])
-        matched = hot_lots.run(_match, _MOVEMENT_KEY, expected, postings)
-        return materialize(matched.selectExpr(*dict.fromkeys([*columns, "order_id", "verdict"])))
+        return materialize(self._run(_match, columns))
 
-    def rows(
-        self, columns: Sequence[str] = RECONCILED_COLUMNS, count_within: Sequence[str] = ()
-    ) -> DataFrame:
-        """One row with a verdict per expected movement, ERP code and matching ledger total.
+    def rows(self) -> DataFrame:
+        """All ``matches`` with their final verdict."""
+        return judge_orders(self.matches(RECONCILED_COLUMNS))
 
-        Ask only for the ``columns`` that are needed: the others are then never computed.
+    def tallies(self, columns: Sequence[str], count_within: Sequence[str] = ()) -> DataFrame:
+        """The verdicts of all matches, where a row may stand for ``row_count`` of them.
+
+        ``columns`` is what is needed of branch, document, day, class and the two quantities, which
+        are then sums. The others are never computed.
         """
-        return judge_orders(self.matches(columns), count_within).selectExpr(*columns, "verdict")
+        tallied = materialize(self._run(_tally, [*columns, "row_count"]))
+        return judge_orders(tallied, count_within, weight="row_count").drop("order_id")
 
-    def divergent_documents(self) -> DataFrame:
-        return documents_to_resend(self.rows(["doc_key"]))
+    def divergent_documents(self, divergent_only: bool = True) -> DataFrame:
+        return documents_to_resend(self.tallies(["doc_key"]), divergent_only)
 
     def summary(self) -> DataFrame:
         """Counts and quantities per branch, month, movement class and verdict."""
-        rows = self.rows(["branch", "moved_day", "mv_class", "doc_key", "qty", "ledger_qty"])
+        rows = self.tallies(["branch", "moved_day", "mv_class", "doc_key", "qty", "ledger_qty"])
         month = month_of("moved_day").alias("month")
         return rows.groupBy("branch", month, "mv_class", "verdict").agg(
-            F.count("*").alias("row_count"),
+            F.sum("row_count").alias("row_count"),
             F.count_distinct("doc_key").alias("documents"),
             F.sum("qty").alias("qty"),
             F.sum("ledger_qty").alias("ledger_qty"),
@@ -143,9 +140,10 @@ class PairReconciliation:
         Only the days that begin within the limit are sorted.
         """
         day = ["branch", "moved_day"]
-        matches = self.matches([*day, "pair_key", "doc_key", "mv_class", *_REPORT_DETAILS])
+        shown = [*day, "pair_key", "mv_class", *_REPORT_DETAILS]
+        matches, count = materialize_counted(self._run(_match, shown))
         rows = judge_orders(matches)
-        if matches.count() > limit:
+        if count > limit:
             rows = join_groups(rows, leading_groups(matches, day, limit), day, "left_semi")
         order = [*day, "pair_key", F.desc("mv_class"), "verdict", *_REPORT_DETAILS]
         return with_position(rows, "position", order).where(F.col("position") <= limit)
@@ -163,14 +161,30 @@ class PairReconciliation:
         )
         return readable.orderBy("position")
 
-
-def judge_orders(matches: DataFrame, count_within: Sequence[str] = ()) -> DataFrame:
+    def _run(self, job: Callable[..., DataFrame], columns: Sequence[str]) -> DataFrame:
+        postings = pair_postings(self.ledger).select(*PAIR_GROUP, "family", "qty")
+        expected = with_erp_code(self.expected(), self.product_map, "legacy")
+        if self.selective:
+            expected, lots = materialize_counted(expected)
+            postings, posted = materialize_counted(having_key(postings, expected, ["pair_key"]))
+            hot_lots = HotKeys("pair_key", None)
+            if lots + posted >= hot_key_rows(expected.sparkSession):
+                hot_lots = HotKeys.probe("pair_key", expected, postings)
+        else:
+            hot_lots = HotKeys.probe("pair_key", self.items.select(pair_key()), postings)
+        matched = hot_lots.run(job, _MOVEMENT_KEY, expected, postings)
+        return matched.selectExpr(*dict.fromkeys([*columns, "order_id", "verdict"]))
+
+
+def judge_orders(
+    matches: DataFrame, count_within: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """Complete the verdicts of ``matches``: an order is paired if exactly two rows carry it.
 
     With ``count_within`` the rows are counted apart for each value of those columns, as if each had
     been reconciled in a run of its own.
     """
-    counted = with_group_size(matches, [*count_within, "order_id"], "order_rows", usual=2)
+    counted = with_group_size(matches, [*count_within, "order_id"], "order_rows", 2, weight)
     verdict = F.col("verdict")
     unpaired = ~holds(verdict != OK) & (F.col("order_rows") != 2)
     judged = counted.withColumn("verdict", F.when(unpaired, ORDER_UNPAIRED).otherwise(verdict))
@@ -193,10 +207,46 @@ def documents_to_resend(reconciled: DataFrame, divergent_only: bool = True) -> D
     return reconciled.select("doc_key").distinct()
 
 
-def _match(layout: Layout, expected: DataFrame, postings: DataFrame) -> DataFrame:
-    totals = pair_totals(layout.place(postings)).selectExpr(
+def _totals(layout: Layout, postings: DataFrame) -> DataFrame:
+    return pair_totals(layout.place(postings)).selectExpr(
         *_MOVEMENT_KEY, "order_id", "unit", "issued_on", "qty AS ledger_qty", "true AS posted"
     )
+
+
+def _tally(layout: Layout, expected: DataFrame, postings: DataFrame) -> DataFrame:
+    """Rows that stand for ``row_count`` rows of ``_match``.
+
+    The movements of a hot lot are not paired with its totals. Each total looks up how many of them
+    have its quantity; the others differ from it, unless they have no quantity at all.
+    """
+    lot = [*_MOVEMENT_KEY, "doc_key", "moved_day", "mv_class"]
+    if isinstance(layout, Together):
+        values = ("qty", "ledger_qty", "1L AS row_count")
+        return _match(layout, expected, postings).selectExpr(*lot, "order_id", "verdict", *values)
+    by_qty = expected.withColumn("family", class_family()).groupBy(*lot, "qty").count()
+    lots = by_qty.groupBy(*lot).agg(
+        F.expr("sum(count) AS movements"),
+        F.expr("sum(nvl2(qty, 0, count)) AS unweighed"),
+        F.expr("sum((qty * count)::DECIMAL(25, 3)) AS all_qty"),
+    )
+    met = layout.left_join(lots, _totals(layout, postings)).fillna(0, ["ledger_qty"])
+    met = join_groups(met.withColumn("qty", F.round("ledger_qty", 4)), by_qty, [*lot, "qty"])
+    equal_qty = "ifnull((qty * count)::DECIMAL(25, 3), 0)"
+    shares = f"""stack(3,
+        nvl2(posted, '{QUANTITY_DIFFERS}', '{PENDING}'),
+        nvl2(posted, movements - unweighed - ifnull(count, 0), movements),
+        (all_qty - nvl2(posted, {equal_qty}, 0))::DECIMAL(25, 3),
+        if(qty <> 0, '{OK}', NULL), nvl2(posted, count, 0), {equal_qty},
+        NULL, nvl2(posted, unweighed, 0), NULL) AS (verdict, row_count, qty)"""
+    return (
+        met.selectExpr(*lot, "order_id", "ledger_qty", shares)
+        .where("row_count > 0")
+        .withColumn("ledger_qty", F.expr("(ledger_qty * row_count)::DECIMAL(28, 6)"))
+    )
+
+
+def _match(layout: Layout, expected: DataFrame, postings: DataFrame) -> DataFrame:
+    totals = _totals(layout, postings)
     ledger_qty = F.zeroifnull("ledger_qty")
     verdict = first_match(
         {

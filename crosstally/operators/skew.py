@@ -16,9 +16,8 @@ from crosstally.functions.text import is_blank, is_filled
 from crosstally.operators import joins
 from crosstally.sources.scratch import materialize
 
-# Session setting: about how many rows a key must have to count as hot.
-HOT_KEY_ROWS = "spark.crosstally.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 10_000
+# Up to so many hot keys are held in the plan itself; more are written to a table.
+_FEW_KEYS = 100_000
 
 # How often the probe expects to see a key that is just hot.
 _SIGHTINGS = 50
@@ -73,14 +72,17 @@ class HotKeys:
         ``anchor`` is the table without which a key gives no result. The blank key stands for "none"
         on any number of rows: it is hot if the anchor has it, and otherwise needs no work at all.
         """
-        hot_rows = int(anchor.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+        hot_rows = joins.hot_key_rows(anchor.sparkSession)
         sightings = min(_SIGHTINGS, hot_rows)
         drawn = F.rand(0) < sightings / hot_rows
         seen = [anchor.select(column).where(drawn | is_blank(column))]
         seen += [table.select(column).where(drawn & is_filled(column)) for table in others]
         counts = reduce(DataFrame.union, seen).groupBy(column).count()
         hot = counts.where((F.col("count") >= sightings) | is_blank(column)).select(column)
-        return cls(column, None if hot.isEmpty() else materialize(hot))
+        found = hot.limit(_FEW_KEYS + 1).toArrow()
+        if len(found) > _FEW_KEYS:
+            return cls(column, materialize(hot))
+        return cls(column, anchor.sparkSession.createDataFrame(found) if len(found) else None)
 
     def run(
         self, job: Callable[..., DataFrame], keys: Sequence[str], *tables: DataFrame

@@ -20,12 +20,14 @@ from crosstally.operators.pairs import OK, slaughter_headers
 from crosstally.plans.inputs import RESEND_TABLES, pair_reconciliation
 from crosstally.plans.resend import events_of
 from crosstally.sources.extract import Extract
+from crosstally.sources.files import Location
 from crosstally.sources.publish import Series
 from crosstally.sources.scratch import materialize, output_folder
 
 _RUN = ("run_branch", "run_day")
 _FINISHED_SCHEMA = "run_branch STRING, run_day DATE, batch INT"
-_EVENT_SCHEMA = _FINISHED_SCHEMA + "".join(f", {c} STRING" for c in ("operation", *EVENT_COLUMNS))
+_EVENT_TEXTS = ", ".join(f"{name} STRING" for name in ("run_id", "operation", *EVENT_COLUMNS))
+_EVENT_SCHEMA = f"{_FINISHED_SCHEMA}, event_ts TIMESTAMP_NTZ, {_EVENT_TEXTS}"
 
 
 @dataclass(frozen=True)
@@ -54,9 +56,18 @@ def pair_resend_backfill(
 
     Returns the outbox: for each finished branch and day, the events of its latest run.
     """
-    extract = Extract(spark, data_dir)
+    outbox = open_backfill(output_folder(spark, output))
+    catch_up(Extract(spark, data_dir), scope, outbox)
+    return backfilled_events(outbox).select(*_RUN, "operation", *EVENT_COLUMNS)
+
+
+def open_backfill(output: Location) -> Series:
+    return Series(output / "backfill", "batch")
+
+
+def catch_up(extract: Extract, scope: Backfill, outbox: Series) -> None:
+    """Register the events of the outstanding branches and days."""
     extract.verify(*RESEND_TABLES)
-    outbox = Series(output_folder(spark, output) / "backfill", "batch")
     headers = _daily_headers(extract.table("inbound_headers"), scope)
     wanted = headers.select(*_RUN).distinct()
     if not scope.redo:
@@ -69,8 +80,12 @@ def pair_resend_backfill(
             events=calls.withColumn("batch", F.lit(batch)),
             finished=days.withColumn("batch", F.lit(batch)),
         )
+
+
+def backfilled_events(outbox: Series) -> DataFrame:
+    """For each finished branch and day, the events of the last ``batch`` that ran it."""
     registered = outbox.read("events", _EVENT_SCHEMA).withColumn("user_code", F.rtrim("user_code"))
-    return lookup(registered, finished_days(outbox), [*_RUN, "batch"], "left_semi").drop("batch")
+    return lookup(registered, finished_days(outbox), [*_RUN, "batch"], "left_semi")
 
 
 def finished_days(outbox: Series) -> DataFrame:
@@ -104,7 +119,7 @@ def _daily_events(extract: Extract, headers: DataFrame, scope: Backfill) -> Data
     reconciliation = replace(pair_reconciliation(extract), headers=headers, selective=partial)
     run = ["branch", "moved_day"]
     divergent = (
-        reconciliation.rows([*run, "doc_key"], count_within=run)
+        reconciliation.tallies([*run, "doc_key"], count_within=run)
         .where(F.col("verdict") != OK)
         .withColumns({"run_branch": plant_branch("branch"), "run_day": F.col("moved_day")})
     )

@@ -16,12 +16,14 @@ def ledger_without_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmapped_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """List plant products without an ERP code, their impact, and the code the ledger suggests."""
-    return diagnostics.suggest_mappings(item_reconciliation(Extract(spark, data_dir)).rows())
+    pairings = item_reconciliation(Extract(spark, data_dir)).product_pairings()
+    return diagnostics.suggest_mappings(pairings)
 
 
 def wrong_product_pairs(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
     """Find for each ERP product the products most often posted in its place."""
-    return diagnostics.top_substitutes(item_reconciliation(Extract(spark, data_dir)).rows(), places)
+    pairings = item_reconciliation(Extract(spark, data_dir)).product_pairings()
+    return diagnostics.top_substitutes(pairings, places)
 
 
 def unpaired_orders(spark: SparkSession, data_dir: str) -> DataFrame:

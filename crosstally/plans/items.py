@@ -32,7 +32,7 @@ def reconcile_items_in(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_items_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the item integration: each verdict's share per direction, branch and month."""
-    return summarize_items(item_reconciliation(Extract(spark, data_dir)).rows())
+    return summarize_items(item_reconciliation(Extract(spark, data_dir)).tallies())
 
 
 def failing_items(spark: SparkSession, data_dir: str) -> DataFrame:

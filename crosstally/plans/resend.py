@@ -3,7 +3,6 @@
 Events go to an outbox: the folder ``<output>/outbox``, which gains one publication per run.
 """
 
-from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,6 @@ from crosstally.operators.events import (
     outbox_rows,
     slaughter_events,
 )
-from crosstally.operators.pairs import documents_to_resend
 from crosstally.parameters import require_choice
 from crosstally.plans.inputs import RESEND_TABLES, pair_reconciliation
 from crosstally.sources.extract import Extract
@@ -131,8 +129,5 @@ def open_outbox(spark: SparkSession, output: str | None) -> Series:
 
 
 def _selected_events(extract: Extract, selection: ResendSelection) -> DataFrame:
-    everything = pair_reconciliation(extract)
-    headers = everything.headers.where(selection.condition())
-    selected = replace(everything, headers=headers, selective=True)
-    rows = selected.rows(["doc_key"])
-    return events_of(extract, documents_to_resend(rows, selection.divergent_only))
+    selected = selection.narrow(pair_reconciliation(extract))
+    return events_of(extract, selected.divergent_documents(selection.divergent_only))

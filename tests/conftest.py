@@ -2,6 +2,7 @@ import os
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import SparkSession
@@ -19,6 +20,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -69,6 +71,18 @@ def extract(tmp_path_factory) -> Callable[..., str]:
     return lambda **tables: write_extract(tmp_path_factory.mktemp("extract"), **tables)
 
 
+@pytest.fixture
+def scratch_tables(spark) -> Callable[[], int]:
+    """Count the intermediate tables that have been written since the test began and still exist."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+    def existing() -> set[Path]:
+        return set(Path(urlparse(root).path).glob("crosstally-*"))
+
+    before = existing()
+    return lambda: len(existing() - before)
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path)

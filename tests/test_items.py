@@ -5,7 +5,7 @@ import pytest
 
 from crosstally.operators import items
 from crosstally.operators.repairs import RepairRequest
-from crosstally.operators.skew import HOT_KEY_ROWS
+from crosstally.operators.joins import HOT_KEY_ROWS
 from crosstally.plans.inputs import item_reconciliation
 from crosstally.plans.items import ledger_by_item
 from crosstally.plans.repairs import item_repair_commands, repair_results

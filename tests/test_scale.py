@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from crosstally.catalog import JOBS
 from crosstally.operators import joins, ordering
-from crosstally.operators.skew import HOT_KEY_ROWS, HotKeys
-from tests.support import assert_same_rows, bag, query, sql_of
+from crosstally.operators.joins import HOT_KEY_ROWS
+from crosstally.operators.skew import HotKeys
+from crosstally.plans.inputs import pair_reconciliation
+from crosstally.plans.resend import PEAK_DAY
+from crosstally.sources.extract import Extract
+from tests.support import MASTER_DATA, assert_same_rows, bag, header, line, movement, query, sql_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -46,6 +50,20 @@ def test_blockwise_totals_equal_plain_windows(lopsided, configure):
     )
 
 
+def test_tied_rows_get_positions_in_many_blocks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    copies = spark.range(400, numPartitions=8).selectExpr("id DIV 400 AS key")
+    numbered = ordering.with_position(copies, "n", ["key"])
+    assert bag(numbered, "n") == {(n,): 1 for n in range(1, 401)}
+    assert len(numbered.inputFiles()) > 4
+
+
+def test_hot_groups_get_their_size_too(lopsided, configure):
+    configure({HOT_KEY_ROWS: "50"})
+    sizes = lopsided.withColumn("size", F.count("*").over(Window.partitionBy("key")))
+    assert_same_rows(joins.with_group_size(lopsided, ["key"], "size", usual=1), sizes)
+
+
 def test_probe_finds_only_the_hot_key(spark):
     keys = spark.range(90_000).selectExpr("decode(id % 3, 0, 'HOT', 1, '', string(id)) AS key")
     anchor = spark.sql("SELECT 'HOT' AS key")
@@ -71,12 +89,48 @@ def test_lookup_of_an_aggregate_can_be_split(spark, configure, capsys):
     assert "skew=true" in plan_of(totals, capsys)
 
 
-@pytest.mark.parametrize("name", ["reconcile_items_in", "repair_follow_up", "reconcile_pairs"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "reconcile_items_in",
+        "reconcile_items_summary",
+        "unmapped_products",
+        "repair_follow_up",
+        "reconcile_pairs",
+        "reconcile_pairs_summary",
+        "pair_resend_view",
+    ],
+)
 def test_results_do_not_depend_on_which_keys_are_hot(spark, messy_data, configure, name):
     configure({HOT_KEY_ROWS: "5"})
     assert_same_rows(JOBS[name](spark, messy_data), query(sql_of(JOBS[name]), messy_data))
 
 
+def test_summaries_do_not_pair_a_key_that_is_hot_on_both_sides(spark, extract):
+    size = 30_000
+    numbers = range(1, size + 1)
+    folder = extract(
+        **MASTER_DATA,
+        inbound_headers=[header("ITEM"), header("LOT", mv_type="T817")],
+        inbound_items=[line("ITEM", qty_pri=n) for n in numbers]
+        + [line("LOT", sub_item=n, qty_pri=n) for n in numbers],
+        stock_ledger=[movement(n, "ITEM", order_id=str(n), qty=n) for n in numbers]
+        + [movement(-n, "LOT", pair_key="LOT-1", order_id=str(n), qty=n) for n in numbers],
+    )
+    unequal = size * (size - 1)
+    items, pairs = (JOBS[f"reconcile_{flow}_summary"](spark, folder) for flow in ("items", "pairs"))
+    assert set(bag(items, "verdict", "row_count")) == {(3, unequal), (7, size)}
+    assert set(bag(pairs, "verdict", "row_count")) == {
+        ("QUANT. COM DIVERGECIA", unequal),
+        ("OP M.P <> OP P.A", size),
+    }
+
+
+def test_a_resend_reads_the_ledger_for_its_branch_only(spark, small_data, capsys):
+    PEAK_DAY.narrow(pair_reconciliation(Extract(spark, small_data))).ledger.explain("formatted")
+    assert re.search(r"PushedFilters: .*StringStartsWith\(branch,0103\)", capsys.readouterr().out)
+
+
 def test_item_reconciliation_shuffles_the_ledger_once(spark, small_data, configure, capsys):
     configure(NO_BROADCASTS)
     plan = plan_of(JOBS["failing_items"](spark, small_data), capsys)

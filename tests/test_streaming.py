@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from crosstally.catalog import JOBS
+from crosstally.operators.joins import HOT_KEY_ROWS
 from crosstally.sources.files import Location
 from crosstally.sources.publish import OutputConflict
 from crosstally.streaming import live
@@ -19,6 +20,7 @@ from tests.support import (
     assert_same_rows,
     bag,
     deliver,
+    files_under,
     header,
     line,
     message,
@@ -78,14 +80,35 @@ def test_postings_make_and_then_spoil_a_verdict(spark, extract, output):
     assert seen == [(4, 1), (8, 1), (7, 2)]
 
 
-@pytest.mark.parametrize(("keys", "expected"), [(["key"], [4, 5]), ([], [1, 2, 3, 4, 5])])
-def test_snapshots_do_not_change_a_table(spark, output, monkeypatch, keys, expected):
-    monkeypatch.setattr(live, "SNAPSHOT_EVERY", 2)
-    table = live.LiveTable(Location(spark, output), StructType.fromDDL("key INT, batch INT"), keys)
-    for batch in range(1, 6):
-        assert table.write(batch, spark.sql(f"SELECT {batch % 2} AS key, {batch} AS batch"))
+@pytest.mark.parametrize(("keys", "expected"), [(["key"], [10, 11]), ([], list(range(1, 12)))])
+def test_merging_is_bounded_and_changes_no_row(spark, output, monkeypatch, keys, expected):
+    monkeypatch.setattr(live, "MERGE_EVERY", 2)
+    folder, schema = Location(spark, output), StructType.fromDDL("key INT, batch INT")
+
+    def write(table: live.LiveTable, *batches: int) -> list[bool]:
+        return [table.write(n, spark.sql(f"SELECT {n % 2} AS key, {n} AS batch")) for n in batches]
+
+    assert write(live.LiveTable(folder, schema, keys), 1) == [True]
+    table = live.LiveTable(folder, schema, keys)
+    assert write(table, 1, 2, 3, 4, 4) == [False, True, True, True, False]
+    settled = files_under(f"{output}/batch-0-3")
+    assert all(write(table, *range(5, 12)))
+
     assert sorted(row.batch for row in table.read().collect()) == expected
-    assert {Path(file).parts[-3] for file in table.read().inputFiles()} == {"snapshot-4", "batch-5"}
+    assert settled and files_under(f"{output}/batch-0-3") == settled
+    read = {Path(file).parts[-3].removeprefix("batch-") for file in table.read().inputFiles()}
+    assert read == {"0-3", "4-7", "8-9", "10", "11"}
+    # An earlier run wrote the first. The others have only just been merged.
+    assert table.superseded() == ["1", "8", "9"]
+
+
+def test_batches_leave_no_scratch_behind(spark, extract, output, configure, scratch_tables):
+    configure({HOT_KEY_ROWS: "1"})
+    documents = {"inbound_headers": [header("D1")], "inbound_items": [line("D1")]}
+    folder = extract(**MASTER_DATA, **documents, stock_ledger=[movement(1, "D1")])
+    assert bag(stream_item_verdicts(spark, folder, output), "verdict") == {(8,): 1}
+    assert JOBS["stream_ledger_totals"](spark, folder, output).count() == 1
+    assert scratch_tables() == 0
 
 
 def test_running_stream_can_be_read_from_outside(spark, extract, output):
