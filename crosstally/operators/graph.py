@@ -7,17 +7,18 @@ fall into many ranges.
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.operators.blocks import block_rows, lowest_connected, nearest_seed
-from crosstally.operators.joins import having_key, lacking_key, lookup, with_group_size
+from crosstally.operators.joins import having_key, lookup
 from crosstally.operators.ordering import BLOCK, in_blocks
-from crosstally.sources.scratch import materialize, materialize_counted
+from crosstally.sources.scratch import condensed, materialize, materialize_counted, release
 
-# After this many exchanges, ranges of keys evidently don't keep paths together.
-EXCHANGES_BY_KEY = 3
+# The changes of so many exchanges are merged into one table.
+_EXCHANGES_KEPT_APART = 8
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,68 +28,84 @@ def connected_components(links: DataFrame) -> DataFrame:
     solved the same way.
     """
     links, count = materialize_counted(links.select("a", "b"))
-    blocks = _block_count(links.sparkSession, count, use_all_cores=True)
+    blocks = _block_count(links.sparkSession, count)
     kind = links.schema["a"].dataType.simpleString()
-    levels = []
-    while True:
-        ranges = links.repartitionByRange(blocks, "b", "a")
-        roots = materialize(ranges.mapInArrow(lowest_connected, f"node {kind}, root {kind}"))
-        if blocks == 1:
-            break
-        lowest = roots.groupBy("node").agg(F.min("root").alias("b"), F.max("root").alias("highest"))
-        levels.append(lowest)
-        bridges = lookup(roots, lowest.where("b <> highest"), ["node"], "inner").where("root <> b")
-        links, count = materialize_counted(bridges.selectExpr("root AS a", "b").distinct())
-        blocks = _block_count(links.sparkSession, count)
-    for lowest in reversed(levels):
-        merged = lookup(lowest, roots.withColumnRenamed("node", "b"), ["b"])
-        roots = materialize(merged.selectExpr("node", "coalesce(root, b) AS root"))
-    return roots
+    ranges = links.repartitionByRange(blocks, "b", "a") if blocks > 1 else links.coalesce(1)
+    roots = materialize(ranges.mapInArrow(lowest_connected, f"node {kind}, root {kind}"))
+    release(links)
+    if blocks == 1:
+        return roots
+    lowest = roots.groupBy("node").agg(F.min("root").alias("b"), F.max("root").alias("highest"))
+    bridges = lookup(roots, lowest.where("b <> highest"), ["node"], "inner").where("root <> b")
+    joined = connected_components(bridges.selectExpr("root AS a", "b").distinct())
+    merged = lookup(lowest, joined.withColumnRenamed("node", "b"), ["b"])
+    result = materialize(merged.selectExpr("node", "coalesce(root, b) AS root"))
+    release(roots, joined)
+    return result
 
 
 def nearest_sources(links: DataFrame) -> DataFrame:
     """Each ``node`` that can reach a source: the fewest ``steps`` and the lowest ``source`` there.
 
-    The column ``from_source`` marks links whose node ``a`` is a source. Blocks offer each other
-    their best label for the nodes they share, until none learns anything new. If that drags on, the
-    blocks are cut anew along components.
+    The column ``from_source`` marks links whose node ``a`` is a source. Components without one are
+    set aside, and those that fit in a block are finished in one pass. The blocks of a larger one
+    exchange the labels of their shared nodes, and only those that have just improved.
     """
-    links, count = materialize_counted(links)
-    blocks = _block_count(links.sparkSession, count, use_all_cores=True)
-    labels = _settled_labels(in_blocks(links, ["b", "a"], blocks), EXCHANGES_BY_KEY)
-    if labels is None:
-        labels = _settled_labels(_blocks_by_component(links, blocks), math.inf)
-    return _best_labels(labels).select("node", "best.*")
-
-
-def _blocks_by_component(links: DataFrame, blocks: int) -> DataFrame:
-    """Blocks that cut a component only if it is too large for one of them."""
-    rooted = lookup(links, connected_components(links).withColumnRenamed("node", "a"), ["a"])
-    sized = with_group_size(materialize(rooted), ["root"], "size", usual=1)
-    too_large = F.col("size") > block_rows(links.sparkSession)
-    return in_blocks(sized, ["root", F.when(too_large, F.struct("b", "a"))], blocks)
-
-
-def _settled_labels(blocked: DataFrame, exchanges: float) -> DataFrame | None:
-    """Every block's final labels, or None if they take more exchanges than allowed."""
-    links = blocked.withColumnRenamed(BLOCK, "block")
+    links = condensed(links.sparkSession, lambda: _blocks_by_component(materialize(links)))
     sources = links.where("from_source")
     seeds = sources.selectExpr("block", "a AS node", "0L AS steps", "a AS source")
     labels = materialize(_spread(links, seeds))
-    while True:
-        offers, count = materialize_counted(
-            lookup(labels, _best_labels(labels).where("blocks > 1"), ["node"], "inner")
-            .where("steps IS NULL OR best < struct(steps, source)")
-            .select("block", "node", "best.*")
-        )
-        if not count:
-            return labels
-        if not exchanges:
-            return None
-        exchanges -= 1
-        seeds = having_key(labels, offers, ["block"]).where("steps IS NOT NULL").union(offers)
-        revised = _spread(having_key(links, offers, ["block"]), seeds)
-        labels = materialize(lacking_key(labels, offers, ["block"]).union(revised))
+    shared = labels.groupBy("node").count().where("count > 1")
+    border, count = materialize_counted(having_key(labels, shared, ["node"]))
+    if count:
+        cut = materialize(having_key(links, border, ["block"]))
+        labels = labels.union(_spread(cut, _as_seeds(_settled(cut, border), border)))
+    return _best_labels(labels).select("node", "best.*")
+
+
+def _blocks_by_component(links: DataFrame) -> DataFrame:
+    """The links that sources reach, in blocks that cut a component only if it is too large."""
+    spark = links.sparkSession
+    roots = connected_components(links).withColumnRenamed("node", "a")
+    rooted, count = materialize_counted(lookup(links, roots, ["a"]))
+    sizes = rooted.groupBy("root").agg(
+        F.count("*").alias("size"), F.bool_or("from_source").alias("has_source")
+    )
+    reached = lookup(rooted, sizes.where("has_source"), ["root"], "inner")
+    order = ["root", F.when(F.col("size") > block_rows(spark), F.struct("b", "a"))]
+    blocks = max(_block_count(spark, count), spark.sparkContext.defaultParallelism)
+    return in_blocks(reached, order, blocks).select(F.col(BLOCK).alias("block"), *links.columns)
+
+
+def _settled(links: DataFrame, border: DataFrame) -> DataFrame:
+    """The final labels of the nodes that blocks share."""
+    frontier, count = materialize_counted(_best_labels(border))
+    changes = [frontier]
+    while count:
+        seeds = _as_seeds(frontier, border)
+        reached = _spread(having_key(links, seeds, ["block"]), seeds).where("steps IS NOT NULL")
+        offers = materialize(_best_labels(having_key(reached, border, ["node"])))
+        known = _lowest(having_key(reduce(DataFrame.union, changes), offers, ["node"]))
+        compared = lookup(offers, known.withColumnRenamed("best", "known"), ["node"])
+        better = compared.where("known IS NULL OR best < known").drop("known")
+        frontier, count = materialize_counted(better)
+        release(offers)
+        if len(changes) == _EXCHANGES_KEPT_APART:
+            merged = materialize(_lowest(reduce(DataFrame.union, changes)))
+            release(*changes)
+            changes = [merged]
+        changes.append(frontier)
+    return _lowest(reduce(DataFrame.union, changes))
+
+
+def _lowest(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("node").agg(F.min("best").alias("best"))
+
+
+def _as_seeds(labels: DataFrame, border: DataFrame) -> DataFrame:
+    """Hand each label to all blocks that have its node."""
+    offered = lookup(border.select("block", "node"), labels, ["node"], "inner")
+    return offered.select("block", "node", "best.*")
 
 
 def _spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -100,10 +117,9 @@ def _spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def _best_labels(labels: DataFrame) -> DataFrame:
-    best = F.expr("min(struct(steps, source)) FILTER (WHERE steps IS NOT NULL) AS best")
-    return labels.groupBy("node").agg(best, F.count("*").alias("blocks")).where("best IS NOT NULL")
+    reached = labels.where("steps IS NOT NULL")
+    return _lowest(reached.select("node", F.struct("steps", "source").alias("best")))
 
 
-def _block_count(spark: SparkSession, links: int, use_all_cores: bool = False) -> int:
-    needed = math.ceil(links / block_rows(spark))
-    return max(needed, spark.sparkContext.defaultParallelism if use_all_cores else 1)
+def _block_count(spark: SparkSession, links: int) -> int:
+    return max(math.ceil(links / block_rows(spark)), 1)

@@ -67,7 +67,9 @@ def test_long_chain_with_a_tie_in_the_middle(spark, extract, stride):
     assert_matches_brute_force(spark, extract(stock_ledger=ledger_of(links, {keys[0], keys[-1]})))
 
 
-def test_scattered_chain_and_standing_order_in_tiny_blocks(spark, extract, configure):
+def test_scattered_chain_and_standing_order_in_tiny_blocks(
+    spark, extract, configure, scratch_tables
+):
     configure({BLOCK_ROWS: "12"})
     names = random.Random(3).sample(range(1000), 41)
     links = [
@@ -76,3 +78,4 @@ def test_scattered_chain_and_standing_order_in_tiny_blocks(spark, extract, confi
     links += [(f"S{n}", "STANDING") for n in range(40)] + [(f"D{names[0]}", "STANDING")]
     blocked = {f"D{name}" for name in names[1:40:6]}
     assert_matches_brute_force(spark, extract(stock_ledger=ledger_of(links, blocked)))
+    assert scratch_tables() <= 13
