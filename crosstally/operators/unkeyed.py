@@ -4,9 +4,9 @@ Postings that agree in code, product, branch, quantity and day are interchangeab
 *stack*. Items are matched with stacks by plain equality, once for each day within reach.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from crosstally.codes import POSTING_CODES
@@ -14,14 +14,18 @@ from crosstally.functions.branches import erp_branch
 from crosstally.functions.dates import parse_day
 from crosstally.functions.logic import holds, recode
 from crosstally.operators.blocks import block_rows, deal_in_turn
-from crosstally.operators.items import DIRECTED_ITEM_KEY, NOT_INTEGRATED
+from crosstally.operators.graph import connected_components
+from crosstally.operators.items import DIRECTED_ITEM_KEY, ITEM_KEY, NOT_INTEGRATED
 from crosstally.operators.joins import having_key, keyed, lacking_key, lookup
 from crosstally.operators.ledger import plant_quantity
 from crosstally.operators.ordering import with_position
-from crosstally.sources.scratch import materialize, materialize_counted
+from crosstally.sources.scratch import condensed, materialize, release
+
+MAX_DAYS_APART = 5
 
 _STACK = ("mv_code", "product", "branch", "qty", "day")
 _MATCH_COLUMNS = (*DIRECTED_ITEM_KEY, "record_id", "days_apart")
+_BUNDLE_ROWS = 1000
 
 
 def unkeyed_postings(postings: DataFrame) -> DataFrame:
@@ -32,7 +36,7 @@ def unkeyed_postings(postings: DataFrame) -> DataFrame:
     return keyed(typed, _STACK).select(*_STACK, "record_id").distinct()
 
 
-def wanted_stacks(reconciled: DataFrame, max_days: int) -> DataFrame:
+def wanted_stacks(reconciled: DataFrame, max_days: int = MAX_DAYS_APART) -> DataFrame:
     """For each missing item, the stacks that could cover it and how many days off they are."""
     offset = F.explode(F.sequence(F.lit(-max_days), F.lit(max_days)))
     return (
@@ -61,38 +65,70 @@ def candidates(wanted: DataFrame, unkeyed: DataFrame) -> DataFrame:
     )
 
 
+def possibly_covered(wanted: DataFrame, unkeyed: DataFrame) -> DataFrame:
+    """The distinct items that have any of the ``candidates``, found without listing those."""
+    return having_key(wanted, unkeyed, _STACK).select(*ITEM_KEY).distinct()
+
+
 def assignment(wanted: DataFrame, unkeyed: DataFrame) -> DataFrame:
     """Match items and postings one to one, as if going through all ``candidates`` in turn.
 
     The turn is by days apart, record id and item, and a candidate is accepted if both its ends are
     still free. The candidates are never listed, since a stack of n postings that n items want would
-    give n squared of them. Instead each pass accepts everything that is already certain, until the
-    contested rest fits in one block.
+    give n squared of them.
+
+    Items and stacks that are connected form a contest, which no other affects. Contests are settled
+    side by side, each in one task. From one that is too large for that, the matches that are
+    already certain are taken in bulk, until what is left of it fits.
     """
-    free = materialize(unkeyed)
+    spark = wanted.sparkSession
+    stack = F.to_json(F.struct(*_STACK)).alias("stack")
+    free = materialize(unkeyed.select(stack, "record_id"))
     claims = materialize(
-        having_key(wanted, free, _STACK)
-        .groupBy(*_STACK, *DIRECTED_ITEM_KEY)
+        having_key(wanted.withColumn("stack", stack), free, ["stack"])
+        .groupBy("stack", *DIRECTED_ITEM_KEY)
         .agg(F.min("days_apart").alias("days_apart"))
     )
-    free = materialize(having_key(free, claims, _STACK))
     accepted = []
     while True:
-        accepted.append(materialize(_certain_matches(claims, free)))
-        unused = lacking_key(free, accepted[-1], ["record_id"])
+        contests = condensed(spark, partial(_contests, claims, free))
+        small, large = contests.where("fits"), contests.where("NOT fits")
+        accepted.append(materialize(_settle(claims, free, small)))
+        if large.isEmpty():
+            release(claims, free, contests)
+            return reduce(DataFrame.union, accepted)
+        spent = claims, free, contests
+        claims, free = (having_key(side, large, ["stack"]) for side in (claims, free))
+        accepted.append(condensed(spark, partial(_certain_matches, claims, free)))
+        free = materialize(lacking_key(free, accepted[-1], ["record_id"]))
         waiting = lacking_key(claims, accepted[-1], DIRECTED_ITEM_KEY)
-        claims, claim_count = materialize_counted(having_key(waiting, unused, _STACK))
-        free, free_count = materialize_counted(having_key(unused, claims, _STACK))
-        if claim_count + free_count <= block_rows(free.sparkSession):
-            return reduce(DataFrame.union, [*accepted, _remaining_matches(claims, free)])
+        claims = materialize(having_key(waiting, free, ["stack"]))
+        release(*spent)
 
 
-def _remaining_matches(claims: DataFrame, free: DataFrame) -> DataFrame:
-    stack = F.to_json(F.struct(*_STACK)).alias("stack")
-    claims = claims.select(stack, F.struct(*DIRECTED_ITEM_KEY).alias("item"), "days_apart")
-    together = claims.groupBy().cogroup(free.select(stack, "record_id").groupBy())
-    item_type = claims.schema["item"].dataType.simpleString()
-    dealt = together.applyInArrow(deal_in_turn, f"item {item_type}, record_id LONG, days_apart INT")
+def _contests(claims: DataFrame, free: DataFrame) -> DataFrame:
+    """Each claimed ``stack`` with its ``contest``, and whether that ``fits`` in a block."""
+    links = claims.select(F.to_json(F.struct(*DIRECTED_ITEM_KEY)), "stack").toDF("a", "b")
+    nodes = connected_components(links).toDF("stack", "contest")
+    heights = claims.select("stack").union(free.select("stack")).groupBy("stack").count()
+    stacks = heights.join(nodes, "stack")
+    fits = F.sum("count") <= block_rows(claims.sparkSession)
+    return lookup(stacks, stacks.groupBy("contest").agg(fits.alias("fits")), ["contest"])
+
+
+def _settle(claims: DataFrame, free: DataFrame, contests: DataFrame) -> DataFrame:
+    """Deal out contests in turn. Most are tiny, so they are handed to Python in bundles."""
+    rows = contests.agg(F.sum("count")).first()[0] or 0
+    bundle = F.pmod(F.xxhash64("contest"), F.lit(1 + rows // _BUNDLE_ROWS))
+
+    def bundled(side: DataFrame, *columns: Column | str) -> GroupedData:
+        placed = lookup(side, contests, ["stack"], "inner")
+        return placed.select(bundle.alias("bundle"), "stack", *columns).groupBy("bundle")
+
+    item = F.struct(*DIRECTED_ITEM_KEY).alias("item")
+    item_type = claims.select(item).schema["item"].dataType.simpleString()
+    both = bundled(claims, item, "days_apart").cogroup(bundled(free, "record_id"))
+    dealt = both.applyInArrow(deal_in_turn, f"item {item_type}, record_id LONG, days_apart INT")
     return dealt.select("item.*", "record_id", "days_apart")
 
 
@@ -106,27 +142,27 @@ def _certain_matches(claims: DataFrame, free: DataFrame) -> DataFrame:
     queued = claims.unionByName(free, allowMissingColumns=True)
     queued = queued.withColumn("is_posting", F.isnotnull("record_id"))
     order = ["record_id", "days_apart", *DIRECTED_ITEM_KEY]
-    placed = materialize(with_position(queued, "place", order, within=[*_STACK, "is_posting"]))
-    postings = placed.where("is_posting").select(*_STACK, "place", "record_id")
-    tops = postings.where("place = 1").selectExpr(*_STACK, "record_id AS top_id")
+    placed = materialize(with_position(queued, "place", order, within=["stack", "is_posting"]))
+    postings = placed.where("is_posting").select("stack", "place", "record_id")
+    tops = postings.where("place = 1").selectExpr("stack", "record_id AS top_id")
 
     earliest = F.expr("struct(days_apart, top_id AS record_id)")
     preference = F.row_number().over(Window.partitionBy(*DIRECTED_ITEM_KEY).orderBy(earliest))
     favourites = (
-        lookup(placed.where("NOT is_posting").drop("record_id"), tops, _STACK, "inner")
+        lookup(placed.where("NOT is_posting").drop("record_id"), tops, ["stack"], "inner")
         .withColumn("preference", preference)
         .where("preference <= 2")
         .groupBy(*DIRECTED_ITEM_KEY)
         .agg(
-            F.min_by(F.struct(*_STACK, "place", "days_apart"), "preference").alias("first"),
+            F.min_by(F.struct("stack", "place", "days_apart"), "preference").alias("first"),
             F.min(F.when(F.col("preference") == 2, earliest)).alias("rival"),
         )
         .select(*DIRECTED_ITEM_KEY, "first.*", "rival")
     )
     unrivalled = F.expr("rival IS NULL OR struct(days_apart, record_id) < rival")
-    deals = postings.join(favourites, [*_STACK, "place"], "left").withColumn(
+    deals = postings.join(favourites, ["stack", "place"], "left").withColumn(
         "certain", holds(F.isnotnull("days_apart") & unrivalled)
     )
-    doubts = deals.where("NOT certain").groupBy(*_STACK).agg(F.min("place").alias("first_doubt"))
-    dealt = lookup(deals, doubts, _STACK).where("first_doubt IS NULL OR place < first_doubt")
+    doubts = deals.where("NOT certain").groupBy("stack").agg(F.min("place").alias("first_doubt"))
+    dealt = lookup(deals, doubts, ["stack"]).where("first_doubt IS NULL OR place < first_doubt")
     return dealt.select(*_MATCH_COLUMNS)

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.operators import unkeyed
+from crosstally.operators.unkeyed import MAX_DAYS_APART
 from crosstally.plans.inputs import item_reconciliation
 from crosstally.sources.extract import Extract
 
-MAX_DAYS_APART = 5
-
 
 def unkeyed_posting_candidates(
     spark: SparkSession, data_dir: str, max_days: int = MAX_DAYS_APART
@@ -25,5 +24,5 @@ def unkeyed_posting_assignment(
 
 def _both_sides(extract: Extract, max_days: int) -> tuple[DataFrame, DataFrame]:
     reconciliation = item_reconciliation(extract)
-    wanted = unkeyed.wanted_stacks(reconciliation.rows(), max_days)
+    wanted = unkeyed.wanted_stacks(reconciliation.tallies(), max_days)
     return wanted, unkeyed.unkeyed_postings(reconciliation.postings)

@@ -45,7 +45,7 @@ def test_tables(spark, request, data):
     assert bag(unkeyed_posting_assignment(spark, folder)) == expected
 
 
-@pytest.mark.parametrize("block_rows", ["0", "1000"], ids=["passes only", "rest in memory"])
+@pytest.mark.parametrize("block_rows", ["20", "1000"], ids=["contests too large", "contests fit"])
 @pytest.mark.parametrize("seed", [1, 2])
 def test_contested_stacks(spark, configure, seed, block_rows):
     configure({BLOCK_ROWS: block_rows})
@@ -57,7 +57,7 @@ def test_contested_stacks(spark, configure, seed, block_rows):
 
 
 def test_a_tall_stack_is_dealt_in_order(spark, configure):
-    configure({BLOCK_ROWS: "0"})
+    configure({BLOCK_ROWS: "1000"})
     height = 3000
     wanted, free = both_sides(
         spark, [(f"D{n:04}", "A", 1) for n in range(height)], [("A", 0)] * height
@@ -66,9 +66,12 @@ def test_a_tall_stack_is_dealt_in_order(spark, configure):
     assert bag(unkeyed.assignment(wanted, free)) == expected
 
 
-def test_long_chain_in_which_each_match_waits_for_the_last(spark):
-    items = [(f"D{n:03}", "A", 2 * n) for n in range(300)]
-    wanted, free = both_sides(spark, items, [("A", 2 * n + 1) for n in range(300)])
+def test_long_chains_in_which_each_match_waits_for_the_last(spark, configure, monkeypatch):
+    configure({BLOCK_ROWS: "2000"})
+    monkeypatch.setattr(unkeyed, "_certain_matches", lambda *_: pytest.fail("took a second pass"))
+    links = [(f"P{chain}", n) for chain in range(20) for n in range(300)]
+    items = [(f"{product}-{n:03}", product, 2 * n) for product, n in links]
+    wanted, free = both_sides(spark, items, [(product, 2 * n + 1) for product, n in links])
     assert bag(unkeyed.assignment(wanted, free)) == in_turn(unkeyed.candidates(wanted, free))
 
 
