@@ -63,3 +63,40 @@ SELECT DISTINCT record_id, doc_key, item_no, mv_code, order_id,
        qty, '*' AS deleted, record_id AS deleted_id
 FROM ({item_postings()}) WHERE doc_key <> '' AND order_id <> '' AND item_no > 0
 QUALIFY order_id <> kept_order_id"""
+
+CORRECTIONS_UNDO = """
+WITH entry AS (
+    SELECT *, new_value IS NOT DISTINCT FROM lead(old_value, 1, new_value) OVER (
+                  PARTITION BY table_name, record_id, column_name ORDER BY entry_id) AS picked_up
+    FROM (SELECT DISTINCT * FROM correction_log)),
+cell AS (
+    SELECT table_name, record_id, column_name, bool_and(picked_up) AS unbroken,
+           first(old_value ORDER BY entry_id) AS original,
+           last(new_value ORDER BY entry_id) AS latest
+    FROM entry GROUP BY ALL),
+stored (table_name, record_id, column_name, now) AS (
+    SELECT 'integration_queue', record_id, 'status', status FROM integration_queue
+    UNION SELECT 'stock_ledger', record_id, 'deleted', deleted FROM stock_ledger
+    UNION SELECT 'stock_ledger', record_id, 'deleted_id', deleted_id::VARCHAR FROM stock_ledger
+    UNION SELECT 'production_orders', record_id, 'planned_end', planned_end FROM production_orders
+    UNION SELECT 'production_orders', record_id, 'actual_end', actual_end FROM production_orders),
+checked AS (
+    SELECT cell.*, now, stored.record_id IS NULL AS missing,
+           unbroken AND latest IS NOT DISTINCT FROM now AS intact,
+           (table_name = 'integration_queue' AND column_name = 'status'
+            OR table_name = 'production_orders' AND column_name IN ('planned_end', 'actual_end')
+            OR table_name = 'stock_ledger' AND column_name = 'deleted'
+            OR table_name = 'stock_ledger' AND column_name = 'deleted_id'
+               AND regexp_full_match(original, '[+-]?[0-9]+')
+               AND try_cast(original AS BIGINT) IS NOT NULL) IS TRUE AS valid
+    FROM cell LEFT JOIN stored USING (table_name, record_id, column_name)),
+judged AS (
+    SELECT *, CASE WHEN NOT valid THEN 'invalid' WHEN missing THEN 'missing'
+                   WHEN bool_and(valid AND intact) OVER (PARTITION BY table_name, record_id)
+                   THEN 'restored' ELSE 'conflict' END AS outcome
+    FROM checked)
+SELECT table_name, record_id, column_name, outcome,
+       CASE WHEN outcome = 'conflict' THEN now
+            WHEN outcome = 'restored' AND column_name = 'deleted_id' THEN original::BIGINT::VARCHAR
+            WHEN outcome = 'restored' THEN original END AS final_value
+FROM judged"""

@@ -8,6 +8,7 @@ import json
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import pairwise
 
 from tests.support import movement
 
@@ -84,12 +85,16 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         tables |= {f"{side}_headers": mess.repeated(headers), f"{side}_items": mess.repeated(items)}
     mess.shuffle(postings)
     ledger = [{**row, "record_id": number} for number, row in enumerate(postings, start=1)]
-    return tables | {
+    tables |= {
         "stock_ledger": mess.repeated([mess.smudged(r, "record_id", "deleted_id") for r in ledger]),
         "production_orders": [_order(mess, number) for number in range(300)],
         "integration_queue": [_message(mess, number) for number in range(900)],
         "repair_replies": mess.repeated([_reply(mess) for _ in range(500)]),
     }
+    return tables | {
+        "registered_events": mess.repeated([_event(mess, number) for number in range(200)]),
+        "correction_log": mess.repeated(_log(mess, tables)),
+    }
 
 
 def _master_data() -> dict[str, list[dict]]:
@@ -234,3 +239,38 @@ def _reply(mess: _Mess) -> dict:
         "qty_pri": 2.5,
     }
     return mess.smudged(row, "call_id", "called_at")
+
+
+def _event(mess: _Mess, number: int) -> dict:
+    row = {
+        "event_id": number,
+        "doc_key": mess.mostly(f"D{mess.randrange(160)}", ""),
+        "operation": mess.mostly(mess.choice(["15", "16"]), "17"),
+    }
+    return mess.smudged(row, "event_id")
+
+
+def _log(mess: _Mess, tables: dict[str, list[dict]]) -> list[dict]:
+    """Histories that mostly end in the stored value."""
+    logged = {
+        "integration_queue": ["status", "status", "origin"],
+        "stock_ledger": ["deleted", "deleted_id"],
+        "production_orders": ["planned_end", "actual_end"],
+    }
+    entries = []
+    for table, columns in logged.items():
+        for record in mess.sample(tables[table], 60):
+            for column in mess.sample(columns, mess.choice([1, 2])):
+                now = None if record[column] is None else str(record[column])
+                values = [mess.mostly("0", "+07", *BAD_NUMBERS, share=0.4), "5", now]
+                for old, new in pairwise(values[:: mess.choice([1, 2])]):
+                    entry = {
+                        "entry_id": len(entries),
+                        "table_name": mess.mostly(table, table.upper(), None, share=0.04),
+                        "record_id": mess.mostly(record["record_id"], -1, None, share=0.06),
+                        "column_name": mess.mostly(column, f"{column} ", None, share=0.04),
+                        "old_value": mess.mostly(old, None),
+                        "new_value": mess.mostly(new, f"{new} ", None),
+                    }
+                    entries.append(entry)
+    return entries
