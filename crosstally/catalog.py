@@ -21,6 +21,7 @@ from crosstally.plans import (
     pairs,
     prechecks,
     queue,
+    recovery,
     repairs,
     resend,
     unkeyed,
@@ -39,6 +40,7 @@ _MODULES = (
     items,
     repairs,
     execution,
+    recovery,
     issues,
     nightly,
     loads,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from crosstally.codes import (
     FAILED,
+    FINISHED,
     INBOUND,
     INTEGRATED,
     INTERFACES,
@@ -20,114 +21,154 @@ from crosstally.codes import (
 from crosstally.functions.branches import known_erp_branch
 from crosstally.functions.dates import day_text, format_day, moment
 from crosstally.functions.logic import first_match, recode
-from crosstally.functions.text import fold
-from crosstally.operators.booking import with_new_record_ids
+from crosstally.functions.text import fold, folded
 from crosstally.operators.events import INTEGRATE, REVERSE
 from crosstally.operators.joins import having_key, lookup
 from crosstally.operators.ledger import pair_postings
 from crosstally.operators.messages import REPLY_CHARSET
-from crosstally.operators.ordering import with_position
-from crosstally.operators.pairs import DEFAULT_UNITS, PairReconciliation
-from crosstally.operators.products import with_sole_erp_code
+from crosstally.operators.pairs import DEFAULT_UNITS, PairReconciliation, slaughter_headers
+from crosstally.operators.products import with_erp_code
 from crosstally.sources.scratch import materialize
 
-# A longer document is sent as several messages.
-LINES_PER_MESSAGE = 500
+ACCEPTED = "accepted"
 
-_ACCEPTED = "accepted"
+_WITH_NULLS = {"ignoreNullFields": "false"}
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """A receipt per document, the new queue rows, the records to reverse and the new movements."""
+    """A receipt per document, the records to reverse, and the rows to add to the ERP's tables.
+
+    The new rows have no ``record_id`` yet.
+    """
 
     receipts: DataFrame
-    messages: DataFrame
     reversals: DataFrame
+    messages: DataFrame
+    orders: DataFrame
     movements: DataFrame
 
 
+def document_payloads(documents: DataFrame, headers: DataFrame, items: DataFrame) -> DataFrame:
+    """The ``line_count`` and JSON ``payload`` for each slaughter ``doc_key`` and ``operation``.
+
+    A payload is one value that carries the whole document. Equal lines travel to it as a count.
+    """
+    wanted = materialize(documents.select("doc_key").distinct())
+    known = slaughter_headers(headers).select(*folded("doc_key"), "moved_on")
+    earliest = F.min("moved_on").alias("moved_on")
+    dated = having_key(known, wanted, ["doc_key"]).groupBy("doc_key").agg(earliest)
+    line = F.struct(
+        F.col("item_no").alias("item"),
+        F.col("sub_item").alias("sub"),
+        *folded("product"),
+        F.col("qty_pri").alias("qty"),
+    )
+    counted = (
+        having_key(items.withColumn("doc_key", fold("doc_key")), wanted, ["doc_key"])
+        .groupBy("doc_key", line.alias("line"))
+        .agg(F.count("*").cast("int").alias("copies"))
+        .groupBy("doc_key")
+        .agg(F.sort_array(F.collect_list(F.struct("line", "copies"))).alias("counted"))
+    )
+    repeated = F.transform("counted", lambda one: F.array_repeat(one["line"], one["copies"]))
+    payload = F.struct(
+        F.col("doc_key").alias("doc"),
+        F.lit(SLAUGHTER).alias("type"),
+        format_day("moved_on").alias("date"),
+        "operation",
+        "lines",
+    )
+    contents = dated.join(counted, "doc_key", "left")
+    return (
+        lookup(documents.select("doc_key", "operation").distinct(), contents, ["doc_key"], "inner")
+        .withColumn("lines", F.coalesce(F.flatten(repeated), F.array()))
+        .select(
+            "doc_key",
+            "operation",
+            F.size("lines").cast("long").alias("line_count"),
+            F.to_json(payload, _WITH_NULLS).alias("payload"),
+        )
+    )
+
+
+def event_messages(events: DataFrame, headers: DataFrame, items: DataFrame) -> DataFrame:
+    """The payload of each distinct event that integrates or reverses a slaughter document."""
+    keys = ["doc_key", "operation"]
+    known = events.select("event_id", *folded(*keys))
+    known = known.where(F.col("operation").isin(INTEGRATE, REVERSE))
+    return lookup(known.distinct(), document_payloads(known, headers, items), keys, "inner")
+
+
 def plan_delivery(
-    events: DataFrame, plant: PairReconciliation, queue: DataFrame, at: datetime
+    events: DataFrame, plant: PairReconciliation, held: DataFrame, at: datetime
 ) -> Delivery:
-    """Work out what the events of one outbox run lead to. A repeated event is delivered once.
+    """Work out what outbox events lead to. Of several for one document, the latest counts.
 
     Either operation reverses what the ledger holds for the document's lots. Integrating then posts
-    each lot anew under an order of its own. A document that can't be posted in full is refused,
-    which leaves a failed message and an untouched ledger.
+    each lot anew under an order of its own. A document that would not reconcile afterwards is
+    refused, which leaves a failed message and an untouched ledger. A ``held`` one is not even sent.
     """
-    requests = events.select("doc_key", "run_id", "operation").distinct()
+    latest = F.max(F.struct("event_ts", "run_id", "operation")).alias("event")
+    requests = materialize(
+        events.groupBy("doc_key").agg(latest).select("doc_key", "event.run_id", "event.operation")
+    )
     headers = plant.headers.withColumn("doc_key", fold("doc_key"))
     expected = replace(plant, headers=having_key(headers, requests, ["doc_key"])).expected()
-    lots = materialize(with_sole_erp_code(expected, plant.product_map, "legacy"))
-    documents = materialize(_with_reply(lots, requests))
-    accepted = documents.where(F.col("status") == INTEGRATED).select(*requests.columns)
+    lots = materialize(with_erp_code(expected, plant.product_map, "legacy"))
+    documents = materialize(_with_outcome(lookup(requests, held, ["doc_key"]), lots))
+    accepted = documents.where(F.col("outcome") == ACCEPTED).select(*requests.columns)
     accepted_lots = lookup(lots, accepted, ["doc_key"], "inner")
 
     lot_keys = accepted_lots.select("pair_key", "doc_key").distinct()
     postings = lookup(pair_postings(plant.ledger), lot_keys, ["pair_key"], "inner")
     reversals = materialize(postings.groupBy("record_id").agg(F.min("doc_key").alias("doc_key")))
     movements = _as_movements(accepted_lots.where(F.col("operation") == INTEGRATE))
-    messages = materialize(_as_messages(documents, plant.items, at))
+    orders = movements.where(F.col("mv_class") == FINISHED)
 
-    receipts = documents.select(*requests.columns, "status", "reply")
-    tallies = {"messages": messages, "reversed_movements": reversals, "posted_movements": movements}
+    receipts = documents.select(*requests.columns, "outcome")
+    tallies = {"reversed_movements": reversals, "posted_movements": movements}
     for name, rows in tallies.items():
         counts = rows.groupBy("doc_key").agg(F.count("*").alias(name))
         receipts = receipts.join(counts, "doc_key", "left")
     return Delivery(
         receipts.fillna(0, list(tallies)),
-        with_new_record_ids(messages, queue, ["doc_key", "part"]),
         reversals,
-        with_new_record_ids(movements, plant.ledger, movements.columns),
+        materialize(_as_messages(documents.where("hold IS NULL"), plant, at)),
+        orders.select("order_id", "branch", "product", "issued_on", "doc_key"),
+        movements,
     )
 
 
-def _with_reply(lots: DataFrame, requests: DataFrame) -> DataFrame:
-    obstacle = first_match(
-        {
-            "unknown branch": known_erp_branch("branch").isNull(),
-            "no movement date": F.isnull("moved_day"),
-            "product without a single ERP code": F.isnull("erp_code"),
-            "no quantity": F.isnull("qty"),
-        }
+def _with_outcome(requests: DataFrame, lots: DataFrame) -> DataFrame:
+    """A lot's order reconciles only if it has one raw and one finished movement."""
+    is_raw = F.col("mv_class") == RAW
+    obstacles = {
+        "unknown_branch": F.bool_or(known_erp_branch("branch").isNull()),
+        "no_movement_date": F.bool_or(F.isnull("moved_day")),
+        "unmapped_product": F.bool_or(F.isnull("erp_code")),
+        "no_quantity": F.bool_or(F.col("qty").try_cast("decimal(18,6)").isNull()),
+        "unpaired_lot": (F.count_if(is_raw) != 1) | (F.count_if(~is_raw) != 1),
+    }
+    per_lot = lots.groupBy("doc_key", "pair_key").agg(
+        F.min("branch").alias("branch"), *(found.alias(name) for name, found in obstacles.items())
     )
-    documents = lots.groupBy("doc_key").agg(
+    judged = per_lot.groupBy("doc_key").agg(
         F.min("branch").alias("branch"),
-        F.min("moved_day").alias("moved_day"),
-        F.min(obstacle).alias("obstacle"),
-    )
-    accepted = (F.col("operation") == REVERSE) | F.isnull("obstacle")
-    return documents.join(requests, "doc_key").withColumns(
-        {
-            "status": F.when(accepted, INTEGRATED).otherwise(FAILED),
-            "reply": F.when(accepted, _ACCEPTED).otherwise(F.col("obstacle")),
-        }
+        first_match({name: F.bool_or(name) for name in obstacles}, ACCEPTED).alias("outcome"),
     )
+    can_reverse = (F.col("operation") == REVERSE) & F.isnotnull("outcome")
+    outcome = F.coalesce("hold", F.when(can_reverse, ACCEPTED), "outcome", F.lit("no_lines"))
+    return requests.join(judged, "doc_key", "left").withColumn("outcome", outcome)
 
 
-def _as_messages(documents: DataFrame, items: DataFrame, at: datetime) -> DataFrame:
-    sent = having_key(items.withColumn("doc_key", fold("doc_key")), documents, ["doc_key"])
-    lines = sent.groupBy("doc_key", "item_no", "sub_item", "product").agg(
-        F.expr("struct(item_no AS item, sub_item AS sub, product, sum(qty_pri) AS qty) AS line")
-    )
-    parts = (
-        with_position(lines, "place", ["line"], within=["doc_key"])
-        .groupBy("doc_key", F.expr(f"(place - 1) DIV {LINES_PER_MESSAGE} AS part"))
-        .agg(F.sort_array(F.collect_list("line")).alias("lines"))
-    )
-    payload = F.struct(
-        F.col("doc_key").alias("doc"),
-        F.lit(SLAUGHTER).alias("type"),
-        format_day("moved_day").alias("date"),
-        "lines",
-    )
-    return parts.join(documents, "doc_key").select(
+def _as_messages(documents: DataFrame, plant: PairReconciliation, at: datetime) -> DataFrame:
+    payloads = document_payloads(documents, plant.headers, plant.items)
+    return documents.join(payloads, ["doc_key", "operation"]).select(
         "doc_key",
-        "part",
-        "status",
-        F.encode("reply", REPLY_CHARSET).alias("return_text"),
-        F.to_json(payload).alias("payload"),
+        F.when(F.col("outcome") == ACCEPTED, INTEGRATED).otherwise(FAILED).alias("status"),
+        F.encode("outcome", REPLY_CHARSET).alias("return_text"),
+        "payload",
         F.lit(day_text(at)).alias("imported_on"),
         F.lit(f"{at:%H:%M}").alias("imported_at"),
         F.lit(PLANT).alias("origin"),

@@ -1,18 +1,24 @@
 """Carrying out repair commands against a copy of the ledger."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.codes import POSTING_CLASSES, POSTING_CODES
 from crosstally.functions.branches import known_erp_branch
-from crosstally.functions.dates import format_day
+from crosstally.functions.dates import format_day, moment
 from crosstally.functions.logic import first_match, holds, recode
+from crosstally.functions.text import fold
 from crosstally.operators.booking import with_new_record_ids
+from crosstally.operators.holds import BLOCKED, STILL_WAITING
 from crosstally.operators.items import FINE, ITEM_KEY, ItemReconciliation, lowest_verdicts
 from crosstally.operators.joins import having_key, join_groups, lookup
-from crosstally.operators.repairs import REVERSE, RepairRequest
+from crosstally.operators.ledger import item_postings
+from crosstally.operators.ordering import with_position
+from crosstally.operators.repairs import EXECUTE, RESULT_COLUMNS, REVERSE
+from crosstally.operators.unkeyed import possibly_covered, unkeyed_postings, wanted_stacks
 from crosstally.sources.scratch import materialize
 
 # Outcomes that change the ledger. Any other says why the item was left alone.
@@ -23,71 +29,113 @@ WITHDRAWN = "reversed"
 
 @dataclass(frozen=True)
 class Repair:
-    """Each item's outcome, the records to reverse, and the movements to post."""
+    """Commands with their ``seq`` and outcome, the records to reverse, and the new movements."""
 
-    outcomes: DataFrame
+    commands: DataFrame
     reversals: DataFrame
     movements: DataFrame
 
-
-def plan_repair(everything: ItemReconciliation, request: RepairRequest) -> Repair:
-    """Decide what to do about each item that the request selects.
+    def outcomes(self) -> DataFrame:
+        """What each command does to its item or, if it is a preview, would do."""
+        new_ids = self.movements.selectExpr("seq", "record_id AS posted_id")
+        return self.commands.join(new_ids, "seq", "left").select(
+            *ITEM_KEY,
+            "verdict",
+            "outcome",
+            F.when(_reverses(), F.col("records")).otherwise(0).alias("reversed_movements"),
+            "posted_id",
+        )
+
+    def replies(self, at: datetime) -> DataFrame:
+        """The outcomes as rows of ``repair_replies``: each command is a call with one reply."""
+        answered = self.commands.withColumns(
+            {
+                "call_id": F.col("seq"),
+                "called_at": moment(at),
+                "seq": F.col("seq").cast("string"),
+                "message": F.col("outcome"),
+                "date_from": F.col("date_from").cast("timestamp_ntz"),
+                "date_to": F.col("date_to").cast("timestamp_ntz"),
+                "qty_pri": F.expr("if(lines = 1, double(line.qty_pri), NULL)"),
+            }
+        )
+        return answered.select("call_id", "called_at", *RESULT_COLUMNS)
+
+
+def plan_repair(commands: DataFrame, everything: ItemReconciliation, held: DataFrame) -> Repair:
+    """Decide what each distinct command does, judging all by the tables as they are now.
 
     To integrate an item, its postings are reversed and it is posted anew from its document line,
-    but only if that is sure to make it fine. To reverse an item, its postings are just reversed.
+    but only if that is sure to make it fine and no hand-typed posting may already cover it. To
+    reverse an item, its postings are just reversed. Items of ``held`` documents are left alone, and
+    so is everything that is only previewed. Previews are numbered first, then by item.
     """
-    scope = request.narrow(everything)
-    chosen = materialize(
-        scope.failing() if request.errors_only else lowest_verdicts(scope.verdicts())
-    )
-    # Lines outside the request count too: they would share the item's new posting.
-    lines = (
-        having_key(everything.lines, chosen, ITEM_KEY)
-        .groupBy(*ITEM_KEY)
-        .agg(F.count("*").alias("lines"), F.min(F.struct("*")).alias("line"))
+    commands = materialize(commands.withColumn("doc_key", fold("doc_key")).distinct())
+    # All lines of the documents count, asked for or not: they would share an item's new posting.
+    headers = everything.headers.withColumn("doc_key", fold("doc_key"))
+    scope = replace(everything, headers=having_key(headers, commands, ["doc_key"]), selective=True)
+    tallies = materialize(scope.tallies())
+    lines = scope.lines.groupBy(*ITEM_KEY).agg(
+        F.count("*").alias("lines"), F.min(F.struct("*")).alias("line")
     )
-    postings = materialize(
-        having_key(everything.postings, chosen, ITEM_KEY)
-        .select(*ITEM_KEY, "record_id", "order_id")
-        .distinct()
+    standing = having_key(item_records(everything.ledger), commands, ITEM_KEY)
+    records = materialize(standing.distinct())
+    posted = records.groupBy(*ITEM_KEY).agg(
+        F.count("*").alias("records"),
+        F.min_by(F.struct("order_id", "unit"), "record_id").alias("first"),
     )
-    posted = postings.groupBy(*ITEM_KEY).agg(
-        F.count("*").alias("postings"), F.min_by("order_id", "record_id").alias("order_id")
+    covered = possibly_covered(wanted_stacks(tallies), unkeyed_postings(everything.postings))
+    covered = covered.withColumn("covered", F.lit(True))
+
+    judged = lookup(commands, held, ["doc_key"])
+    for facts in (lowest_verdicts(tallies), lines, posted, covered):
+        judged = join_groups(judged, facts, ITEM_KEY)
+    is_executed = F.col("command") == EXECUTE
+    order = [is_executed, *ITEM_KEY, *commands.columns]
+    judged = with_position(materialize(judged.withColumn("outcome", _outcome())), "seq", order)
+
+    executed = judged.where(is_executed)
+    # Several commands for one item, such as from overlapping requests, post it once.
+    to_post = (
+        executed.where(F.col("outcome").isin(POSTED, REPOSTED))
+        .groupBy(*ITEM_KEY, "line", "first")
+        .agg(F.min("seq").alias("seq"))
     )
-    outcome = _reversal_outcome() if request.integration_kind == REVERSE else _integration_outcome()
-    items = materialize(
-        lookup(lookup(chosen, lines, ITEM_KEY), posted, ITEM_KEY).withColumn("outcome", outcome)
+    return Repair(
+        judged,
+        having_key(records, executed.where(_reverses()), ITEM_KEY),
+        with_new_record_ids(_as_movements(to_post), everything.ledger, ITEM_KEY),
     )
 
-    reverses = F.col("outcome").isin(REPOSTED, WITHDRAWN)
-    to_post = _as_movements(items.where(F.col("outcome").isin(POSTED, REPOSTED)))
-    movements = with_new_record_ids(to_post, everything.ledger, ITEM_KEY)
-    new_ids = movements.selectExpr(*ITEM_KEY, "record_id AS posted_id")
-    outcomes = join_groups(items, new_ids, ITEM_KEY).select(
-        *ITEM_KEY,
-        "verdict",
-        "outcome",
-        F.when(reverses, F.col("postings")).otherwise(0).alias("reversed_movements"),
-        "posted_id",
-    )
-    return Repair(outcomes, having_key(postings, items.where(reverses), ITEM_KEY), movements)
+
+def item_records(ledger: DataFrame) -> DataFrame:
+    """The standing movements that name a document item, with their order and unit."""
+    named = item_postings(ledger, "unit").where("doc_key <> '' AND item_no IS NOT NULL")
+    return named.select(*ITEM_KEY, "record_id", "order_id", "unit")
 
 
-def _reversal_outcome() -> Column:
-    return F.when(F.isnull("postings"), "nothing_to_reverse").otherwise(WITHDRAWN)
+def _reverses() -> Column:
+    return F.col("outcome").isin(REPOSTED, WITHDRAWN)
 
 
-def _integration_outcome() -> Column:
+def _outcome() -> Column:
+    is_reversal = F.col("integration_kind") == REVERSE
     stock_date = F.col("line.stock_date")
     return first_match(
         {
-            "already_fine": F.col("verdict") == FINE,
+            "unknown_item": F.isnull("lines"),
+            "already_fine": ~is_reversal & (F.col("verdict") == FINE),
+            BLOCKED: F.col("hold") == BLOCKED,
+            STILL_WAITING: F.col("hold") == STILL_WAITING,
+            "ambiguous": F.col("lines") > 1,
+            "nothing_to_reverse": is_reversal & F.isnull("records"),
+            WITHDRAWN: is_reversal,
             "no_item_key": F.isnull("item_no") | (F.col("doc_key") == ""),
-            "ambiguous_lines": F.col("lines") > 1,
             "unmapped_product": F.isnull("line.erp_code"),
             "unknown_branch": known_erp_branch("line.branch").isNull(),
             "bad_stock_date": ~holds(stock_date == stock_date.cast("date").cast("timestamp_ntz")),
-            POSTED: F.isnull("postings"),
+            "possibly_covered": F.col("covered"),
+            POSTED: F.isnull("records"),
         },
         default=REPOSTED,
     )
@@ -95,6 +143,7 @@ def _integration_outcome() -> Column:
 
 def _as_movements(items: DataFrame) -> DataFrame:
     return items.select(
+        "seq",
         *ITEM_KEY,
         F.format_string("%04d", "item_no").alias("item_txt"),
         known_erp_branch("line.branch").alias("branch"),
@@ -104,5 +153,6 @@ def _as_movements(items: DataFrame) -> DataFrame:
         format_day("line.stock_date").alias("issued_on"),
         F.col("line.qty_pri").alias("qty"),
         F.zeroifnull("line.qty_aux").alias("qty_aux"),
-        F.coalesce("order_id", F.lit("")).alias("order_id"),
+        F.coalesce("first.order_id", F.lit("")).alias("order_id"),
+        F.coalesce("first.unit", F.lit("")).alias("unit"),
     )

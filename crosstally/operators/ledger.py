@@ -66,10 +66,11 @@ def plant_quantity(name: str) -> Column:
     return F.col(name).cast("decimal(16,3)")
 
 
-def item_postings(ledger: DataFrame) -> DataFrame:
+def item_postings(ledger: DataFrame, *passed_on: str) -> DataFrame:
     """The movements that count towards document items, folded, with their ``item_no``."""
+    item_no = int_or_zero("item_txt").alias("item_no")
     return ledger.where(is_item_posting()).select(
-        "record_id", *folded(*ITEM_GROUP), int_or_zero("item_txt").alias("item_no"), *_QUANTITIES
+        "record_id", *folded(*ITEM_GROUP, *passed_on), item_no, *_QUANTITIES
     )
 
 

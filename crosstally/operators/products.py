@@ -1,26 +1,14 @@
 """The mapping from plant products to ERP products."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from crosstally.functions.text import fold
-from crosstally.operators.joins import lookup
 from crosstally.operators.ledger import is_live
 
 
 def with_erp_code(rows: DataFrame, product_map: DataFrame, plant_code: str) -> DataFrame:
     """Add ``erp_code`` for a folded plant code: null if unmapped, one row per live mapping."""
-    return rows.join(_mapping(product_map, plant_code), plant_code, "left")
-
-
-def with_sole_erp_code(rows: DataFrame, product_map: DataFrame, plant_code: str) -> DataFrame:
-    """Add ``erp_code`` where the live mappings agree on one, else null. Rows never multiply."""
-    agreed = F.expr("CASE WHEN min(erp_code) = max(erp_code) THEN min(erp_code) END AS erp_code")
-    codes = _mapping(product_map, plant_code).groupBy(plant_code).agg(agreed)
-    return lookup(rows, codes, [plant_code])
-
-
-def _mapping(product_map: DataFrame, plant_code: str) -> DataFrame:
-    return product_map.where(is_live()).select(
+    mapping = product_map.where(is_live()).select(
         fold("legacy").alias(plant_code), fold("erp_code").alias("erp_code")
     )
+    return rows.join(mapping, plant_code, "left")

@@ -1,21 +1,38 @@
-"""Jobs that carry repairs through to the ledger, publishing changed copies of the tables."""
+"""Jobs that carry repairs through to the ledger, publishing changed copies of the tables.
+
+They post nothing for a document that is blocked or still has a message waiting in the queue.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crosstally.codes import EXTRACT_TIME
-from crosstally.operators.booking import append, rebook
-from crosstally.operators.delivery import plan_delivery
+from crosstally.operators.booking import append, rebook, with_new_record_ids
+from crosstally.operators.delivery import event_messages, plan_delivery
 from crosstally.operators.events import EventRun, outbox_rows
-from crosstally.operators.execution import plan_repair
-from crosstally.operators.repairs import ALL, EXECUTE, PREVIEW, RepairRequest
+from crosstally.operators.execution import Repair, item_records, plan_repair
+from crosstally.operators.items import ITEM_KEY, lowest_verdicts
+from crosstally.operators.joins import having_key, lookup
+from crosstally.operators.repairs import (
+    ALL,
+    EXECUTE,
+    PREVIEW,
+    RepairRequest,
+    as_results,
+    item_commands,
+)
+from crosstally.plans.backfill import backfilled_events, open_backfill
 from crosstally.plans.inputs import (
+    ERP_TABLES,
     ITEM_TABLES,
     RESEND_TABLES,
+    held_documents,
     item_reconciliation,
     pair_reconciliation,
 )
+from crosstally.plans.repairs import CARCASS_REVERSAL, FIRST_QUARTER, item_repair_commands
 from crosstally.plans.resend import FIRST_RUN, open_outbox, resend_events
 from crosstally.sources.extract import Extract
 from crosstally.sources.publish import Publication
@@ -30,46 +47,125 @@ def item_repair_execute(
     request: RepairRequest = INTEGRATE_EVERYTHING,
     at: datetime = EXTRACT_TIME,
     output: str | None = None,
+    commands: str | None = None,
 ) -> DataFrame:
     """Integrate or reverse each failing item in the ledger, and report each outcome.
 
-    Command 'EXECUTE' publishes the outcomes and the repaired ledger; 'PREVIEW' publishes nothing.
+    Command 'EXECUTE' publishes the repaired ledger with the outcomes and replies in
+    ``<output>/repair``; 'PREVIEW' publishes nothing. If ``commands`` names a folder that
+    ``item_repair_commands`` published, its table is carried out in place of the request.
     """
-    extract = Extract(spark, data_dir)
-    everything = item_reconciliation(extract)
-    if request.command == PREVIEW:
-        return plan_repair(everything, request).outcomes
-    recipe = (request, extract.verify(*ITEM_TABLES))
+    extract = Extract(spark, data_dir).after(commands)
+    if request.command == PREVIEW and not commands:
+        return _planned(extract, requested_commands(extract, request)).outcomes()
+    asked = extract.verify("commands") if commands else request
+    recipe = (asked, extract.verify(*ITEM_TABLES, *ERP_TABLES))
     result = Publication(output_folder(spark, output), "repair", recipe)
     if not result.is_published():
-        repair = plan_repair(everything, request)
-        ledger = rebook(everything.ledger, repair.reversals, repair.movements, at)
-        result.ensure(outcomes=repair.outcomes, stock_ledger=ledger)
+        table = extract.table("commands") if commands else requested_commands(extract, request)
+        publish_repair(extract, table, result, at)
     return result.read("outcomes")
 
 
+def item_repair_round_trip(
+    spark: SparkSession,
+    data_dir: str,
+    first: RepairRequest = FIRST_QUARTER,
+    second: RepairRequest = CARCASS_REVERSAL,
+    at: datetime = EXTRACT_TIME,
+    output: str | None = None,
+) -> DataFrame:
+    """Issue the commands of two requests, carry them out, and report the replies in sequence.
+
+    Previews come first. ``live_records`` counts an item's standing movements in the new ledger.
+    """
+    extract, folder = Extract(spark, data_dir), output_folder(spark, output)
+    recipe = (first, second, extract.verify(*ITEM_TABLES, *ERP_TABLES))
+    result = Publication(folder, "round_trip", recipe)
+    if not result.is_published():
+        earlier = item_repair_commands(spark, data_dir, first, (folder / "first").path)
+        later = item_repair_commands(spark, data_dir, second, (folder / "second").path)
+        publish_repair(extract, earlier.union(later), result, at)
+    results = result.read("results")
+    records = having_key(item_records(result.read("stock_ledger")), results, ITEM_KEY)
+    live = records.groupBy(*ITEM_KEY).agg(F.count_distinct("record_id").alias("live_records"))
+    return lookup(results, live, ITEM_KEY).fillna(0, ["live_records"]).orderBy("seq")
+
+
+def event_payloads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Turn each registered event into the JSON message that carries its whole document."""
+    extract = Extract(spark, data_dir)
+    tables = ("registered_events", "inbound_headers", "inbound_items")
+    result = Publication(output_folder(spark, output), "event_payloads", extract.verify(*tables))
+    if not result.is_published():
+        result.ensure(messages=event_messages(*map(extract.table, tables)))
+    return result.read("messages")
+
+
 def event_delivery(
-    spark: SparkSession, data_dir: str, run: EventRun = FIRST_RUN, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run: EventRun = FIRST_RUN,
+    output: str | None = None,
+    backfill_batch: int | None = None,
 ) -> DataFrame:
     """Deliver an outbox run's events as queue messages and ledger movements; return the receipts.
 
     If the outbox under ``output`` has no such run yet, it is first registered for all divergent
-    slaughter documents. Queue, ledger and receipts are published together, once per run.
+    slaughter documents. With ``backfill_batch``, the events are that batch of the backfill under
+    ``output``. Queue, orders, ledger and receipts are published together, once per run.
     """
     extract = Extract(spark, data_dir)
-    stamps = extract.verify(*RESEND_TABLES, "integration_queue")
+    recipe = (backfill_batch, extract.verify(*RESEND_TABLES, *ERP_TABLES))
     folder = output_folder(spark, output)
-    result = Publication(folder, f"delivery-{run.run_id}", stamps)
-    if not result.is_published():
+    result = Publication(folder, f"delivery-{run.run_id}", recipe)
+    if result.is_published():
+        return result.read("receipts")
+    if backfill_batch is None:
         outbox = open_outbox(spark, folder.path)
         registered = outbox.part(run.run_id, run)
         if run.run_id not in outbox.labels():
             registered.ensure(events=outbox_rows(resend_events(spark, data_dir), run))
-        plant, queue = pair_reconciliation(extract), extract.table("integration_queue")
-        delivery = plan_delivery(registered.read("events"), plant, queue, run.at)
-        result.ensure(
-            receipts=delivery.receipts,
-            integration_queue=append(queue, delivery.messages),
-            stock_ledger=rebook(plant.ledger, delivery.reversals, delivery.movements, run.at),
-        )
+        events = registered.read("events")
+    else:
+        backfill = open_backfill(folder)
+        if backfill_batch not in backfill.numbers():
+            raise ValueError(f"{backfill.folder.path} has no batch {backfill_batch}")
+        events = backfilled_events(backfill).where(F.col("batch") == backfill_batch)
+    publish_delivery(extract, events, result, run.at)
     return result.read("receipts")
+
+
+def requested_commands(extract: Extract, request: RepairRequest) -> DataFrame:
+    """A command for each item that the request selects."""
+    scope = request.narrow(item_reconciliation(extract))
+    items = scope.failing() if request.errors_only else lowest_verdicts(scope.tallies())
+    return item_commands(items, request)
+
+
+def publish_repair(extract: Extract, commands: DataFrame, to: Publication, at: datetime) -> None:
+    repair = _planned(extract, commands)
+    to.ensure(
+        outcomes=repair.outcomes(),
+        repair_replies=repair.replies(at),
+        results=as_results(repair.replies(at)),
+        stock_ledger=rebook(extract.table("stock_ledger"), repair.reversals, repair.movements, at),
+    )
+
+
+def publish_delivery(extract: Extract, events: DataFrame, to: Publication, at: datetime) -> None:
+    ledger, orders, queue = map(extract.table, ERP_TABLES)
+    delivery = plan_delivery(events, pair_reconciliation(extract), held_documents(extract), at)
+    movements = with_new_record_ids(delivery.movements, ledger, ["pair_key", "mv_class"])
+    messages = with_new_record_ids(delivery.messages, queue, ["doc_key"])
+    opened = with_new_record_ids(delivery.orders, orders, ["order_id"])
+    to.ensure(
+        receipts=delivery.receipts,
+        integration_queue=append(queue, messages),
+        production_orders=append(orders, opened),
+        stock_ledger=rebook(ledger, delivery.reversals, movements, at),
+    )
+
+
+def _planned(extract: Extract, commands: DataFrame) -> Repair:
+    return plan_repair(commands, item_reconciliation(extract), held_documents(extract))

@@ -1,7 +1,10 @@
-"""Which tables of an extract feed the two reconciliations."""
+"""Which tables of an extract feed the two reconciliations and the checks before posting."""
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
+from crosstally.operators.holds import document_holds
 from crosstally.operators.items import ItemReconciliation
 from crosstally.operators.pairs import PairReconciliation
 from crosstally.sources.extract import BOTH_DIRECTIONS, Extract
@@ -17,6 +20,11 @@ PAIR_TABLES = (
     "stock_ledger",
 )
 RESEND_TABLES = (*PAIR_TABLES, "movement_types")
+ERP_TABLES = ("stock_ledger", "production_orders", "integration_queue")
+
+
+def held_documents(extract: Extract) -> DataFrame:
+    return document_holds(*map(extract.table, ERP_TABLES))
 
 
 def item_reconciliation(

@@ -53,9 +53,13 @@ def item_repair_report(
     data_dir: str,
     request: RepairRequest = FIRST_QUARTER,
     output: str | None = None,
+    repair: str | None = None,
 ) -> DataFrame:
-    """Report the repair routine's replies for a request's failing items, in sequence order."""
-    extract = Extract(spark, data_dir)
+    """Report the repair routine's replies for a request's failing items, in sequence order.
+
+    If ``repair`` names the folder that an executed repair published, its replies are reported.
+    """
+    extract = Extract(spark, data_dir, {"repair_replies": repair or data_dir})
     recipe = (request, extract.verify(*ITEM_TABLES, "repair_replies"))
     result = Publication(output_folder(spark, output), "repair_report", recipe)
     if not result.is_published():
@@ -80,9 +84,12 @@ def repair_results(spark: SparkSession, data_dir: str, output: str | None = None
     return repairs.in_sequence(result.read("results"))
 
 
-def repair_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether executed repairs worked: how often each item was tried, and its state now."""
-    extract = Extract(spark, data_dir)
+def repair_follow_up(spark: SparkSession, data_dir: str, repair: str | None = None) -> DataFrame:
+    """Check whether executed repairs worked: how often each item was tried, and its state now.
+
+    If ``repair`` names the folder that an executed repair published, its replies and ledger count.
+    """
+    extract = Extract(spark, data_dir).after(repair)
     verdicts = item_reconciliation(extract).verdicts()
     return repairs.repair_outcomes(extract.table("repair_replies"), verdicts)
 

@@ -51,6 +51,20 @@ def movement(record_id: int, doc_key: str | None, **changes) -> dict:
     return {"record_id": record_id, "doc_key": doc_key, **usual, **changes}
 
 
+def order(record_id: int, doc_key: str, **changes) -> dict:
+    """A production order that is already closed."""
+    usual = {
+        "order_id": "O1",
+        "branch": "0103",
+        "product": "E1",
+        "issued_on": "20230301",
+        "planned_end": " ",
+        "actual_end": "20230302",
+        "deleted": " ",
+    }
+    return {"record_id": record_id, "doc_key": doc_key, **usual, **changes}
+
+
 def message(record_id: int, doc_key: str = "D1", **changes) -> dict:
     usual = {
         "status": "1",

@@ -3,14 +3,26 @@ from datetime import date
 
 import pytest
 
-from crosstally.operators import delivery
 from crosstally.operators.events import EventRun, ResendSelection
 from crosstally.operators.repairs import RepairRequest
-from crosstally.plans.execution import INTEGRATE_EVERYTHING, event_delivery, item_repair_execute
+from crosstally.plans.audits_sql import REFERENCE_AUDIT
+from crosstally.plans.backfill import pair_resend_backfill
+from crosstally.plans.execution import (
+    INTEGRATE_EVERYTHING,
+    event_delivery,
+    event_payloads,
+    item_repair_execute,
+    item_repair_round_trip,
+)
 from crosstally.plans.items_sql import FAILING_ITEMS
 from crosstally.plans.loads_sql import QUEUE_PAYLOAD_LOAD
-from crosstally.plans.pairs_sql import DIVERGENT_DOCUMENTS, RECONCILE_PAIRS
+from crosstally.plans.pairs_sql import DIVERGENT_DOCUMENTS
+from crosstally.plans.prechecks_sql import BLOCKED_REPAIRS
+from crosstally.plans.queue_sql import FAILING_DOCUMENTS_LAST_MESSAGE
+from crosstally.plans.recovery import integration_recovery
+from crosstally.plans.repairs import item_repair_commands, item_repair_report, repair_follow_up
 from crosstally.plans.resend import pair_resend_send
+from crosstally.plans.unkeyed_sql import UNKEYED_POSTING_CANDIDATES
 from tests.support import (
     MASTER_DATA,
     bag,
@@ -19,11 +31,16 @@ from tests.support import (
     line,
     message,
     movement,
+    order,
     query,
     records,
     stored,
 )
 
+BLOCKED = f"FROM ({BLOCKED_REPAIRS}) WHERE action = 'escalate'"
+WAITING = f"SELECT doc_key FROM ({FAILING_DOCUMENTS_LAST_MESSAGE}) WHERE action = 'wait'"
+MARCH = RepairRequest("220", date(2023, 3, 1), date(2023, 3, 31))
+
 
 def assert_only_reversed_and_added(before: str, after: str, reversals: int, additions: int) -> None:
     old, new = (records(stored(folder, "stock_ledger")) for folder in (before, after))
@@ -33,6 +50,8 @@ def assert_only_reversed_and_added(before: str, after: str, reversals: int, addi
     assert len(added) == len(set(added)) == len(new) - len(old) == additions
     assert len({row["record_id"] for row in changed}) == reversals
     assert all(row == known[row["record_id"]] | {"reversed": "S"} for row in changed)
+    dangling = f"SELECT check_name, key_text FROM ({REFERENCE_AUDIT})"
+    assert set(bag(query(dangling, before, after))) <= set(bag(query(dangling, before)))
 
 
 @pytest.mark.parametrize("data", ["messy_data", "small_data"])
@@ -43,6 +62,9 @@ def test_repaired_items_are_fine_and_nothing_else_breaks(spark, request, output,
     repaired = {item for item, outcome in handled.items() if outcome in ("posted", "reposted")}
 
     assert repaired
+    for unsafe in (BLOCKED, UNKEYED_POSTING_CANDIDATES):
+        assert not repaired & set(bag(query(unsafe, folder), "doc_key", "item_no"))
+    assert not {(key,) for key, _ in repaired} & set(bag(query(WAITING, folder)))
     assert set(handled) == set(bag(query(FAILING_ITEMS, folder)))
     assert set(bag(query(FAILING_ITEMS, folder, f"{output}/repair"))) == set(handled) - repaired
     reversals = sum(row["reversed_movements"] for row in outcomes)
@@ -81,52 +103,146 @@ def test_fine_items_are_included_on_request(spark, extract, kind, outcome):
     assert list(bag(item_repair_execute(spark, folder, request), "outcome")) == [(outcome,)]
 
 
-def test_delivered_documents_are_posted_in_full(spark, small_data, output):
-    receipts = records(event_delivery(spark, small_data, output=output))
+def test_published_commands_are_answered_and_reported(spark, extract, output):
+    keys = ("WRONG", "CLOSED", "QUEUED", "TWICE", "TYPED")
+    folder = extract(
+        **MASTER_DATA,
+        inbound_headers=[header(key) for key in keys],
+        inbound_items=[line(key) for key in (*keys, "TWICE")],
+        stock_ledger=[movement(1, "WRONG", qty=3, unit="CX"), movement(2, None)],
+        production_orders=[order(1, "CLOSED")],
+        integration_queue=[message(1, "QUEUED")],
+    )
+    request = replace(MARCH, command="EXECUTE")
+    item_repair_commands(spark, folder, request, output)
+    item_repair_execute(spark, folder, output=output, commands=f"{output}/repair_commands")
+
+    repair = f"{output}/repair"
+    report = item_repair_report(spark, folder, request, output, repair)
+    assert [(row["seq"], row["doc_key"], row["message"]) for row in records(report)] == [
+        (1, "CLOSED", "blocked"),
+        (2, "QUEUED", "waiting"),
+        (3, "TWICE", "ambiguous"),
+        (4, "TYPED", "possibly_covered"),
+        (5, "WRONG", "reposted"),
+    ]
+    ledger = bag(stored(repair, "stock_ledger"), "record_id", "unit", "qty", "reversed")
+    assert set(ledger) == {(1, "CX", 3, "S"), (2, "KG", 10, " "), (3, "CX", 10, "")}
+    assert bag(repair_follow_up(spark, folder, repair), "state") == {("fixed",): 1, ("failing",): 4}
+
+
+def test_round_trip_previews_and_then_reverses(spark, extract, output, stopped):
+    folder = extract(
+        **MASTER_DATA,
+        inbound_headers=[header("b "), header("A")],
+        inbound_items=[line("B"), line("A", item_no=None), line("A", qty_pri=2.5, product="P2")],
+        stock_ledger=[movement(1, "B", qty=3), movement(1, "B", qty=3), movement(2, "A")],
+    )
+    reversal = replace(MARCH, integration_kind="ESTORNAR", product="P1", command="EXECUTE")
+    with stopped("round_trip"):
+        item_repair_round_trip(spark, folder, MARCH, reversal, output=output)
+    replies = item_repair_round_trip(spark, folder, MARCH, reversal, output=output)
+    columns = ("seq", "message", "doc_key", "item_no", "qty_pri", "live_records")
+    assert list(bag(replies, *columns)) == [
+        (1, "no_item_key", "A", None, 10.0, 0),
+        (2, "unmapped_product", "A", 1, 2.5, 1),
+        (3, "reposted", "B", 1, 10.0, 0),
+        (4, "nothing_to_reverse", "A", None, 10.0, 0),
+        (5, "reversed", "B", 1, 10.0, 0),
+    ]
+    ledger = stored(f"{output}/round_trip", "stock_ledger")
+    assert bag(ledger, "record_id", "reversed") == {(1, "S"): 2, (2, " "): 1}
+
+
+def test_accepted_documents_reconcile(spark, sample_data, output):
+    receipts = records(event_delivery(spark, sample_data, output=output))
     delivered = f"{output}/delivery-r1"
-    accepted = {row["doc_key"] for row in receipts if row["status"] == "2"}
-    pending = f"SELECT doc_key FROM ({RECONCILE_PAIRS}) WHERE verdict = 'PENDENTE INTEGRACAO'"
-    before = set(bag(query(DIVERGENT_DOCUMENTS, small_data)))
+    accepted = {(row["doc_key"],) for row in receipts if row["outcome"] == "accepted"}
+    before = set(bag(query(DIVERGENT_DOCUMENTS, sample_data)))
 
     assert {(row["doc_key"],) for row in receipts} == before
-    assert not accepted & {key for key, in bag(query(pending, small_data, delivered))}
-    assert len(bag(query(DIVERGENT_DOCUMENTS, small_data, delivered))) < len(before)
+    assert {"accepted", "blocked", "waiting", "unpaired_lot"} <= {r["outcome"] for r in receipts}
+    assert not accepted & set(bag(query(WAITING, sample_data)))
+    assert not accepted & set(bag(query(DIVERGENT_DOCUMENTS, sample_data, delivered)))
     totals = (
         sum(row[name] for row in receipts) for name in ("reversed_movements", "posted_movements")
     )
-    assert_only_reversed_and_added(small_data, delivered, *totals)
+    assert_only_reversed_and_added(sample_data, delivered, *totals)
 
 
-@pytest.mark.parametrize(
-    ("operation", "receipts"),
-    [
-        ("15", {("LOT", "2", 2, 1, 4), ("UNMAPPED", "3", 1, 0, 0)}),
-        ("16", {("LOT", "2", 2, 1, 0), ("UNMAPPED", "2", 1, 0, 0)}),
-    ],
-)
-def test_registered_run_is_delivered_once(spark, extract, output, monkeypatch, operation, receipts):
-    monkeypatch.setattr(delivery, "LINES_PER_MESSAGE", 3)
-    lines = [line("LOT", item_no=item, sub_item=sub) for item in (1, 2) for sub in (0, 1)]
-    folder = extract(
+@pytest.fixture
+def lots(extract) -> str:
+    lines = [line("LOT", item_no=item, sub_item=sub) for item in range(300) for sub in (0, 1)]
+    return extract(
         **MASTER_DATA,
         inbound_headers=[header(key, mv_type="T817") for key in ("LOT", "UNMAPPED", "UNMAPPED")],
         inbound_items=[*lines, line("UNMAPPED", product="P2")],
         stock_ledger=[movement(1, "LOT", pair_key="LOT-1", qty=3)],
         integration_queue=[message(40)],
     )
+
+
+@pytest.mark.parametrize(
+    ("operation", "batch", "receipts"),
+    [
+        ("15", 1, {("LOT", "accepted", 1, 600), ("UNMAPPED", "unmapped_product", 0, 0)}),
+        ("16", None, {("LOT", "accepted", 1, 0), ("UNMAPPED", "accepted", 0, 0)}),
+    ],
+    ids=["backfilled integration", "registered reversal"],
+)
+def test_events_are_delivered_once(spark, lots, output, operation, batch, receipts):
     run = EventRun("monday", operation)
-    pair_resend_send(spark, folder, ResendSelection("220", date.min, date.max), run, output)
+    if batch:
+        pair_resend_backfill(spark, lots, output=output)
+    else:
+        pair_resend_send(spark, lots, ResendSelection("220", date.min, date.max), run, output)
 
-    columns = ("doc_key", "status", "messages", "reversed_movements", "posted_movements")
+    columns = ("doc_key", "outcome", "reversed_movements", "posted_movements")
     for _ in range(2):
-        assert set(bag(event_delivery(spark, folder, run, output), *columns)) == receipts
+        assert set(bag(event_delivery(spark, lots, run, output, batch), *columns)) == receipts
     delivered = f"{output}/delivery-monday"
-    assert set(bag(stored(delivered, "integration_queue"), "record_id")) == {
-        (40,),
-        (41,),
-        (42,),
-        (43,),
-    }
+    assert set(bag(stored(delivered, "integration_queue"), "record_id")) == {(40,), (41,), (42,)}
     unpacked = query(f"FROM ({QUEUE_PAYLOAD_LOAD}) WHERE record_id > 40", delivered)
     keys = ("doc_key", "item_no", "sub_item", "product")
-    assert bag(unpacked, *keys, "qty") == bag(stored(folder, "inbound_items"), *keys, "qty_pri")
+    assert bag(unpacked, *keys, "qty") == bag(stored(lots, "inbound_items"), *keys, "qty_pri")
+
+
+def test_payloads_spell_out_nulls_and_repeats(spark, extract):
+    odd = line("A", item_no=None, product='ç"/\x1f ', qty_pri=0)
+    folder = extract(
+        inbound_headers=[header("a", mv_type="T817"), header("B", mv_type="T817", moved_on=None)],
+        inbound_items=[line("A", qty_pri=None), odd, odd],
+        registered_events=[
+            {"event_id": number, "doc_key": key, "operation": operation}
+            for number, key, operation in [(1, "A ", "15"), (2, "B", "16"), (3, "A", "17")]
+        ],
+    )
+    spelled = '{"item":null,"sub":0,"product":"Ç\\"/\\u001F","qty":0.000}'
+    lines = f'{spelled},{spelled},{{"item":1,"sub":0,"product":"P1","qty":null}}'
+    assert set(bag(event_payloads(spark, folder), "line_count", "payload")) == {
+        (3, f'{{"doc":"A","type":"T817","date":"20230301","operation":"15","lines":[{lines}]}}'),
+        (0, '{"doc":"B","type":"T817","date":null,"operation":"16","lines":[]}'),
+    }
+
+
+def test_recovery_resumes_without_posting_twice(spark, extract, output, stopped):
+    folder = extract(
+        **MASTER_DATA,
+        inbound_headers=[header("LOT", mv_type="T817"), header("NOTED"), header("QUEUED")],
+        inbound_items=[line("LOT"), line("LOT", sub_item=1), line("NOTED"), line("QUEUED")],
+        stock_ledger=[
+            movement(1, "NOTED", observation="ORIGEM.PLEA001"),
+            movement(2, "LOT", pair_key="LOT-1", qty=3),
+        ],
+        production_orders=[order(1, "LOT")],
+        integration_queue=[message(1, "LOT"), message(2, "QUEUED", imported_on="20231026")],
+    )
+    with stopped("delivery", after=True):
+        integration_recovery(spark, folder, output=output)
+    published = files_under(output)
+    assert bag(integration_recovery(spark, folder, output=output)) == {
+        ("pair", "LOT", True, True, False, 1, 2): 1,
+        ("item", "NOTED", False, True, False, 0, 1): 1,
+        ("item", "QUEUED", True, True, True, 0, 0): 1,
+    }
+    assert published.items() <= files_under(output).items()

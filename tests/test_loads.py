@@ -3,12 +3,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from crosstally.catalog import JOBS
 from crosstally.operators.audits import RepeatedKeyError
 from crosstally.plans.audits import key_audit
 from crosstally.plans.loads import documents_load, ledger_load, queue_payload_load
 from crosstally.plans.nightly import nightly_reconciliation
 from crosstally.sources.schemas import SchemaError
-from tests.support import as_arrow, bag, files_under, header, line, message, movement
+from tests.support import MASTER_DATA, as_arrow, bag, files_under, header, line, message, movement
 
 
 def part(output: str, load: str, name: str) -> list[dict]:
@@ -45,12 +46,46 @@ def test_rejected_messages_keep_their_payload(spark, extract, output):
     assert [row["line_no"] for row in part(output, "payload_load", "loaded")] == [1, 2]
 
 
+def test_odd_lines_cost_only_their_own_fields(spark, extract):
+    payloads = [
+        '{"doc":"A","lines":[{"item":1,"x":1,"x":2},{"item":2}]}',
+        '{"doc":"B","lines":[{"product":{"a":1}},{"product":[1,2]},{"product":true,"item":3}]}',
+        '{"doc":"C","lines":[{"product":"true"}]}',
+    ]
+    folder = extract(integration_queue=[message(n, payload=p) for n, p in enumerate(payloads)])
+    assert bag(queue_payload_load(spark, folder), "doc_key", "outcome", "item_no", "product") == {
+        ("A", "loaded", 1, None): 1,
+        ("A", "loaded", 2, None): 1,
+        ("B", "loaded", None, None): 2,
+        ("B", "loaded", 3, None): 1,
+        ("C", "loaded", None, "true"): 1,
+    }
+
+
+def test_a_payload_cannot_vouch_for_itself(spark, extract):
+    # Made up for this test: a broken payload that imitates the mark at the end of a complete one.
+    forged = '{"doc":"A","lines":[{"item":1}]},{"end_of_payload":true}] junk'
+    folder = extract(
+        **MASTER_DATA,
+        inbound_headers=[header("A")],
+        inbound_items=[line("A")],
+        integration_queue=[message(n, status="2", payload=forged) for n in (1, 2)],
+    )
+    assert bag(queue_payload_load(spark, folder), "outcome", "doc_key") == {("bad_json", None): 2}
+    traced = JOBS["failing_documents_last_message"](spark, folder)
+    assert bag(traced, "doc_key", "messages") == {("A", 0): 1}
+    for name in ("stream_document_status", "stream_resend_bursts", "stream_posting_timeouts"):
+        assert JOBS[name](spark, folder).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("job", "table", "column"),
     [
         (ledger_load, "stock_ledger", "qty"),
         (documents_load, "outbound_items", "sub_item"),
         (nightly_reconciliation, "production_orders", "deleted"),
+        (JOBS["integration_recovery"], "products", "description"),
+        (JOBS["stream_ledger_totals"], "stock_ledger", "reversed"),
     ],
 )
 def test_a_missing_column_stops_the_job(spark, extract, output, job, table, column):
@@ -62,6 +97,16 @@ def test_a_missing_column_stops_the_job(spark, extract, output, job, table, colu
     assert not files_under(output)
 
 
+@pytest.mark.parametrize("name", ["preflight_gate", "check_movements", "pair_resend_view"])
+def test_a_column_that_goes_missing_stops_a_check(spark, extract, name):
+    folder = extract()
+    assert JOBS["check_movements"](spark, folder).isEmpty()
+    file = Path(folder, "stock_ledger.parquet", "part-0.parquet")
+    pq.write_table(as_arrow("stock_ledger", []).drop_columns("observation"), file)
+    with pytest.raises(SchemaError, match="stock_ledger.observation is missing"):
+        JOBS[name](spark, folder)
+
+
 def test_strict_key_audit(spark, extract):
     unique = {
         "inbound_headers": [header("D1")],
