@@ -121,6 +121,17 @@ def test_saved_model_scores_without_seeing_outcomes(
     assert sorted(row[prediction] for row in first) == sorted(row[prediction] for row in second)
 
 
+def test_a_message_s_own_wait_does_not_reach_its_prediction(spark, extract, output):
+    def prediction(hours: int) -> float:
+        # No message arrives later, so this one's departure is part of nobody's load.
+        last = message(-1, imported_on="20231130", processed_at=datetime(2023, 11, 30, 12 + hours))
+        folder = extract(integration_queue=[*messy_tables(seed=5)["integration_queue"], last])
+        scores = learn_queue_wait(spark, folder, output=output).where("record_id = -1")
+        return scores.first().predicted_seconds
+
+    assert prediction(hours=0) == prediction(hours=9)
+
+
 @pytest.mark.parametrize("job", [learn_item_failure_risk, learn_queue_wait, learn_pair_yield])
 def test_scores_are_finite_without_any_history(spark, extract, job):
     dated = {"stock_date": OCTOBER, "moved_on": OCTOBER}
