@@ -70,13 +70,14 @@ def canonical_url(url: Column | str) -> Column:
     escapes and empty or dot segments. The other parameters are sorted.
     """
     host = F.regexp_replace(url_host(url), _HOST_NOISE, "")
-    segments = F.aggregate(
-        F.split(_unescaped(url_path(url)), "/"),
-        F.array().cast("array<string>"),
-        lambda kept, segment: F.when(segment.isin("", "."), kept)
-        .when(segment == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0))))
-        .otherwise(F.array_append(kept, segment)),
-    )
+    steps = F.array_remove(F.array_remove(F.split(_unescaped(url_path(url)), "/"), ""), ".")
+
+    def follow(kept: Column, step: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(step == "..", parent).otherwise(F.array_append(kept, step))
+
+    followed = F.aggregate(steps, F.array().cast("array<string>"), follow)
+    segments = F.when(F.array_contains(steps, ".."), followed).otherwise(steps)
     query = F.split(_unescaped(F.regexp_extract(url, _PARTS, 3)), "&")
     parameters = F.sort_array(F.filter(query, lambda part: (part != "") & ~part.rlike(_TRACKING)))
     page = F.concat(host, F.lit("/"), F.array_join(segments, "/"))
@@ -98,7 +99,7 @@ class Blocklist:
         self._filter = materialize(self._hashed(self.urls).groupBy("block").agg(*words))
 
     def screen(self, rows: DataFrame) -> DataFrame:
-        """Add ``suspect``, which is true of every row whose ``canonical`` is listed, and few more."""
+        """Add ``suspect``: true of every row whose ``canonical`` is listed, and of few more."""
         probed = self._hashed(rows).join(F.broadcast(self._filter), "block", "left")
         all_set = all_of(F.col(f"word{word}").bitwiseAND(_bit(word)) != 0 for word in range(_WORDS))
         suspect = F.col("canonical").isNotNull() & F.coalesce(all_set, F.lit(False))
@@ -110,7 +111,7 @@ class Blocklist:
 
 
 def judge_urls(pages: DataFrame, blocklist: Blocklist, rules: Sequence[Rule] = ()) -> DataFrame:
-    """For each row ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``canonical``, ``listed``.
+    """Per row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``canonical``, ``listed``.
 
     The longest fitting rule gives the verdict, and of equally long ones a blocking one. Without a
     rule, a listed page is blocked and any other allowed. A URL that is null or has no ``://`` has
