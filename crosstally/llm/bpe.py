@@ -17,7 +17,8 @@ from crosstally.llm.rows import or_empty
 from crosstally.llm.transducer import Merges, Transducer, Utf8Stream
 from crosstally.sources.files import Location
 
-# The pieces within which GPT-2 style vocabularies merge: contractions, words, numbers, marks, space.
+# The pieces within which GPT-2 style vocabularies merge: contractions, words, numbers, marks and
+# white space. Which characters are letters follows the Unicode version of the JVM.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Equal pieces among about so many go through the transducer once.

@@ -18,7 +18,7 @@ _MOST_LOG_ODDS = 30.0
 
 @dataclass(frozen=True)
 class Chain:
-    """Sequences in a row: one line of ``slots`` per kind of feature, and who is ``first`` in one."""
+    """Sequences in a row: a line of ``slots`` per kind of feature, and their ``first`` tokens."""
 
     slots: np.ndarray
     first: np.ndarray

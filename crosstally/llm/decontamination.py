@@ -81,15 +81,16 @@ def find_leaks(
             F.get("slots", step).alias("given"),
         ),
     )
+    match = ("id", "item", "reading", "size")
     extent = [F.min("start").alias("start"), F.max("end").alias("end")]
     # An alignment holds each window of one item at most once, however long the document is.
-    alignments = hits.groupBy("id", "item", "reading", "size", F.col("position") - F.col("place")).agg(
+    alignments = hits.groupBy(*match, F.col("position") - F.col("place")).agg(
         F.array_distinct(F.flatten(F.collect_set(pairings))).alias("pairings"), *extent
     )
     covered = (
         alignments.where(_consistency(F.col("pairings")) >= matching.least_consistency)
-        .select("id", "item", "reading", "size", "start", "end", F.inline("pairings"))
-        .groupBy("id", "item", "reading", "size")
+        .select(*match, "start", "end", F.inline("pairings"))
+        .groupBy(*match)
         .agg(
             F.size(F.collect_set("place")).alias("found"),
             F.size(F.collect_set(F.expr("if(asked = given, place, NULL)"))).alias("same"),
@@ -98,14 +99,14 @@ def find_leaks(
         .withColumn("coverage", F.col("found") / F.col("size"))
         .withColumn("changed_slots", F.col("found") - F.col("same"))
         .where(
-            (F.col("found") >= matching.enough_tokens) | (F.col("coverage") >= matching.enough_share)
+            (F.col("found") >= matching.enough_tokens)
+            | (F.col("coverage") >= matching.enough_share)
         )
     )
     best = F.max(F.struct("coverage", "changed_slots", "start", "end")).alias("best")
     named = lookup(covered, items.select("item", "item_id").distinct(), ["item"], "inner")
-    return named.groupBy(F.col("id").alias("doc_id"), "item_id").agg(best).select(
-        "doc_id", "item_id", "best.*"
-    )
+    leaks = named.groupBy(F.col("id").alias("doc_id"), "item_id").agg(best)
+    return leaks.select("doc_id", "item_id", "best.*")
 
 
 def contamination_report(documents: DataFrame, leaks: DataFrame) -> DataFrame:

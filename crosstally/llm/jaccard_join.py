@@ -44,14 +44,13 @@ def jaccard_components(
     per_set = (
         distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
         .join(roots.withColumnRenamed("node", "id"), "id", "left")
-        .selectExpr("digest", "coalesce(root, id) AS root", "copies - 1 + coalesce(links, 0) AS links")
-    )
-    alone = members.where("digest IS NULL")
-    return (
-        salted_lookup(linkable, per_set, "digest", ["id"])
-        .unionByName(alone.withColumns({"root": F.col("id"), "links": F.lit(0)}))
-        .selectExpr("id AS doc_id", "size AS n_shingles", "root AS component_id", "links AS n_links")
+        .selectExpr(
+            "digest", "ifnull(root, id) AS component_id", "copies - 1 + ifnull(links, 0) AS n_links"
+        )
     )
+    alone = members.where("digest IS NULL").selectExpr("*", "id AS component_id", "0L AS n_links")
+    everyone = salted_lookup(linkable, per_set, "digest", ["id"]).unionByName(alone)
+    return everyone.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -67,7 +66,8 @@ def _in_neighbourhoods(points: DataFrame, similarity: Similarity) -> DataFrame:
     therefore followed by so many others, less one, in either set.
     """
     needed = F.expr(f"(size * {similarity.percent} + 99) div 100")
-    rarest = F.slice("shingles", 1, F.greatest(F.size("shingles") - needed + 1, F.lit(0)).cast("int"))
+    spare = F.greatest(F.size("shingles") - needed, F.lit(0)).cast("int")
+    rarest = F.slice("shingles", 1, spare + 1)
     graph = points.select(F.explode(rarest).alias("a"), F.col("shingles")[0].alias("b")).distinct()
     regions = connected_components(graph).selectExpr("node AS rarest", "root AS region")
     return lookup(points.withColumn("rarest", F.col("shingles")[0]), regions, ["rarest"], "inner")

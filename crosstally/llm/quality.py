@@ -62,7 +62,7 @@ def fit_quality(
 def with_quality(documents: DataFrame, forest: Forest, name: str = "quality") -> DataFrame:
     """Add or replace the probability that the text is good.
 
-    A text that is null or has no words scores 0. Each row is judged alone and by nothing but its text.
+    A text that is null or has no words scores 0. Each row is judged by its own text alone.
     """
 
     def score(texts: list[str]) -> pa.Array:

@@ -38,7 +38,8 @@ def salted_lookup(
     salted = rows.withColumn("_salt", salt)
     asked = salted.select(key, "_salt").distinct()
     answers = asked.join(table.hint(hint) if hint else table, key)
-    return join_groups(salted, answers.hint(hint) if hint else answers, [key, "_salt"]).drop("_salt")
+    answers = answers.hint(hint) if hint else answers
+    return join_groups(salted, answers, [key, "_salt"]).drop("_salt")
 
 
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:

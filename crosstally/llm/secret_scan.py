@@ -64,7 +64,9 @@ WEAK_DETECTORS = (
         weak=True,
     ),
     Detector("url", ENDPOINT, r"""(?<![a-z])[a-z][a-z0-9+]{1,15}://[^\s"'<>]+""", weak=True),
-    Detector("host", ENDPOINT, rf"(?i)(?<![a-z])(host|server|endpoint){_IS}[\w.-]{{3,}}", weak=True),
+    Detector(
+        "host", ENDPOINT, rf"(?i)(?<![a-z])(host|server|endpoint){_IS}[\w.-]{{3,}}", weak=True
+    ),
     Detector("address", ENDPOINT, r"(?<![\d.])\d{1,3}(\.\d{1,3}){3}(:\d{1,5})?(?!\d)", weak=True),
 )
 DETECTORS = STRONG_DETECTORS + WEAK_DETECTORS
@@ -75,7 +77,7 @@ _SCOPE_BREAK = Detector("scope_break", None, r"\n(?=[\x20\t\r]*\n|\[[^\]\n]*\]\r
 def find_secrets(
     documents: DataFrame, detectors: Sequence[Detector] = DETECTORS, reach: int = 256
 ) -> DataFrame:
-    """One row per finding: ``doc_id``, ``kind``, ``role``, ``start``, ``end``, ``scope``, ``linked``.
+    """Per finding: ``doc_id``, ``kind``, ``role``, ``start``, ``end``, ``scope``, ``linked``.
 
     Offsets are code points, the end exclusive; the secret itself is not returned. A part is linked
     if a complementary one lies at most ``reach`` characters away in its scope. A secret complements

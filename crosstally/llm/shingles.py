@@ -15,8 +15,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.llm.chars import Chars, SpanHashes, chunks_with_ids, lists, mix, opens_run
-from crosstally.llm.chars import per_text, ranges
+from crosstally.llm.chars import (
+    Chars,
+    SpanHashes,
+    chunks_with_ids,
+    lists,
+    mix,
+    opens_run,
+    per_text,
+    ranges,
+)
 from crosstally.llm.rows import shuffle_width
 from crosstally.sources.scratch import materialize
 
@@ -79,28 +87,23 @@ class ShingleSpace:
         def as_lists(texts: list[str]) -> pa.ListArray:
             return lists(*shingle_sets(texts, similarity.words))
 
-        probed = F.pmod(F.xxhash64("id"), F.lit(_PROBE_EVERY)) == 0
-        self._outline = materialize(
-            self._texts.select("id", per_text(as_lists, "text", "ARRAY<BIGINT>").alias("set")).select(
-                "id",
-                F.struct(
-                    F.size("set").cast("long").alias("size"),
-                    F.xxhash64(F.lit(1), "set").alias("high"),
-                    F.xxhash64(F.lit(2), "set").alias("low"),
-                ).alias("digest"),
-                F.when(probed, F.col("set")).alias("probe"),
-            )
+        sets = self._texts.select("id", per_text(as_lists, "text", "ARRAY<BIGINT>").alias("set"))
+        digest = F.struct(
+            F.size("set").cast("long").alias("size"),
+            F.xxhash64(F.lit(1), "set").alias("high"),
+            F.xxhash64(F.lit(2), "set").alias("low"),
         )
+        probe = F.when(F.pmod(F.xxhash64("id"), F.lit(_PROBE_EVERY)) == 0, F.col("set"))
+        self._outline = materialize(sets.select("id", digest.alias("digest"), probe.alias("probe")))
 
     def digests(self) -> DataFrame:
         """Each ``id`` with the ``size`` of its set and a 128-bit ``digest`` of it.
 
         The digest is null if the set is empty, or if rows with that id have different sets.
         """
-        return self._outline.groupBy("id").agg(
-            F.max("digest.size").alias("size"),
-            F.expr("if(min(digest) = max(digest) AND max(digest.size) > 0, min(digest), NULL) digest"),
-        )
+        size = F.max("digest.size")
+        digest = F.when((F.min("digest") == F.max("digest")) & (size > 0), F.min("digest"))
+        return self._outline.groupBy("id").agg(size.alias("size"), digest.alias("digest"))
 
     def points(self, distinct: DataFrame) -> DataFrame:
         """Of sets given by ``id``, ``size`` and ``copies``, those that may link with another.
@@ -110,7 +113,8 @@ class ShingleSpace:
         """
         spark = distinct.sparkSession
         total = self._outline.agg(F.sum("digest.size")).first()[0] or 0
-        buckets = max(math.ceil(total / self._bucket_shingles), spark.sparkContext.defaultParallelism)
+        needed = math.ceil(total / self._bucket_shingles)
+        buckets = max(needed, spark.sparkContext.defaultParallelism)
         homes = max(4 * buckets, 2 * shuffle_width(spark))
         common = spark.sparkContext.broadcast(self._common_shingles())
         similarity, batch_size = self._similarity, self._bucket_shingles // 2
@@ -126,7 +130,8 @@ class ShingleSpace:
                 f"{_POSTINGS}, holders ARRAY<INT>",
             )
         )
-        homed = distinct.withColumn("bucket", F.arrow_udf(lambda ids: _homes(ids, homes), "INT")("id"))
+        home_of = F.arrow_udf(lambda ids: _homes(ids, homes), "INT")
+        homed = distinct.withColumn("bucket", home_of("id"))
         both = homed.groupBy("bucket").cogroup(shared.groupBy("bucket"))
         return both.applyInArrow(lambda sets, posted: _gather(sets, posted, similarity), _POINTS)
 

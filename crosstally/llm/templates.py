@@ -30,7 +30,7 @@ UNITS = """
 
 @dataclass(frozen=True)
 class Template:
-    """Tokens with their ``kind``, the hash of their ``value`` and the ``shape`` that is compared."""
+    """Tokens with their ``kind`` and the hash of their ``value``. Their ``shape`` is compared."""
 
     tokens: Spans
     kind: np.ndarray

@@ -4,8 +4,8 @@ The field is trained on labelled tokens. Where nobody has marked spans, the toke
 those of their documents: a word of a toxic document is toxic if it, or its stem, is far more
 frequent in toxic documents than in clean ones. No word list is involved.
 
-The model is fitted on a bounded sample, has a fixed size, and is broadcast. Scoring reads each whole
-text once and shuffles nothing.
+The model is fitted on a bounded sample, has a fixed size, and is broadcast. Scoring reads each
+whole text once and shuffles nothing.
 """
 
 from collections.abc import Sequence
@@ -119,7 +119,7 @@ def fit_toxicity(
 
 
 def _within_budget(rows: DataFrame, max_chars: int) -> DataFrame:
-    """Deal the distinct texts into lots with equal shares of the budget, and fill each in hash order."""
+    """Deal distinct texts into lots with equal shares of the budget; fill each in hash order."""
     share = max_chars // (2 * _SAMPLE_LOTS)
     size = F.length(or_empty("text")) + 1
     lot = Window.partitionBy("label", F.pmod("turn", F.lit(_SAMPLE_LOTS))).orderBy("turn")

@@ -127,7 +127,8 @@ def _publish(spark: SparkSession, sources: str, publication: Publication) -> Non
                 for source in batch["path"].to_pylist():
                     yield _rewrite(source, home)
 
-        draft.write("report", files.repartitionByRange(tasks, "path").mapInArrow(rewrite_all, _REPORT))
+        one_each = files.repartitionByRange(tasks, "path")
+        draft.write("report", one_each.mapInArrow(rewrite_all, _REPORT))
 
 
 def _rewrite(source: str, home: str) -> pa.RecordBatch:

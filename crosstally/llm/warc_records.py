@@ -10,7 +10,9 @@ from crosstally.sources.scratch import materialize
 
 PAGE_ID_FIELD = "WARC-Page-ID"
 
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The digits of Spark's base 32, and those of RFC 4648.
 _SPARK_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
@@ -29,7 +31,7 @@ def page_records(pages: DataFrame, captured_at: datetime, revisit_from: int = 0)
 
     Of equal payloads of at least ``revisit_from`` bytes, that of the smallest ``page_id`` is a
     response and the others revisit it. Null HTML is empty, a null URL is ``about:blank``, and white
-    space in a URL is escaped. Rows without an id are responses. Repeats of a row give equal records.
+    space in a URL is escaped. Rows without an id are responses. Repeated rows give equal records.
     """
     payload = or_empty("html")
     named = pages.select(
@@ -83,4 +85,5 @@ def _target_uri(url: Column) -> Column:
 def _record_id(*parts: str) -> Column:
     """A name-based UUID, so that a task that is run again writes the same records."""
     digest = F.md5(F.concat_ws(" ", *parts))
-    return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digest, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
