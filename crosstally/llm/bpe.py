@@ -4,7 +4,7 @@ Spark splits the texts into pieces. The merges are compiled once and broadcast.
 keeps its transducer with that broadcast, so the states it has worked out serve its later tasks too.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -59,6 +59,10 @@ class BytePairCodec:
 
         A null or unknown id, and bytes that are not UTF-8, become U+FFFD.
         """
+        return F.arrow_udf(self.batch_decoder(), "STRING")(ids)
+
+    def batch_decoder(self) -> Callable[[pa.Array], pa.Array]:
+        """``decode`` as a function of Arrow arrays, for a task that already holds the ids."""
         shared = self._shared
 
         def decode(arrays: pa.Array) -> pa.Array:
@@ -68,7 +72,7 @@ class BytePairCodec:
             texts = (spellings.text(flat[first:last]) for first, last in pairwise([0, *ends]))
             return pa.array((text.encode() for text in texts), pa.string())
 
-        return F.arrow_udf(decode, "STRING")(ids)
+        return decode
 
 
 class Spellings:
