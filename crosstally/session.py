@@ -13,6 +13,8 @@ JOB_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Rows can be long. Small batches keep the memory of Python workers low.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # JSON allows an object to repeat a key. The last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
