@@ -3,6 +3,8 @@
 Each stage takes the documents that the one before it kept. All but the last return whole rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from crosstally.llm.jaccard_join import drop_near_duplicates
 from crosstally.llm.jobs import TOXIC_FROM, corpus_table, default_codec, tokenized, toxicity_model
 from crosstally.llm.rows import free_name, without_documents
 from crosstally.llm.toxicity import with_toxicity
-from crosstally.sources.scratch import materialize, scratch_folder
+from crosstally.sources.scratch import condensed, scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +57,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the corpus in a folder. Each result is written as Parquet and reread."""
     docs = corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = condensed(spark, partial(stage, spark, docs, sf_dir))
     return docs
