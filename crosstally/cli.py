@@ -10,7 +10,7 @@ import inspect
 import json
 import logging
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import is_dataclass
 from datetime import date, datetime
 from pathlib import Path
@@ -54,11 +54,11 @@ def database_write_back(
 COMMANDS = JOBS | {job.__name__: job for job in (database_extract, database_write_back)}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    given = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, commands: Mapping[str, Callable] = COMMANDS) -> None:
+    given = vars(build_parser(commands).parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("crosstally").setLevel(logging.INFO)
-    job = COMMANDS[given["job"]]
+    job = commands[given["job"]]
     try:
         arguments = _arguments(job, given)
         result = job(build_session(), **arguments)
@@ -70,12 +70,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(given["show"], truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="crosstally", description=crosstally.__doc__)
-    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in COMMANDS.items():
+    choices = parser.add_subparsers(dest="job", required=True, metavar="job")
+    for name, job in commands.items():
         text = "\n\n".join(_explanations(job))
-        command = commands.add_parser(
+        command = choices.add_parser(
             name,
             help=text.splitlines()[0],
             description=text,
