@@ -7,7 +7,9 @@ from zlib import crc32
 
 import pytest
 
+from crosstally import cli
 from crosstally.llm import jobs
+from crosstally.llm.__main__ import JOBS
 from tests.llm.test_jaccard_join import brute_force
 from tests.support import assert_same_rows, bag, query, records, sql_of, stored
 
@@ -73,3 +75,13 @@ def test_secret_report_lists_the_strong_findings(spark, sample_data, texts):
 
     report = jobs.secret_report(spark, sample_data).drop("spans")
     assert bag(report) == {(doc_id, *expected(text)): 1 for doc_id, text in texts.items()}
+
+
+def test_a_blocklist_file_from_the_command_line(spark, small_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    page = records(stored(small_data, "pages"))[0]
+    (tmp_path / "list.txt").write_text(f"{page['url']}#anchor\n")
+    options = ["--blocklist", f"{tmp_path}/list.txt", "--save", f"{tmp_path}/judged.parquet"]
+    cli.main(["blocked_pages", small_data, *options], {job.__name__: job for job in JOBS})
+    judged = records(stored(tmp_path, "judged"))
+    assert [row["page_id"] for row in judged if row["verdict"] == "block"] == [page["page_id"]]
