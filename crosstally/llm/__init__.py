@@ -1,7 +1,10 @@
 """Prepare text for training language models: filter, deduplicate, tokenize, shard and archive it.
 
 Documents are rows with an integer ``doc_id`` and a ``text``; pages have ``page_id``, ``url`` and
-``html``. Other columns may have any name. Nothing else in the library depends on this package.
+``html``. For every operator, a text of any length is processed whole, an empty table gives an empty
+result, and other columns may have any name: they are passed on or ignored, never read.
+
+Nothing else in the library depends on this package.
 """
 
 import sys

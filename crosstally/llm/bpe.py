@@ -40,7 +40,11 @@ class BytePairCodec:
         return cls(spark, Merges.from_rank_file(Location(spark, path).read_text()), pattern)
 
     def encode(self, text: Column | str) -> Column:
-        """The ids of each match of the split pattern, in a row. Null and empty texts have none."""
+        """The ids of each match of the split pattern, over the whole text.
+
+        Null and empty texts have none. Of equal merges the leftmost is made first. No other row or
+        column affects the result.
+        """
         shared = self._shared
 
         def encode(texts: pa.Array) -> pa.Array:

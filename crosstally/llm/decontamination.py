@@ -61,6 +61,7 @@ def find_leaks(
     ``coverage`` is the share of the item's tokens that were found, between the code points
     ``start`` and ``end``. ``changed_slots`` counts those that hold another value in the document.
     Null and empty texts match nothing, nor do documents without an id. Repeated rows count once.
+    Texts are searched whole, other columns are ignored, and an empty side gives no rows.
     """
     matching = matching or Matching()
     items = materialize(benchmark.select("item_id", "text", F.xxhash64("text").alias("item")))

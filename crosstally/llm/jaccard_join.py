@@ -30,6 +30,8 @@ def jaccard_components(
     The component is the smallest id that links lead to, and ``n_links`` counts the linked
     documents, copies included. A text that is null or has no words links with nothing. So does an
     id whose rows have different sets; it shows the largest size. Rows without an id are left out.
+    Texts count whole, other columns are ignored, and an empty table gives no rows.
+
     ``regions`` and ``bucket_shingles`` size the tasks and don't affect the result.
     """
     space = ShingleSpace(documents, similarity, bucket_shingles)

@@ -62,7 +62,8 @@ def fit_quality(
 def with_quality(documents: DataFrame, forest: Forest, name: str = "quality") -> DataFrame:
     """Add or replace the probability that the text is good.
 
-    A text that is null or has no words scores 0. Each row is judged by its own text alone.
+    A text that is null or has no words scores 0. Each row, repeated or not, is judged alone and
+    by its whole text. All rows and other columns are kept, so an empty table stays empty.
     """
 
     def score(texts: list[str]) -> pa.Array:

@@ -84,7 +84,8 @@ def find_secrets(
     an identifier or an endpoint, and the other way round. Weak parts are reported only if linked.
 
     Null and empty texts have no findings. Repeats of a row are reported once. Rows that share an
-    id, or have none, are scanned separately.
+    id, or have none, are scanned separately. Texts are scanned whole, other columns are ignored,
+    and an empty table gives no rows.
     """
     parts = materialize(_parts(documents, detectors))
     # Parts are joined cell by cell, so each meets a bounded number of others in any text.

@@ -70,9 +70,10 @@ def assign_shards(
     """Add or replace ``shard`` and ``slot``, a row's place in its shard, gapless from 0.
 
     Rows with equal ``key`` share a shard. Slots follow the hash of ``row_id``, which shuffles a
-    shard in a repeatable way; rows that repeat an id, or have none, get consecutive slots. Every
-    row is kept. No task holds a whole shard: each numbers a range of hashes, and adds the count of
-    the ranges before it.
+    shard in a repeatable way; rows that repeat an id, or have none, get consecutive slots. All
+    rows and other columns are kept, so an empty table stays empty.
+
+    No task holds a whole shard: each numbers a range of hashes, and adds the count of those before.
     """
     block, before = free_name(rows, "block"), free_name(rows, "before")
     order = F.xxhash64(F.lit("slot"), F.col(row_id).cast("string"))
@@ -91,6 +92,15 @@ def assign_shards(
     )
 
 
+def write_shards(placed: DataFrame, folder: str) -> None:
+    """Write the rows of ``assign_shards`` to a new folder, with a subfolder per shard.
+
+    Read in the order of their names, a shard's files give its rows by slot.
+    """
+    ranged = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ranged.write.parquet(folder, partitionBy="shard")
+
+
 def moved_rows(
     rows: DataFrame, before: ShardTree, after: ShardTree, key: str = "doc_id"
 ) -> DataFrame:

@@ -70,7 +70,8 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "toxic
 
     A span is a run of words that are more likely toxic than not: ``start`` and exclusive ``end`` in
     code points, and the highest ``probability`` in it. A text that is null or has no words scores
-    0. Each row is judged alone and by nothing but its text.
+    0. Each row, repeated or not, is judged alone and by nothing but its whole text. All rows and
+    other columns are kept, so an empty table stays empty.
     """
     weights = documents.sparkSession.sparkContext.broadcast(model.crf.weights)
     transitions, calibration = model.crf.transitions, model.calibration

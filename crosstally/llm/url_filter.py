@@ -116,6 +116,7 @@ def judge_urls(pages: DataFrame, blocklist: Blocklist, rules: Sequence[Rule] = (
     The longest fitting rule gives the verdict, and of equally long ones a blocking one. Without a
     rule, a listed page is blocked and any other allowed. A URL that is null or has no ``://`` has
     an empty host and path, and is allowed. Repeated rows and null ids are judged like any other.
+    URLs may be of any length, other columns are ignored, and no pages give no rows.
     """
     parsed = pages.select(
         "page_id",

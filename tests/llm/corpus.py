@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from crosstally.llm.shingles import Similarity
+
 ODD_TEXTS = [None, "", " \t\n", "x", "İß \U0001f404\x00 e\u0301\u00a0\u2028", "long text " * 30_000]
 
 # Names that the operators use for columns of their own.
@@ -35,6 +37,29 @@ def prose(pick: random.Random, length: int) -> list[str]:
     return ["".join(pick.choices(syllables, k=pick.randint(1, 3))) for _ in range(length)]
 
 
+def all_pairs_components(rows: list[tuple], similarity: Similarity = Similarity()) -> dict:
+    """The result of the Jaccard join, from comparing every document with every other."""
+    sets = {}
+    for doc_id, text in rows:
+        words = (text or "").encode().lower().split()
+        starts = range(max(len(words) - similarity.words, 0) + 1) if words else []
+        sets[doc_id] = {b" ".join(words[at : at + similarity.words]) for at in starts}
+
+    def linked(a: set, b: set) -> bool:
+        common = len(a & b)
+        return common > 0 and 100 * common >= similarity.percent * (len(a) + len(b) - common)
+
+    partners = {a: {b for b in sets if a != b and linked(sets[a], sets[b])} for a in sets}
+    result = {}
+    for start in sets:
+        reached, pending = {start}, [start]
+        for here in pending:
+            pending += partners[here] - reached
+            reached |= partners[here]
+        result[start, len(sets[start]), min(reached), len(partners[start])] = 1
+    return result
+
+
 def runs_python(rows: DataFrame) -> bool:
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return any(word in plan for word in ("Python", "Pandas", "InArrow"))

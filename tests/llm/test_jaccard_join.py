@@ -5,32 +5,10 @@ import pytest
 from crosstally.llm import voronoi
 from crosstally.llm.jaccard_join import jaccard_components
 from crosstally.llm.shingles import Similarity
-from tests.llm.corpus import ODD_TEXTS, documents, frame, prose
+from tests.llm.corpus import ODD_TEXTS, all_pairs_components, documents, frame, prose
 from tests.support import bag
 
 
-def brute_force(rows: list[tuple], similarity: Similarity = Similarity()) -> dict:
-    sets = {}
-    for doc_id, text in rows:
-        words = (text or "").encode().lower().split()
-        starts = range(max(len(words) - similarity.words, 0) + 1) if words else []
-        sets[doc_id] = {b" ".join(words[at : at + similarity.words]) for at in starts}
-
-    def linked(a: set, b: set) -> bool:
-        common = len(a & b)
-        return common > 0 and 100 * common >= similarity.percent * (len(a) + len(b) - common)
-
-    partners = {a: {b for b in sets if a != b and linked(sets[a], sets[b])} for a in sets}
-    result = {}
-    for start in sets:
-        reached, pending = {start}, [start]
-        for here in pending:
-            pending += partners[here] - reached
-            reached |= partners[here]
-        result[start, len(sets[start]), min(reached), len(partners[start])] = 1
-    return result
-
-
 def families(seed: int, count: int) -> list[tuple]:
     """Texts with a common passage, each a copy of an earlier one with a few changes or none."""
     pick = random.Random(seed)
@@ -48,7 +26,7 @@ def families(seed: int, count: int) -> list[tuple]:
 def test_edge_cases_equal_brute_force(spark):
     texts = ["a b c d e f g h", "A b\tc d e f\vg", "a b c d e f", "É b", "é b", "é\xa0b", "é  B "]
     rows = [*enumerate(texts + ODD_TEXTS * 2, 1000), *families(1, 150)]
-    assert bag(jaccard_components(documents(spark, rows + rows[:3]))) == brute_force(rows)
+    assert bag(jaccard_components(documents(spark, rows + rows[:3]))) == all_pairs_components(rows)
 
 
 def test_recursive_regions_lose_and_double_no_link(spark, monkeypatch):
@@ -57,7 +35,7 @@ def test_recursive_regions_lose_and_double_no_link(spark, monkeypatch):
     rows, similarity = families(2, 200), Similarity(words=3, percent=80)
     tight = voronoi.Regions(points=16, most_pivots=3)
     found = jaccard_components(documents(spark, rows), similarity, tight, bucket_shingles=1000)
-    assert bag(found) == brute_force(rows, similarity)
+    assert bag(found) == all_pairs_components(rows, similarity)
     assert len(levels) > 1
 
 

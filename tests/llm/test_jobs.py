@@ -10,7 +10,7 @@ import pytest
 from crosstally import cli
 from crosstally.llm import jobs
 from crosstally.llm.__main__ import JOBS
-from tests.llm.test_jaccard_join import brute_force
+from tests.llm.corpus import all_pairs_components
 from tests.support import assert_same_rows, bag, query, records, sql_of, stored
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
@@ -49,7 +49,7 @@ def test_quoted_benchmark_items_are_found_and_little_else(spark, sample_data, te
 
 def test_near_duplicates_equal_brute_force(spark, small_data):
     rows = list(bag(stored(small_data, "documents"), "doc_id", "text"))
-    assert bag(jobs.near_duplicates(spark, small_data)) == brute_force(rows)
+    assert bag(jobs.near_duplicates(spark, small_data)) == all_pairs_components(rows)
 
 
 def test_shard_plan_grows_only_into_the_new_shard(spark, sample_data, texts):

@@ -1,8 +1,9 @@
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
-from crosstally.llm.sharding import Shard, ShardTree, assign_shards, moved_rows
+from crosstally.llm.sharding import Shard, ShardTree, assign_shards, moved_rows, write_shards
 from tests.llm.corpus import ODD_TEXTS, documents, runs_python
 from tests.support import bag
 
@@ -48,6 +49,14 @@ def test_slots_are_gapless_and_repeatable_with_odd_rows(spark, configure):
     assert assign_shards(documents(spark, []), TREE).isEmpty()
 
 
+def test_written_shards_are_in_slot_order(keys, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    write_shards(assign_shards(keys, ShardTree.uniform(2)), f"{tmp_path}/shards")
+    files = sorted(tmp_path.glob("shards/shard=1/*.parquet"))
+    slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+    assert len(files) > 1 and slots == list(range(len(slots)))
+
+
 @pytest.mark.parametrize("shards", [[], [Shard(0, "a", "x", -1)], [Shard(0, "a", "x")] * 2])
 def test_impossible_trees_are_refused(shards):
     with pytest.raises(ValueError):
