@@ -66,7 +66,7 @@ class Extract:
         """Read a table as a stream of the files that arrive in it."""
         path = self.path(table)
         files = Location(self.spark, path)
-        if files.is_file() or files.names("[^_.]*"):
+        if files.is_file() or files.holds("[^_.]*"):
             self.verify(table)
         if files.is_file():
             # A file stream watches a folder or a pattern, so name the file by a pattern.

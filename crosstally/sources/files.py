@@ -27,6 +27,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.getFileStatus(self._path).isFile()
 
+    def holds(self, pattern: str) -> bool:
+        """Some name in this folder matches a glob pattern."""
+        return bool(self._fs.globStatus((self / pattern)._path))
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names in this folder that match a glob pattern."""
         matches = self._fs.globStatus((self / pattern)._path) or []

@@ -77,7 +77,7 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def _written(rows: DataFrame, folder: Location) -> DataFrame:
     path = f"{folder.path}/rows"
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     table = folder.spark.read.schema(rows.schema).parquet(path)
     _folders[table] = folder
     return table
