@@ -1,6 +1,7 @@
 """From raw documents to training tokens: clean, deduplicate, decontaminate and encode.
 
-Each stage takes the documents that the one before it kept. All but the last return whole rows.
+Each stage takes the documents that the one before it kept. All but the last return whole rows,
+whatever other columns they have, and an empty corpus stays empty.
 """
 
 from functools import partial
