@@ -101,13 +101,11 @@ def _split(rows: DataFrame, level: int, similarity: Similarity, regions: Regions
 
     # Where the last split hardly helped, all pivots tie. That splits evenly, so the recursion ends.
     tie = F.when(4 * F.col("load") > 3 * F.col("parent_load"), 1.0).otherwise(_TIE)
-    placed = measured.withColumns(
-        {"homes": _cells_within(tie), "reached": _cells_within(tie + 2 * similarity.radius + _ROUNDING)}
-    ).select(
-        *rows.columns,
-        F.get("homes", F.pmod(F.hash(draw), F.size("homes"))).alias("home"),
-        F.explode("reached").alias("other"),
-    )
+    homes = _cells_within(tie)
+    homed = measured.withColumn("home", F.get(homes, F.pmod(F.hash(draw), F.size(homes))))
+    # From a plain explode Spark would infer a filter, which measures all distances again per cell.
+    reached = F.explode_outer(_cells_within(tie + 2 * similarity.radius + _ROUNDING))
+    placed = homed.withColumn("other", reached)
     home, other = F.col("home"), F.col("other")
     side = (
         F.when((F.col("side") != _BOTH) | (home == other), F.col("side"))
@@ -131,7 +129,8 @@ def _distance(pivot: Column) -> Column:
 def _cells_within(margin: Column) -> Column:
     """The cells whose pivot is at most ``margin`` farther from the point than the nearest."""
     cells = F.sequence(F.lit(0), F.size("distances") - 1)
-    return F.filter(cells, lambda cell: F.get("distances", cell) <= F.array_min("distances") + margin)
+    limit = F.array_min("distances") + margin
+    return F.filter(cells, lambda cell: F.get("distances", cell) <= limit)
 
 
 def _join(region: pa.Table, similarity: Similarity) -> pa.Table:
@@ -172,7 +171,9 @@ def _join(region: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({name: values[links > 0] for name, values in found.items()})
 
 
-def _intersections(owner: np.ndarray, shingle: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def _intersections(
+    owner: np.ndarray, shingle: np.ndarray, a: np.ndarray, b: np.ndarray
+) -> np.ndarray:
     """How many shingles each of the points ``a`` shares with each other one of the points ``b``."""
     in_a, in_b = np.isin(owner, a), np.isin(owner, b)
     held_a, held_b, held = (
