@@ -22,7 +22,7 @@ from crosstally.sources.files import Location
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Equal pieces among about so many go through the transducer once.
-_CHUNK_PIECES = 1 << 20
+_CHUNK_PIECES = 1 << 18
 # Tokens that the decoder takes at a time.
 _DECODE_STEP = 2048
 
@@ -107,4 +107,6 @@ def _encode_chunk(transducer: Transducer, texts: pa.ListArray) -> pa.ListArray:
     pieces = texts.flatten().dictionary_encode()
     encoded = transducer.encode_all(pieces.dictionary.cast(pa.binary())).take(pieces.indices)
     first_pieces = pc.subtract(texts.offsets, texts.offsets[0])
+    # Left to itself, Arrow's allocator holds on to the memory of all earlier chunks.
+    pa.default_memory_pool().release_unused()
     return pa.ListArray.from_arrays(encoded.offsets.take(first_pieces), encoded.values)

@@ -197,6 +197,8 @@ class Transducer:
     def _make_room(self) -> None:
         if len(self._arcs) > self._most_arcs:
             self._forget()
+        elif len(self._endings) > self._most_arcs // 10:
+            self._endings = {b"": ()}
 
     def _forget(self) -> None:
         self._states, self._pending, self._endings = {b"": 0}, [b""], {b"": ()}
