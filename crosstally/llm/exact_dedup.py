@@ -86,9 +86,9 @@ class DigestIndex:
         def identity(doc_id: str, digest: Column) -> Column:
             return F.struct(F.col(doc_id).cast("long").alias("id"), digest.alias("digest"))
 
-        distinct = once_each(documents.withColumn(key, identity("doc_id", text_digest("text"))), key)
+        named = documents.withColumn(key, identity("doc_id", text_digest("text")))
         wanted = keepers.select(identity("keep_id", F.col("digest")).alias(key))
-        return distinct.join(wanted, key, "left_semi").drop(key)
+        return once_each(named, key).join(wanted, key).drop(key)
 
     @staticmethod
     def _digests(documents: DataFrame) -> DataFrame:
@@ -97,10 +97,11 @@ class DigestIndex:
 
     def _admit(self, digests: DataFrame) -> DataFrame:
         """Append the new digests. Returns each digest's ``group_size`` and indexed ``keep_id``."""
-        groups = digests.groupBy("digest")
-        new = self.unseen(groups.agg(F.min("doc_id").alias("keep_id")))
-        new.write.insertInto(self._table)
-        return self._merged(groups.agg(F.count("*").alias("group_size")), "inner")
+        first, size = F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+        # Written down, or Spark would move the anti-join before the step that collapses copies.
+        groups = materialize(digests.groupBy("digest").agg(first, size))
+        self.unseen(groups.drop("group_size")).write.insertInto(self._table)
+        return self._merged(groups.drop("keep_id"), "inner")
 
     def _merged(self, rows: DataFrame, how: str) -> DataFrame:
         # Partitioned like the index, the rows meet it in place and add one file to each bucket.
