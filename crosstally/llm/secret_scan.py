@@ -20,53 +20,42 @@ IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
 @dataclass(frozen=True)
 class Detector:
-    """Takes the leftmost, non-overlapping matches of ``pattern`` in which ``check`` is found.
+    """Takes the leftmost, non-overlapping matches of ``pattern``, which must not be empty.
 
-    Both are Java regular expressions, and ``pattern`` must not match the empty text.
+    A match yields its ``group``, which must end where the match does, if ``check`` is found in
+    that. Both are Java regular expressions.
     """
 
     kind: str
     role: str | None
     pattern: str
+    group: int = 0
     check: str = ""
     weak: bool = False
 
 
-_IS = r"""["']?\x20*[:=]\x20*["']?"""
-_VALUE = "[A-Za-z0-9+/_.=-]"
-_PASSWORD_IS = f"(?i:password|passwd|secret|token|api_?key){_IS}"
+def _assigned(names: str, value: str) -> str:
+    """A pattern for ``name = value`` and the like, with the value as group 1."""
+    return rf"""(?i:{names})["']?\x20*[:=]\x20*["']?({value})"""
+
+
+_PASSWORD = _assigned("password|passwd|secret|token|api_?key", "[A-Za-z0-9+/_.=-]+")
+_USER = _assigned("(?<![a-z])(?:user_?name|user|login|account|client_?id)", r"[\w.@+-]{2,}")
+_HOST = _assigned("(?<![a-z])(?:host|server|endpoint)", r"[\w.-]{3,}")
+_BASE64 = "(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,}={0,2}"
 
 STRONG_DETECTORS = (
-    Detector("assign", SECRET, f"{_PASSWORD_IS}{_VALUE}+", f"^{_PASSWORD_IS}{_VALUE}{{12}}"),
+    Detector("assign", SECRET, _PASSWORD, group=1, check=".{12}"),
     Detector("access", IDENTIFIER, "AKIA[A-Z0-9]{14,}"),
     Detector("hex", SECRET, "[0-9a-f]{16,}"),
 )
 WEAK_DETECTORS = (
-    Detector(
-        "short_password",
-        SECRET,
-        f"{_PASSWORD_IS}{_VALUE}+",
-        f"^{_PASSWORD_IS}{_VALUE}{{4,11}}$",
-        weak=True,
-    ),
+    Detector("short_password", SECRET, _PASSWORD, group=1, check="^.{4,11}$", weak=True),
     Detector("url_password", SECRET, r"://[^\s:/@]+:[^\s/@]+@", weak=True),
-    Detector(
-        "opaque",
-        SECRET,
-        "(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,}={0,2}",
-        "^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])",
-        weak=True,
-    ),
-    Detector(
-        "user",
-        IDENTIFIER,
-        rf"(?i)(?<![a-z])(user_?name|user|login|account|client_?id){_IS}[\w.@+-]{{2,}}",
-        weak=True,
-    ),
+    Detector("opaque", SECRET, _BASE64, check="^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])", weak=True),
+    Detector("user", IDENTIFIER, _USER, group=1, weak=True),
     Detector("url", ENDPOINT, r"""(?<![a-z])[a-z][a-z0-9+]{1,15}://[^\s"'<>]+""", weak=True),
-    Detector(
-        "host", ENDPOINT, rf"(?i)(?<![a-z])(host|server|endpoint){_IS}[\w.-]{{3,}}", weak=True
-    ),
+    Detector("host", ENDPOINT, _HOST, group=1, weak=True),
     Detector("address", ENDPOINT, r"(?<![\d.])\d{1,3}(\.\d{1,3}){3}(:\d{1,5})?(?!\d)", weak=True),
 )
 DETECTORS = STRONG_DETECTORS + WEAK_DETECTORS
@@ -125,31 +114,34 @@ def _parts(documents: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     return (
         matches.distinct()
         .repartition("source")
-        .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(of_kind))
+        .withColumn("end", F.sum("advance").over(of_kind))
         .withColumn("start", F.col("end") - F.col("length"))
         .withColumn("scope", F.count_if(F.col("role").isNull()).over(in_text))
         .where("accepted AND role IS NOT NULL")
         .withColumn("is_secret", F.col("role") == SECRET)
-        .drop("ordinal", "gap", "length", "accepted")
+        .drop("ordinal", "advance", "length", "accepted")
     )
 
 
 def _matches(text: Column, detector: Detector) -> Column:
-    """Each match's length and that of the gap before it, which add up to offsets in linear time."""
-    found = F.regexp_extract_all(text, F.lit(detector.pattern), 0).alias("found")
-    pieces = F.arrays_zip(found, F.split(text, detector.pattern).alias("gap"))
-    return F.transform(
-        F.filter(pieces, lambda piece: piece["found"].isNotNull()),
-        lambda piece, ordinal: F.struct(
+    """Each match with how far it ends after the one before. Those add up to offsets."""
+
+    def described(piece: Column, ordinal: Column) -> Column:
+        value = F.regexp_extract(piece["found"], detector.pattern, detector.group)
+        value = value if detector.group else piece["found"]
+        return F.struct(
             F.lit(detector.kind).alias("kind"),
             F.lit(detector.role).cast("string").alias("role"),
             F.lit(detector.weak).alias("weak"),
             ordinal.alias("ordinal"),
-            F.length(piece["gap"]).alias("gap"),
-            F.length(piece["found"]).alias("length"),
-            piece["found"].rlike(detector.check).alias("accepted"),
-        ),
-    )
+            (F.length(piece["gap"]) + F.length(piece["found"])).alias("advance"),
+            F.length(value).alias("length"),
+            value.rlike(detector.check).alias("accepted"),
+        )
+
+    found = F.regexp_extract_all(text, F.lit(detector.pattern), 0).alias("found")
+    pieces = F.arrays_zip(found, F.split(text, detector.pattern).alias("gap"))
+    return F.transform(F.filter(pieces, lambda piece: piece["found"].isNotNull()), described)
 
 
 def _in_cells(parts: DataFrame, first: Column, last: Column, width: int) -> DataFrame:

@@ -64,7 +64,7 @@ def test_shard_plan_grows_only_into_the_new_shard(spark, sample_data, texts):
 def test_secret_report_lists_the_strong_findings(spark, sample_data, texts):
     def expected(text: str) -> tuple:
         found = {
-            "assign": [m.span() for m in re.finditer(ASSIGNMENT, text) if len(m[2]) >= 12],
+            "assign": [m.span(2) for m in re.finditer(ASSIGNMENT, text) if len(m[2]) >= 12],
             "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18],
             "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16],
         }

@@ -32,10 +32,10 @@ FRAGMENTS = [
 def brute_force(text: str, reach: int) -> list[tuple]:
     breaks = [found.start() for found in re.finditer(r"\n(?= *\n|\[next]\n)", text)]
     parts = [
-        (detector, *found.span(), sum(at < found.start() for at in breaks))
+        (detector, *found.span(detector.group), sum(at < found.start() for at in breaks))
         for detector in DETECTORS
         for found in re.finditer(detector.pattern, text, re.ASCII)
-        if re.search(detector.check, found[0], re.ASCII)
+        if re.search(detector.check, found[detector.group], re.ASCII)
     ]
     findings = []
     for detector, start, end, scope in parts:
@@ -73,6 +73,11 @@ def test_weak_parts_need_a_complement_in_their_scope(spark):
     assert set(found) == {(n, kind) for n, own in enumerate(kinds.values()) for kind in own}
 
 
+def test_of_an_assignment_only_the_value_is_reported(spark):
+    found = find_secrets(documents(spark, [(1, 'é API_KEY = "0123456789abcdef"')]))
+    assert set(bag(found, "kind", "start", "end")) == {("assign", 13, 29), ("hex", 13, 29)}
+
+
 def test_odd_rows(spark):
     rows = [(1, ACCESS), (1, ACCESS), (None, ACCESS), (None, f"a {ACCESS}")]
     rows += [(2, "0123456789abcdef user=ann " * 5000), *((3, text) for text in ODD_TEXTS)]
