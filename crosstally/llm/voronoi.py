@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crosstally.llm.rows import shuffle_width
 from crosstally.llm.shingles import Similarity
 from crosstally.operators.blocks import lowest_linked
 from crosstally.operators.joins import lookup
@@ -86,7 +87,8 @@ def _split(rows: DataFrame, level: int, similarity: Similarity, regions: Regions
     draw = F.xxhash64("id", F.lit(level))
     cells = F.least(F.ceil(3 * F.col("load") / regions.points), F.lit(regions.most_pivots))
     # Every slice of a region gets the pivots, so a region of any size is measured by many tasks.
-    slices = F.ceil(16 * F.col("load") / regions.points)
+    most_slices = F.lit(4 * shuffle_width(rows.sparkSession))
+    slices = F.least(F.ceil(16 * F.col("load") / regions.points), most_slices)
     pivots = (
         rows.groupBy("region", "load", F.pmod(draw, cells))
         .agg(F.min_by(F.struct("id", "size", "shingles"), draw).alias("pivot"))
