@@ -89,9 +89,10 @@ def find_secrets(
         lambda other: (other["start"] <= F.col("end") + reach)
         & (other["end"] >= F.col("start") - reach),
     )
+    # The partners are never broadcast: their file's size says little about their size in memory.
     return (
         _in_cells(parts, F.col("start"), F.col("end"), width)
-        .join(partners, ["source", "scope", "cell", "is_secret"], "left")
+        .join(partners.hint("merge"), ["source", "scope", "cell", "is_secret"], "left")
         .groupBy("source", "kind", "role", "start", "end", "scope", "weak")
         .agg(F.coalesce(F.bool_or(close), F.lit(False)).alias("linked"))
         .where("linked OR NOT weak")
