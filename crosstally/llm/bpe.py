@@ -18,9 +18,13 @@ from crosstally.llm.transducer import Merges, Transducer, Utf8Stream
 from crosstally.sources.files import Location
 
 # The pieces within which GPT-2 style vocabularies merge: contractions, words, numbers, marks and
-# white space. Which characters are letters follows the Unicode version of the JVM.
+# white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The Unicode version by which tiktoken tells letters and numbers, and that of Java 17's patterns.
+UNICODE_VERSION = "16.0"
+_JAVA_UNICODE_VERSION = "13.0"
+
 # Equal pieces among about so many go through the transducer once.
 _CHUNK_PIECES = 1 << 18
 # Tokens that the decoder takes at a time.
@@ -31,7 +35,7 @@ class BytePairCodec:
     """Columns that encode and decode with one vocabulary. There are no special tokens."""
 
     def __init__(self, spark: SparkSession, merges: Merges, pattern: str = SPLIT_PATTERN):
-        self._pattern = pattern
+        self._pattern = _java_pattern(spark, pattern)
         self._shared = spark.sparkContext.broadcast({"ranks": merges.ranks, "parts": merges.parts})
 
     @classmethod
@@ -55,7 +59,7 @@ class BytePairCodec:
             chunks = (texts[first:last] for first, last in pairwise([0, *cuts, len(texts)]))
             return pa.concat_arrays([_encode_chunk(kept["transducer"], chunk) for chunk in chunks])
 
-        pieces = F.regexp_extract_all(or_empty(text), F.lit(f"(?U){self._pattern}"), 0)
+        pieces = F.regexp_extract_all(or_empty(text), F.lit(self._pattern), 0)
         return F.arrow_udf(encode, "ARRAY<INT>")(pieces)
 
     def decode(self, ids: Column | str) -> Column:
@@ -103,6 +107,24 @@ class Spellings:
         return "".join(self.stream(ids[at : at + _DECODE_STEP] for at in steps))
 
 
+def _java_pattern(spark: SparkSession, pattern: str) -> str:
+    """The pattern, with the letters and numbers added that are too new for the JVM to know.
+
+    They come from the ICU library that Spark ships, and are tried only on unassigned characters.
+    """
+    for category in "LN":
+        newer = spark._jvm.com.ibm.icu.text.UnicodeSet(
+            f"[[:{category}:]&[:Age={UNICODE_VERSION}:]-[:Age={_JAVA_UNICODE_VERSION}:]]"
+        )
+        listed = "".join(
+            rf"\x{{{newer.getRangeStart(n):X}}}-\x{{{newer.getRangeEnd(n):X}}}"
+            for n in range(newer.getRangeCount())
+        )
+        known = rf"\p{{{category}}}"
+        pattern = pattern.replace(known, rf"[{known}[\p{{Cn}}&&[{listed}]]]")
+    return f"(?U){pattern}"
+
+
 def _encode_chunk(transducer: Transducer, texts: pa.ListArray) -> pa.ListArray:
     pieces = texts.flatten().dictionary_encode()
     encoded = transducer.encode_all(pieces.dictionary.cast(pa.binary())).take(pieces.indices)

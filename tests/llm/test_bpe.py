@@ -22,6 +22,13 @@ def merges() -> Merges:
     return Merges.from_rank_file(Path(os.environ["TOKENIZER_DIR"], RANK_FILE).read_text())
 
 
+@pytest.fixture(scope="module")
+def known(merges) -> tiktoken.Encoding:
+    return tiktoken.Encoding(
+        "same ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges.ranks, special_tokens={}
+    )
+
+
 def by_merging(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Merge the neighbours of lowest rank, the leftmost first, until none can be."""
     parts = [bytes([byte]) for byte in piece]
@@ -69,7 +76,7 @@ def test_a_character_appears_with_its_last_token():
     assert list(Spellings(BYTES).stream(arrivals)) == ["a", "", "", "€", ""]
 
 
-def test_columns_equal_tiktoken_and_round_trip(spark, merges):
+def test_columns_equal_tiktoken_and_round_trip(spark, merges, known):
     pick = random.Random(3)
     signs = [*" \n\t\r\x1c\x85\xa0'aZé字1²٣.!\U0001f404", "'s", "'ll", "  ", "<|endoftext|>"]
     texts = ["".join(pick.choices(signs, k=40)) for _ in range(200)]
@@ -79,14 +86,21 @@ def test_columns_equal_tiktoken_and_round_trip(spark, merges):
     encoded = plain.withColumn("ids", codec.encode("text"))
     rows = records(encoded.withColumn("back", codec.decode("ids")))
 
-    known = tiktoken.Encoding(
-        "same ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges.ranks, special_tokens={}
-    )
     assert [row["ids"] for row in rows] == [known.encode_ordinary(text or "") for text in texts]
     assert [row["back"] for row in rows] == [text or "" for text in texts]
     assert documents(spark, []).select(codec.encode("text")).isEmpty()
 
 
+def test_every_character_splits_as_in_tiktoken(spark, merges, known):
+    # A mark takes the apostrophe into its piece. A letter or number leaves it to the contraction.
+    codes = [*range(0xD800), *range(0xE000, 0x40000)]
+    blocks = (codes[at : at + 1024] for at in range(0, len(codes), 1024))
+    texts = ["".join(f"{chr(code)}'s" for code in block) for block in blocks]
+    ids = BytePairCodec(spark, merges).encode("text").alias("ids")
+    rows = records(documents(spark, enumerate(texts)).coalesce(2).select("doc_id", "text", ids))
+    assert not [row["doc_id"] for row in rows if row["ids"] != known.encode_ordinary(row["text"])]
+
+
 def test_bad_ids_decode_to_replacement_characters(spark):
     rows = frame(spark, [(None,), ([97, None, -5, 999, 0xE2],)], "ids ARRAY<INT>")
     decoded = rows.select(BytePairCodec(spark, Merges.compile(BYTES)).decode("ids").alias("text"))
