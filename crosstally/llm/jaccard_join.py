@@ -3,7 +3,8 @@
 1. Equal sets become one point, and points that can't have a link are set aside (``shingles``).
 2. Two linked points share one of their rarest shingles. Points that aren't connected that way never
    need a common pivot, so each connected neighbourhood is a first region.
-3. Regions are divided around pivots until they fit a task, and joined there (``voronoi``).
+3. Regions are divided around pivots until they fit a task, and joined there. The core of a large
+   group of near copies is settled by its distances to one pivot (``voronoi``).
 
 No link is estimated or left out. Shingles are compared by 64-bit hashes.
 """
@@ -24,6 +25,7 @@ def jaccard_components(
     similarity: Similarity = Similarity(),
     regions: Regions = Regions(),
     bucket_shingles: int = 1 << 21,
+    count_links: bool = True,
 ) -> DataFrame:
     """For each distinct ``doc_id``: ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -32,7 +34,9 @@ def jaccard_components(
     id whose rows have different sets; it shows the largest size. Rows without an id are left out.
     Texts count whole, other columns are ignored, and an empty table gives no rows.
 
-    ``regions`` and ``bucket_shingles`` size the tasks and don't affect the result.
+    ``regions`` and ``bucket_shingles`` size the tasks and don't affect the result. Without
+    ``count_links`` there is no ``n_links``. The components are the same, but documents that link
+    with the centre of a large group then need not be compared with each other.
     """
     space = ShingleSpace(documents, similarity, bucket_shingles)
     members = materialize(space.digests())
@@ -41,23 +45,22 @@ def jaccard_components(
     distinct = materialize(distinct)
     points = materialize(space.points(distinct.select("id", "digest.size", "copies")))
 
-    found = materialize(join_regions(_in_neighbourhoods(points, similarity), similarity, regions))
+    neighbours = _in_neighbourhoods(points, similarity)
+    found = materialize(join_regions(neighbours, similarity, regions, count_links))
     roots = connected_components(found.selectExpr("id AS a", "root AS b"))
-    per_set = (
-        distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-        .join(roots.withColumnRenamed("node", "id"), "id", "left")
-        .selectExpr(
-            "digest", "ifnull(root, id) AS component_id", "copies - 1 + ifnull(links, 0) AS n_links"
-        )
-    )
-    alone = members.where("digest IS NULL").selectExpr("*", "id AS component_id", "0L AS n_links")
-    everyone = salted_lookup(linkable, per_set, "digest", ["id"]).unionByName(alone)
-    return everyone.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links")
+    per_set = distinct.join(roots.withColumnRenamed("node", "id"), "id", "left")
+    shown = ["id AS doc_id", "size AS n_shingles", "coalesce(root, first_id, id) AS component_id"]
+    if count_links:
+        per_set = per_set.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+        shown.append("ifnull(copies - 1, 0) + ifnull(links, 0) AS n_links")
+    linked = salted_lookup(linkable, per_set.withColumnRenamed("id", "first_id"), "digest", ["id"])
+    alone = members.where("digest IS NULL")
+    return linked.unionByName(alone, allowMissingColumns=True).selectExpr(*shown)
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the rows of the smallest ``doc_id`` of each component, and rows without an id."""
-    components = jaccard_components(documents, similarity)
+    components = jaccard_components(documents, similarity, count_links=False)
     return without_documents(documents, components.where("doc_id <> component_id"))
 
 

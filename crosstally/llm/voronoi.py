@@ -6,6 +6,10 @@ radius of the border, so only those points are copied into the window of the two
 windows are regions again, and every link belongs to exactly one of them. This follows Jacox and
 Samet, "Metric space similarity joins", 2008, and Silva and Reed, "Exploiting MapReduce-based
 similarity joins", 2012.
+
+No border can separate a large group of near copies. So a cell in which many points lie close to one
+pivot is cut around that pivot instead. The triangle inequality settles the ball without comparing
+its points, and only the rest of the cell and the window at the ball's border are joined further.
 """
 
 from dataclasses import dataclass
@@ -31,10 +35,16 @@ _ROUNDING = 1e-9
 # Any pivot at most this much farther than the nearest may be a point's home. In a cluster of near
 # copies one pivot is the nearest of nearly all points, and its cell would never shrink.
 _TIE = 0.2
+# The share of a cell's load from which a ball is cut out, and the pivots that locate its centre.
+_DENSE = 0.25
+_CENTRE_PROBES = 8
+# A window is lopsided if one side has this share of its load.
+_LONG_SIDE = 0.75
 # Shingles that the exact test multiplies at a time.
 _STRIPE = 2048
 
 _POINT = ("id", "size", "copies", "shingles")
+_PIVOT = ("id", "size", "shingles")
 
 
 @dataclass(frozen=True)
@@ -55,77 +65,176 @@ class Regions:
         return F.least(by_size, F.lit(self.points // 4))
 
 
-def join_regions(points: DataFrame, similarity: Similarity, regions: Regions) -> DataFrame:
+def join_regions(
+    points: DataFrame, similarity: Similarity, regions: Regions, count_links: bool = True
+) -> DataFrame:
     """Find all links between points of the same ``region``, without listing them pair by pair.
 
-    Gives a row per point and final region where it has links: its ``id``, the lowest id that those
-    connect it with as ``root``, and the ``copies`` of its partners there, summed as ``links``.
+    Gives a row per point and final region where it has links: its ``id``, a ``root`` that all
+    points connected there share, and the ``copies`` of its partners there, summed as ``links``.
+    Without ``count_links`` the last is left out, and the same points are connected.
     """
+    # Within the radius of a centre points link with it, and within half of it with each other.
+    reach = similarity.radius / 2 if count_links else similarity.radius
     rows = points.select(F.array("region").alias("region"), F.lit(_BOTH).alias("side"), *_POINT)
     rows = rows.withColumn("parent_load", F.lit(None).cast("long"))
-    finished = []
+    finished, settled = [], []
     for level in count():
         rows = materialize(rows)
-        sized = rows.groupBy("region").agg(
-            F.sum(regions.load()).alias("load"), F.bit_or("side").alias("sides")
-        )
-        crowded, left = materialize_counted(sized.where(F.col("load") > regions.points))
+        crowded, left = materialize_counted(_crowded(rows, regions))
         if not left:
             break
         finished.append(lookup(rows, crowded, ["region"], "left_anti"))
         two_sided = crowded.where(F.col("sides") == _BOTH).drop("sides")
-        rows = _split(lookup(rows, two_sided, ["region"], "inner"), level, similarity, regions)
-    return (
+        pending = lookup(rows, two_sided, ["region"], "inner")
+        balls, dense = materialize_counted(_dense_balls(pending, level, reach, regions))
+        rows = _split(lookup(pending, balls, ["region"], "left_anti"), level, similarity, regions)
+        if dense:
+            centred = _from_centre(pending, balls, regions)
+            settled.append(_links_in_balls(centred))
+            rows = rows.unionByName(_around_balls(centred, similarity))
+    joined = (
         reduce(DataFrame.unionByName, finished, rows)
         .groupBy("region")
         .applyInArrow(lambda own: _join(own, similarity), "id BIGINT, root BIGINT, links BIGINT")
     )
+    found = reduce(DataFrame.unionByName, settled, joined)
+    return found if count_links else found.drop("links")
+
+
+def _crowded(rows: DataFrame, regions: Regions) -> DataFrame:
+    """The regions that fit no task: their ``load``, ``sides``, and the ``long_side``, if any."""
+
+    def if_long(side: int) -> Column:
+        own = F.sum(F.when(F.col("side") == side, regions.load()))
+        return F.when(own >= _LONG_SIDE * F.sum(regions.load()), side)
+
+    sized = rows.groupBy("region").agg(
+        F.sum(regions.load()).alias("load"),
+        F.bit_or("side").alias("sides"),
+        F.coalesce(if_long(_LEFT), if_long(_RIGHT)).alias("long_side"),
+    )
+    return sized.where(F.col("load") > regions.points)
 
 
 def _split(rows: DataFrame, level: int, similarity: Similarity, regions: Regions) -> DataFrame:
-    """Send each point of a crowded region to its cell, and to the windows that it lies in."""
-    draw = F.xxhash64("id", F.lit(level))
+    """Send each point of a crowded region to its cell, and to the windows that it lies in.
+
+    Of a lopsided window only the long side is divided. The other is copied to the cells it reaches.
+    """
     cells = F.least(F.ceil(3 * F.col("load") / regions.points), F.lit(regions.most_pivots))
-    # Every slice of a region gets the pivots, so a region of any size is measured by many tasks.
-    most_slices = F.lit(4 * shuffle_width(rows.sparkSession))
-    slices = F.least(F.ceil(16 * F.col("load") / regions.points), most_slices)
-    pivots = (
-        rows.groupBy("region", "load", F.pmod(draw, cells))
-        .agg(F.min_by(F.struct("id", "size", "shingles"), draw).alias("pivot"))
-        .groupBy("region", "load")
-        .agg(F.sort_array(F.collect_list("pivot")).alias("pivots"))
-        .select("region", "pivots", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"))
-    )
-    sliced = rows.withColumn("slice", F.pmod(F.xxhash64("id"), slices))
-    measured = sliced.join(pivots.hint("shuffle_hash"), ["region", "slice"]).select(
-        *rows.columns, F.transform("pivots", _distance).alias("distances")
-    )
+    measured = _from_pivots(rows, level, cells, regions)
 
     # Where the last split hardly helped, all pivots tie. That splits evenly, so the recursion ends.
     tie = F.when(4 * F.col("load") > 3 * F.col("parent_load"), 1.0).otherwise(_TIE)
     homes = _cells_within(tie)
-    homed = measured.withColumn("home", F.get(homes, F.pmod(F.hash(draw), F.size(homes))))
+    homed = measured.withColumn("home", F.get(homes, F.pmod(F.hash(_draw(level)), F.size(homes))))
+    reached = F.when(F.col("side") == F.col("long_side"), F.array("home")).otherwise(
+        _cells_within(tie + 2 * similarity.radius + _ROUNDING)
+    )
     # From a plain explode Spark would infer a filter, which measures all distances again per cell.
-    reached = F.explode_outer(_cells_within(tie + 2 * similarity.radius + _ROUNDING))
-    placed = homed.withColumn("other", reached)
+    placed = homed.withColumn("other", F.explode_outer(reached))
     home, other = F.col("home"), F.col("other")
     side = (
         F.when((F.col("side") != _BOTH) | (home == other), F.col("side"))
         .when(home < other, _LEFT)
         .otherwise(_RIGHT)
     )
-    step = F.when(side == _RIGHT, F.array(other, home)).otherwise(F.array(home, other))
-    return placed.select(
-        F.concat("region", step).alias("region"),
-        side.alias("side"),
-        *_POINT,
-        F.col("load").alias("parent_load"),
+    step = (
+        F.when(F.col("long_side").isNotNull(), F.array(other, other))
+        .when(side == _RIGHT, F.array(other, home))
+        .otherwise(F.array(home, other))
     )
+    return _moved(placed, step, side, F.col("load"))
+
+
+def _dense_balls(rows: DataFrame, level: int, reach: float, regions: Regions) -> DataFrame:
+    """The cells that have much of their load within ``reach`` of their most central point.
+
+    Each comes with that ``centre``, the ``ball_copies`` around it, and the distances of the
+    ``last_inside`` and the ``first_outside`` point.
+    """
+    cells = rows.where(F.col("side") == _BOTH)
+    remoteness = F.aggregate("distances", F.lit(0.0), lambda total, one: total + one)
+    central = F.min_by(F.struct(*_PIVOT), F.struct(remoteness, "id")).alias("centre")
+    measured = _from_pivots(cells, level, F.lit(_CENTRE_PROBES), regions)
+    centres = materialize(measured.groupBy("region", "load").agg(central))
+
+    distance = F.col("distance")
+    inside = distance <= reach - _ROUNDING
+    balls = (
+        _from_centre(cells, centres, regions)
+        .groupBy("region")
+        .agg(
+            F.sum(F.when(inside, regions.load())).alias("ball_load"),
+            F.sum(F.when(inside, F.col("copies"))).alias("ball_copies"),
+            F.max(F.when(inside, distance)).alias("last_inside"),
+            F.min(F.when(~inside, distance)).alias("first_outside"),
+        )
+    )
+    return centres.join(balls, "region").where(F.col("ball_load") >= _DENSE * F.col("load"))
+
+
+def _links_in_balls(centred: DataFrame) -> DataFrame:
+    inside = centred.where("distance <= last_inside")
+    return inside.selectExpr("id", "centre.id AS root", "ball_copies - copies AS links")
+
+
+def _around_balls(centred: DataFrame, similarity: Similarity) -> DataFrame:
+    """What a ball leaves to join: the cell of the points outside, and the window at its border."""
+    distance, margin = F.col("distance"), similarity.radius + _ROUNDING
+    inside = distance <= F.col("last_inside")
+    sides = F.array(
+        F.when(inside & (distance >= F.col("first_outside") - margin), _LEFT),
+        F.when(~inside & (distance <= F.col("last_inside") + margin), _RIGHT),
+        F.when(~inside, _BOTH),
+    )
+    placed = centred.withColumn("side", F.explode_outer(sides)).where("side IS NOT NULL")
+    step = F.when(F.col("side") == _BOTH, F.lit([1, 1])).otherwise(F.lit([0, 1]))
+    return _moved(placed, step, F.col("side"), F.lit(None).cast("long"))
+
+
+def _moved(rows: DataFrame, step: Column, side: Column, parent_load: Column) -> DataFrame:
+    region = F.concat("region", step).alias("region")
+    return rows.select(region, side.alias("side"), *_POINT, parent_load.alias("parent_load"))
+
+
+def _draw(level: int) -> Column:
+    return F.xxhash64("id", F.lit(level))
+
+
+def _from_pivots(rows: DataFrame, level: int, wanted: Column, regions: Regions) -> DataFrame:
+    """Add each point's ``distances`` to up to ``wanted`` pivots, drawn from its region."""
+    pivots = (
+        rows.groupBy("region", "load", F.pmod(_draw(level), wanted))
+        .agg(F.min_by(F.struct(*_PIVOT), _draw(level)).alias("pivot"))
+        .groupBy("region", "load")
+        .agg(F.sort_array(F.collect_list("pivot")).alias("pivots"))
+    )
+    distances = F.transform("pivots", _distance).alias("distances")
+    return _sliced_join(rows, pivots, regions).select(*rows.columns, distances)
+
+
+def _from_centre(rows: DataFrame, centres: DataFrame, regions: Regions) -> DataFrame:
+    return _sliced_join(rows, centres, regions).withColumn("distance", _distance(F.col("centre")))
+
+
+def _sliced_join(rows: DataFrame, per_region: DataFrame, regions: Regions) -> DataFrame:
+    """Give every slice of a region its row, so that many tasks share a region of any size."""
+    most_slices = F.lit(4 * shuffle_width(rows.sparkSession))
+    slices = F.least(F.ceil(16 * F.col("load") / regions.points), most_slices)
+    offered = per_region.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    sliced = rows.withColumn("slice", F.pmod(F.xxhash64("id"), slices))
+    return sliced.join(offered.drop("load").hint("shuffle_hash"), ["region", "slice"])
 
 
 def _distance(pivot: Column) -> Column:
-    common = F.size(F.array_intersect("shingles", pivot["shingles"]))
-    return 1 - common / (F.col("size") + pivot["size"] - common)
+    # A point's ``shingles`` lack those that it shares with nothing but itself.
+    shared = F.size(F.array_intersect("shingles", pivot["shingles"]))
+    common = F.when(F.col("id") == pivot["id"], F.col("size")).otherwise(shared)
+    both = F.col("size") + pivot["size"]
+    # This is 1 - common / union, in a form that intersects the sets only once.
+    return 2 - both / (both - common)
 
 
 def _cells_within(margin: Column) -> Column:

@@ -23,6 +23,32 @@ def families(seed: int, count: int) -> list[tuple]:
     return list(zip(pick.sample(range(-500, 500), count), map(" ".join, texts)))
 
 
+def variants(count: int, edits: list[int]) -> list[tuple]:
+    """A text of a hundred words, and copies of it with so many words replaced, in turn."""
+    pick = random.Random(count)
+    original = prose(pick, 100)
+    rows = [(count, " ".join(original))]
+    for doc_id in range(count):
+        words = list(original)
+        for at in pick.sample(range(100), edits[doc_id % len(edits)]):
+            words[at] = f"new{pick.randrange(50)}"
+        rows.append((doc_id, " ".join(words)))
+    return rows
+
+
+@pytest.fixture
+def level_sizes(monkeypatch) -> list[int]:
+    """How many points, replicas included, each level of the recursion holds."""
+    sizes, crowded = [], voronoi._crowded
+
+    def counting(rows, regions):
+        sizes.append(rows.count())
+        return crowded(rows, regions)
+
+    monkeypatch.setattr(voronoi, "_crowded", counting)
+    return sizes
+
+
 def test_edge_cases_equal_brute_force(spark):
     texts = ["a b c d e f g h", "A b\tc d e f\vg", "a b c d e f", "É b", "é b", "é\xa0b", "é  B "]
     rows = [*enumerate(texts + ODD_TEXTS * 2, 1000), *families(1, 150)]
@@ -40,16 +66,41 @@ def test_recursive_regions_lose_and_double_no_link(spark, monkeypatch):
 
 
 def test_far_apart_cells_share_no_window(spark):
-    points = [([0], 3, n, 10, 1, [n % 2 * 100 + k for k in range(9)], None, 40) for n in range(40)]
+    points = [([0], 3, n, 10, 1, [n % 2 * 100 + k for k in range(9)], 40) for n in range(40)]
     columns = (
         "region ARRAY<BIGINT>, side INT, id BIGINT, size BIGINT, copies BIGINT,"
-        " shingles ARRAY<BIGINT>, parent_load BIGINT, load BIGINT"
+        " shingles ARRAY<BIGINT>, load BIGINT, parent_load BIGINT, long_side INT"
     )
     parts = voronoi._split(frame(spark, points, columns), 0, Similarity(), voronoi.Regions(16))
     kinds = bag(parts.selectExpr("string(region)", "id % 2").distinct(), "region")
     assert len(kinds) > 1 and set(kinds.values()) == {1}
 
 
+def test_the_long_side_of_a_window_is_not_copied(spark):
+    points = [([0], 1 + (n < 3), n, 10, 1, list(range(9)), 200, 1) for n in range(200)]
+    columns = (
+        "region ARRAY<BIGINT>, side INT, id BIGINT, size BIGINT, copies BIGINT,"
+        " shingles ARRAY<BIGINT>, load BIGINT, long_side INT, parent_load BIGINT"
+    )
+    parts = voronoi._split(frame(spark, points, columns), 0, Similarity(), voronoi.Regions(16))
+    assert bag(parts.where("side = 1"), "id") == {(n,): 1 for n in range(3, 200)}
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_loose_group_of_near_copies_equals_brute_force(spark, count_links):
+    rows, tight = variants(120, [0, 1, 1, 1, 1, 1, 1, 2, 3, 4]), voronoi.Regions(points=64)
+    found = jaccard_components(documents(spark, rows), regions=tight, count_links=count_links)
+    assert bag(found) == {row[: 3 + count_links]: 1 for row in all_pairs_components(rows)}
+
+
+@pytest.mark.parametrize(("count_links", "edits"), [(True, [1]), (False, [1, 2])])
+def test_a_dense_group_is_settled_without_pairing(spark, level_sizes, count_links, edits):
+    found = jaccard_components(documents(spark, variants(6000, edits)), count_links=count_links)
+    expected = (0, 6000) if count_links else (0,)
+    assert bag(found.drop("doc_id", "n_shingles")) == {expected: 6001}
+    assert level_sizes[1:] == [0]
+
+
 def test_a_third_of_the_rows_are_copies(spark):
     text = " ".join(prose(random.Random(5), 40))
     rows = [(n, text if n % 3 == 0 else f"only {n}") for n in range(9000)] + [(-1, f"{text} more")]
