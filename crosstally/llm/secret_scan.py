@@ -73,8 +73,9 @@ def find_secrets(
     an identifier or an endpoint, and the other way round. Weak parts are reported only if linked.
 
     Null and empty texts have no findings. Repeats of a row are reported once. Rows that share an
-    id, or have none, are scanned separately. Texts are scanned whole, other columns are ignored,
-    and an empty table gives no rows.
+    id, or have none, are scanned separately, and told apart by a last column ``text_hash``, the
+    ``xxhash64`` of the text. Texts are scanned whole, other columns are ignored, and an empty table
+    gives no rows.
     """
     parts = materialize(_parts(documents, detectors))
     # Parts are joined cell by cell, so each meets a bounded number of others in any text.
@@ -89,6 +90,7 @@ def find_secrets(
         lambda other: (other["start"] <= F.col("end") + reach)
         & (other["end"] >= F.col("start") - reach),
     )
+    text_hash = F.col("source.text_hash")
     # The partners are never broadcast: their file's size says little about their size in memory.
     return (
         _in_cells(parts, F.col("start"), F.col("end"), width)
@@ -96,7 +98,7 @@ def find_secrets(
         .groupBy("source", "kind", "role", "start", "end", "scope", "weak")
         .agg(F.coalesce(F.bool_or(close), F.lit(False)).alias("linked"))
         .where("linked OR NOT weak")
-        .select("source.doc_id", "kind", "role", "start", "end", "scope", "linked")
+        .select("source.doc_id", "kind", "role", "start", "end", "scope", "linked", text_hash)
     )
 
 

@@ -1,6 +1,7 @@
 """The jobs on the sample corpus, each against an independent statement of its result."""
 
 import re
+from collections import Counter
 from hashlib import sha256
 from statistics import fmean
 from zlib import crc32
@@ -10,7 +11,7 @@ import pytest
 from crosstally import cli
 from crosstally.llm import jobs
 from crosstally.llm.__main__ import JOBS
-from tests.llm.corpus import all_pairs_components
+from tests.llm.corpus import all_pairs_components, documents
 from tests.support import assert_same_rows, bag, query, records, sql_of, stored
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
@@ -77,6 +78,16 @@ def test_secret_report_lists_the_strong_findings(spark, sample_data, texts):
     assert bag(report) == {(doc_id, *expected(text)): 1 for doc_id, text in texts.items()}
 
 
+def test_secret_report_keeps_rows_with_one_id_apart(spark, tmp_path):
+    # The key is made up for the test.
+    key = "0123456789abcdef"
+    spans = {key: "hex:0:16", f"x {key}": "hex:2:18", "clean": "", None: ""}
+    rows = [(doc_id, text) for doc_id in (1, 1, None) for text in spans]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    report = jobs.secret_report(spark, str(tmp_path))
+    assert bag(report, "doc_id", "spans") == Counter((doc_id, spans[text]) for doc_id, text in rows)
+
+
 def test_a_blocklist_file_from_the_command_line(spark, small_data, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     page = records(stored(small_data, "pages"))[0]
