@@ -2,7 +2,8 @@
 
 Items and documents are reduced to templates, whose windows are hash-joined. Windows that match at
 the same shift form an alignment. It counts if its slots are filled consistently: what is one value
-in the item is one value in the document, and the other way round.
+in the item is one value in the document, and the other way round. A window that is mostly slots
+matches only one with the same values.
 
 A bitmap of the benchmark's windows, of bounded size, lets tasks drop nearly all document windows
 before the join. Neither side has to be small, and texts are never shuffled.
@@ -74,14 +75,7 @@ def find_leaks(
         "reading", "window", "id AS item", "position AS place", "tokens AS size", "slots AS asked"
     )
     hits = lookup(found, theirs.hint("shuffle_hash"), ["reading", "window"], "inner")
-    pairings = F.transform(
-        "asked",
-        lambda asked, step: F.struct(
-            (F.col("place") + step).alias("place"),
-            asked.alias("asked"),
-            F.get("slots", step).alias("given"),
-        ),
-    )
+    pairings = F.transform("asked", _pairing)
     match = ("id", "item", "reading", "size")
     extent = [F.min("start").alias("start"), F.max("end").alias("end")]
     # An alignment holds each window of one item at most once, however long the document is.
@@ -128,6 +122,15 @@ def contamination_report(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     )
 
 
+def _pairing(asked: Column, step: Column) -> Column:
+    given = F.get("slots", step)
+    # A token that is a slot on one side only was matched by its value, so it is unchanged.
+    given = F.when((asked != 0) & (given != 0), given).otherwise(asked)
+    return F.struct(
+        (F.col("place") + step).alias("place"), asked.alias("asked"), given.alias("given")
+    )
+
+
 def _consistency(pairings: Column) -> Column:
     slots = F.filter(pairings, lambda pairing: pairing["asked"] != 0)
     asked, given = slots["asked"], slots["given"]

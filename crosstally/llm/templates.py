@@ -41,23 +41,23 @@ class Template:
         return np.where(self.kind == WORD, self.value, placeholders.take(self.kind))
 
     def windows(self, width: int) -> np.ndarray:
-        """The hash of the ``width`` shapes from each token on, even across the end of a text."""
+        """The hash of the ``width`` shapes from each token on, even across the end of a text.
+
+        Shapes of which less than three eighths are plain words would fit any list of numbers or
+        names. Such a window is hashed by its values instead.
+        """
         shape = self.shape()
         count = max(len(shape) - width + 1, 0)
-        hashes = np.full(count, width, np.uint64)
-        for step in range(width):
-            hashes *= np.uint64(0xD1342543DE82EF95)
-            hashes += shape[step : step + count]
-        return hashes.view(np.int64)
+        hashes = _combined([shape[step : step + count] for step in range(width)])
+        plain = np.cumsum(np.append(0, self.kind == WORD))
+        vague = np.flatnonzero(8 * (plain[width:] - plain[:count]) < 3 * width)
+        hashes[vague] = _combined([self.value[vague + step] for step in range(width)])
+        return hashes
 
     def usable(self, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Of windows given by their first token, those that can be evidence, and their texts.
-
-        Such a window lies within one text, and at least three eighths of it are plain words.
-        """
+        """Of windows given by their first token, those within one text, and their texts."""
         owners = np.searchsorted(self.tokens.offsets, first, "right") - 1
-        plain = (self.kind[first[:, None] + np.arange(width)] == WORD).sum(axis=1)
-        keep = (first + width <= self.tokens.offsets[owners + 1]) & (8 * plain >= 3 * width)
+        keep = first + width <= self.tokens.offsets[owners + 1]
         return first[keep], owners[keep]
 
 
@@ -130,6 +130,15 @@ def _char_class(char: str) -> int:
     return 3 if char == "%" or category(char) == "Sc" else 0
 
 
+def _combined(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """One hash for each row of the columns of hashes."""
+    hashes = np.full(len(columns[0]), len(columns), np.uint64)
+    for column in columns:
+        hashes *= np.uint64(0xD1342543DE82EF95)
+        hashes += column
+    return hashes.view(np.int64)
+
+
 def _among(values: np.ndarray, few: np.ndarray) -> np.ndarray:
     """``np.isin`` for hashes, which looks closer only where the low bits match."""
     low_bits = np.zeros(1 << 16, bool)

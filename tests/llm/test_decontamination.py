@@ -69,3 +69,29 @@ def test_odd_rows_are_reported_once_each(report):
 @pytest.mark.parametrize(("rows", "items"), [([], ITEMS), ([(1, QUESTION)], [])])
 def test_an_empty_side(spark, rows, items):
     assert not bag(find_leaks(documents(spark, rows), frame(spark, items, ITEM_COLUMNS)))
+
+
+def leaks_of(spark, texts: list[str], items: list[str]) -> dict[tuple, dict]:
+    benchmark = frame(spark, enumerate(items), ITEM_COLUMNS)
+    leaks = records(find_leaks(documents(spark, enumerate(texts)), benchmark))
+    return {(row["doc_id"], row["item_id"]): row for row in leaks}
+
+
+def test_items_of_mostly_numbers_are_found_by_their_values(spark):
+    # Questions and documents made up for the test.
+    items = [
+        "Find the median of 12, 15, 18, 22, 27, 31, 40, 44, 52, 60",
+        "What is 12 + 35 * 7 - 4 + 18 * 3",
+        "17 + 4.5 * 96 + 1,200 * 8",
+        "Add 3 kg, 250 g, 7 lb, 12 oz, 9 kg and 40 g",
+    ]
+    unrelated = [
+        "Scores: 11, 14, 19, 23, 28, 32, 41, 45, 53, 61, 70, 72, 85, 99",
+        "What is 13 + 36 * 8 - 5 + 19 * 2",
+    ]
+    texts = [*(f"Try this: {item.upper()}? Good luck." for item in items), *unrelated]
+    leaks = leaks_of(spark, texts, items)
+    assert set(leaks) == {(n, n) for n in range(len(items))}
+    for (n, _), leak in leaks.items():
+        assert (leak["coverage"], leak["changed_slots"]) == (1, 0)
+        assert texts[n][leak["start"] : leak["end"]] == items[n].upper()
