@@ -28,7 +28,7 @@ _BITS_PER_WINDOW = 1 << 13
 
 # ``slots`` has the hash of each placeholder's value, and 0 for each plain word.
 _WINDOWS = (
-    "id BIGINT, window BIGINT, slots ARRAY<BIGINT>,"
+    "id BIGINT, window BIGINT, slots ARRAY<BIGINT>, weights ARRAY<FLOAT>,"
     " reading INT, position INT, tokens INT, start INT, end INT"
 )
 
@@ -40,10 +40,15 @@ _Choice = Callable[[Template], Iterator[tuple[int, np.ndarray, np.ndarray]]]
 class Matching:
     """An item has leaked once ``enough_tokens`` of it, or ``enough_share``, are in a document.
 
-    Windows have ``width`` tokens. A shorter item is one window, unless it has fewer than
-    ``least_width`` tokens and so identifies nothing. Consistency is the number of distinct values
-    over the number of distinct pairings. It is below 1 where a value has two counterparts, which a
-    genuine variant has only by coincidence.
+    Towards ``enough_tokens``, a letter of a script without spaces counts as part of a word.
+
+    Windows have ``width`` tokens. A shorter item is one window. With fewer than ``least_width``
+    tokens its template identifies nothing, so its values must match too. If it has neither that
+    many words nor ``least_chars`` characters, any text may hold it by chance, and it is found only
+    in documents that say nothing else.
+
+    Consistency is the number of distinct values over the number of distinct pairings. It is below 1
+    where a value has two counterparts, which a genuine variant has only by coincidence.
     """
 
     width: int = 8
@@ -52,6 +57,7 @@ class Matching:
     enough_share: float = 0.7
     least_consistency: float = 0.8
     canonicaliser: Canonicaliser = field(default_factory=Canonicaliser.of)
+    least_chars: int = 12
 
 
 def find_leaks(
@@ -69,10 +75,16 @@ def find_leaks(
     wordings = items.select(F.col("item").alias("id"), "text").distinct()
     wanted, count = materialize_counted(_item_windows(wordings, matching))
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").dropna()
-    found = _document_windows(texts, wanted, count, matching)
+    found = _document_windows(texts, wanted, count, matching).drop("weights")
 
     theirs = wanted.selectExpr(
-        "reading", "window", "id AS item", "position AS place", "tokens AS size", "slots AS asked"
+        "reading",
+        "window",
+        "id AS item",
+        "position AS place",
+        "tokens AS size",
+        "slots AS asked",
+        "weights",
     )
     hits = lookup(found, theirs.hint("shuffle_hash"), ["reading", "window"], "inner")
     pairings = F.transform("asked", _pairing)
@@ -87,14 +99,16 @@ def find_leaks(
         .select(*match, "start", "end", F.inline("pairings"))
         .groupBy(*match)
         .agg(
-            F.size(F.collect_set("place")).alias("found"),
+            F.collect_set(F.struct("place", "weight")).alias("places"),
             F.size(F.collect_set(F.expr("if(asked = given, place, NULL)"))).alias("same"),
             *extent,
         )
+        .withColumn("found", F.size("places"))
+        .withColumn("words", F.aggregate("places.weight", F.lit(0.0), lambda a, b: a + b))
         .withColumn("coverage", F.col("found") / F.col("size"))
         .withColumn("changed_slots", F.col("found") - F.col("same"))
         .where(
-            (F.col("found") >= matching.enough_tokens)
+            (F.col("words") >= matching.enough_tokens)
             | (F.col("coverage") >= matching.enough_share)
         )
     )
@@ -127,7 +141,10 @@ def _pairing(asked: Column, step: Column) -> Column:
     # A token that is a slot on one side only was matched by its value, so it is unchanged.
     given = F.when((asked != 0) & (given != 0), given).otherwise(asked)
     return F.struct(
-        (F.col("place") + step).alias("place"), asked.alias("asked"), given.alias("given")
+        (F.col("place") + step).alias("place"),
+        F.get("weights", step).alias("weight"),
+        asked.alias("asked"),
+        given.alias("given"),
     )
 
 
@@ -142,9 +159,18 @@ def _consistency(pairings: Column) -> Column:
 def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
     def choose(template: Template) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         sizes = template.tokens.counts()
-        for width in range(matching.least_width, matching.width + 1):
+        starts = template.tokens.offsets[:-1]
+        words, chars = template.lengths()
+        telling = (
+            (sizes > matching.width)
+            | (words >= matching.least_width)
+            | (chars >= matching.least_chars)
+        )
+        for width in range(1, matching.width + 1):
             counts = np.where(np.minimum(sizes, matching.width) == width, sizes - width + 1, 0)
-            yield width, template.windows(width), ranges(template.tokens.offsets[:-1], counts)
+            hashes = template.windows(width, literal=width < matching.least_width)
+            yield width, hashes, ranges(starts, counts * telling)
+            yield width, _as_whole_text(hashes), ranges(starts, counts * ~telling)
 
     return _windows(items, matching.canonicaliser, choose)
 
@@ -163,15 +189,27 @@ def _document_windows(
     bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
     shared = texts.sparkSession.sparkContext.broadcast(bitmap)
 
+    def listed(hashes: np.ndarray) -> np.ndarray:
+        bits = shared.value.take((hashes & mask) >> 6) >> (hashes & 63)
+        return np.flatnonzero(bits & 1)
+
     def choose(template: Template) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         for width in widths:
-            hashes = template.windows(width)
-            bits = shared.value.take((hashes & mask) >> 6) >> (hashes & 63)
-            yield width, hashes, np.flatnonzero(bits & 1)
+            hashes = template.windows(width, literal=width < matching.least_width)
+            yield width, hashes, listed(hashes)
+            whole = template.tokens.offsets[:-1][template.tokens.counts() == width]
+            if len(whole):
+                hashes = _as_whole_text(hashes)
+                yield width, hashes, whole[listed(hashes[whole])]
 
     return _windows(texts, matching.canonicaliser, choose)
 
 
+def _as_whole_text(hashes: np.ndarray) -> np.ndarray:
+    """Other hashes for the same windows, by which only texts of a single window meet."""
+    return ~hashes
+
+
 def _windows(texts: DataFrame, canonicaliser: Canonicaliser, choose: _Choice) -> DataFrame:
     """The chosen windows in both readings of each ``id`` and ``text``."""
 
@@ -181,7 +219,8 @@ def _windows(texts: DataFrame, canonicaliser: Canonicaliser, choose: _Choice) ->
             for reading, template in enumerate(templates):
                 for width, hashes, first in choose(template):
                     first, owners = template.usable(first, width)
-                    inside = ranges(first, np.full(len(first), width))
+                    sizes = np.full(len(first), width)
+                    inside = ranges(first, sizes)
                     values = template.value[inside] * (template.kind[inside] != WORD)
                     tokens = template.tokens
                     counts = {
@@ -195,7 +234,8 @@ def _windows(texts: DataFrame, canonicaliser: Canonicaliser, choose: _Choice) ->
                         {
                             "id": ids[owners],
                             "window": hashes[first],
-                            "slots": lists(np.full(len(first), width), values.view(np.int64)),
+                            "slots": lists(sizes, values.view(np.int64)),
+                            "weights": lists(sizes, template.weight[inside]),
                             **{name: own.astype(np.int32) for name, own in counts.items()},
                         }
                     )

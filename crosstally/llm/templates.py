@@ -1,12 +1,12 @@
 """Reduce texts to templates, in which numbers, names and units are typed placeholders."""
 
+import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
-from unicodedata import category
 
 import numpy as np
 
-from crosstally.llm.chars import Chars, SpanHashes, Spans, mix
+from crosstally.llm.chars import Chars, SpanHashes, Spans, mix, opens_run
 
 WORD, NUMBER, NAME, UNIT = range(4)
 
@@ -27,26 +27,49 @@ UNITS = """
     cent cents dollar dollars euro euros yen rupee rupees usd eur $ € £ ¥ percent % degree degrees
 """
 
+# Scripts that put no spaces between words, by how the Unicode names of their characters begin.
+_IDEOGRAPHIC_SCRIPTS = ("CJK ", "IDEOGRAPHIC ", "YI ")
+_PHONETIC_SCRIPTS = (
+    *("HIRAGANA ", "KATAKANA", "HALFWIDTH KATAKANA", "COMBINING KATAKANA", "BOPOMOFO "),
+    *("THAI ", "LAO ", "KHMER ", "MYANMAR ", "TAI ", "NEW TAI LUE ", "JAVANESE ", "BALINESE "),
+)
+
+_GAP, _DIGIT, _LETTER, _SIGN, _IDEOGRAPH, _PHONETIC = range(6)
+# Roughly how much of a word a token of each class is.
+_WEIGHTS = np.array([0, 1, 1, 1, 0.5, 0.25], np.float32)
+
 
 @dataclass(frozen=True)
 class Template:
-    """Tokens with their ``kind`` and the hash of their ``value``. Their ``shape`` is compared."""
+    """Tokens with their ``kind`` and the hash of their ``value``. Their ``shape`` is compared.
+
+    ``weight`` is the share of a word that a token stands for.
+    """
 
     tokens: Spans
     kind: np.ndarray
     value: np.ndarray
+    weight: np.ndarray
 
     def shape(self) -> np.ndarray:
         placeholders = mix(np.arange(UNIT + 1, dtype=np.uint64))
         return np.where(self.kind == WORD, self.value, placeholders.take(self.kind))
 
-    def windows(self, width: int) -> np.ndarray:
+    def lengths(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's words, and its characters from first token to last. An ideograph is three."""
+        tokens, owners = self.tokens, self.tokens.owners()
+        since = np.where(opens_run(owners), tokens.start, np.roll(tokens.end, 1))
+        chars = tokens.end - since + 2 * (self.weight == _WEIGHTS[_IDEOGRAPH])
+        texts = len(tokens.counts())
+        return np.bincount(owners, self.weight, texts), np.bincount(owners, chars, texts)
+
+    def windows(self, width: int, literal: bool = False) -> np.ndarray:
         """The hash of the ``width`` shapes from each token on, even across the end of a text.
 
         Shapes of which less than three eighths are plain words would fit any list of numbers or
-        names. Such a window is hashed by its values instead.
+        names. Such a window is hashed by its values instead, as all are if ``literal``.
         """
-        shape = self.shape()
+        shape = self.value if literal else self.shape()
         count = max(len(shape) - width + 1, 0)
         hashes = _combined([shape[step : step + count] for step in range(width)])
         plain = np.cumsum(np.append(0, self.kind == WORD))
@@ -63,7 +86,10 @@ class Template:
 
 @dataclass(frozen=True)
 class Canonicaliser:
-    """Tokens are runs of letters, runs of digits, and currency or percent signs; case is folded."""
+    """Tokens are runs of letters, runs of digits, and currency or percent signs; case is folded.
+
+    In scripts without spaces, such as Chinese, Japanese and Thai, every letter is a token.
+    """
 
     number_words: np.ndarray
     units: np.ndarray
@@ -80,7 +106,7 @@ class Canonicaliser:
         copies in any case. In the second every capitalised word is one, even at a sentence's start.
         """
         chars = Chars(texts)
-        tokens, value, hashes = _tokens(chars)
+        tokens, value, weight, hashes = _tokens(chars)
         start, end = tokens.start, tokens.end
         follows = np.ones(len(start), bool)
         follows[tokens.offsets[:-1][tokens.counts() > 0]] = False
@@ -106,28 +132,33 @@ class Canonicaliser:
             last = np.append(first, len(start))[1:] - 1
             merged, longer = value[first], np.flatnonzero(first != last)
             merged[longer] = hashes.of(start[first[longer]], end[last[longer]])
-            return Template(chars.spans(start[first], end[last]), kind[first], merged)
+            spans = chars.spans(start[first], end[last])
+            return Template(spans, kind[first], merged, weight[first])
 
         named = reading(np.where(name, NAME, kind), continues | same_name)
         return reading(kind, continues), named, chars.text_starts
 
 
-def _tokens(chars: Chars) -> tuple[Spans, np.ndarray, SpanHashes]:
+def _tokens(chars: Chars) -> tuple[Spans, np.ndarray, np.ndarray, SpanHashes]:
     classes = chars.map(_char_class, np.uint8)
-    edges = np.flatnonzero(classes[1:] != classes[:-1]) + 1
+    edges = np.flatnonzero((classes[1:] != classes[:-1]) | (classes[1:] >= _IDEOGRAPH)) + 1
     opening = np.flatnonzero(classes[edges])
     start, end = edges[opening], edges[opening + 1]
     hashes = SpanHashes(chars.lower())
-    return chars.spans(start, end), hashes.of(start, end), hashes
+    return chars.spans(start, end), hashes.of(start, end), _WEIGHTS.take(classes[start]), hashes
 
 
 def _char_class(char: str) -> int:
-    """Neighbours of one class make a token, except for class 0."""
+    """Neighbouring digits, letters or signs make a token. Letters of unspaced scripts are alone."""
+    category = unicodedata.category(char)
     if char.isnumeric():
-        return 1
-    if char.isalpha() or category(char).startswith("M"):
-        return 2
-    return 3 if char == "%" or category(char) == "Sc" else 0
+        return _DIGIT
+    if char.isalpha() or category.startswith("M"):
+        name = unicodedata.name(char, "")
+        if name.startswith(_IDEOGRAPHIC_SCRIPTS):
+            return _IDEOGRAPH
+        return _PHONETIC if name.startswith(_PHONETIC_SCRIPTS) else _LETTER
+    return _SIGN if char == "%" or category == "Sc" else _GAP
 
 
 def _combined(columns: Sequence[np.ndarray]) -> np.ndarray:

@@ -95,3 +95,36 @@ def test_items_of_mostly_numbers_are_found_by_their_values(spark):
     for (n, _), leak in leaks.items():
         assert (leak["coverage"], leak["changed_slots"]) == (1, 0)
         assert texts[n][leak["start"] : leak["end"]] == items[n].upper()
+
+
+def test_scripts_without_spaces_are_searched_by_character(spark):
+    # Questions and documents made up for the test.
+    items = [
+        "小明有五个苹果，他给了妹妹两个，请问他还剩下多少个苹果",
+        "江戸時代の農業と商業の発展について次のうち正しいものはどれですか",
+        "เมืองหลวงของประเทศไทยมีชื่อว่าอะไร",
+        "中国的首都是哪里",
+    ]
+    variant = items[0].replace("五", "九")
+    stock_phrase = "猫の飼い方として次のうち正しいものはどれですか"
+    texts = [*(f"请回答{item}谢谢" for item in items), variant, stock_phrase]
+    leaks = leaks_of(spark, texts, items)
+    assert set(leaks) == {(0, 0), (1, 1), (2, 2), (3, 3), (4, 0)}
+    assert (leaks[4, 0]["coverage"], leaks[4, 0]["changed_slots"]) == (1, 1)
+    for n, item in enumerate(items):
+        assert texts[n][leaks[n, n]["start"] : leaks[n, n]["end"]] == item
+
+
+def test_short_items_are_matched_whole_and_literally(spark):
+    # Questions and documents made up for the test.
+    items = ["Who wrote Hamlet?", "What is 12 + 35?", "Define photosynthesis", "Why?", "ありがとう"]
+    texts = {
+        "Quiz: WHO wrote\nHamlet? Nobody knew.": {0},
+        "Who wrote Faust? What is 12 + 36?": set(),
+        "So what is 12+35, and can you define photosynthesis?": {1, 2},
+        "why": {3},
+        "Why not say ありがとう more often?": set(),
+        "ありがとう。": {4},
+    }
+    expected = {(n, item) for n, own in enumerate(texts.values()) for item in own}
+    assert set(leaks_of(spark, list(texts), [*items, "", "?"])) == expected
