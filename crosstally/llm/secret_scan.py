@@ -2,7 +2,9 @@
 
 A credential is an identifier, a secret and the endpoint that accepts them. Some parts are telling
 on their own. Others are weak: a user name, a short password or an address proves nothing, unless a
-complementary part stands close by in the same scope. A scope is a paragraph or an INI section.
+complementary part stands anywhere in the same INI section, or close by in the same scope. A scope
+ends at a blank line or a section's header. A section runs from its header to the next one, or to a
+paragraph that opens with neither a setting nor a comment.
 """
 
 from collections.abc import Sequence
@@ -62,6 +64,12 @@ DETECTORS = STRONG_DETECTORS + WEAK_DETECTORS
 
 _SCOPE_BREAK = Detector("scope_break", None, r"\n(?=[\x20\t\r]*\n|\[[^\]\n]*\]\r?\n)")
 
+_HEADER = r"(?<![^\n])[\x20\t\ufeff]*+\[[^\]\n]*+\](?=[\x20\t\r]*+[\n#;])"
+_INI_LINE = r"[\x20\t\r]*+(?:[\n#;]|[^\s:=]++[\x20\t\r]*+(?:[:=\n]|\z)|[\w.\x20-]++=)"
+_SECTION_START = Detector("section_start", None, _HEADER)
+_SECTION_END = Detector("section_end", None, rf"\n(?=[\x20\t\r]*+\n(?!{_INI_LINE}))")
+_MARKERS = (_SCOPE_BREAK, _SECTION_START, _SECTION_END)
+
 
 def find_secrets(
     documents: DataFrame, detectors: Sequence[Detector] = DETECTORS, reach: int = 256
@@ -69,8 +77,9 @@ def find_secrets(
     """Per finding: ``doc_id``, ``kind``, ``role``, ``start``, ``end``, ``scope``, ``linked``.
 
     Offsets are code points, the end exclusive; the secret itself is not returned. A part is linked
-    if a complementary one lies at most ``reach`` characters away in its scope. A secret complements
-    an identifier or an endpoint, and the other way round. Weak parts are reported only if linked.
+    if a complementary one lies in its INI section, or at most ``reach`` characters away in its
+    scope. A secret complements an identifier or an endpoint, and the other way round. Weak parts
+    are reported only if linked.
 
     Null and empty texts have no findings. Repeats of a row are reported once. Rows that share an
     id, or have none, are scanned separately, and told apart by a last column ``text_hash``, the
@@ -96,33 +105,43 @@ def find_secrets(
         _in_cells(parts, F.col("start"), F.col("end"), width)
         .join(partners.hint("merge"), ["source", "scope", "cell", "is_secret"], "left")
         .groupBy("source", "kind", "role", "start", "end", "scope", "weak")
-        .agg(F.coalesce(F.bool_or(close), F.lit(False)).alias("linked"))
+        .agg(F.coalesce(F.bool_or(F.col("paired") | close), F.lit(False)).alias("linked"))
         .where("linked OR NOT weak")
         .select("source.doc_id", "kind", "role", "start", "end", "scope", "linked", text_hash)
     )
 
 
 def _parts(documents: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
-    """Every accepted match with its offsets and the number of its scope."""
+    """Every accepted match with its offsets and the number of its scope.
+
+    It is ``paired`` if its INI section holds both a secret and another part.
+    """
     text = F.col("text")
     # A text with neither a secret nor a strong part can have no finding.
     telling = dict.fromkeys(d.pattern for d in detectors if d.role == SECRET or not d.weak)
     suspects = documents.where(reduce(or_, map(text.rlike, telling), F.lit(False)))
     matches = suspects.select(
         F.struct("doc_id", F.xxhash64(text).alias("text_hash")).alias("source"),
-        F.inline(F.concat(*(_matches(text, d) for d in (*detectors, _SCOPE_BREAK)))),
+        F.inline(F.concat(*(_matches(text, d) for d in (*detectors, *_MARKERS)))),
     )
     of_kind = Window.partitionBy("source", "kind").orderBy("ordinal")
     in_text = Window.partitionBy("source").orderBy("start")
+    kind = F.col("kind")
+    # A section is known by where it starts. Text outside any has -1 or null.
+    opened = F.when(kind == _SECTION_START.kind, F.col("start")).when(kind == _SECTION_END.kind, -1)
+    in_section = Window.partitionBy("source", "section")
+    both_roles = F.min("is_secret").over(in_section) != F.max("is_secret").over(in_section)
     return (
         matches.distinct()
         .repartition("source")
         .withColumn("end", F.sum("advance").over(of_kind))
         .withColumn("start", F.col("end") - F.col("length"))
-        .withColumn("scope", F.count_if(F.col("role").isNull()).over(in_text))
+        .withColumn("scope", F.count_if(kind == _SCOPE_BREAK.kind).over(in_text))
+        .withColumn("section", F.last(opened, ignorenulls=True).over(in_text))
         .where("accepted AND role IS NOT NULL")
         .withColumn("is_secret", F.col("role") == SECRET)
-        .drop("ordinal", "advance", "length", "accepted")
+        .withColumn("paired", (F.col("section") >= 0) & both_roles)
+        .drop("ordinal", "advance", "length", "accepted", "section")
     )
 
 

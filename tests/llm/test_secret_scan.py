@@ -29,6 +29,18 @@ FRAGMENTS = [
 ]
 
 
+def section_at(text: str, place: int) -> int | None:
+    """The line number of the header whose section holds a place, if any does."""
+    section, lines = None, [line.strip() for line in text.split("\n")]
+    for number, line in enumerate(lines[: text.count("\n", 0, place) + 1]):
+        setting = re.match(r"[^\s:=]+ *([:=]|$)|[\w. -]+=", line, re.ASCII)
+        if line == "[next]":
+            section = number
+        elif line and not lines[number - 1] and not setting:
+            section = None
+    return section
+
+
 def brute_force(text: str, reach: int) -> list[tuple]:
     breaks = [found.start() for found in re.finditer(r"\n(?= *\n|\[next]\n)", text)]
     parts = [
@@ -39,10 +51,13 @@ def brute_force(text: str, reach: int) -> list[tuple]:
     ]
     findings = []
     for detector, start, end, scope in parts:
+        section = section_at(text, start)
         linked = any(
             (other.role == SECRET) != (detector.role == SECRET)
-            and its_scope == scope
-            and max(its_start - end, start - its_end) <= reach
+            and (
+                (its_scope == scope and max(its_start - end, start - its_end) <= reach)
+                or (section is not None and section_at(text, its_start) == section)
+            )
             for other, its_start, its_end, its_scope in parts
         )
         if linked or not detector.weak:
@@ -84,3 +99,22 @@ def test_odd_rows(spark):
     found = find_secrets(documents(spark, rows))
     assert bag(found, "doc_id") == {(1,): 1, (None,): 2, (2,): 10_000}
     assert find_secrets(documents(spark, [])).isEmpty()
+
+
+def test_parts_link_across_a_whole_ini_section(spark):
+    # Configuration files made up for the test.
+    access, key = f"aws_access_key_id = {ACCESS}\n", f"aws_secret_access_key = {'Ab1c' * 10}\n"
+    comment = "# a long remark\n" * 200
+    linked = {
+        f"[default]\n{access}{comment}{key}": True,
+        f"Some words.\n[default]\n{key}{comment}{access}": True,
+        f"[default]\n{access}\n\n{comment}\n{key}": True,
+        f"\ufeff[default] ; main\n\n{access}{comment}\n{key}".replace("\n", "\r\n"): True,
+        f"[default]\n{access}{comment}[other]\n{key}": False,
+        f"[default]\n{access}\nHere the prose goes on.\n{key}": False,
+        f"{access}{comment}[default]\n{key}": False,
+    }
+    found = bag(find_secrets(documents(spark, enumerate(linked))), "doc_id", "kind", "linked")
+    expected = Counter((n, "access", whole) for n, whole in enumerate(linked.values()))
+    expected.update((n, "opaque", True) for n, whole in enumerate(linked.values()) if whole)
+    assert found == expected
