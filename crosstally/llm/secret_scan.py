@@ -79,7 +79,8 @@ def find_secrets(
     Offsets are code points, the end exclusive; the secret itself is not returned. A part is linked
     if a complementary one lies in its INI section, or at most ``reach`` characters away in its
     scope. A secret complements an identifier or an endpoint, and the other way round. Weak parts
-    are reported only if linked.
+    are reported only if linked. Of an assignment, ``start`` is where the value begins; the column
+    ``match_start`` tells where the whole match does, name included.
 
     Null and empty texts have no findings. Repeats of a row are reported once. Rows that share an
     id, or have none, are scanned separately, and told apart by a last column ``text_hash``, the
@@ -99,15 +100,15 @@ def find_secrets(
         lambda other: (other["start"] <= F.col("end") + reach)
         & (other["end"] >= F.col("start") - reach),
     )
-    text_hash = F.col("source.text_hash")
+    finding = ("kind", "role", "start", "end", "scope")
     # The partners are never broadcast: their file's size says little about their size in memory.
     return (
         _in_cells(parts, F.col("start"), F.col("end"), width)
         .join(partners.hint("merge"), ["source", "scope", "cell", "is_secret"], "left")
-        .groupBy("source", "kind", "role", "start", "end", "scope", "weak")
+        .groupBy("source", *finding, "match_start", "weak")
         .agg(F.coalesce(F.bool_or(F.col("paired") | close), F.lit(False)).alias("linked"))
         .where("linked OR NOT weak")
-        .select("source.doc_id", "kind", "role", "start", "end", "scope", "linked", text_hash)
+        .select("source.doc_id", *finding, "linked", "match_start", "source.text_hash")
     )
 
 
@@ -136,12 +137,13 @@ def _parts(documents: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
         .repartition("source")
         .withColumn("end", F.sum("advance").over(of_kind))
         .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
         .withColumn("scope", F.count_if(kind == _SCOPE_BREAK.kind).over(in_text))
         .withColumn("section", F.last(opened, ignorenulls=True).over(in_text))
         .where("accepted AND role IS NOT NULL")
         .withColumn("is_secret", F.col("role") == SECRET)
         .withColumn("paired", (F.col("section") >= 0) & both_roles)
-        .drop("ordinal", "advance", "length", "accepted", "section")
+        .drop("ordinal", "advance", "length", "match_length", "accepted", "section")
     )
 
 
@@ -158,6 +160,7 @@ def _matches(text: Column, detector: Detector) -> Column:
             ordinal.alias("ordinal"),
             (F.length(piece["gap"]) + F.length(piece["found"])).alias("advance"),
             F.length(value).alias("length"),
+            F.length(piece["found"]).alias("match_length"),
             value.rlike(detector.check).alias("accepted"),
         )
 

@@ -65,7 +65,7 @@ def test_shard_plan_grows_only_into_the_new_shard(spark, sample_data, texts):
 def test_secret_report_lists_the_strong_findings(spark, sample_data, texts):
     def expected(text: str) -> tuple:
         found = {
-            "assign": [m.span(2) for m in re.finditer(ASSIGNMENT, text) if len(m[2]) >= 12],
+            "assign": [m.span() for m in re.finditer(ASSIGNMENT, text) if len(m[2]) >= 12],
             "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18],
             "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16],
         }
@@ -78,6 +78,15 @@ def test_secret_report_lists_the_strong_findings(spark, sample_data, texts):
     assert bag(report) == {(doc_id, *expected(text)): 1 for doc_id, text in texts.items()}
 
 
+def test_secret_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    # The credentials are made up for the test.
+    text = '\U0001f404 API_KEY = "0123456789abcdef" user=ann token=only11chars'
+    documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    strong = "assign:2:29,hex:13:29"
+    digest, spans = sha256(strong.encode()).hexdigest(), f"{strong},user:36:39,short_password:46:57"
+    assert bag(jobs.secret_report(spark, str(tmp_path))) == {(1, 1, 0, 1, digest, spans): 1}
+
+
 def test_secret_report_keeps_rows_with_one_id_apart(spark, tmp_path):
     # The key is made up for the test.
     key = "0123456789abcdef"
