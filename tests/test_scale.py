@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from crosstally.catalog import JOBS
 from crosstally.operators import joins, ordering
 from crosstally.operators.joins import HOT_KEY_ROWS
-from crosstally.operators.skew import HotKeys
-from crosstally.plans.inputs import pair_reconciliation
+from crosstally.operators.skew import TASK_ROWS, HotKeys
+from crosstally.plans.inputs import item_reconciliation, pair_reconciliation
 from crosstally.plans.resend import PEAK_DAY
 from crosstally.sources.extract import Extract
 from tests.support import MASTER_DATA, assert_same_rows, bag, header, line, movement, query, sql_of
@@ -106,6 +106,29 @@ def test_results_do_not_depend_on_which_keys_are_hot(spark, messy_data, configur
     assert_same_rows(JOBS[name](spark, messy_data), query(sql_of(JOBS[name]), messy_data))
 
 
+@pytest.mark.parametrize("name", ["unmapped_products", "wrong_product_pairs", "reconcile_pairs"])
+def test_results_do_not_depend_on_the_size_of_tasks(spark, messy_data, configure, name):
+    configure({HOT_KEY_ROWS: "20", TASK_ROWS: "50"})
+    assert_same_rows(JOBS[name](spark, messy_data), query(sql_of(JOBS[name]), messy_data))
+
+
+def test_no_task_gets_a_growing_share_of_the_documents(spark, extract, configure, capsys):
+    configure({HOT_KEY_ROWS: "50", TASK_ROWS: "100"})
+    for size in (1_000, 4_000):
+        keys = [f"D{n}" for n in range(size)]
+        folder = extract(
+            **MASTER_DATA,
+            inbound_headers=[header(key) for key in keys],
+            inbound_items=[line(key) for key in keys],
+            stock_ledger=[movement(n, key) for n, key in enumerate(keys)],
+        )
+        reconciliation = item_reconciliation(Extract(spark, folder))
+        plan = plan_of(reconciliation.product_pairings(), capsys)
+        tasks = re.findall(r"Exchange hashpartitioning\(doc_key[^)]*, (\d+)\)", plan)
+        assert 3 * size / min(map(int, tasks)) <= 100
+        assert "BroadcastHashJoin [doc_key" not in plan + plan_of(reconciliation.lines, capsys)
+
+
 def test_summaries_do_not_pair_a_key_that_is_hot_on_both_sides(spark, extract):
     size = 30_000
     numbers = range(1, size + 1)
