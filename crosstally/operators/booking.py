@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 
 from crosstally.codes import REVERSED
 from crosstally.functions.dates import moment
-from crosstally.operators.corrections import update_records
+from crosstally.operators.joins import lookup
 from crosstally.operators.ordering import with_position
+from crosstally.operators.skew import task_rows
+from crosstally.sources.scratch import materialize_counted
+
+# A record's place in a bitmap of ids: its page of 512, the 64-bit word in that, and its bit.
+_WORDS = 8
+_PAGE = "shiftright(record_id, 9)"
+_WORD = f"int(pmod(shiftright(record_id, 6), {_WORDS}))"
+_BIT = "shiftleft(1L, int(record_id & 63))"
 
 
 def with_new_record_ids(rows: DataFrame, table: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -34,4 +42,21 @@ def rebook(
 ) -> DataFrame:
     """The ledger with the distinct records in ``reversals`` reversed and ``movements`` posted."""
     posted = movements.withColumns({"deleted_id": F.lit(0), "inserted_at": moment(at)})
-    return append(update_records(ledger, reversals, {"reversed": F.lit(REVERSED)}), posted)
+    return append(_with_reversed(ledger, reversals), posted)
+
+
+def _with_reversed(ledger: DataFrame, reversals: DataFrame) -> DataFrame:
+    """Mark records as reversed, looking them up in a bitmap of their ids.
+
+    While the bitmap's occupied pages fit in a task they are broadcast, which spares the whole
+    ledger a shuffle and a sort. More pages than that are joined like any other table.
+    """
+    words = (F.expr(f"bit_or(if({_WORD} = {n}, {_BIT}, 0))") for n in range(_WORDS))
+    pages, count = materialize_counted(
+        reversals.groupBy(F.expr(_PAGE).alias("_page")).agg(F.array(*words).alias("_words"))
+    )
+    if count <= task_rows(ledger.sparkSession):
+        pages = F.broadcast(pages)
+    paged = lookup(ledger.withColumn("_page", F.expr(_PAGE)), pages, ["_page"])
+    mark = F.when(F.expr(f"(_words[{_WORD}] & {_BIT}) <> 0"), REVERSED).otherwise(F.col("reversed"))
+    return paged.withColumn("reversed", mark).select(*ledger.columns)

@@ -115,10 +115,11 @@ def plan_delivery(
     )
     headers = plant.headers.withColumn("doc_key", fold("doc_key"))
     expected = replace(plant, headers=having_key(headers, requests, ["doc_key"])).expected()
-    lots = materialize(with_erp_code(expected, plant.product_map, "legacy"))
+    coded = with_erp_code(expected, plant.product_map, "legacy")
+    lots = materialize(coded.drop("doc_no", "legacy", "description"))
     documents = materialize(_with_outcome(lookup(requests, held, ["doc_key"]), lots))
     accepted = documents.where(F.col("outcome") == ACCEPTED).select(*requests.columns)
-    accepted_lots = lookup(lots, accepted, ["doc_key"], "inner")
+    accepted_lots = materialize(lookup(lots, accepted, ["doc_key"], "inner"))
 
     lot_keys = accepted_lots.select("pair_key", "doc_key").distinct()
     postings = lookup(pair_postings(plant.ledger), lot_keys, ["pair_key"], "inner")

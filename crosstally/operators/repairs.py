@@ -85,6 +85,14 @@ class RepairRequest:
             items = items.where(F.col("item_no") == self.item_no)
         return replace(reconciliation, headers=headers, items=items, selective=self.branch != ALL)
 
+    def selects_everything(self) -> bool:
+        """Whether ``narrow`` keeps all documents and lines."""
+        return (
+            self.branch == self.product == self.doc_key == ALL
+            and (self.date_from, self.date_to, self.item_no) == (None, None, None)
+            and self._directions() == [INBOUND, OUTBOUND]
+        )
+
     def _directions(self) -> list[str]:
         both = [INBOUND, OUTBOUND]
         if self.strict_direction:

@@ -66,8 +66,19 @@ def candidates(wanted: DataFrame, unkeyed: DataFrame) -> DataFrame:
 
 
 def possibly_covered(wanted: DataFrame, unkeyed: DataFrame) -> DataFrame:
-    """The distinct items that have any of the ``candidates``, found without listing those."""
-    return having_key(wanted, unkeyed, _STACK).select(*ITEM_KEY).distinct()
+    """The distinct items that have any of the ``candidates``, found without listing those.
+
+    Days travel as the bits of a 64-day period, so that an item needs no row for each day in reach.
+    """
+    keys = [*(name for name in _STACK if name != "day"), "period"]
+    days = F.expr("bit_or(shiftleft(1L, unix_date(day) & 63))")
+
+    def by_period(stacks: DataFrame, name: str, *kept: str) -> DataFrame:
+        dated = stacks.withColumn("period", F.shiftright(F.unix_date("day"), 6))
+        return dated.groupBy(*kept, *keys).agg(days.alias(name))
+
+    met = lookup(by_period(wanted, "wanted", *ITEM_KEY), by_period(unkeyed, "typed"), keys, "inner")
+    return met.where("(wanted & typed) <> 0").select(*ITEM_KEY).distinct()
 
 
 def assignment(wanted: DataFrame, unkeyed: DataFrame) -> DataFrame:

@@ -5,12 +5,16 @@ ones. A stopped run is simply started again and skips the stages that are publis
 """
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.codes import EXTRACT_TIME
+from crosstally.operators.items import ItemReconciliation
+from crosstally.operators.joins import lookup
+from crosstally.operators.ledger import item_postings
 from crosstally.operators.prechecks import MovementCheck, OrderCheck
 from crosstally.operators.queue import QueueCancel
 from crosstally.plans.backfill import Backfill, backfilled_events, catch_up, open_backfill
@@ -19,7 +23,7 @@ from crosstally.plans.execution import (
     INTEGRATE_EVERYTHING,
     publish_delivery,
     publish_repair,
-    requested_commands,
+    requested_repair,
 )
 from crosstally.plans.inputs import (
     ERP_TABLES,
@@ -34,6 +38,7 @@ from crosstally.sources.publish import Publication
 from crosstally.sources.scratch import materialize, output_folder
 
 _FLOW = ("flow", "doc_key")
+_STATES = ("failed_before", "failed_after_cleanup", "fails_now")
 _CHANGES = ("reversed_records", "added_movements")
 
 
@@ -65,29 +70,58 @@ def integration_recovery(
     delivered = cleaned.after(delivery.folder.path)
 
     if not repair.is_published():
-        publish_repair(delivered, requested_commands(delivered, INTEGRATE_EVERYTHING), repair, at)
+        publish_repair(delivered, requested_repair(delivered, INTEGRATE_EVERYTHING), repair, at)
     final = delivered.after(repair.folder.path)
 
     if not report.is_published():
-        states = {"failed_before": given, "failed_after_cleanup": cleaned, "fails_now": final}
-        changes = _changes(delivery.read("receipts"), repair.read("outcomes"))
-        documents = _failures(spark, states).join(changes, list(_FLOW), "left")
+        outcomes = repair.read("outcomes")
+        removed = cleanup.movements.correction().preview(given.table("stock_ledger"))
+        ledgers = (state.table("stock_ledger") for state in (cleaned, final))
+        searches = [
+            partial(pair_reconciliation(given).divergent_over_time, removed, *ledgers),
+            partial(_earlier_items, given, cleaned, delivered, removed, outcomes),
+            partial(_failing_documents, item_reconciliation(final)),
+        ]
+        pairs, items, items_now = in_parallel(spark, call, searches)
+        failures = _failures(pair=pairs, item=[*items, items_now])
+        changes = _changes(delivery.read("receipts"), outcomes)
+        documents = failures.join(changes, list(_FLOW), "left")
         report.ensure(documents=documents.fillna(0, _CHANGES))
     return report.read("documents")
 
 
-def _failures(spark: SparkSession, states: dict[str, Extract]) -> DataFrame:
-    """Each flow's documents that fail in some state of the tables, with a flag per state."""
+def _earlier_items(
+    given: Extract, cleaned: Extract, delivered: Extract, removed: DataFrame, outcomes: DataFrame
+) -> list[DataFrame]:
+    """The documents with a failing item before and after the cleanup ``removed`` some movements.
 
-    def failing(state: str) -> DataFrame:
-        pairs = pair_reconciliation(states[state]).divergent_documents()
-        items = item_reconciliation(states[state]).failing().select("doc_key").distinct()
-        both = pairs.selectExpr("'pair' AS flow", "*").union(items.selectExpr("'item'", "*"))
-        return materialize(both.withColumn("state", F.lit(state)))
-
-    found = reduce(DataFrame.union, in_parallel(spark, failing, states))
-    flags = (F.bool_or(F.col("state") == state).alias(state) for state in states)
-    return found.groupBy(*_FLOW).agg(*flags)
+    The repair's ``outcomes`` list every item that failed after the delivery. A delivery adds no
+    item postings, so if their number is unchanged, the same items failed after the cleanup. Before
+    it, only a document that lost a posting can have had another verdict.
+    """
+    counts = {item_postings(state.table("stock_ledger")).count() for state in (cleaned, delivered)}
+    if len(counts) == 1:
+        after = materialize(outcomes.select("doc_key").distinct())
+    else:
+        after = _failing_documents(item_reconciliation(cleaned))
+    touched = materialize(item_postings(removed).select("doc_key").distinct())
+    revised = _failing_documents(item_reconciliation(given).of_documents(touched))
+    return [lookup(after, touched, ["doc_key"], "left_anti").union(revised), after]
+
+
+def _failing_documents(reconciliation: ItemReconciliation) -> DataFrame:
+    return materialize(reconciliation.failing().select("doc_key").distinct())
+
+
+def _failures(**flows: list[DataFrame]) -> DataFrame:
+    """Each flow's documents that fail in some of the ``_STATES``, with a flag per state."""
+    found = (
+        documents.select(F.lit(flow).alias("flow"), "doc_key", F.lit(state).alias("state"))
+        for flow, failing in flows.items()
+        for state, documents in zip(_STATES, failing, strict=True)
+    )
+    flags = (F.bool_or(F.col("state") == state).alias(state) for state in _STATES)
+    return reduce(DataFrame.union, found).groupBy(*_FLOW).agg(*flags)
 
 
 def _changes(receipts: DataFrame, outcomes: DataFrame) -> DataFrame:
